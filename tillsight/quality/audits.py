@@ -1,0 +1,89 @@
+"""Audits of raw payments, to run before trusting a delivery or changing a rule."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.operators.literals import literal_table
+from tillsight.quality.rules import (
+    BUSINESS_KEY,
+    SORT_KEY,
+    STANDARD_RULES,
+    QualityRules,
+    is_approved,
+    is_complete,
+)
+from tillsight.sources.datasets import TRANSACTIONS
+
+
+def rule_overlap(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
+    """The number of rows for each combination of broken rules.
+
+    The funnel stops at a row's first fault; here each rule is tested alone. A missing date or
+    amount is malformed, not out of range.
+    """
+    return transactions.groupBy(
+        (~is_complete()).alias("is_malformed"),
+        rules.date_in_range().eqNullSafe(False).alias("is_invalid_timestamp"),
+        rules.amount_in_range().eqNullSafe(False).alias("is_outlier_amount"),
+        (~is_approved()).alias("is_denied"),
+    ).agg(F.count("*").alias("row_count"))
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column: its nulls, its exact distinct values and the rows of its most frequent value.
+
+    All columns are counted in one scan. Each value travels in a slot of its own type, which is
+    cheaper than turning it into text and keeps -0.0 equal to 0.0.
+    """
+    slots = list(dict.fromkeys(field.dataType for field in rows.schema))
+    entries = [
+        F.struct(
+            F.lit(index).alias("column"),
+            F.isnull(field.name).alias("is_null"),
+            *(
+                (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(
+                    f"slot_{slot}"
+                )
+                for slot, kind in enumerate(slots)
+            ),
+        )
+        for index, field in enumerate(rows.schema)
+    ]
+    values = rows.select(F.inline(F.array(*entries)))
+    frequency, is_null = F.col("count"), F.col("is_null")
+    profile = (
+        values.groupBy(*values.columns)
+        .count()
+        .groupBy("column")
+        .agg(
+            F.sum(frequency).alias("row_count"),
+            F.sum(F.when(is_null, frequency)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.max(F.when(~is_null, frequency)).alias("top_value_rows"),
+        )
+    )
+    names = literal_table(
+        rows.sparkSession, list(enumerate(rows.columns)), "column int, column_name string"
+    )
+    return names.join(profile, "column", "left").drop("column").fillna(0)
+
+
+def key_conflicts(transactions: DataFrame) -> DataFrame:
+    """The payments whose copies disagree, and in which columns: there the survivor matters."""
+    details = sorted(set(TRANSACTIONS.columns) - set(BUSINESS_KEY))
+
+    def differs(name: str) -> Column:
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return partly_null | (F.min(name) != F.max(name))
+
+    versions = transactions.filter(is_complete()).groupBy(*TRANSACTIONS.columns).count()
+    differing = F.concat_ws(",", *(F.when(differs(name), name) for name in details))
+    payments = versions.groupBy(*SORT_KEY).agg(
+        F.sum("count").alias("copies"),
+        F.count("*").alias("versions"),
+        F.sum(F.when(is_approved(), F.col("count")).otherwise(0)).alias("approved_copies"),
+        differing.alias("differing_columns"),
+    )
+    return payments.filter(F.col("versions") > 1).select(
+        *BUSINESS_KEY, "copies", "versions", "approved_copies", "differing_columns"
+    )

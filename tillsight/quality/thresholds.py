@@ -1,0 +1,107 @@
+"""Amount bounds learned per category, as an alternative to one fixed range for everything.
+
+Both methods work on the histogram of amounts. It is limited by the prices that exist rather than
+by the number of sales, so the sales themselves are read once.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.functions.money import money_sum
+from tillsight.operators.cumulative import exact_quantiles, histogram
+from tillsight.operators.joins import lookup
+from tillsight.storage.scratch import ScratchTable, materialize
+
+QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
+
+# Keeps rounding noise from discarding sales in a category whose amounts are all equal.
+LOG_TOLERANCE = 1e-9
+
+
+def quartile_fences(sales: DataFrame, spreads: float = 3.0) -> DataFrame:
+    """Per category: exact quartiles, a fence ``spreads`` ranges above them, and what lies beyond."""
+    amounts = materialize(histogram(sales, ["category"], "purchase_amount"))
+    fence = F.round(F.col("q3") + spreads * (F.col("q3") - F.col("q1")), 2)
+    fences = exact_quantiles(amounts, ["category"], "purchase_amount", QUARTILES)
+
+    amount, frequency = F.col("purchase_amount"), F.col("frequency")
+    beyond = amount > F.col("upper_fence")
+    return (
+        lookup(amounts, fences.withColumn("upper_fence", fence), "category")
+        .groupBy("category", *QUARTILES, "upper_fence")
+        .agg(
+            F.sum(frequency).alias("sales_count"),
+            F.sum(F.when(beyond, frequency).otherwise(0)).alias("outlier_count"),
+            money_sum(amount * frequency, where=beyond).alias("outlier_revenue"),
+        )
+        .select(
+            "category", "sales_count", *QUARTILES, "upper_fence", "outlier_count", "outlier_revenue"
+        )
+    )
+
+
+def clipped_bounds(sales: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Per category, the bounds at which repeated clipping of the log amounts comes to rest.
+
+    Each pass discards the sales further than ``deviations`` standard deviations from the mean of
+    those still kept. What is kept is always one interval, so the state is a row per category.
+    """
+    logs = materialize(
+        histogram(sales, ["category"], "purchase_amount").select(
+            "category", F.log("purchase_amount").alias("log_amount"), "frequency"
+        )
+    )
+    count = F.sum("frequency")
+    everything = logs.groupBy("category").agg(
+        count.alias("sales_count"),
+        (F.sum(F.col("log_amount") * F.col("frequency")) / count).alias("mean"),
+        F.min("log_amount").alias("low"),
+        F.max("log_amount").alias("high"),
+    )
+
+    def clip(intervals: DataFrame) -> ScratchTable:
+        narrowed = _clip_once(logs, intervals, deviations)
+        return ScratchTable(narrowed, unsettled=F.count_if("discards"))
+
+    state = clip(everything)
+    while state.metrics["unsettled"]:
+        previous, state = state, clip(state.rows)
+        previous.discard()
+
+    return state.rows.select(
+        "category",
+        "kept_count",
+        (F.col("sales_count") - F.col("kept_count")).alias("discarded_count"),
+        F.exp(F.col("mean") - F.col("radius")).alias("lower_bound"),
+        F.exp(F.col("mean") + F.col("radius")).alias("upper_bound"),
+    )
+
+
+def _clip_once(logs: DataFrame, state: DataFrame, deviations: float) -> DataFrame:
+    """Measure the kept interval of each category and narrow it."""
+    value, weight = F.col("log_amount"), F.col("frequency")
+    kept = lookup(logs, state, "category").filter(value.between(F.col("low"), F.col("high")))
+
+    # Moments are taken about the previous mean, where they suffer no cancellation.
+    offset = value - F.col("mean")
+    shift = F.sum(offset * weight) / F.sum(weight)
+    variance = F.sum(offset * offset * weight) / F.sum(weight) - shift * shift
+    spread = F.when(F.min(value) < F.max(value), F.sqrt(F.greatest(variance, F.lit(0.0))))
+    measured = kept.groupBy("category", "sales_count").agg(
+        F.sum(weight).alias("kept_count"),
+        (F.min("mean") + shift).alias("mean"),
+        (deviations * spread.otherwise(0.0)).alias("radius"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+    )
+    reach = F.col("radius") + LOG_TOLERANCE
+    low, high = F.col("mean") - reach, F.col("mean") + reach
+    return measured.withColumns(
+        {
+            "discards": (F.col("least") < low) | (F.col("greatest") > high),
+            "low": F.greatest("least", low),
+            "high": F.least("greatest", high),
+        }
+    )
