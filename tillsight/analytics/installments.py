@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.analytics.questions import revenue_profile
-from tillsight.functions.money import money_sum
+from tillsight.analytics.tally import roll_up
+from tillsight.functions.money import largest_first, money_sum
 from tillsight.operators.ranking import leader
 
 
@@ -39,6 +40,10 @@ def is_plan() -> Column:
     return (F.col("installments") > 1).eqNullSafe(True)
 
 
+def _compounded_risk(terms: CreditTerms) -> Column:
+    return F.when(is_plan(), terms.compounded_default(F.col("installments"))).otherwise(0.0)
+
+
 def margin_by_plan(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
     """Profit for each number of installments, if every plan carries the same default risk."""
     revenue = F.col("total_revenue")
@@ -58,7 +63,7 @@ def margin_by_plan(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> Dat
 def compounded_margin(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
     """Profit for each number of installments if the risk recurs with each, beside the flat model."""
     revenue = F.col("total_revenue")
-    risk = F.when(is_plan(), terms.compounded_default(F.col("installments"))).otherwise(0.0)
+    risk = _compounded_risk(terms)
     margin = terms.gross_margin - terms.loss_rate(risk)
     return revenue_profile(tally, "installments").select(
         "installments",
@@ -89,6 +94,27 @@ def profit_by_merchant(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) ->
     )
 
 
+def plan_limits(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
+    """Per category, the outcome of allowing at most ``max_installments``, for each length in use.
+
+    The default risk recurs with each installment, and a sale on a longer plan is lost outright. A
+    limit of 1 means cash only. ``is_best`` marks the most profitable limit, the lowest on a tie.
+    """
+    length = F.when(is_plan(), F.col("installments")).otherwise(1)
+    lengths = roll_up(tally.withColumn("installments", length), "category", "installments")
+    category = Window.partitionBy("category")
+    allowed = category.orderBy("installments")
+    profit = F.col("revenue") * (terms.gross_margin - terms.loss_rate(_compounded_risk(terms)))
+    outcomes = lengths.select(
+        "category",
+        F.col("installments").alias("max_installments"),
+        F.sum("revenue").over(allowed).alias("kept_revenue"),
+        F.sum(profit).over(allowed).alias("net_profit"),
+    )
+    best_first = category.orderBy(largest_first("net_profit"), "max_installments")
+    return outcomes.withColumn("is_best", F.row_number().over(best_first) == 1)
+
+
 def advice_by_subsector(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
     """Each subsector's best city, category, month and hour, and its margin after defaults.
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.analytics import (
+    baskets,
     customers,
     estimates,
     installments,
@@ -61,6 +62,11 @@ def opening_hours_by_city_category(spark: SparkSession, data_dir: str) -> DataFr
     return markets.opening_hours(_tally(spark, data_dir, "category"))
 
 
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue by weekday and hour, to choose closing days and plan shifts."""
+    return markets.weekly_rhythm(_tally(spark, data_dir, "category"))
+
+
 def daily_revenue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a city took more than twice its mean of the four weeks before."""
     return markets.revenue_spikes(_tally(spark, data_dir))
@@ -112,6 +118,11 @@ def installment_margin_compounded(spark: SparkSession, data_dir: str) -> DataFra
     return installments.compounded_margin(_tally(spark, data_dir))
 
 
+def installment_limit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a plan is still worth offering in each category."""
+    return installments.plan_limits(_tally(spark, data_dir, "category"))
+
+
 def merchant_installment_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What defaults cost each merchant, and how much cash revenue would replace its plans."""
     return installments.profit_by_merchant(_named_tally(spark, data_dir, "installments"))
@@ -129,6 +140,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(_tally(spark, data_dir))
 
 
+def frequent_subsector_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of subsectors that customers often buy from within one month."""
+    return baskets.frequent_sets(_tally(spark, data_dir, "subsector_id"))
+
+
 def merchant_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share and value of denied payments per merchant, against the overall rate."""
     return payments.denial_rates(payment_attempts(DataDirectory(spark, data_dir).transactions))

@@ -67,7 +67,7 @@ def time_cell(time: str, width: timedelta) -> Column:
 def near_months(start: str, end: str, months: Iterable[date], margin: timedelta) -> Column:
     """Whether a span comes within ``margin`` of one of the months.
 
-    The test is made of plain ranges, so a Parquet scan can skip row groups with it.
+    The test is made of plain ranges, which Spark can hand down to a data source.
     """
     periods: list[list[date]] = []
     for first in sorted(months):

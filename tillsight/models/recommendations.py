@@ -2,8 +2,9 @@
 
 Every city has a list of its merchants by number of customers, and so has the market as a whole. A
 merchant's score for a customer is its best share of a list, weighted by how many merchants the
-customer has tried there. Only the first untried merchants of each list can win, so a customer is
-shown just the pages that hold them, and the result is that of scoring every merchant.
+customer has tried there. Customers are never scored against all merchants: each is shown the first
+page of their lists, and a further page only where they have used one up. The market's list holds
+every merchant, so the pages never run out while an untried one exists.
 """
 
 from pyspark.sql import DataFrame

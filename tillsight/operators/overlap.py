@@ -22,6 +22,7 @@ from tillsight.storage.scratch import materialize
 
 NARROW_WIDTH = 128
 HEAD_LENGTH = 8
+MAX_BLOCKS = 10_000
 
 
 def top_overlaps(
@@ -45,7 +46,7 @@ def top_overlaps(
         lookup(memberships.filter(F.col("width") > 1), sets, "id").select(
             "id",
             "member",
-            F.ceil(F.col("width") / narrow_width).alias("blocks"),
+            F.least(F.ceil(F.col("width") / narrow_width), F.lit(MAX_BLOCKS)).alias("blocks"),
             F.when(depth > 0, F.slice("head", 1, depth.cast("int"))).alias("prefix"),
         )
     )
@@ -54,8 +55,7 @@ def top_overlaps(
     others = sets.toDF("other", "other_size", "other_head")
     in_both_heads = F.size(F.array_intersect("head", "other_head"))
     scored = lookup(lookup(pairs, sets, "id"), others, "other").select(
-        "id",
-        "other",
+        F.expr("stack(2, id, other, other, id) AS (id, other)"),
         (F.col("counted") + in_both_heads).alias("shared"),
         (F.col("size") + F.col("other_size")).alias("sizes"),
     )
@@ -75,7 +75,7 @@ def _sizes_and_heads(memberships: DataFrame, narrow_width: int, head_length: int
 
 
 def _candidate_pairs(placed: DataFrame, count: int) -> DataFrame:
-    """Ordered pairs, with the shared members ``counted`` so far: all but those in both heads."""
+    """Each pair once, with the shared members ``counted`` so far: all but those in both heads."""
     in_head = F.col("prefix").isNotNull()
     stand_ins = top_per_group(placed.filter(in_head), ["prefix"], ["id"], count + 1)
     partners = placed.filter(~in_head).unionByName(stand_ins.drop("position"))
@@ -91,15 +91,12 @@ def _candidate_pairs(placed: DataFrame, count: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         in_head.alias("stands_in"),
     )
-    met = sets.join(partners, ["member", "block"]).filter(F.col("id") != F.col("other"))
+    met = sets.join(partners, ["member", "block"])
 
-    # A head membership is nobody's partner, so its meetings are recorded for the other side too.
-    forward = F.struct("id", "other")
-    backward = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
-    one_sided = F.col("in_head") & ~F.col("stands_in")
-    directions = F.when(one_sided, F.array(forward, backward)).otherwise(F.array(forward))
+    # Two memberships outside the heads meet twice, once from each side; one meeting is enough.
+    one_sided = F.col("in_head") & (F.col("id") > F.col("other"))
     return (
-        met.select(F.inline(directions), "stands_in")
-        .groupBy("id", "other")
+        met.filter((F.col("id") < F.col("other")) | one_sided)
+        .groupBy(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
         .agg(F.count_if(~F.col("stands_in")).alias("counted"))
     )

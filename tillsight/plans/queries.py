@@ -1,12 +1,12 @@
 """Named queries for the batch job and its parts. Each takes a session and a data directory.
 
-All of them write to ``output_dir``, or to a new folder under the shared one if none is given.
+All of them write to ``output_dir``, or to a new folder under the shared one if none is given. The
+ten single results also take an ``output_format``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.analytics.tally import by_merchant, tally_sales
 from tillsight.plans import drills, report
 from tillsight.plans.batch import BatchRun, BatchSettings
 from tillsight.plans.results import SharedTallies, standard_results
@@ -21,7 +21,7 @@ from tillsight.storage.scratch import job_folder, materialize
 NARROW_AMOUNTS = QualityRules(min_amount=10.0, max_amount=5000.0)
 
 
-def write_result(
+def _write_result(
     spark: SparkSession,
     data_dir: str,
     name: str,
@@ -32,26 +32,23 @@ def write_result(
     """Compute one of the ten results on its own, write it in order and return it as stored."""
     output = OutputDirectory(spark, job_folder(spark, output_dir, "result"), output_format)
     result = standard_results(popular_merchants)[name]
-    data = DataDirectory(spark, data_dir)
-    tally = tally_sales(data.transactions, *result.dimensions)
-    if result.named:
-        tally = by_merchant(tally, data.merchants, *result.dimensions)
-    return output.publish(name, result.in_order(result.compute(tally)))
+    rows = result.compute_alone(DataDirectory(spark, data_dir))
+    return output.publish(name, result.in_order(rows))
 
 
 def top_merchants_by_month_city(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """The five merchants with the highest sales total in each month and city."""
-    return write_result(spark, data_dir, "question_1", **output)
+    return _write_result(spark, data_dir, "question_1", **output)
 
 
 def avg_sale_by_merchant_state(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """The average sale of each merchant in each state, largest first."""
-    return write_result(spark, data_dir, "question_2", **output)
+    return _write_result(spark, data_dir, "question_2", **output)
 
 
 def peak_hours_by_category(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """The three hours of the day with the highest sales total for each category."""
-    return write_result(spark, data_dir, "question_3", **output)
+    return _write_result(spark, data_dir, "question_3", **output)
 
 
 def popular_merchants_primary_city(
@@ -59,37 +56,37 @@ def popular_merchants_primary_city(
 ) -> DataFrame:
     """The merchants with the most sales, each with the city where it sells most often."""
     name = "question_4_popular_merchants"
-    return write_result(spark, data_dir, name, popular_merchants=count, **output)
+    return _write_result(spark, data_dir, name, popular_merchants=count, **output)
 
 
 def top_categories_by_city(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """The three categories sold most often in each city."""
-    return write_result(spark, data_dir, "question_4_category_correlation", **output)
+    return _write_result(spark, data_dir, "question_4_category_correlation", **output)
 
 
 def top_cities_by_revenue(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """The ten cities with the highest revenue: where a new merchant should open."""
-    return write_result(spark, data_dir, "question_5_cities", **output)
+    return _write_result(spark, data_dir, "question_5_cities", **output)
 
 
 def top_categories_by_revenue(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """The ten categories with the highest revenue: what a new merchant should sell."""
-    return write_result(spark, data_dir, "question_5_categories", **output)
+    return _write_result(spark, data_dir, "question_5_categories", **output)
 
 
 def monthly_revenue_profile(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """Revenue and volume by calendar month, to show the seasons."""
-    return write_result(spark, data_dir, "question_5_monthly_patterns", **output)
+    return _write_result(spark, data_dir, "question_5_monthly_patterns", **output)
 
 
 def hourly_revenue_profile(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """Revenue and volume by hour of the day, to choose opening times."""
-    return write_result(spark, data_dir, "question_5_hourly_patterns", **output)
+    return _write_result(spark, data_dir, "question_5_hourly_patterns", **output)
 
 
 def installment_margin(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
     """Profit by number of installments, under a flat default rate."""
-    return write_result(spark, data_dir, "question_5_installment_analysis", **output)
+    return _write_result(spark, data_dir, "question_5_installment_analysis", **output)
 
 
 def _settings(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillsight.analytics import questions
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms, margin_by_plan
-from tillsight.analytics.tally import as_tally, by_merchant, roll_up
+from tillsight.analytics.tally import as_tally, by_merchant, roll_up, tally_sales
 from tillsight.functions.money import largest_first
 from tillsight.session import concurrently
+from tillsight.sources.readers import DataDirectory
 from tillsight.storage.scratch import materialize
 
 
@@ -22,12 +23,19 @@ class Result:
     name: str
     compute: Callable[[DataFrame], DataFrame]
     dimensions: tuple[str, ...]
-    order: tuple[Column | str, ...]
+    order: Callable[[], list[Column | str]]
     named: bool = False
     report_rows: int = 20
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*self.order)
+        return rows.orderBy(*self.order())
+
+    def compute_alone(self, data: DataDirectory) -> DataFrame:
+        """Compute just this result from the raw tables, reading only the columns it needs."""
+        tally = tally_sales(data.transactions, *self.dimensions)
+        if self.named:
+            tally = by_merchant(tally, data.merchants, *self.dimensions)
+        return self.compute(tally)
 
 
 def standard_results(
@@ -39,7 +47,7 @@ def standard_results(
             "question_1",
             questions.top_merchants,
             dimensions=questions.MONTHLY_MARKET,
-            order=("month", "city_id", largest_first("purchase_total"), "merchant"),
+            order=lambda: ["month", "city_id", largest_first("purchase_total"), "merchant"],
             named=True,
             report_rows=30,
         ),
@@ -47,58 +55,58 @@ def standard_results(
             "question_2",
             questions.average_sale,
             dimensions=("state_id",),
-            order=(F.desc("average_amount"), "merchant", "state_id"),
+            order=lambda: [F.desc("average_amount"), "merchant", "state_id"],
             named=True,
         ),
         Result(
             "question_3",
             questions.peak_hours,
             dimensions=("category", "hour"),
-            order=("category", "hour"),
+            order=lambda: ["category", "hour"],
             report_rows=30,
         ),
         Result(
             "question_4_popular_merchants",
             partial(questions.popular_merchants, count=popular_merchants),
             dimensions=("city_id",),
-            order=(F.desc("total_transactions"), "merchant"),
+            order=lambda: [F.desc("total_transactions"), "merchant"],
             named=True,
         ),
         Result(
             "question_4_category_correlation",
             questions.top_categories,
             dimensions=("city_id", "category"),
-            order=("city_id", F.desc("category_count"), "category"),
+            order=lambda: ["city_id", F.desc("category_count"), "category"],
         ),
         Result(
             "question_5_cities",
             questions.best_cities,
             dimensions=("city_id",),
-            order=(largest_first("total_revenue"), "city_id"),
+            order=lambda: [largest_first("total_revenue"), "city_id"],
         ),
         Result(
             "question_5_categories",
             questions.best_categories,
             dimensions=("category",),
-            order=(largest_first("total_revenue"), "category"),
+            order=lambda: [largest_first("total_revenue"), "category"],
         ),
         Result(
             "question_5_monthly_patterns",
             partial(questions.revenue_profile, dimension="month_num"),
             dimensions=("month_num",),
-            order=("month_num",),
+            order=lambda: ["month_num"],
         ),
         Result(
             "question_5_hourly_patterns",
             partial(questions.revenue_profile, dimension="hour"),
             dimensions=("hour",),
-            order=("hour",),
+            order=lambda: ["hour"],
         ),
         Result(
             "question_5_installment_analysis",
             partial(margin_by_plan, terms=terms),
             dimensions=("installments",),
-            order=("installments",),
+            order=lambda: ["installments"],
         ),
     ]
     return {result.name: result for result in results}

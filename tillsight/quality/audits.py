@@ -1,8 +1,9 @@
 """Audits of raw payments, to run before trusting a delivery or changing a rule."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import money_sum
 from tillsight.operators.literals import literal_table
 from tillsight.quality.rules import (
     BUSINESS_KEY,
@@ -87,3 +88,18 @@ def key_conflicts(transactions: DataFrame) -> DataFrame:
     return payments.filter(F.col("versions") > 1).select(
         *BUSINESS_KEY, "copies", "versions", "approved_copies", "differing_columns"
     )
+
+
+def state_conflicts(sales: DataFrame) -> DataFrame:
+    """The sales booked under another state than most of their city's, per city and state.
+
+    Results by state take the state on the payment at its word, so these sales distort them.
+    """
+    places = sales.groupBy("city_id", "state_id").agg(
+        F.count("*").alias("sales_count"), money_sum("purchase_amount").alias("revenue")
+    )
+    city = Window.partitionBy("city_id")
+    usual_state = F.first("state_id").over(city.orderBy(F.desc("sales_count"), "state_id"))
+    city_share = F.col("sales_count") / F.sum("sales_count").over(city)
+    judged = places.withColumns({"usual_state_id": usual_state, "city_share": city_share})
+    return judged.filter(F.col("state_id") != F.col("usual_state_id"))

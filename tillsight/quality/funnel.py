@@ -54,15 +54,21 @@ def _row_counters() -> dict[str, Column]:
     return {name: F.coalesce(F.sum(weight), F.lit(0)) for name, weight in weights.items()}
 
 
-def count_dispositions(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
-    """One row with a count column per disposition. Picks no survivors, so it only shuffles keys."""
+def count_dispositions(
+    transactions: DataFrame, *by: Column, rules: QualityRules = STANDARD_RULES
+) -> DataFrame:
+    """A count column per disposition, in one row or for each group of the key's columns ``by``.
+
+    No survivors are picked, so only keys are shuffled.
+    """
     payments = (
         TRANSACTIONS.conform(transactions)
         .groupBy(*BUSINESS_KEY, is_complete().alias("complete"))
         .agg(F.count("*").alias("copies"), F.bool_or(is_approved()).alias("approved"))
         .withColumn("disposition", rules.disposition(F.col("complete"), F.col("approved")))
     )
-    return payments.agg(*(counter.alias(name) for name, counter in _row_counters().items()))
+    counters = [counter.alias(name) for name, counter in _row_counters().items()]
+    return payments.groupBy(*by).agg(*counters)
 
 
 def funnel_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:

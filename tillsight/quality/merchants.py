@@ -58,3 +58,23 @@ def warn_of_repeated_ids(merchants: DataFrame) -> DataFrame:
             stored.metrics,
         )
     return stored.rows
+
+
+def name_differences(listed: DataFrame, exported: DataFrame) -> DataFrame:
+    """The ids that two versions of the merchant list do not both have under the same name."""
+
+    def names(merchants: DataFrame, side: str) -> DataFrame:
+        known = merchant_names(merchants.dropna(subset="merchant_id"))
+        return known.toDF("merchant_id", f"{side}_name").withColumn(f"is_{side}", F.lit(True))
+
+    difference = (
+        F.when(F.isnull("is_exported"), "not_exported")
+        .when(F.isnull("is_listed"), "not_listed")
+        .when(~F.col("listed_name").eqNullSafe(F.col("exported_name")), "other_name")
+    )
+    return (
+        names(listed, "listed")
+        .join(names(exported, "exported"), "merchant_id", "full")
+        .select("merchant_id", difference.alias("difference"), "listed_name", "exported_name")
+        .dropna(subset="difference")
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.functions.clock import month_start
 from tillsight.quality import audits, funnel, merchants, sales, thresholds
 from tillsight.sources.readers import DataDirectory
 from tillsight.storage.outputs import OutputDirectory
@@ -77,3 +78,21 @@ def iterative_amount_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount bounds per category, found by discarding extreme sales until none is left."""
     transactions = DataDirectory(spark, data_dir).transactions
     return thresholds.clipped_bounds(sales.sales_with(transactions, "category"))
+
+
+def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel for each purchase month, to show when a source started to send bad rows."""
+    month = month_start("purchase_date").alias("month_start")
+    return funnel.count_dispositions(DataDirectory(spark, data_dir).transactions, month)
+
+
+def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales booked under a state that is not their city's usual one."""
+    transactions = DataDirectory(spark, data_dir).transactions
+    return audits.state_conflicts(sales.sales_with(transactions, "state_id"))
+
+
+def merchant_export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids whose name in the results depends on whether the table or its CSV export is used."""
+    data = DataDirectory(spark, data_dir)
+    return merchants.name_differences(data.merchants, data.merchant_delivery.records())

@@ -97,7 +97,35 @@ class Delivery:
         return self
 
     def records(self) -> DataFrame:
-        """``file_name`` and the declared columns for each data line of the accepted files.
+        """``file_name`` and the declared columns for each data line of the accepted files."""
+        values = [
+            typed_field(F.col("fields"), index, kind).alias(name)
+            for index, (name, kind) in enumerate(self.dataset.types.items())
+        ]
+        return self._accepted_fields().select("file_name", *values)
+
+    def damage(self) -> DataFrame:
+        """What ``records`` passes over in silence: the lines with each kind of fault, per file."""
+        fields, declared = F.col("fields"), len(self.dataset.types)
+        faults = [
+            F.when(fields.isNull(), "broken_quotes")
+            .when(F.size(fields) < declared, "too_few_fields")
+            .when(F.size(fields) > declared, "too_many_fields")
+        ]
+        for index, (name, kind) in enumerate(self.dataset.types.items()):
+            if kind != "string":
+                is_lost = (F.get(fields, index) != "") & typed_field(fields, index, kind).isNull()
+                faults.append(F.when(is_lost, f"unreadable_{name}"))
+        return (
+            self._accepted_fields()
+            .select("file_name", F.explode(F.array(*faults)).alias("fault"))
+            .dropna()
+            .groupBy(F.lit(self.dataset.name).alias("dataset"), "file_name", "fault")
+            .agg(F.count("*").alias("line_count"))
+        )
+
+    def _accepted_fields(self) -> DataFrame:
+        """The ``fields`` of each data line of the accepted files.
 
         Refused files are named in the log. While they are few, their lines are filtered out during
         the scan; a longer list is joined instead.
@@ -109,15 +137,7 @@ class Delivery:
             lines = self.lines.filter(~F.col("file_name").isin([row.file_name for row in first]))
         else:
             lines = lookup(self.lines, refused.select("file_name"), "file_name", "left_anti")
-
-        fields = lines.select("file_name", split_fields(F.col("line_text")).alias("fields"))
-        return fields.select(
-            "file_name",
-            *(
-                typed_field(F.col("fields"), index, kind).alias(name)
-                for index, (name, kind) in enumerate(self.dataset.types.items())
-            ),
-        )
+        return lines.select("file_name", split_fields(F.col("line_text")).alias("fields"))
 
     def _log_refusals(self, refused: list[Row]) -> None:
         for file in refused[:LOGGED_REFUSALS]:

@@ -29,3 +29,9 @@ def merchants_csv_round_trip(
     """Export the merchant list as CSV and return it as loaded again from the export."""
     output = OutputDirectory(spark, job_folder(spark, output_dir, "merchant-export"), "csv")
     return output.publish("merchants", DataDirectory(spark, data_dir).merchants)
+
+
+def csv_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damaged lines and unreadable values of each accepted file, to send back to its source."""
+    data = DataDirectory(spark, data_dir)
+    return data.transaction_delivery.damage().unionByName(data.merchant_delivery.damage())

@@ -13,6 +13,7 @@ from tillsight.analytics.tally import as_tally, roll_up
 from tillsight.functions.clock import HOUR, near_months
 from tillsight.functions.money import money_sum
 from tillsight.incremental.loads import touched_months
+from tillsight.operators.joins import lookup
 from tillsight.operators.timeline import with_session
 from tillsight.quality.rules import STANDARD_RULES, QualityRules, is_approved
 from tillsight.storage.scratch import ScratchTable
@@ -113,16 +114,21 @@ class ShoppingTripsJob(FeedJob):
             if not sale_months or self.stops.has_batch(batch_id):
                 return
             months = self._months_in_reach(sale_months)
-            merged = ScratchTable(self._merge(self.stops.read(months).unionByName(new_stops)))
-            trips = merged.rows.groupBy(*self.TRIP).agg(
+            active = new_stops.select("customer_id").distinct()
+
+            def stored(table: VersionedTable, how: str) -> DataFrame:
+                return lookup(table.read(months), active, "customer_id", how)
+
+            stops = ScratchTable(self._merge(stored(self.stops, "semi").unionByName(new_stops)))
+            trips = stops.rows.groupBy(*self.TRIP).agg(
                 F.sum("sales_count").alias("sales_count"),
                 F.count("*").alias("merchant_count"),
                 money_sum("revenue").alias("spend"),
             )
             # The stops go last: until they are stored, a repeat starts from the same state.
-            self.trips.replace(trips, months)
-            self.stops.replace(merged.rows, months, batch_id)
-            merged.discard()
+            for table, rows in ((self.trips, trips), (self.stops, stops.rows)):
+                table.replace(stored(table, "anti").unionByName(rows), months, batch_id)
+            stops.discard()
 
     def _months_in_reach(self, sale_months: list[date]) -> list[date]:
         """The months of the new sales, and those where a trip begins that comes close to them."""

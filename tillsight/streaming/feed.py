@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.quality.rules import SORT_KEY, STANDARD_RULES, QualityRules
-from tillsight.session import settings
+from tillsight.session import default_settings
 from tillsight.sources.datasets import FEED
 from tillsight.storage.files import Location
 
@@ -84,8 +84,7 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Follow ``feed`` with the given trigger, such as ``processingTime="10 minutes"``."""
-        unset = {k: v for k, v in STATE_STORE_DEFAULTS.items() if not self.spark.conf.get(k, None)}
-        with settings(self.spark, unset):
+        with default_settings(self.spark, STATE_STORE_DEFAULTS):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=self.path(f"_progress/{name}"))
                 for name, sink in self.sinks(feed).items()
