@@ -57,6 +57,14 @@ def _payment(random: Random) -> dict:
     }
 
 
+def _local_payment(random: Random) -> dict:
+    """A payment by a card that keeps to the shops of its town: a habit that a model can learn."""
+    card = random.randrange(60)
+    town = 10 + card % 6
+    shop = f"t{town}-{random.randrange(15)}"
+    return _payment(random) | {"customer_id": f"l{card}", "merchant_id": shop, "city_id": town}
+
+
 def _with_copies(random: Random, originals: list[dict], count: int) -> list[dict]:
     """Exact and amended copies of some payments."""
     amendable = ["authorized_flag", "category", "state_id", "month_lag", "subsector_id"]
@@ -99,6 +107,7 @@ def _files(dataset: Dataset, rows: list[dict]) -> list[dict]:
 def tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
     history = [_payment(random) for _ in range(2500)]
+    history += [_local_payment(random) for _ in range(900)]
     history += _with_copies(random, history, 700) + [history[0]] * 500
 
     fresh = [_payment(random) for _ in range(700)]

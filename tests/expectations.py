@@ -253,7 +253,8 @@ def denial_risk_model(result, data_dir):
 @by_hand
 def missing_category_model(result, data_dir):
     known, asked = [], []
-    for sale in sales_of(data_dir):
+    as_booked = f"SELECT * FROM historical_transactions {sql_definition('only_sales')}"
+    for sale in records(data_dir, as_booked):
         (known if sale.purchase_date < CUTOFF and sale.category is not None else asked).append(sale)
     rows = result.collect()
     assert_rows([row[:-1] for row in rows], [(*key_of(sale), sale.category) for sale in asked])
