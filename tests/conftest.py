@@ -8,20 +8,18 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.builders import write_data_directory
+from tillsight.session import SESSION_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """The zone has daylight saving time on purpose: no result may depend on it."""
-    settings = {
+    settings = SESSION_SETTINGS | {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

@@ -36,7 +36,7 @@ def unnamed_revenue(tally: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def name_collisions(tally: DataFrame, merchants: DataFrame) -> DataFrame:
     """The names under which several selling ids are merged, and the id that dominates each."""
-    names = by_merchant(tally, merchants).groupBy("merchant")
+    names = by_merchant(tally, merchant_names(merchants)).groupBy("merchant")
     return names.agg(
         F.count("*").alias("id_count"),
         F.sum("sales_count").alias("sales_count"),

@@ -8,7 +8,7 @@ from tillsight.operators.joins import lookup
 from tillsight.operators.overlap import top_overlaps
 from tillsight.operators.pagerank import pagerank
 from tillsight.operators.timeline import consecutive_pairs
-from tillsight.storage.scratch import materialize
+from tillsight.storage.scratch import ScratchTable
 
 
 def identity_clusters(merchants: DataFrame) -> DataFrame:
@@ -66,17 +66,12 @@ def flow_rank(sales: DataFrame) -> DataFrame:
     Copies of a sale make no difference, so ``sales`` need not be deduplicated.
     """
     known = sales.dropna(subset="customer_id")
-    moves = materialize(
+    moves = (
         consecutive_pairs(known, ["customer_id"], "purchase_date", "merchant_id")
         .filter(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    sellers = sales.select(F.col("merchant_id").alias("node")).distinct()
-    arrivals = moves.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("moves_in"))
-    return (
-        pagerank(sellers, moves)
-        .join(arrivals, "node", "left")
-        .fillna(0, subset="moves_in")
-        .select(F.col("node").alias("merchant_id"), "moves_in", "score")
-    )
+    sellers = sales.select(F.col("merchant_id").alias("node"))
+    with ScratchTable(moves) as stored:
+        return pagerank(sellers, stored.rows).toDF("merchant_id", "moves_in", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.clock import HOUR, seconds_between
 from tillsight.functions.money import money_sum
-from tillsight.operators.timeline import next_match, sessions
+from tillsight.operators.timeline import next_match, runs
 from tillsight.quality.rules import BUSINESS_KEY
 from tillsight.storage.scratch import ScratchTable
 
@@ -43,8 +43,7 @@ def recoveries(attempts: DataFrame, within: timedelta = HOUR) -> DataFrame:
 
 def repeated_charges(sales: DataFrame, gap: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Runs of sales of one card, merchant and amount, each at most ``gap`` after the one before."""
-    runs = sessions(sales.dropna(subset="customer_id"), SAME_PURCHASE, "purchase_date", gap)
-    return runs.filter(F.col("events") > 1).select(
+    return runs(sales.dropna(subset="customer_id"), SAME_PURCHASE, "purchase_date", gap).select(
         *SAME_PURCHASE,
         F.col("session_start").alias("first_at"),
         F.col("session_end").alias("last_at"),

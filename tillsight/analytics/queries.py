@@ -16,6 +16,7 @@ from tillsight.analytics import (
 )
 from tillsight.analytics.questions import MONTHLY_MARKET
 from tillsight.analytics.tally import as_tally, by_merchant, tally_sales
+from tillsight.quality.merchants import merchant_names
 from tillsight.quality.rules import STANDARD_RULES
 from tillsight.quality.sales import payment_attempts
 from tillsight.sources.readers import DataDirectory
@@ -29,7 +30,8 @@ def _tally(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
 
 def _named_tally(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
     data = DataDirectory(spark, data_dir)
-    return by_merchant(tally_sales(data.transactions, *dimensions), data.merchants, *dimensions)
+    tally = tally_sales(data.transactions, *dimensions)
+    return by_merchant(tally, merchant_names(data.merchants), *dimensions)
 
 
 def _sales_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:

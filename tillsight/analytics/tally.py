@@ -35,12 +35,12 @@ def as_tally(sales: DataFrame) -> DataFrame:
     )
 
 
-def by_merchant(tally: DataFrame, merchants: DataFrame, *by: str) -> DataFrame:
+def by_merchant(tally: DataFrame, names: DataFrame, *by: str) -> DataFrame:
     """A tally by ``merchant_id`` and ``by``, with the ``merchant`` name as a further dimension.
 
     Names are attached after summing, when even the largest chain is down to a row per group.
     """
-    return with_merchant(roll_up(tally, "merchant_id", *by), merchants)
+    return with_merchant(roll_up(tally, "merchant_id", *by), names)
 
 
 def tally_sales(

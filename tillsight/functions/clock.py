@@ -17,7 +17,7 @@ HOUR = timedelta(hours=1)
 
 def midnight(day: date) -> Column:
     """The start of ``day`` as a literal."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
 def interval(span: timedelta) -> Column:
@@ -56,11 +56,12 @@ def seconds_between(earlier: str, later: str) -> Column:
     return (F.col(later) - F.col(earlier)).cast("decimal(18,6)").cast("double")
 
 
-def time_cell(time: str, width: timedelta) -> Column:
+def time_cell(time: Column | str, width: timedelta) -> Column:
     """The number of the cell that holds ``time`` when the calendar is cut into equal cells."""
     if width <= timedelta(0) or width.microseconds:
         raise ValueError(f"A cell must last a positive whole number of seconds, not {width}")
-    elapsed = (F.col(time) - midnight(date.min)).cast("long")
+    time = F.col(time) if isinstance(time, str) else time
+    elapsed = (time - midnight(date.min)).cast("long")
     return F.floor(elapsed / width.total_seconds())
 
 

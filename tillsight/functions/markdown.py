@@ -1,33 +1,34 @@
-"""Cells and lines of Markdown tables."""
+"""Lines of Markdown tables."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StructField
+from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StructField, StructType
 
 
-def cell(field: StructField) -> Column:
-    """A column as cell text: ``1,234``, ``1,234.50``, 1 or 0 for booleans, nothing for null.
-
-    Fractions are rounded to four decimals before two, so that 2.674999999 shows as 2.68 just like
-    the 2.675 it stands for.
-    """
-    value = F.col(field.name)
+def _cell(field: StructField) -> Column:
+    value = f"`{field.name}`"
     if isinstance(field.dataType, FractionalType):
-        text = F.format_number(F.round(F.round(value, 4), 2), 2)
+        # Four decimals first, so that 2.674999999 shows as 2.68 like the 2.675 it stands for.
+        text = f"format_number(round(round({value}, 4), 2), 2)"
     elif isinstance(field.dataType, IntegralType | BooleanType):
-        text = F.format_number(value.cast("long"), 0)
+        text = f"format_number(bigint({value}), 0)"
     else:
-        text = value.cast("string")
-    return F.coalesce(text, F.lit(""))
+        text = f"string({value})"
+    return F.expr(f"coalesce({text}, '')")
+
+
+def row_line(schema: StructType) -> Column:
+    """A row as a table line: ``1,234``, ``1,234.50``, 1 or 0 for booleans, nothing for null."""
+    return F.format_string("| %s |", F.concat_ws(" | ", *map(_cell, schema)))
 
 
-def table_line(cells: Iterable[Column]) -> Column:
-    """Cells joined into one line of the form ``| a | b |``."""
-    return F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |"))
+def text_line(cells: Iterable[str]) -> str:
+    """Ready-made cells as a table line of the form ``| a | b |``."""
+    return f"| {' | '.join(cells)} |"
 
 
 def header_lines(titles: Sequence[str]) -> list[str]:
     """The title line of a table and the rule under it."""
-    return [f"| {' | '.join(titles)} |", "|" + " --- |" * len(titles)]
+    return [text_line(titles), text_line(["---"] * len(titles))]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.timeline import as_of_join
-from tillsight.quality.merchants import one_record_per_merchant, with_merchant
+from tillsight.quality.merchants import merchant_names, one_record_per_merchant, with_merchant
 from tillsight.sources.datasets import MERCHANT_UPDATES, MERCHANTS
 from tillsight.storage.versioned import VersionedTable
 
@@ -75,6 +75,6 @@ def with_name_as_of(sales: DataFrame, merchants: DataFrame, updates: DataFrame)
     merchant = F.when(F.isnull("update_id"), F.col("merchant")).otherwise(
         F.coalesce("new_name", "merchant_id")
     )
-    return with_merchant(dated, merchants).select(
+    return with_merchant(dated, merchant_names(merchants)).select(
         *sales.columns, merchant.alias("merchant"), "update_id"
     )

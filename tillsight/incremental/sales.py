@@ -7,6 +7,7 @@ from tillsight.analytics.questions import MONTHLY_MARKET, rank_merchants, rankin
 from tillsight.analytics.tally import by_merchant, roll_up, tally_sales
 from tillsight.functions.clock import in_months
 from tillsight.incremental.loads import touched_months
+from tillsight.quality.merchants import merchant_names
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 from tillsight.quality.sales import distinct_sales
 from tillsight.sources.datasets import TRANSACTIONS
@@ -53,12 +54,12 @@ class StoredRanking:
         rules: QualityRules = STANDARD_RULES,
     ):
         self.table = VersionedTable(spark, path, RANKING_DDL, month_of="month_start")
-        self.merchants = merchants
+        self.names = materialize(merchant_names(merchants))
         self.rules = rules
 
     def _totals(self, transactions: DataFrame) -> DataFrame:
         tally = tally_sales(transactions, rules=self.rules)
-        named = by_merchant(tally, self.merchants, *MONTHLY_MARKET)
+        named = by_merchant(tally, self.names, *MONTHLY_MARKET)
         return roll_up(named, *MONTHLY_MARKET, "merchant")
 
     def build(self, transactions: DataFrame) -> None:

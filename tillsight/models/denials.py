@@ -1,7 +1,9 @@
 """The chance that a payment will be denied, by logistic regression.
 
 The features are what is known when the card is presented: amount, plan, hour and channel, and how
-often this card and this merchant met with denials in the training period.
+often this card and this merchant met with denials in the training period. The regression passes
+over its examples many times, so they are first rounded to a grid and counted: the grid, and not the
+number of payments, then bounds the cost of fitting.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
+from tillsight.session import concurrently
 from tillsight.storage.scratch import ScratchTable, materialize
 
 PARTIES = ("customer_id", "merchant_id")
@@ -26,6 +30,8 @@ LONGEST_REAL_PLAN = 48
 PRIOR_ATTEMPTS = 25
 # No payment is ever scored as certain.
 LEAST_PROBABILITY = 1e-4
+# Training features are rounded to multiples of this.
+GRID_STEP = 0.5
 
 
 def _features(base_rate: float, leave_out_own: bool) -> list[Column]:
@@ -55,6 +61,27 @@ def _log_odds(probability: float) -> float:
     return math.log(probability / (1 - probability))
 
 
+def _record(attempts: DataFrame, party: str) -> DataFrame:
+    """The attempts and denials of each card, or of each merchant."""
+    return materialize(
+        attempts.groupBy(party).agg(
+            F.count("*").alias(f"{party}_attempts"),
+            F.count_if("is_denied").alias(f"{party}_denials"),
+        )
+    )
+
+
+def _examples(attempts: DataFrame, base_rate: float) -> DataFrame:
+    """The ``count`` of attempts for each ``label`` and each point of the grid of ``features``."""
+    rounded = [
+        (F.rint(feature / GRID_STEP) * GRID_STEP).alias(f"x{index}")
+        for index, feature in enumerate(_features(base_rate, leave_out_own=True))
+    ]
+    points = attempts.groupBy(*rounded, F.col("is_denied").cast("double").alias("label")).count()
+    features = array_to_vector(F.array(*points.columns[: len(rounded)]))
+    return points.select(features.alias("features"), "label", "count")
+
+
 def _with_records(attempts: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
     for party, record in records.items():
         attempts = lookup(attempts, record, party)
@@ -73,25 +100,17 @@ class DenialModel:
     @classmethod
     def fit(cls, attempts: DataFrame) -> DenialModel:
         """Learn from attempts with ``is_denied``. Without both outcomes, one rate fits all."""
-        stored = ScratchTable(attempts, attempts=F.count("*"), denials=F.count_if("is_denied"))
-        total, denials = stored.metrics["attempts"], stored.metrics["denials"]
+        stored = ScratchTable(attempts, total=F.count("*"), denials=F.count_if("is_denied"))
+        total, denials = stored.metrics["total"], stored.metrics["denials"]
         base_rate = (denials + 1) / (total + 2)
-        if denials in (0, total):
-            return cls(base_rate, {}, _log_odds(base_rate))
-
-        def record_of(party: str) -> DataFrame:
-            return stored.rows.groupBy(party).agg(
-                F.count("*").alias(f"{party}_attempts"),
-                F.count_if("is_denied").alias(f"{party}_denials"),
-            )
-
-        records = {party: materialize(record_of(party)) for party in PARTIES}
-        examples = _with_records(stored.rows, records).select(
-            F.col("is_denied").cast("double").alias("label"),
-            array_to_vector(F.array(*_features(base_rate, leave_out_own=True))).alias("features"),
-        )
-        fitted = LogisticRegression(regParam=1 / total, tol=1e-4).fit(examples)
-        stored.discard()
+        with stored:
+            if denials in (0, total):
+                return cls(base_rate, {}, _log_odds(base_rate))
+            records = concurrently(attempts.sparkSession, partial(_record, stored.rows), PARTIES)
+            examples = ScratchTable(_examples(_with_records(stored.rows, records), base_rate))
+        with examples:
+            regression = LogisticRegression(regParam=1 / total, tol=1e-4, weightCol="count")
+            fitted = regression.fit(examples.rows)
         return cls(base_rate, records, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def score(self, attempts: DataFrame) -> DataFrame:

@@ -1,7 +1,13 @@
 """Weighted PageRank by power iteration, run until every single score is accurate.
 
-The edges are partitioned and sorted once and stay where they are; each step moves only the scores.
-A node with very many ways out has them cut into shards, and sends a copy of its score to each.
+Nodes are numbered, and the edges are partitioned and sorted once and stay where they are; each step
+moves only the scores. A node with very many ways out has them cut into shards, and sends a copy of
+its score to each. Every few steps the scores are written to the shared folder, which cuts the
+lineage, so a lost executor costs no more than those steps.
+
+The iteration solves ``mass = base + damping * inflow``, whose solution is proportional to the
+scores for any ``base``. If a step changes no mass by more than ``e * base``, then every mass is
+within the fraction ``e`` of that solution, because the error spreads exactly as the base does.
 """
 
 import math
@@ -23,83 +29,98 @@ def pagerank(
     tolerance: float = 1e-3,
     edges_per_shard: int = EDGES_PER_SHARD,
 ) -> DataFrame:
-    """The ``score`` of each distinct ``node``, from edges with ``source``, ``target`` and ``weight``.
+    """The ``in_weight`` and ``score`` of each distinct ``node``.
 
-    Scores add up to 1, and each is within the relative ``tolerance`` of the true one. A node without
-    a way out shares its score evenly among all nodes.
+    ``edges`` has ``source``, ``target`` and a positive ``weight``. Scores add up to 1, and each is
+    within the relative ``tolerance`` of the true one. A node without a way out shares its score
+    evenly among all nodes.
     """
-    exits = edges.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
-    )
-    start = ScratchTable(
-        nodes.join(exits, "node", "left").fillna(0).withColumn("mass", F.lit(1.0)),
-        nodes=F.count("*"),
-        sharded=F.max("shards") > 1,
-    )
-    node_count = max(start.metrics["nodes"], 1)
-    route = ["source", "shard"] if start.metrics["sharded"] else ["source"]
-    links = _links(start.rows, edges).repartition(*route).sortWithinPartitions(*route).persist()
+    numbered = _numbered_nodes(nodes, edges, edges_per_shard)
+    route = ["id", "shard"] if numbered.metrics["sharded"] else ["id"]
+    links = _links(numbered.rows, edges).repartition(*route).sortWithinPartitions(*route).persist()
 
-    mass = F.col("mass")
-    given_to_all = F.when(F.col("shards") == 0, mass).otherwise(mass * (1 - damping))
-    settled = tolerance / _error_per_change(node_count, damping)
-    state, base, change = start, 1 - damping, math.inf
+    # The traffic into a node is a far better first guess than equal scores.
+    traffic = F.col("in_weight") / (numbered.metrics["mean_weight"] or 1.0)
+    guess = numbered.rows.withColumn("mass", 1 - damping + damping * traffic)
     try:
-        while change > settled:
-            stepped = state.rows
-            for _ in range(STEPS_PER_CHECK):
-                stepped = _step(stepped, links, route, base, damping)
-            previous = state
-            state = ScratchTable(
-                stepped,
-                total=F.sum(mass),
-                base=F.avg(given_to_all),
-                change=F.max(F.abs(mass - F.col("previous")) / mass),
-            )
-            base, change = state.metrics["base"], state.metrics["change"] or 0.0
-            if previous is not start:
-                previous.discard()
+        # Dividing by the total can double the relative error.
+        masses = _iterate(guess, links, route, damping, tolerance / (2 + tolerance))
     finally:
         links.unpersist()
-    return state.rows.select("node", (mass / (state.metrics["total"] or 1.0)).alias("score"))
+    score = F.col("mass") / (masses.metrics["total"] or 1.0)
+    return numbered.rows.join(masses.rows, "id").select("node", "in_weight", score.alias("score"))
 
 
-def _error_per_change(node_count: int, damping: float) -> float:
-    """How many times its last relative change a score can still be away from the solution.
-
-    That is the mean length of the walks that end at a node. Walks of length j carry at most
-    ``node_count * damping ** j`` times what the node starts with, which bounds the mean.
-    """
-    return math.log((1 - damping) / node_count, damping) + 2 / (1 - damping)
+def _numbered_nodes(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> ScratchTable:
+    """Each node with its weights, its shards and an ``id``, which stays fixed once it is written."""
+    ends = edges.selectExpr(
+        "stack(2, source, weight, NULL, target, NULL, weight) AS (node, leaving, arriving)"
+    )
+    described = (
+        ends.unionByName(nodes, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.sum("leaving").alias("out_weight"),
+            F.zeroifnull(F.sum("arriving")).alias("in_weight"),
+            F.ceil(F.count("leaving") / edges_per_shard).alias("shards"),
+        )
+    )
+    return ScratchTable(
+        described.withColumn("id", F.monotonically_increasing_id()),
+        mean_weight=F.avg("in_weight"),
+        sharded=F.max("shards") > 1,
+    )
 
 
 def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each edge's shard and ``share``, plus an empty loop per node that carries its state along."""
-    sources = nodes.withColumnRenamed("node", "source")
-    moves = lookup(edges, sources, "source", "inner").select(
-        "source",
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
+    sources = nodes.selectExpr("node AS source", "id", "out_weight", "shards")
+    targets = nodes.selectExpr("node AS target", "id AS receiver")
+    moves = lookup(lookup(edges, sources, "source", "inner"), targets, "target", "inner").select(
+        "id",
+        F.pmod(F.xxhash64("receiver"), "shards").alias("shard"),
+        "receiver",
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    loops = sources.select("source", F.lit(0).alias("shard"), F.col("source").alias("target"))
+    loops = nodes.selectExpr("id", "0 AS shard", "id AS receiver")
     return moves.unionByName(loops, allowMissingColumns=True)
 
 
+def _iterate(
+    masses: DataFrame, links: DataFrame, route: list[str], damping: float, accuracy: float
+) -> ScratchTable:
+    """Step until no mass changes by more than ``accuracy`` times the base."""
+    mass = F.col("mass")
+    given_to_all = F.when(F.col("shards") == 0, mass).otherwise(mass * (1 - damping))
+    stored, base, change = None, 1 - damping, math.inf
+    while change > accuracy:
+        for _ in range(STEPS_PER_CHECK):
+            masses = _step(masses, links, route, base, damping)
+        superseded = stored
+        stored = ScratchTable(
+            masses,
+            total=F.sum(mass),
+            base=F.avg(given_to_all),
+            change=F.max(F.abs(mass - F.col("previous"))) / base,
+        )
+        # A base that keeps the total as it is spares the steps that would only rescale the masses.
+        masses, base, change = stored.rows, stored.metrics["base"], stored.metrics["change"] or 0.0
+        if superseded:
+            superseded.discard()
+    return stored
+
+
 def _step(
-    state: DataFrame, links: DataFrame, route: list[str], base: float, damping: float
+    masses: DataFrame, links: DataFrame, route: list[str], base: float, damping: float
 ) -> DataFrame:
-    """``mass = base + damping * inflow``. The base only scales the solution, so it may lag."""
-    senders = state.selectExpr("node AS source", "mass", "shards")
     if "shard" in route:
-        senders = senders.selectExpr("*", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
-    is_loop = F.isnull("share")
+        masses = masses.selectExpr("*", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
     return (
-        links.join(senders.hint("merge"), route)
-        .groupBy(F.col("target").alias("node"))
+        links.join(masses.hint("merge"), route)
+        .groupBy(F.expr("receiver AS id"))
         .agg(
-            (base + damping * F.sum(F.col("mass") * F.zeroifnull("share"))).alias("mass"),
-            F.max(F.when(is_loop, F.col("mass"))).alias("previous"),
-            F.max(F.when(is_loop, F.col("shards"))).alias("shards"),
+            F.expr(f"{base!r}D + {damping!r}D * sum(mass * zeroifnull(share)) AS mass"),
+            F.expr("max(if(share IS NULL, mass, NULL)) AS previous"),
+            F.expr("max(if(share IS NULL, shards, NULL)) AS shards"),
         )
     )

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tillsight.functions.clock import HOUR, interval, time_cell
 from tillsight.operators.joins import lookup
 
+# Where events look for others within some reach, a cell is this many reaches wide, so that few
+# events lie near enough to an edge to concern the next cell.
+REACHES_PER_CELL = 24
+
 
 def _earlier_cells(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,11 +52,12 @@ def next_match(
 ) -> DataFrame:
     """The events that are no match, with ``matched_at``: the key's next strictly later match.
 
-    It is null unless it comes ``within`` the given time. Cells are that wide, so the answer lies in
-    an event's own cell or the next; matches are shown to both, and one shuffle suffices.
+    It is null unless it comes ``within`` the given time. A match that soon after the start of its
+    cell is shown to the cell before as well, so one shuffle suffices.
     """
-    cell = time_cell(time, within)
-    cells = F.when(is_match, F.array(cell, cell - 1)).otherwise(F.array(cell))
+    width = within * REACHES_PER_CELL
+    cell, reached = time_cell(time, width), time_cell(F.col(time) - interval(within), width)
+    cells = F.sequence(F.when(is_match, reached).otherwise(cell), cell)
     later = (
         Window.partitionBy("_cell", *key)
         .orderBy(F.desc(time), is_match)
@@ -68,6 +73,20 @@ def next_match(
     )
 
 
+def _without_loners(events: DataFrame, key: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+    """Leave out the events whose own cell shows that their key has no other within ``gap``."""
+    width = gap * REACHES_PER_CELL
+    earliest, latest = F.col(time) - interval(gap), F.col(time) + interval(gap)
+    in_cell = Window.partitionBy("_cell", *key).orderBy(time)
+    may_have_company = (
+        (time_cell(earliest, width) != time_cell(latest, width))
+        | (F.lag(time).over(in_cell) >= earliest)
+        | (F.lead(time).over(in_cell) <= latest)
+    )
+    judged = events.withColumn("_cell", time_cell(time, width)).withColumn("_keep", may_have_company)
+    return judged.filter("_keep").drop("_cell", "_keep")
+
+
 def _session_cells(
     spans: DataFrame, key: Sequence[str], start: str, end: str, gap: timedelta
 ) -> DataFrame:
@@ -83,15 +102,16 @@ def _session_cells(
     )
 
 
-def sessions(events: DataFrame, key: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """One row per maximal run of a key's events that are each at most ``gap`` after the last.
+def runs(events: DataFrame, key: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+    """One row per maximal run of two or more events of a key, each at most ``gap`` after the last.
 
     Returns the key, ``session_start``, ``session_end`` and the number of ``events``.
     """
     return (
-        _session_cells(events, key, time, time, gap)
+        _session_cells(_without_loners(events, key, time, gap), key, time, time, gap)
         .groupBy(*key, "session_start")
         .agg(F.max("_last").alias("session_end"), F.sum("_rows").alias("events"))
+        .filter(F.col("events") > 1)
     )
 
 

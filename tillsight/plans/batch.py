@@ -3,20 +3,20 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import partial
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms
 from tillsight.operators.literals import literal_table
-from tillsight.plans import report
-from tillsight.plans.results import Result, SharedTallies, standard_results
-from tillsight.quality.funnel import Screening, screen
-from tillsight.quality.merchants import warn_of_repeated_ids
+from tillsight.plans import controls, report
+from tillsight.plans.results import SALE_COLUMNS, Result, SharedTallies, standard_results
+from tillsight.quality.funnel import Screening
+from tillsight.quality.merchants import store_merchant_names
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 from tillsight.quality.sales import warn_of_no_sales, with_category
-from tillsight.session import concurrently
+from tillsight.session import side_by_side
 from tillsight.sources.datasets import MERCHANTS, TRANSACTIONS
 from tillsight.sources.readers import read_dataset
 from tillsight.storage.outputs import OutputDirectory
@@ -24,10 +24,6 @@ from tillsight.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The columns of the results that control totals are taken over.
-COUNT_COLUMNS = ("no_of_sales", "total_transactions", "category_count")
-AMOUNT_COLUMNS = ("purchase_total", "average_amount", "total_revenue")
-
 
 @dataclass(frozen=True)
 class BatchSettings:
@@ -49,8 +45,8 @@ class BatchRun:
     After that a failing result is logged and the others go on. Every output is replaced as a whole,
     which makes it safe to run again over the folder of a stopped run.
 
-    ``statuses`` tells the fate of each result and of the report; ``written`` holds each folder that
-    this run filled, as read back.
+    ``counts`` has the input rows by disposition, ``statuses`` the fate of each result and of the
+    report, and ``written`` each folder that this run filled, as read back.
     """
 
     def __init__(
@@ -66,34 +62,38 @@ class BatchRun:
         self.output = output or OutputDirectory(spark, settings.output_dir, settings.output_format)
         self.transactions = read_dataset(spark, settings.transactions_path, TRANSACTIONS)
         self.merchants = read_dataset(spark, settings.merchants_path, MERCHANTS)
+        self.counts: Mapping[str, int] = {}
         self.statuses: dict[str, str] = {}
         self.written: dict[str, DataFrame] = {}
         self._computed: dict[str, DataFrame] = {}
 
-    @cached_property
-    def screening(self) -> Screening:
-        screening = screen(self.transactions, self.settings.rules)
-        log.info("Rows by disposition: %s", dict(screening.counts))
-        if not screening.counts["clean"]:
-            warn_of_no_sales()
-        return screening
-
-    def run(self) -> "BatchRun":
-        self.write_quarantine()
-        self.write_results(*self.results)
+    def run(self) -> Self:
+        self.write_tables(*self.results)
         self.write_report()
         return self
 
-    def write_quarantine(self) -> None:
-        self.written.update(self.screening.quarantine(self.output))
-
-    def write_results(self, *names: str) -> None:
-        warn_of_repeated_ids(self.merchants)
-        sales = with_category(self.screening.rows("clean"))
-        tallies = SharedTallies(sales, self.merchants, [self.results[name] for name in names])
-        self.statuses.update(
-            concurrently(self.spark, lambda name: self._produce(self.results[name], tallies), names)
+    def write_tables(self, *wanted: str) -> None:
+        """Screen the payments, then write the quarantine folders and the wanted results."""
+        screening, names = side_by_side(
+            self.spark,
+            partial(Screening, self.transactions, self.settings.rules, SALE_COLUMNS),
+            partial(store_merchant_names, self.merchants),
         )
+        self.counts = screening.counts
+        log.info("Rows by disposition: %s", self.counts)
+        if not self.counts["clean"]:
+            warn_of_no_sales()
+
+        self._withdraw_report("A run has begun to replace the tables and has not finished.")
+        sales = with_category(screening.sales())
+        with screening, names, SharedTallies(sales, names.rows) as tallies:
+            quarantined, *statuses = side_by_side(
+                self.spark,
+                partial(screening.quarantine, self.output),
+                *(partial(self._produce, self.results[name], tallies) for name in wanted),
+            )
+        self.written.update(quarantined)
+        self.statuses.update(zip(wanted, statuses, strict=True))
 
     def _produce(self, result: Result, tallies: SharedTallies) -> str:
         """Compute a result in full before touching its folder, so the two failures stay apart."""
@@ -110,52 +110,40 @@ class BatchRun:
         return "written"
 
     def write_report(self) -> None:
-        """Write the report if every result was computed, or else withdraw an earlier run's."""
-        lacking = ", ".join(name for name in self.results if name not in self._computed)
-        self.statuses["report"] = "skipped" if lacking else "written"
-        try:
-            if not lacking:
-                self.output.write_document(report.REPORT_FILE, self._report_text())
-                return
+        """Write the report if every result was computed, even if one could not be stored."""
+        if lacking := ", ".join(name for name in self.results if name not in self._computed):
             log.warning("No report is written, for want of %s", lacking)
-            if self.output.holds(report.REPORT_FILE):
-                notice = f"The latest run could not compute {lacking}, so there is no report.\n"
-                self.output.write_document(report.REPORT_FILE, notice)
+            self._withdraw_report(f"The latest run could not compute {lacking}.")
+            self.statuses["report"] = "skipped"
+            return
+        try:
+            self.output.write_document(report.REPORT_FILE, self._report_text())
+            self.statuses["report"] = "written"
         except Exception:
             log.exception("Could not write %s", report.REPORT_FILE)
             self.statuses["report"] = "write_failed"
 
     def _report_text(self) -> str:
-        counts = self.screening.counts
-        ddl = ", ".join(f"{name} bigint" for name in counts)
-        counted = literal_table(self.spark, [tuple(counts.values())], ddl)
-        summary = report.summary_text(report.quality_summary(counted, self.settings.rules))
-        tables = report.table_texts(report.result_tables(self.results, self._computed))
-        in_order = {name: tables[name] for name in self.results}
-        return report.document(summary, in_order, self.settings.terms)
+        steps = [
+            partial(report.section, result, self._computed[name])
+            for name, result in self.results.items()
+        ]
+        summary = report.quality_summary(self.counts, self.settings.rules)
+        return report.document(summary, side_by_side(self.spark, *steps), self.settings.terms)
+
+    def _withdraw_report(self, reason: str) -> None:
+        """An earlier run's report must not stand beside tables that it does not describe."""
+        if self.output.holds(report.REPORT_FILE):
+            self.output.write_document(report.REPORT_FILE, f"There is no report. {reason}\n")
 
     def control_totals(self) -> DataFrame:
-        """Per written folder, its rows, sales and money as read back, to reconcile runs with."""
-
-        def measure(rows: DataFrame, candidates: tuple[str, ...], kind: str) -> Column:
-            present = [name for name in candidates if name in rows.columns]
-            return F.sum(present[0]) if present else F.lit(None).cast(kind)
-
-        totals = [
-            rows.agg(
-                F.lit(name).alias("output_name"),
-                F.count("*").alias("row_count"),
-                measure(rows, COUNT_COLUMNS, "bigint").alias("sales_count"),
-                measure(rows, AMOUNT_COLUMNS, "double").alias("amount_total"),
-            )
-            for name, rows in sorted(self.written.items())
-        ]
-        ddl = "output_name string, row_count bigint, sales_count bigint, amount_total double"
-        return reduce(DataFrame.unionByName, totals, literal_table(self.spark, [], ddl))
+        """Per written folder, its rows, sales and money as read back."""
+        return controls.control_totals(self.spark, self.written)
 
     def status_table(self) -> DataFrame:
         """The ``status`` of each result and of the report, with the rows of the written folders."""
         ddl = "output_name string, status string"
         statuses = literal_table(self.spark, list(self.statuses.items()), ddl)
-        counts = self.control_totals().select("output_name", "row_count")
+        results = {name: rows for name, rows in self.written.items() if name in self.results}
+        counts = controls.control_totals(self.spark, results).select("output_name", "row_count")
         return statuses.join(counts, "output_name", "left")

@@ -44,7 +44,5 @@ def stop_and_restart(
     spark: SparkSession, settings: BatchSettings, stop_after: str, corrected: QualityRules
 ) -> BatchRun:
     """Abandon a run after its quarantine and one result, then rerun it with corrected rules."""
-    stopped = BatchRun(spark, settings)
-    stopped.write_quarantine()
-    stopped.write_results(stop_after)
+    BatchRun(spark, settings).write_tables(stop_after)
     return BatchRun(spark, replace(settings, rules=corrected)).run()

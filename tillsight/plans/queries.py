@@ -7,16 +7,19 @@ ten single results also take an ``output_format``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.literals import literal_table
 from tillsight.plans import drills, report
 from tillsight.plans.batch import BatchRun, BatchSettings
-from tillsight.plans.results import SharedTallies, standard_results
+from tillsight.plans.results import SALE_COLUMNS, SharedTallies, standard_results
 from tillsight.quality.funnel import count_dispositions
+from tillsight.quality.merchants import merchant_names
 from tillsight.quality.rules import QualityRules
 from tillsight.quality.sales import sales_with
+from tillsight.session import concurrently
 from tillsight.sources.datasets import MERCHANTS, TRANSACTIONS
 from tillsight.sources.readers import DataDirectory
 from tillsight.storage.outputs import OutputDirectory
-from tillsight.storage.scratch import job_folder, materialize
+from tillsight.storage.scratch import ScratchTable, job_folder
 
 NARROW_AMOUNTS = QualityRules(min_amount=10.0, max_amount=5000.0)
 
@@ -105,7 +108,7 @@ def _settings(
 def sales_analysis_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The whole job, from Parquet payments and CSV merchants to CSV; returns its control totals."""
+    """The whole job, from Parquet payments and CSV merchants to CSV; returns control totals."""
     settings = _settings(spark, data_dir, output_dir, merchants=DataDirectory.MERCHANT_LINES)
     return BatchRun(spark, settings).run().control_totals()
 
@@ -113,7 +116,7 @@ def sales_analysis_batch(
 def sales_analysis_csv_to_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The whole job, from CSV payments and Parquet merchants to Parquet; returns its control totals."""
+    """The whole job, from CSV payments and Parquet merchants to Parquet; returns control totals."""
     lines = DataDirectory.TRANSACTION_LINES
     settings = _settings(spark, data_dir, output_dir, transactions=lines, output_format="parquet")
     return BatchRun(spark, settings).run().control_totals()
@@ -125,7 +128,7 @@ def batch_restart_after_stop(
     output_dir: str | None = None,
     corrected: QualityRules = NARROW_AMOUNTS,
 ) -> DataFrame:
-    """Drill: rerun a stopped job with corrected amount bounds; nothing stale or doubled may remain."""
+    """Drill: rerun a stopped job with corrected amount bounds, leaving nothing stale or doubled."""
     settings = _settings(spark, data_dir, output_dir)
     return drills.stop_and_restart(spark, settings, "question_1", corrected).control_totals()
 
@@ -145,36 +148,40 @@ def quality_summary_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The report's quality table: the rows that each stage removes, as Markdown lines."""
-    counts = count_dispositions(DataDirectory(spark, data_dir).transactions)
-    summary = materialize(report.quality_summary(counts))
+    counts = count_dispositions(DataDirectory(spark, data_dir).transactions).first()
+    summary = report.quality_summary(counts.asDict())
     output = OutputDirectory(spark, job_folder(spark, output_dir, "report"))
     output.write_document("QUALITY.md", report.summary_text(summary) + "\n")
-    return summary
+    return literal_table(spark, summary, report.SUMMARY_DDL)
 
 
 def report_markdown_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The first rows of each of the ten results, as the lines of the report's Markdown tables."""
-    data, results = DataDirectory(spark, data_dir), standard_results()
-    sales = materialize(sales_with(data.transactions, "state_id", "category").drop("customer_id"))
-    tallies = SharedTallies(sales, data.merchants, results.values())
-    rows = {name: tallies.compute(result) for name, result in results.items()}
-    tables = materialize(report.result_tables(results, rows))
-
-    texts = report.table_texts(tables)
+    data, results = DataDirectory(spark, data_dir), standard_results().values()
+    sales = ScratchTable(sales_with(data.transactions, "state_id", "category").select(*SALE_COLUMNS))
+    with sales, SharedTallies(sales.rows, merchant_names(data.merchants)) as tallies:
+        tables = concurrently(
+            spark, lambda result: report.extract(result, tallies.compute(result)), results
+        )
+
+    blocks = ["\n".join([f"## {result.name}", "", *lines]) for result, lines in tables.items()]
     output = OutputDirectory(spark, job_folder(spark, output_dir, "report"))
-    output.write_document("TABLES.md", "\n".join(f"## {name}\n\n{texts[name]}\n" for name in results))
-    return tables
+    output.write_document("TABLES.md", "\n\n".join(blocks) + "\n")
+    numbered = [
+        (result.name, line_no, line)
+        for result, lines in tables.items()
+        for line_no, line in enumerate(lines, start=1)
+    ]
+    return literal_table(spark, numbered, "output_name string, line_no int, line string")
 
 
 def sales_report_document(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the job and return its REPORT.md, one row per line."""
-    run = BatchRun(spark, _settings(spark, data_dir, output_dir, output_format="parquet"))
-    run.write_results(*run.results)
-    run.write_report()
+    run = BatchRun(spark, _settings(spark, data_dir, output_dir, output_format="parquet")).run()
     text = spark.read.text((run.output.location / report.REPORT_FILE).path, wholetext=True)
     lines = text.select(F.posexplode(F.split(F.rtrim("value", F.lit("\n")), "\n")))
     return lines.select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"))

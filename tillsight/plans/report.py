@@ -1,14 +1,13 @@
 """The Markdown report. Spark picks and formats the rows; only those few lines are collected."""
 
-from collections.abc import Mapping
-from functools import reduce
-from itertools import groupby
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillsight.analytics.installments import CreditTerms
-from tillsight.functions.markdown import cell, header_lines, table_line
+from tillsight.functions.markdown import header_lines, row_line, text_line
+from tillsight.functions.money import largest_first
 from tillsight.plans.results import Result
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 
@@ -65,6 +64,26 @@ SECTIONS = {
     ),
 }
 
+# What a newcomer should take from a table, filled in from its row with the highest revenue.
+FINDINGS = {
+    "question_5_cities": "City {city_id} is the largest market",
+    "question_5_categories": "The best-selling category is {category}",
+    "question_5_monthly_patterns": "The season peaks in month {month_num}",
+    "question_5_hourly_patterns": "Trade peaks in the hour from {hour:02d}:00",
+}
+
+SUMMARY_DDL = "line_no int, stage string, row_count bigint, percent double, line string"
+
+
+class SummaryLine(NamedTuple):
+    """A line of the quality table, with the figures behind it."""
+
+    line_no: int
+    stage: str
+    row_count: int
+    percent: float | None
+    line: str
+
 
 def _short_amount(amount: float) -> str:
     """An amount bound for a label, with whole millions written like ``1M``."""
@@ -73,8 +92,16 @@ def _short_amount(amount: float) -> str:
     return f"{amount:,.15g}"
 
 
-def quality_summary(counts: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
-    """The six lines of the quality table, from one row with a count column per disposition.
+def _percent_text(part: int, whole: int) -> str:
+    """A percentage rounded half up, which formatting a float would not do."""
+    hundredths = (20_000 * part + whole) // (2 * whole) if whole else 0
+    return f"{hundredths / 100:.2f}%"
+
+
+def quality_summary(
+    counts: Mapping[str, int], rules: QualityRules = STANDARD_RULES
+) -> list[SummaryLine]:
+    """The six lines of the quality table, from the number of rows of each disposition.
 
     Percentages are of the distinct rows: dropped copies count nowhere.
     """
@@ -84,60 +111,44 @@ def quality_summary(counts: DataFrame, rules: QualityRules = STANDARD_RULES) ->
         "min_amount": _short_amount(rules.min_amount),
         "max_amount": _short_amount(rules.max_amount),
     }
-    removed = reduce(Column.__add__, map(F.col, STAGE_LABELS))
-    stages = {label.format(**bounds): F.col(name) for name, label in STAGE_LABELS.items()}
-    stages.update(zip(TOTAL_LABELS, (removed, F.col("clean")), strict=True))
-    entries = [
-        F.struct(F.lit(number).alias("line_no"), F.lit(label).alias("stage"), n.alias("row_count"))
-        for number, (label, n) in enumerate(stages.items(), start=1)
-    ]
-    rows = counts.select(F.inline(F.array(*entries)), (removed + F.col("clean")).alias("total"))
+    stages = {label.format(**bounds): counts[name] for name, label in STAGE_LABELS.items()}
+    totals = dict(zip(TOTAL_LABELS, (sum(stages.values()), counts["clean"]), strict=True))
+    whole = sum(totals.values())
 
-    percent = F.try_divide(100 * F.col("row_count"), "total")
-    shown = F.concat(F.format_number(F.round(F.coalesce(percent, F.lit(0.0)), 2), 2), F.lit("%"))
-    emphasis = F.when(F.col("stage").isin(*TOTAL_LABELS), "**").otherwise("")
-    cells = [F.col("stage"), F.format_number("row_count", 0), shown]
-    line = table_line(F.concat(emphasis, text, emphasis) for text in cells)
-    return rows.select("line_no", "stage", "row_count", percent.alias("percent"), line.alias("line"))
+    lines = []
+    for line_no, (stage, count) in enumerate((stages | totals).items(), start=1):
+        style = "**{}**" if stage in totals else "{}"
+        cells = map(style.format, (stage, f"{count:,}", _percent_text(count, whole)))
+        percent = 100 * count / whole if whole else None
+        lines.append(SummaryLine(line_no, stage, count, percent, text_line(cells)))
+    return lines
 
 
-def summary_text(summary: DataFrame) -> str:
+def summary_text(summary: Iterable[SummaryLine]) -> str:
     """A ``quality_summary`` as a Markdown table."""
-    lines = [row.line for row in sorted(summary.collect())]
-    return "\n".join([*header_lines(SUMMARY_TITLES), *lines])
-
-
-def markdown_table(ordered: DataFrame, limit: int = 20) -> DataFrame:
-    """``line_no`` and ``line`` of a table that shows the first rows of a sorted DataFrame."""
-    line = table_line(cell(field) for field in ordered.schema)
-    shown = ordered.limit(limit).select(
-        F.struct(F.monotonically_increasing_id(), line.alias("line")).alias("numbered")
-    )
-    body = F.sort_array(F.collect_list("numbered"))["line"]
-    table = F.concat(F.lit(header_lines(ordered.columns)), body)
-    lines = F.when(F.count("*") > 0, table).otherwise(F.lit([EMPTY_TABLE]))
-    return (
-        shown.agg(lines.alias("lines"))
-        .select(F.posexplode("lines").alias("index", "line"))
-        .select((F.col("index") + 1).alias("line_no"), "line")
-    )
-
-
-def result_tables(results: Mapping[str, Result], rows: Mapping[str, DataFrame]) -> DataFrame:
-    """``output_name``, ``line_no`` and ``line`` for the report's extract of every result."""
-    tables = [
-        markdown_table(result.in_order(rows[name]), result.report_rows).select(
-            F.lit(name).alias("output_name"), "line_no", "line"
-        )
-        for name, result in results.items()
-    ]
-    return reduce(DataFrame.unionByName, tables)
+    return "\n".join([*header_lines(SUMMARY_TITLES), *(entry.line for entry in summary)])
+
+
+def markdown_table(ordered: DataFrame, limit: int = 20) -> list[str]:
+    """The lines of a table that shows the first rows of a sorted DataFrame."""
+    body = [line for (line,) in ordered.select(row_line(ordered.schema)).take(limit)]
+    return [*header_lines(ordered.columns), *body] if body else [EMPTY_TABLE]
+
+
+def extract(result: Result, rows: DataFrame) -> list[str]:
+    """The lines of the table that stands for a result in the report."""
+    return markdown_table(result.in_order(rows), result.report_rows)
 
 
-def table_texts(tables: DataFrame) -> dict[str, str]:
-    """The text of each table in ``result_tables``, by output name."""
-    by_output = groupby(sorted(tables.collect()), key=lambda row: row.output_name)
-    return {name: "\n".join(row.line for row in lines) for name, lines in by_output}
+def section(result: Result, rows: DataFrame) -> str:
+    """A result's part of the report: headings, introduction, table and finding."""
+    headings = SECTIONS.get(result.name, [f"## {result.name}"])
+    blocks = [*headings, "\n".join(extract(result, rows))]
+    if finding := FINDINGS.get(result.name):
+        for best in rows.orderBy(largest_first("total_revenue"), rows.columns[0]).take(1):
+            takings = f"{best.total_revenue:,.2f} from {best.total_transactions:,} sales"
+            blocks.append(f"{finding.format(**best.asDict())}, with {takings}.")
+    return "\n\n".join(blocks)
 
 
 def installment_advice(terms: CreditTerms) -> list[str]:
@@ -146,15 +157,15 @@ def installment_advice(terms: CreditTerms) -> list[str]:
     year_risk = terms.compounded_default(12)
     if plan > 0:
         verdict = (
-            f"Accept installments only where they bring at least {cash / plan - 1:.1%} more revenue "
-            "than the same customers would have spent in cash."
+            f"Accept installments only where they bring at least {cash / plan - 1:.1%} more "
+            "revenue than the same customers would have spent in cash."
         )
     else:
         verdict = "Do not accept installments: no amount of extra volume makes them pay."
     return [
         f"The figures assume a gross margin of {terms.gross_margin:.0%}, that "
-        f"{terms.default_rate:.1%} of plans default whatever their length, that a defaulter has paid "
-        f"{terms.paid_on_default:.0%} by then, and that cash sales never default. "
+        f"{terms.default_rate:.1%} of plans default whatever their length, that a defaulter has "
+        f"paid {terms.paid_on_default:.0%} by then, and that cash sales never default. "
         f"A plan then earns {plan:.2%} and a cash sale {cash:.2%}.",
         f"**Advice.** {verdict}",
         "That flat rate flatters long plans. If the risk recurred with every installment, "
@@ -163,14 +174,14 @@ def installment_advice(terms: CreditTerms) -> list[str]:
     ]
 
 
-def document(summary: str, tables: Mapping[str, str], terms: CreditTerms) -> str:
-    """The whole report, with a section for each table in the order given."""
+def document(summary: Iterable[SummaryLine], sections: Iterable[str], terms: CreditTerms) -> str:
+    """The whole report, with the sections in the order given."""
     blocks = [
         "# Merchant Sales Report",
         "## Data Quality Summary",
         "Rows set aside before the analysis. Repeated copies of a payment are not counted.",
-        summary,
+        summary_text(summary),
+        *sections,
+        *installment_advice(terms),
     ]
-    for name, table in tables.items():
-        blocks += [*SECTIONS.get(name, [f"## {name}"]), table]
-    return "\n\n".join([*blocks, *installment_advice(terms)]) + "\n"
+    return "\n\n".join(blocks) + "\n"

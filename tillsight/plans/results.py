@@ -1,8 +1,10 @@
 """The ten results of the batch job: what each is called, how it is computed and how it is sorted."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +13,25 @@ from tillsight.analytics import questions
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms, margin_by_plan
 from tillsight.analytics.tally import as_tally, by_merchant, roll_up, tally_sales
 from tillsight.functions.money import largest_first
-from tillsight.session import concurrently
+from tillsight.quality.merchants import merchant_names
 from tillsight.sources.readers import DataDirectory
-from tillsight.storage.scratch import materialize
+from tillsight.storage.scratch import ScratchTable
+
+# The columns of a sale from which all the results are computed.
+SALE_COLUMNS = (
+    "merchant_id",
+    "purchase_date",
+    "purchase_amount",
+    "installments",
+    "city_id",
+    "state_id",
+    "category",
+)
 
 
 @dataclass(frozen=True)
 class Result:
-    """An output table. ``compute`` takes a tally by ``dimensions``, and by merchant if ``named``."""
+    """An output table. ``compute`` takes a tally by ``dimensions`` and, if ``named``, merchant."""
 
     name: str
     compute: Callable[[DataFrame], DataFrame]
@@ -34,7 +47,7 @@ class Result:
         """Compute just this result from the raw tables, reading only the columns it needs."""
         tally = tally_sales(data.transactions, *self.dimensions)
         if self.named:
-            tally = by_merchant(tally, data.merchants, *self.dimensions)
+            tally = by_merchant(tally, merchant_names(data.merchants), *self.dimensions)
         return self.compute(tally)
 
 
@@ -112,23 +125,54 @@ def standard_results(
     return {result.name: result for result in results}
 
 
-class SharedTallies:
-    """Two stored summaries of the sales, one by merchant and one without, that serve all results.
+class Summary(NamedTuple):
+    """The shape of a stored tally."""
 
-    The sales are scanned twice instead of once per result.
-    """
+    dimensions: tuple[str, ...]
+    named: bool = False
+
+    def serves(self, result: Result) -> bool:
+        return self.named == result.named and set(result.dimensions) <= set(self.dimensions)
 
-    def __init__(self, sales: DataFrame, merchants: DataFrame, results: Iterable[Result]):
-        needed: dict[bool, set[str]] = {}
-        for result in results:
-            needed.setdefault(result.named, set()).update(result.dimensions)
-        tally = as_tally(sales)
 
-        def summarize(named: bool) -> DataFrame:
-            by = sorted(needed[named])
-            return materialize(by_merchant(tally, merchants, *by) if named else roll_up(tally, *by))
+# Between them these serve all ten results. Only the first grows with the data.
+SUMMARIES = (
+    Summary(("month_start", "city_id", "state_id"), named=True),
+    Summary(("city_id", "category")),
+    Summary(("category", "month_num", "hour", "installments")),
+)
+
+
+class SharedTallies:
+    """Computes results from a few stored summaries, so that the sales are not scanned for each.
+
+    A summary is built when the first result asks for it, so if it fails, only the results that need
+    it fail. The summaries go at the end of the ``with`` block.
+    """
 
-        self._tallies = concurrently(sales.sparkSession, summarize, needed)
+    def __init__(self, sales: DataFrame, names: DataFrame):
+        self._sales = as_tally(sales)
+        self._names = names
+        self._stored: dict[Summary, ScratchTable] = {}
+        self._locks: dict[Summary, Lock] = {}
 
     def compute(self, result: Result) -> DataFrame:
-        return result.compute(self._tallies[result.named])
+        """The rows of a result. Several threads may ask at once."""
+        own = Summary(result.dimensions, result.named)
+        summary = next((shared for shared in SUMMARIES if shared.serves(result)), own)
+        with self._locks.setdefault(summary, Lock()):
+            if summary not in self._stored:
+                self._stored[summary] = ScratchTable(self._summarize(summary))
+        return result.compute(self._stored[summary].rows)
+
+    def _summarize(self, summary: Summary) -> DataFrame:
+        if summary.named:
+            return by_merchant(self._sales, self._names, *summary.dimensions).drop("merchant_id")
+        return roll_up(self._sales, *summary.dimensions)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        for table in self._stored.values():
+            table.discard()

@@ -1,0 +1,131 @@
+"""Faults that bend the results although the rules let them through, and the cost of the rules.
+
+The funnel takes a payment's state, category and time at their word. These audits show how much
+revenue rests on values that are probably wrong, so that a team can decide what is worth repairing.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillsight.analytics.tally import roll_up
+from tillsight.functions.money import largest_first, money_sum
+from tillsight.operators.joins import lookup
+from tillsight.operators.ranking import leader
+from tillsight.quality.rules import (
+    BUSINESS_KEY,
+    STANDARD_RULES,
+    QualityRules,
+    is_approved,
+    is_complete,
+)
+from tillsight.storage.scratch import materialize
+
+# Round amounts from 1 to 500,000 that someone might choose as a bound.
+CANDIDATE_BOUNDS = tuple(step * 10.0**power for power in range(6) for step in (1, 2, 5))
+
+
+def state_conflicts(tally: DataFrame) -> DataFrame:
+    """The sales booked under another state than most of their city's, per city and state."""
+    city = Window.partitionBy("city_id")
+    usual_state = F.first("state_id").over(city.orderBy(F.desc("sales_count"), "state_id"))
+    city_share = F.col("sales_count") / F.sum("sales_count").over(city)
+    return (
+        roll_up(tally, "city_id", "state_id")
+        .select("city_id", "state_id", "sales_count", "revenue")
+        .withColumns({"usual_state_id": usual_state, "city_share": city_share})
+        .filter(F.col("state_id") != F.col("usual_state_id"))
+    )
+
+
+def spelling_variants(tally: DataFrame) -> DataFrame:
+    """The categories that differ from a more frequent one only in case, accents or outer spaces.
+
+    Each is counted apart in the results, so its sales are missing from ``usual_category``.
+    """
+    folded = F.collate(F.trim("category"), "UNICODE_CI_AI")
+    alike = Window.partitionBy(folded).orderBy(F.desc("sales_count"), "category")
+    return (
+        roll_up(tally, "category")
+        .withColumn("usual_category", F.first("category").over(alike))
+        .filter(F.col("category") != F.col("usual_category"))
+        .select("category", "usual_category", "sales_count", "revenue")
+    )
+
+
+def date_only_sales(tally: DataFrame) -> DataFrame:
+    """Per category, the sales stamped exactly at midnight, and what they do to the hour from 00:00.
+
+    Nearly all of them come from terminals that send a date without a time. ``hour_rank`` is that
+    hour's place by revenue, and ``corrected_rank`` its place without them.
+    """
+    is_bare = F.col("purchase_date") == F.col("sale_date").cast("timestamp_ntz")
+    hours = tally.groupBy("category", "hour").agg(
+        F.sum(F.when(is_bare, F.col("sales_count"))).alias("date_only_count"),
+        money_sum("revenue", where=is_bare).alias("date_only_revenue"),
+        money_sum("revenue").alias("booked"),
+        money_sum("revenue", where=~is_bare).alias("timed"),
+    )
+
+    def rank_by(revenue: str) -> Column:
+        return F.rank().over(Window.partitionBy("category").orderBy(largest_first(revenue)))
+
+    return hours.select(
+        "category",
+        "date_only_count",
+        "date_only_revenue",
+        F.try_divide("date_only_revenue", "booked").alias("hour_share"),
+        rank_by("booked").alias("hour_rank"),
+        rank_by("timed").alias("corrected_rank"),
+    ).filter(F.col("date_only_count") > 0)
+
+
+def bound_preview(sales: DataFrame, bounds: Sequence[float] = CANDIDATE_BOUNDS) -> DataFrame:
+    """For each candidate ``bound``, the sales and revenue up to it and above it.
+
+    As a lower bound it would reject the former, and as an upper bound the latter. Sales are first
+    summed into the bands between the bounds, so all candidates are tried in one pass.
+    """
+    amount = F.col("purchase_amount")
+    band = F.expr(" + ".join(f"int(purchase_amount > {bound!r}D)" for bound in bounds))
+    bands = sales.groupBy(band).agg(
+        F.max(amount).alias("largest"),
+        F.count("*").alias("sales"),
+        money_sum(amount).alias("revenue"),
+    )
+    tried = bands.withColumn("bound", F.explode(F.lit([float(bound) for bound in bounds])))
+    is_above = F.col("largest") > F.col("bound")
+    measures = []
+    for side, is_there in (("up_to", ~is_above), ("above", is_above)):
+        measures += [
+            F.sum(F.when(is_there, F.col("sales")).otherwise(0)).alias(f"sales_{side}"),
+            money_sum("revenue", where=is_there).alias(f"revenue_{side}"),
+        ]
+    return tried.groupBy("bound").agg(*measures)
+
+
+def repair_states(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
+    """The sales that are quarantined only for want of a state, each with its city's usual one.
+
+    A payment that also has a complete, approved copy is a sale already and is left out.
+    ``confidence`` is the share of the city's sales that are booked under the proposed state.
+    """
+    is_candidate = is_complete(["merchant_id", "city_id"]) & is_approved()
+    payments = (
+        transactions.filter(is_candidate & rules.date_in_range() & rules.amount_in_range())
+        .groupBy(*BUSINESS_KEY)
+        .agg(F.min("state_id").alias("state_id"))
+    )
+    # One pass serves both needs: sales are summed per place, and the others stay as they are.
+    stateless = F.when(F.isnull("state_id"), F.struct(*BUSINESS_KEY)).alias("payment")
+    places = materialize(payments.groupBy("city_id", "state_id", stateless).count())
+
+    cities = places.dropna(subset="state_id").groupBy("city_id")
+    proposals = cities.agg(
+        leader("state_id", F.col("count")).alias("state_id"),
+        (F.max("count") / F.sum("count")).alias("confidence"),
+    )
+    unplaced = places.filter(F.isnull("state_id")).select("payment.*")
+    repaired = lookup(unplaced, proposals, "city_id", "inner")
+    return repaired.select(*BUSINESS_KEY, "state_id", "confidence")

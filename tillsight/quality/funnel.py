@@ -1,8 +1,7 @@
 """The quality funnel: give every raw row one disposition, count them, quarantine the rejects."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,11 +46,10 @@ def classify(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> D
 
 def _row_counters() -> dict[str, Column]:
     """Aggregates that count the input rows of each disposition from classified rows."""
-    disposition, copies = F.col("disposition"), F.col("copies")
-    weights = {name: F.when(disposition == name, 1) for name in DISPOSITIONS}
-    weights["malformed"] = F.when(disposition == "malformed", copies)
-    weights["duplicate"] = F.when(disposition != "malformed", copies - 1)
-    return {name: F.coalesce(F.sum(weight), F.lit(0)) for name, weight in weights.items()}
+    counters = {name: f"count_if(disposition = '{name}')" for name in DISPOSITIONS}
+    counters["malformed"] = "sum(if(disposition = 'malformed', copies, 0))"
+    counters["duplicate"] = "sum(if(disposition = 'malformed', 0, copies - 1))"
+    return {name: F.expr(f"coalesce({counter}, 0)") for name, counter in counters.items()}
 
 
 def count_dispositions(
@@ -78,16 +76,39 @@ def funnel_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     return literal_table(spark, rows, "disposition string, row_count bigint, share double")
 
 
-@dataclass(frozen=True)
-class Screening:
-    """The outcome of one pass over the raw rows: their counts, and the rows stored by disposition."""
+class Screening(ScratchTable):
+    """One pass with one shuffle over the raw rows: it classifies, counts and stores them.
 
-    counts: Mapping[str, int]
-    classified: DataFrame
+    Rejected rows are stored whole. The clean ones are most of the data, so only their
+    ``sale_columns`` are stored, and nothing at all for a job that only wants the rejects.
+    """
 
-    def rows(self, disposition: str) -> DataFrame:
-        chosen = self.classified.filter(F.col("disposition") == disposition)
-        return chosen.select(*TRANSACTIONS.columns)
+    def __init__(
+        self,
+        transactions: DataFrame,
+        rules: QualityRules = STANDARD_RULES,
+        sale_columns: Sequence[str] = (),
+    ):
+        unused = [name for name in TRANSACTIONS.columns if name not in sale_columns]
+        blanked = {name: F.expr(f"if(disposition = 'clean', NULL, {name})") for name in unused}
+        super().__init__(
+            classify(transactions, rules).withColumns(blanked),
+            partition_by="disposition",
+            keep=None if sale_columns else F.col("disposition") != "clean",
+            **_row_counters(),
+        )
+        self.sale_columns = sale_columns
+
+    @property
+    def counts(self) -> Mapping[str, int]:
+        """The number of input rows of each disposition."""
+        return self.metrics
+
+    def sales(self) -> DataFrame:
+        return self.rows.filter(F.col("disposition") == "clean").select(*self.sale_columns)
+
+    def rejects(self, disposition: str) -> DataFrame:
+        return self.rows.filter(F.col("disposition") == disposition).drop("copies", "disposition")
 
     def quarantine(self, output: OutputDirectory) -> dict[str, DataFrame]:
         """Write each kind of reject that occurred; return the folders by name, as read back.
@@ -100,31 +121,17 @@ class Screening:
             folder, count = QUARANTINE_FOLDERS[disposition], self.counts[disposition]
             if count:
                 log.warning("%d rows go to %s", count, folder)
-                return output.publish(folder, self.rows(disposition))
+                return output.publish(folder, self.rejects(disposition))
             if output.holds(folder):
-                output.write(folder, self.rows(disposition))
+                output.write(folder, self.rejects(disposition))
             return None
 
         stored = concurrently(output.spark, write, QUARANTINE_FOLDERS)
         return {QUARANTINE_FOLDERS[kind]: rows for kind, rows in stored.items() if rows is not None}
 
-    def quarantined_rows(self, output: OutputDirectory) -> DataFrame:
-        """Quarantine the rejects and return them all as read back, each with its ``folder``."""
-        nothing = self.rows("malformed").limit(0)
-        folders = self.quarantine(output) or {"": nothing}
-        labelled = [rows.select(F.lit(name).alias("folder"), "*") for name, rows in folders.items()]
-        return reduce(DataFrame.unionByName, labelled)
-
-
-def screen(
-    transactions: DataFrame, rules: QualityRules = STANDARD_RULES, keep_clean: bool = True
-) -> Screening:
-    """Classify, count and store the rows in one pass with one shuffle.
 
-    A job that only wants the rejects turns ``keep_clean`` off and is spared most of the writing.
-    """
-    keep = None if keep_clean else F.col("disposition") != "clean"
-    stored = ScratchTable(
-        classify(transactions, rules), partition_by="disposition", keep=keep, **_row_counters()
-    )
-    return Screening(stored.metrics, stored.rows)
+def quarantine_listing(spark: SparkSession, folders: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all quarantine folders in one table, each with the name of its ``folder``."""
+    nothing = literal_table(spark, [], f"folder string, {TRANSACTIONS.ddl}")
+    labelled = (rows.withColumn("folder", F.lit(name)) for name, rows in folders.items())
+    return reduce(DataFrame.unionByName, labelled, nothing)

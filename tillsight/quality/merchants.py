@@ -11,6 +11,15 @@ from tillsight.storage.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
 
+# How far the list repeats itself, as aggregates over one row per id.
+ID_AUDIT = {
+    "total_rows": "coalesce(sum(records), 0)",
+    "unique_ids": "count(*)",
+    "duplicate_rows": "coalesce(sum(records - 1), 0)",
+    "repeated_ids": "count_if(records > 1)",
+    "conflicting_ids": "count_if(names_differ)",
+}
+
 
 def one_record_per_merchant(merchants: DataFrame) -> DataFrame:
     """One whole row per id: one with its smallest name, the other columns settling any tie."""
@@ -24,40 +33,37 @@ def merchant_names(merchants: DataFrame) -> DataFrame:
     return merchants.groupBy("merchant_id").agg(F.min("merchant_name").alias("merchant_name"))
 
 
-def with_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add ``merchant``: the name of the row's ``merchant_id``, or the id where there is none."""
-    named = lookup(rows, merchant_names(merchants), "merchant_id")
+def with_merchant(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``merchant``: the id's name in a table of ``merchant_names``, or else the id itself."""
+    named = lookup(rows, names.select("merchant_id", "merchant_name"), "merchant_id")
     return named.select(*rows.columns, F.coalesce("merchant_name", "merchant_id").alias("merchant"))
 
 
-def repeated_id_audit(merchants: DataFrame) -> DataFrame:
-    """One row that counts the ids, those that repeat, and those whose names disagree."""
+def store_merchant_names(merchants: DataFrame) -> ScratchTable:
+    """Store the ``merchant_names`` for repeated use, and warn if any id has several records.
+
+    The table's ``metrics`` are the figures of ``ID_AUDIT``.
+    """
     ids = merchants.groupBy("merchant_id").agg(
+        F.min("merchant_name").alias("merchant_name"),
         F.count("*").alias("records"),
         (F.min("merchant_name") != F.max("merchant_name")).alias("names_differ"),
     )
-    total_rows = F.coalesce(F.sum("records"), F.lit(0))
-    return ids.agg(
-        total_rows.alias("total_rows"),
-        F.count("*").alias("unique_ids"),
-        (total_rows - F.count("*")).alias("duplicate_rows"),
-        F.count_if(F.col("records") > 1).alias("repeated_ids"),
-        F.count_if("names_differ").alias("conflicting_ids"),
-    )
-
-
-def warn_of_repeated_ids(merchants: DataFrame) -> DataFrame:
-    """Run ``repeated_id_audit`` now, log a warning if any id repeats, and return the audit."""
-    audit = repeated_id_audit(merchants)
-    stored = ScratchTable(audit, **{name: F.max(name) for name in audit.columns})
-    if stored.metrics["duplicate_rows"]:
+    names = ScratchTable(ids, **{figure: F.expr(sql) for figure, sql in ID_AUDIT.items()})
+    if names.metrics["duplicate_rows"]:
         log.warning(
             "Merchant ids repeat: %(total_rows)d rows for %(unique_ids)d ids, so "
             "%(duplicate_rows)d are surplus; %(repeated_ids)d ids repeat, "
             "%(conflicting_ids)d of them under different names",
-            stored.metrics,
+            names.metrics,
         )
-    return stored.rows
+    return names
+
+
+def repeated_id_audit(merchants: DataFrame) -> DataFrame:
+    """One row with the figures of ``ID_AUDIT``. Warns at once if any id repeats."""
+    ids = store_merchant_names(merchants).rows
+    return ids.selectExpr(*(f"{sql} AS {figure}" for figure, sql in ID_AUDIT.items()))
 
 
 def name_differences(listed: DataFrame, exported: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.analytics.tally import tally_sales
 from tillsight.functions.clock import month_start
-from tillsight.quality import audits, funnel, merchants, sales, thresholds
+from tillsight.quality import audits, distortions, funnel, merchants, sales, thresholds
 from tillsight.sources.readers import DataDirectory
 from tillsight.storage.outputs import OutputDirectory
 from tillsight.storage.scratch import job_folder
@@ -11,9 +12,9 @@ from tillsight.storage.scratch import job_folder
 
 def quality_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every raw row by disposition, writing the counts and the rejected rows."""
-    screening = funnel.screen(DataDirectory(spark, data_dir).transactions, keep_clean=False)
     output = OutputDirectory(spark, job_folder(spark, output_dir, "funnel"), "parquet")
-    screening.quarantine(output)
+    with funnel.Screening(DataDirectory(spark, data_dir).transactions) as screening:
+        screening.quarantine(output)
     return output.publish("funnel", funnel.funnel_table(spark, screening.counts))
 
 
@@ -21,9 +22,9 @@ def quarantine_rejected_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each rejected row, unchanged, to the folder of the first rule it breaks."""
-    screening = funnel.screen(DataDirectory(spark, data_dir).transactions, keep_clean=False)
     output = OutputDirectory(spark, job_folder(spark, output_dir, "quarantine"), "parquet")
-    return screening.quarantined_rows(output)
+    with funnel.Screening(DataDirectory(spark, data_dir).transactions) as screening:
+        return funnel.quarantine_listing(spark, screening.quarantine(output))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row, good or bad, with a merchant name and a category."""
     data = DataDirectory(spark, data_dir)
-    return sales.enrich(data.transactions, data.merchants)
+    return sales.enrich(data.transactions, merchants.merchant_names(data.merchants))
 
 
 def dedup_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def dedup_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many merchant ids repeat, and how many of those disagree about the name."""
-    return merchants.warn_of_repeated_ids(DataDirectory(spark, data_dir).merchants)
+    return merchants.repeated_id_audit(DataDirectory(spark, data_dir).merchants)
 
 
 def quality_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,29 @@ def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales booked under a state that is not their city's usual one."""
     transactions = DataDirectory(spark, data_dir).transactions
-    return audits.state_conflicts(sales.sales_with(transactions, "state_id"))
+    return distortions.state_conflicts(tally_sales(transactions, "state_id"))
+
+
+def repair_missing_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales lost to quarantine only for want of a state, completed from their city."""
+    return distortions.repair_states(DataDirectory(spark, data_dir).transactions)
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split a category in the results, and the revenue filed under each."""
+    transactions = DataDirectory(spark, data_dir).transactions
+    return distortions.spelling_variants(tally_sales(transactions, "category"))
+
+
+def date_only_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far sales that carry a date but no time make midnight look like a busy hour."""
+    transactions = DataDirectory(spark, data_dir).transactions
+    return distortions.date_only_sales(tally_sales(transactions, "category"))
+
+
+def amount_bound_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and revenue that each round amount would reject as a lower or an upper bound."""
+    return distortions.bound_preview(sales.sales_with(DataDirectory(spark, data_dir).transactions))
 
 
 def merchant_export_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """What makes a payment row usable, and which rows are copies of one payment."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,9 +35,9 @@ UNKNOWN_CATEGORY = "Unknown category"
 DISPOSITIONS = ("malformed", "duplicate", "invalid_timestamp", "outlier_amount", "denied", "clean")
 
 
-def is_complete() -> Column:
+def is_complete(required: Sequence[str] = TRANSACTIONS.required) -> Column:
     """No required column is null."""
-    return reduce(and_, (F.isnotnull(name) for name in TRANSACTIONS.required))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in required))
 
 
 def is_approved() -> Column:

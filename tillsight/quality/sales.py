@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.ranking import first_per_key
-from tillsight.quality.merchants import warn_of_repeated_ids, with_merchant
+from tillsight.quality.merchants import store_merchant_names, with_merchant
 from tillsight.quality.rules import (
     BUSINESS_KEY,
     DETAILS,
@@ -36,7 +36,7 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
     An approved copy is preferred, so that a denied twin never hides a sale.
     """
     ranked = (*DETAILS, "authorized_flag")
-    nulls_last = [part for name in ranked for part in (F.isnull(name), F.col(name))]
+    nulls_last = [F.expr(part) for name in ranked for part in (f"{name} IS NULL", name)]
     # Grouping turns -0.0 into 0.0, so the amount is taken from the chosen row as well.
     copy = F.struct(~is_approved(), *nulls_last, "purchase_amount")
     chosen = transactions.groupBy(*SORT_KEY).agg(
@@ -44,7 +44,7 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
     )
     from_copy = {*ranked, "purchase_amount"}
     columns = [f"best.{name}" if name in from_copy else name for name in TRANSACTIONS.columns]
-    return chosen.select(*columns, "copies")
+    return chosen.selectExpr(*columns, "copies")
 
 
 def distinct_sales(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
@@ -59,12 +59,14 @@ def sales_with(
     """The business key and the named ``DETAILS`` of every sale, with the category filled in.
 
     The values are those of ``distinct_sales``, but only the columns that can influence them are
-    read and shuffled.
+    read and shuffled, and rows are sorted only if a text column is among those.
     """
     deciding = DETAILS[: max((DETAILS.index(name) + 1 for name in details), default=0)]
     rows = transactions.filter(rules.is_sale()).select(*BUSINESS_KEY, *deciding)
     if not deciding:
         return rows.distinct()
+    if deciding == ("state_id",):
+        return rows.groupBy(*BUSINESS_KEY).agg(F.min("state_id").alias("state_id"))
     sales = first_per_key(rows, SORT_KEY, [F.asc_nulls_last(name) for name in deciding])
     sales = sales.select(*BUSINESS_KEY, *details)
     return with_category(sales) if "category" in details else sales
@@ -81,9 +83,9 @@ def with_category(rows: DataFrame) -> DataFrame:
     return rows.fillna(UNKNOWN_CATEGORY, subset="category")
 
 
-def enrich(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+def enrich(transactions: DataFrame, names: DataFrame) -> DataFrame:
     """Give any payment rows a ``merchant`` and a category, without gaining or losing one."""
-    return with_merchant(with_category(transactions), merchants)
+    return with_merchant(with_category(transactions), names)
 
 
 def warn_of_no_sales() -> None:
@@ -95,7 +97,7 @@ def analysis_dataset(
 ) -> DataFrame:
     """Check both inputs, warn of what looks wrong, and return every sale with its merchant."""
     transactions, merchants = TRANSACTIONS.conform(transactions), MERCHANTS.conform(merchants)
-    warn_of_repeated_ids(merchants)
+    names = store_merchant_names(merchants)
     if transactions.filter(rules.is_sale()).isEmpty():
         warn_of_no_sales()
-    return enrich(distinct_sales(transactions, rules), merchants)
+    return enrich(distinct_sales(transactions, rules), names.rows)

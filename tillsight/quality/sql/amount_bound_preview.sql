@@ -1,0 +1,11 @@
+-- The sales on either side of each round amount from 1 to 500,000.
+WITH bounds AS (
+    SELECT step * pow(10, power) AS bound FROM range(6) p(power), unnest([1, 2, 5]) s(step)
+)
+SELECT bound,
+       count(*) FILTER (purchase_amount <= bound) AS sales_up_to,
+       coalesce(sum(purchase_amount) FILTER (purchase_amount <= bound), 0) AS revenue_up_to,
+       count(*) FILTER (purchase_amount > bound) AS sales_above,
+       coalesce(sum(purchase_amount) FILTER (purchase_amount > bound), 0) AS revenue_above
+FROM bounds, ($clean_sales)
+GROUP BY bound

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,26 +13,41 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Outcome = TypeVar("Outcome")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
+
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 _settings_lock = Lock()
 
 
 def open_session(app_name: str = "tillsight") -> SparkSession:
-    """A session for the command line. Master, memory and partitions are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
+    """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
-) -> dict[Item, Outcome]:
-    """Run an action for each item, several at a time, so that small jobs share the cluster.
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that their Spark jobs share the cluster.
 
-    The threads inherit the caller's job group, so cancelling it cancels their jobs too.
+    Returns their results in order. The threads inherit the caller's job group, so cancelling it
+    cancels their jobs too.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-        return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
+) -> dict[Item, Outcome]:
+    """Run an action for each item, side by side, and return its outcomes by item."""
+    steps = {item: partial(action, item) for item in items}
+    return dict(zip(steps, side_by_side(spark, *steps.values()), strict=True))
 
 
 @contextmanager

@@ -137,7 +137,9 @@ class Delivery:
             lines = self.lines.filter(~F.col("file_name").isin([row.file_name for row in first]))
         else:
             lines = lookup(self.lines, refused.select("file_name"), "file_name", "left_anti")
-        return lines.select("file_name", split_fields(F.col("line_text")).alias("fields"))
+        # Filters stop at a generator. Pushed further down, each would split the line once more.
+        fields = F.explode_outer(F.array(split_fields(F.col("line_text"))))
+        return lines.select("file_name", fields.alias("fields"))
 
     def _log_refusals(self, refused: list[Row]) -> None:
         for file in refused[:LOGGED_REFUSALS]:

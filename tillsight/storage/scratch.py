@@ -6,6 +6,7 @@ optimizer a true size, so later joins broadcast it only if it really is small.
 
 import tempfile
 from functools import cache
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The session's shared folder. Only a local session may do without, and gets a temporary one."""
+    """The session's shared folder. Only a local session may lack one, and gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
@@ -41,7 +42,8 @@ class ScratchTable:
 
     ``rows`` reads it back. ``metrics`` holds the value of each aggregate given by keyword; they are
     gathered during the write and cost no pass of their own. They cover all rows, even if only those
-    that meet ``keep`` are stored.
+    that meet ``keep`` are stored. The table goes at the end of a ``with`` block, on ``discard``, or
+    at the latest when the application ends.
     """
 
     def __init__(
@@ -68,6 +70,12 @@ class ScratchTable:
         """Free the space now; ``rows`` can no longer be read."""
         self._folder.discard()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.discard()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several later uses."""

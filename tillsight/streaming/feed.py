@@ -7,6 +7,7 @@ RocksDB, and each micro-batch hands its job only the payments that are new.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ STATE_STORE_DEFAULTS = {
 
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in the folder ``inbox``, as a stream in the declared schema."""
-    reader = spark.readStream.schema(FEED.ddl)
+    """The Parquet files that appear anywhere under ``inbox``, as a stream in the declared schema."""
+    reader = spark.readStream.schema(FEED.ddl).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(inbox))
@@ -80,7 +81,8 @@ class FeedJob(ABC):
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the names of their checkpoints."""
-        return {"main": self.changes(feed).writeStream.outputMode("update").foreachBatch(self.store)}
+        changes = self.changes(feed).writeStream.outputMode("update")
+        return {"main": changes.foreachBatch(self.store)}
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Follow ``feed`` with the given trigger, such as ``processingTime="10 minutes"``."""
@@ -101,9 +103,18 @@ class FeedJob(ABC):
                 query.stop()
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Drop recorded deliveries into the job's own inbox one by one, catching up after each."""
-        inbox = self.path("inbox")
-        for delivery in deliveries:
-            FEED.conform(delivery).write.parquet(inbox, mode="append")
-            self.catch_up(inbox)
+        """Drop recorded deliveries into the job's own inbox one by one, catching up after each.
+
+        Those that an earlier replay into this folder has dropped are not sent again.
+        """
+        inbox = self.folder / "inbox"
+        inbox.make_folder()
+        for number, delivery in enumerate(deliveries, start=1):
+            target = inbox / f"delivery-{number:05d}"
+            if not target.exists():
+                # Written elsewhere and then moved, so that the inbox never shows half a delivery.
+                draft = self.folder / f"_draft-{uuid4().hex}"
+                FEED.conform(delivery).write.parquet(draft.path)
+                draft.move_to(target)
+            self.catch_up(inbox.path)
         return self.result()

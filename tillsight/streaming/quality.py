@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.literals import literal_table
+from tillsight.quality.merchants import merchant_names
 from tillsight.quality.rules import (
     BUSINESS_KEY,
     DISPOSITIONS,
@@ -15,7 +16,7 @@ from tillsight.quality.rules import (
 )
 from tillsight.quality.sales import enrich
 from tillsight.sources.datasets import FEED
-from tillsight.storage.scratch import ScratchTable
+from tillsight.storage.scratch import ScratchTable, materialize
 from tillsight.storage.versioned import VersionedTable
 from tillsight.streaming.feed import FeedJob, first_sightings, with_batch_stamp
 from tillsight.streaming.sinks import BatchLog, landed
@@ -98,7 +99,7 @@ class CleanSalesJob(FeedJob):
         rules: QualityRules = STANDARD_RULES,
     ):
         super().__init__(spark, folder, rules)
-        self.merchants = merchants
+        self.names = materialize(merchant_names(merchants))
         types = {**FEED.types, "merchant": "string"}
         columns = (*BUSINESS_KEY, "merchant", *self.DETAILS)
         ddl = ", ".join(f"{name} {types[name]}" for name in columns)
@@ -109,7 +110,7 @@ class CleanSalesJob(FeedJob):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         with landed(self.spark, changes, "purchase_date") as (sales, _):
-            self.sales.append(enrich(sales, self.merchants), batch_id)
+            self.sales.append(enrich(sales, self.names), batch_id)
 
     def result(self) -> DataFrame:
         return self.sales.read()

@@ -8,8 +8,9 @@ from tillsight.analytics.tally import as_tally, roll_up
 from tillsight.functions.clock import hour_start
 from tillsight.incremental.reconcile import is_late
 from tillsight.incremental.sales import RANKING_DDL, TOTALS_DDL
-from tillsight.quality.merchants import with_merchant
+from tillsight.quality.merchants import merchant_names, with_merchant
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
+from tillsight.storage.scratch import materialize
 from tillsight.storage.versioned import VersionedTable
 from tillsight.streaming.feed import FeedJob, first_sightings
 from tillsight.streaming.sinks import add_to_tally, landed
@@ -54,7 +55,7 @@ class TopMerchantsJob(FeedJob):
         rules: QualityRules = STANDARD_RULES,
     ):
         super().__init__(spark, folder, rules)
-        self.merchants = merchants
+        self.names = materialize(merchant_names(merchants))
         self.totals = VersionedTable(spark, self.path("totals"), TOTALS_DDL, "month_start")
         self.ranking = VersionedTable(spark, self.path("ranking"), RANKING_DDL, "month_start")
 
@@ -64,7 +65,7 @@ class TopMerchantsJob(FeedJob):
     def store(self, changes: DataFrame, batch_id: int) -> None:
         added = roll_up(as_tally(changes), *MONTHLY_MARKET, "merchant_id")
         with landed(self.spark, added, "month_start") as (tally, months):
-            add_to_tally(self.totals, with_merchant(tally, self.merchants), months, batch_id)
+            add_to_tally(self.totals, with_merchant(tally, self.names), months, batch_id)
             self.ranking.replace(rank_merchants(self.totals.read(months)), months)
 
     def result(self) -> DataFrame:
