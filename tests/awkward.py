@@ -1,8 +1,8 @@
 """A data directory built to break things. All of it is made up, and damaged on purpose.
 
-Values come from tiny pools, so ties and repeated keys are everywhere. One card and one merchant hold
-a third of the rows each, and times sit on the edges of hours, months and the valid range, and in the
-hour that daylight saving time skips.
+Values come from tiny pools, so ties and repeated keys are everywhere. One card and one merchant
+hold a third of the rows each, and times sit on the edges of hours, months and the valid range, and
+in the hour that daylight saving time skips.
 """
 
 import csv
@@ -14,7 +14,8 @@ from random import Random
 from tests.builders import archived, at, merchant, values
 from tillsight.sources.datasets import MERCHANTS, TRANSACTIONS, Dataset
 
-NAMES = ["Ana", "ana", " Ana ", "", None, "m3", "A, B", 'The "Q"', "a|b", "x\ny", "#1", "Ｚ", "🛒", "a\\"]
+NAMES = ["Ana", "ana", " Ana ", "", None, "m3"]
+NAMES += ["A, B", 'The "Q"', "a|b", "x\ny", "#1", "Ｚ", "🛒", "a\\"]
 CATEGORIES = ["books", "books", "Books", "fuel", "fuel ", "", None, "Unknown category", "Ｚ", "🛒"]
 AMOUNTS = [0.1, 0.2, 0.3, 5.0, 10.0, 10.0, 10.0, 10.01, 20.0, 0.0001, 5000.0, 5000.01]
 ODD_AMOUNTS = [0.0, -0.0, -5.0, math.nan, math.inf, 1_000_000.0, 1_000_000.01, None]
@@ -27,7 +28,13 @@ MOMENTS = [
     "2023-12-03 23:55",
     "2023-12-31 23:00",
 ]
-ODD_MOMENTS = ["1999-12-31 23:59:59.999999", "2000-01-01", "2029-12-31 23:59:59.5", "2030-01-01", None]
+ODD_MOMENTS = [
+    "1999-12-31 23:59:59.999999",
+    "2000-01-01",
+    "2029-12-31 23:59:59.5",
+    "2030-01-01",
+    None,
+]
 OFFSETS = [0, 0, 0.5, 299, 300, 300.000001, 600, 3600, 3600.000001, 3900, 7200, 7500.5]
 SHOPS = [f"m{number}" for number in range(30)] + [""]
 
@@ -91,10 +98,10 @@ def _files(dataset: Dataset, rows: list[dict]) -> list[dict]:
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(values(dataset, row) for row in rows)
     lines, header = text.getvalue().splitlines(), dataset.csv_header
-    damaged = ["", " ", '"open,1', 'a"b,1', lines[0] + ",spare", lines[1] + ',"', "short,+7", header]
+    damaged = ["", " ", '"open,1', 'a"b,1', lines[0] + ",spare", lines[1] + ',"', "short,+7"]
     return [
         *archived("good.csv", [header, *lines]),
-        *archived("damaged.csv", [header, *damaged]),
+        *archived("damaged.csv", [header, *damaged, header]),
         *archived("bare.csv", [header]),
         *archived("other.txt", [header, *lines[:3]]),
         *archived("shouting.CSV", [header, *lines[:3]]),

@@ -27,7 +27,8 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-TABLES = {dataset.name: dataset for dataset in (TRANSACTIONS, MERCHANTS, FEED, MERCHANT_UPDATES)} | {
+TABLES = {
+    **{dataset.name: dataset for dataset in (TRANSACTIONS, MERCHANTS, FEED, MERCHANT_UPDATES)},
     DataDirectory.TRANSACTION_LINES: LINE_ARCHIVE,
     DataDirectory.MERCHANT_LINES: LINE_ARCHIVE,
 }

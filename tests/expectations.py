@@ -86,7 +86,8 @@ def csv_damage_report(result, data_dir):
     verdicts = records(data_dir, sql_definition("input_file_validation"))
     accepted = {(file.dataset, file.file_name) for file in verdicts if file.status == "ok"}
     faults = Counter()
-    for dataset, table in ((TRANSACTIONS, "transaction_csv_lines"), (MERCHANTS, "merchant_csv_lines")):
+    archives = {"transaction_csv_lines": TRANSACTIONS, "merchant_csv_lines": MERCHANTS}
+    for table, dataset in archives.items():
         for file_name, line_no, text in fetch(data_dir, f"SELECT * FROM {table}"):
             file = (dataset.name, file_name)
             if file not in accepted or line_no == 1 or not text:
@@ -96,18 +97,21 @@ def csv_damage_report(result, data_dir):
             faults[*file, "too_few_fields"] += 0 < len(fields) < len(dataset.columns)
             faults[*file, "too_many_fields"] += len(fields) > len(dataset.columns)
             for field, (name, kind) in zip(fields, dataset.types.items()):
-                faults[*file, f"unreadable_{name}"] += bool(field) and read_value(field, kind) is None
+                if field and read_value(field, kind) is None:
+                    faults[*file, f"unreadable_{name}"] += 1
     assert_rows(result, [(*fault, lines) for fault, lines in faults.items() if lines])
 
 
 @by_hand
 def stream_clean_sales(result, data_dir):
-    assert_matches_sql(result.select(*BUSINESS_KEY, "merchant"), data_dir, sql_definition("feed_sales"))
+    fixed_part = result.select(*BUSINESS_KEY, "merchant")
+    assert_matches_sql(fixed_part, data_dir, sql_definition("feed_sales"))
     feed = {row.feed_id: row for row in records(data_dir, "SELECT * FROM transaction_feed")}
     for row in result.collect():
         source = feed[row.feed_id]
         category = "Unknown category" if source.category is None else source.category
-        assert (key_of(row), row.category, source.authorized_flag) == (key_of(source), category, "Y")
+        assert (key_of(row), row.category) == (key_of(source), category)
+        assert source.authorized_flag == "Y"
         assert row.state_id == source.state_id is not None
 
 
@@ -203,7 +207,9 @@ def approx_rolling_active_customers(result, data_dir):
     for sale in sales_of(data_dir):
         daily[sale.state_id, sale.purchase_date.date()].append(sale.customer_id)
     active = {
-        (state, day): {who for age in range(28) for who in daily.get((state, day - timedelta(age)), [])}
+        (state, day): {
+            who for age in range(28) for who in daily.get((state, day - timedelta(age)), [])
+        }
         for state, day in daily
     }
     rows = result.collect()
@@ -219,7 +225,8 @@ def approx_ticket_quantiles(result, data_dir):
         amounts = sorted(sale.purchase_amount for sale in groups[row[:2]])
         for level, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             places = [place for place, amount in enumerate(amounts, start=1) if amount == estimate]
-            assert min(abs(place - level * len(amounts)) for place in places) <= len(amounts) / 1000 + 1
+            distance = min(abs(place - level * len(amounts)) for place in places)
+            assert distance <= len(amounts) / 1000 + 1
 
 
 @by_hand
@@ -275,7 +282,10 @@ def missing_category_model(result, data_dir):
 def merchant_segments(result, data_dir):
     rows, expected = result.collect(), []
     for shop, sales in grouped(sales_of(data_dir), "merchant_id").items():
-        traits = [(s.purchase_amount, (s.installments or 0) > 1, s.purchase_date.hour >= 18) for s in sales]
+        traits = [
+            (sale.purchase_amount, (sale.installments or 0) > 1, sale.purchase_date.hour >= 18)
+            for sale in sales
+        ]
         expected.append((shop, len(sales), *np.mean(traits, axis=0).tolist()))
     assert_rows([row[:-1] for row in rows], expected)
     assert {row.segment for row in rows} <= set(range(6))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -18,6 +19,21 @@ def assert_scales(rows: DataFrame) -> None:
     assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
 
 
+def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
+    """Run the plan and return, for each of its shuffles, the bytes sent to each partition."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    sizes, steps = [], [execution.executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "ShuffleQueryStage":
+            sizes.append(list(step.mapStats().get().bytesByPartitionId()))
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+    return sizes
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

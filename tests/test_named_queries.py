@@ -19,7 +19,8 @@ def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         assert_scales(result)
         expectations.check(name, result, data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.session import shuffle_partitions
 from tillsight.storage.scratch import ScratchTable
 
 
@@ -30,7 +31,7 @@ def frequent_sets(
 
     # FP-growth takes a share and rounds up; aiming half a basket low makes that land on `needed`.
     share = (needed - 0.5) / max(total, needed)
-    tasks = int(tally.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(tally.sparkSession)
     sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets.rows).freqItemsets
     return sets.filter(F.col("freq") >= needed).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("subsectors"),

@@ -19,8 +19,9 @@ def distinct_customers(tally: DataFrame) -> DataFrame:
     Copies of a sale make no difference, so the sales need not be deduplicated and nothing but
     sketches is shuffled.
     """
-    months = tally.groupBy("city_id", "month_start").agg(_customer_sketch())
-    levels = months.groupingSets([["city_id", "month_start"], ["city_id"]], "city_id", "month_start")
+    city_month = ["city_id", "month_start"]
+    months = tally.groupBy(*city_month).agg(_customer_sketch())
+    levels = months.groupingSets([city_month, ["city_id"]], *city_month)
     return levels.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customer_estimate"))
 
 

@@ -1,6 +1,7 @@
 """What accepting installment plans does to a merchant's profit."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from tillsight.analytics.tally import roll_up
 from tillsight.functions.money import largest_first, money_sum
 from tillsight.operators.ranking import leader
 
+# The formulas serve both the report's text, with plain numbers, and the queries, with columns.
+Figure = TypeVar("Figure", float, Column)
+
 
 @dataclass(frozen=True)
 class CreditTerms:
@@ -19,15 +23,19 @@ class CreditTerms:
     default_rate: float = 0.229
     paid_on_default: float = 0.5
 
-    def loss_rate(self, default_probability):
-        """The share of revenue that is never paid, for a number or a column."""
+    def __post_init__(self):
+        if not (self.gross_margin > 0 and all(0 <= share <= 1 for share in astuple(self))):
+            raise ValueError(f"Credit terms are shares from 0 to 1, with some margin: {self}")
+
+    def loss_rate(self, default_probability: Figure) -> Figure:
+        """The share of revenue that is never paid."""
         return default_probability * (1 - self.paid_on_default)
 
-    def margin(self, plan_share):
-        """The profit margin when ``plan_share`` of revenue is on plans, for a number or a column."""
+    def margin(self, plan_share: Figure) -> Figure:
+        """The profit margin when ``plan_share`` of revenue is on plans."""
         return self.gross_margin - plan_share * self.loss_rate(self.default_rate)
 
-    def compounded_default(self, installments):
+    def compounded_default(self, installments: Figure) -> Figure:
         """The chance of default if the risk recurs with each installment."""
         return 1 - (1 - self.default_rate) ** installments
 
@@ -61,7 +69,7 @@ def margin_by_plan(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> Dat
 
 
 def compounded_margin(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
-    """Profit for each number of installments if the risk recurs with each, beside the flat model."""
+    """Profit by number of installments if the risk recurs with each, beside the flat model."""
     revenue = F.col("total_revenue")
     risk = _compounded_risk(terms)
     margin = terms.gross_margin - terms.loss_rate(risk)
@@ -76,7 +84,7 @@ def compounded_margin(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) ->
 
 
 def profit_by_merchant(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
-    """What defaults cost each merchant, and the cash revenue that would earn as much as its plans."""
+    """What defaults cost each merchant, and the cash revenue that would earn what its plans do."""
     cash, plans = F.col("cash_revenue"), F.col("plan_revenue")
     loss = plans * terms.loss_rate(terms.default_rate)
     profit = terms.gross_margin * (cash + plans) - loss
@@ -121,8 +129,8 @@ def advice_by_subsector(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -
     Grouping sets answer all four questions in one pass. A facet is null in the rows of the others.
     """
     facets = ("city_id", "category", "month_num", "hour")
-    totals = tally.groupingSets([["subsector_id", facet] for facet in facets], "subsector_id", *facets)
-    totals = totals.agg(
+    groupings = [["subsector_id", facet] for facet in facets]
+    totals = tally.groupingSets(groupings, "subsector_id", *facets).agg(
         money_sum("revenue").alias("revenue"),
         money_sum("revenue", where=is_plan()).alias("plan_revenue"),
     )

@@ -189,7 +189,7 @@ def revenue_spikes(
 
 
 def weekly_rhythm(tally: DataFrame) -> DataFrame:
-    """Per category, the revenue of each weekday (1 is Monday) and hour, and its share of the week."""
+    """Per category, the revenue by weekday (1 is Monday) and hour, and its share of the week."""
     timed = tally.withColumn("weekday", F.weekday("sale_date") + 1)
     week = F.sum("revenue").over(Window.partitionBy("category"))
     slots = roll_up(timed, "category", "weekday", "hour")

@@ -134,8 +134,8 @@ def trailing_activity(
         )
 
     # A range on the purchase time itself reaches the scan, where one on its month would not.
-    time, start = F.col("purchase_date"), F.add_months(end, -max(periods))
-    recent = tally.filter((time >= start.cast("timestamp_ntz")) & (time < end.cast("timestamp_ntz")))
+    since, until = (day.cast("timestamp_ntz") for day in (F.add_months(end, -max(periods)), end))
+    recent = tally.filter((F.col("purchase_date") >= since) & (F.col("purchase_date") < until))
     listed = merchants.select("merchant_id").dropna().distinct()
     return (
         listed.join(roll_up(recent, "merchant_id", "month_start"), "merchant_id", "left")

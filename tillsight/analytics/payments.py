@@ -45,8 +45,8 @@ def repeated_charges(sales: DataFrame, gap: timedelta = timedelta(minutes=5)) ->
     """Runs of sales of one card, merchant and amount, each at most ``gap`` after the one before."""
     return runs(sales.dropna(subset="customer_id"), SAME_PURCHASE, "purchase_date", gap).select(
         *SAME_PURCHASE,
-        F.col("session_start").alias("first_at"),
-        F.col("session_end").alias("last_at"),
+        "first_at",
+        "last_at",
         F.col("events").alias("charges"),
         ((F.col("events") - 1) * F.col("purchase_amount")).alias("excess_amount"),
     )

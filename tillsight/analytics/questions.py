@@ -77,7 +77,7 @@ def top_categories(tally: DataFrame, count: int = 3) -> DataFrame:
 
 
 def revenue_profile(tally: DataFrame, dimension: str, mean: str | None = None) -> DataFrame:
-    """Revenue and volume for each value of one dimension; ``mean`` names a column for their ratio."""
+    """Revenue and volume by one dimension; ``mean`` names a further column for their ratio."""
     return roll_up(tally, dimension).select(
         dimension,
         F.col("revenue").alias("total_revenue"),

@@ -1,4 +1,4 @@
-"""The command line: run the batch job, a named query or a streaming job."""
+"""The command line: run the batch job, a named query, a load or a streaming job."""
 
 import argparse
 import inspect
@@ -9,10 +9,12 @@ from pathlib import Path
 
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms
 from tillsight.catalog import QUERIES
+from tillsight.incremental.merchant_list import MerchantList
+from tillsight.incremental.sales import SalesTable
 from tillsight.plans.batch import BatchRun, BatchSettings
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 from tillsight.session import open_session
-from tillsight.sources.datasets import MERCHANTS
+from tillsight.sources.datasets import MERCHANT_UPDATES, MERCHANTS, TRANSACTIONS
 from tillsight.sources.readers import read_dataset
 from tillsight.storage.outputs import FORMAT_OPTIONS, OutputDirectory
 from tillsight.streaming.customers import DenialBurstsJob, ShoppingTripsJob
@@ -74,6 +76,18 @@ def build_parser() -> argparse.ArgumentParser:
     _option(query, "data", "the folder that holds the input tables", required=True)
     _output_options(query, required=False)
 
+    merge = commands.add_parser("merge-sales", help="merge raw payments into a stored sales table")
+    merge.set_defaults(run=_merge_sales)
+    _option(merge, "table", "the folder of the table; the first load creates it", required=True)
+    _option(merge, "transactions", "the payments, a .parquet or .csv path", required=True)
+    _amount_options(merge)
+
+    update = commands.add_parser("update-merchants", help="apply changes to a stored merchant list")
+    update.set_defaults(run=_update_merchants)
+    _option(update, "table", "the folder of the list", required=True)
+    _option(update, "updates", "the changes, a .parquet or .csv path", required=True)
+    _option(update, "merchants", "the records to start from, if the list is new")
+
     follow = commands.add_parser("follow", help="run a streaming job over a folder of deliveries")
     follow.set_defaults(run=_follow_feed)
     follow.add_argument("job", choices=[*FEED_JOBS, *FEED_JOBS_WITH_NAMES])
@@ -113,6 +127,22 @@ def _run_query(args: argparse.Namespace) -> int:
     return 0
 
 
+def _merge_sales(args: argparse.Namespace) -> int:
+    spark, rules = open_session(), QualityRules(args.min_amount, args.max_amount)
+    SalesTable(spark, args.table, rules).merge(read_dataset(spark, args.transactions, TRANSACTIONS))
+    return 0
+
+
+def _update_merchants(args: argparse.Namespace) -> int:
+    spark = open_session()
+    updates = read_dataset(spark, args.updates, MERCHANT_UPDATES)
+    stored = MerchantList(spark, args.table)
+    if args.merchants:
+        stored.start_from(read_dataset(spark, args.merchants, MERCHANTS))
+    stored.apply(updates)
+    return 0
+
+
 def _follow_feed(args: argparse.Namespace) -> int:
     spark, rules = open_session(), QualityRules(args.min_amount, args.max_amount)
     if args.job in FEED_JOBS:

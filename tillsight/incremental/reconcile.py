@@ -13,7 +13,7 @@ ALLOWED_DELAY = timedelta(hours=24)
 
 
 def is_late(allowed: timedelta = ALLOWED_DELAY) -> Column:
-    """The row was received more than ``allowed`` after its purchase. False without a purchase time."""
+    """The row came more than ``allowed`` after its purchase. False without a purchase time."""
     return (F.col("received_at") - interval(allowed) > F.col("purchase_date")).eqNullSafe(True)
 
 

@@ -33,7 +33,8 @@ class CategoryModel:
     @classmethod
     def fit(cls, sales: DataFrame) -> CategoryModel:
         """Learn from the sales that have a category."""
-        counts = materialize(sales.dropna(subset="category").groupBy(*WITNESSES, "category").count())
+        examples = sales.dropna(subset="category")
+        counts = materialize(examples.groupBy(*WITNESSES, "category").count())
 
         def sold(*by: str) -> DataFrame:
             return counts.groupBy(*by, "category").agg(F.sum("count").alias("sales"))

@@ -82,8 +82,8 @@ class MarketCalendar:
 def forecast_city_sales(tally: DataFrame, cutoff: date, horizon: int = 28) -> DataFrame:
     """Forecast ``horizon`` days from ``cutoff`` on, for each city that sold before it.
 
-    Beside the ``forecast`` stand the ``actual_sales``, where the tally has them, and a ``baseline``:
-    the city's daily mean over the four weeks before the cutoff.
+    Beside the ``forecast`` stand the ``actual_sales``, where the tally has them, and a
+    ``baseline``: the city's daily mean over the four weeks before the cutoff.
     """
     ahead = _days(cutoff, horizon)
     relevant = tally.filter(F.col("purchase_date") < midnight(cutoff + timedelta(days=horizon)))

@@ -50,7 +50,8 @@ def peer_segments(sales: DataFrame, segments: int = 6, starts: int = 3) -> DataF
     points = stored.rows.withColumn("features", array_to_vector(F.array(*coordinates)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+        return k_means.fit(points)
 
     models = concurrently(sales.sparkSession, fit, range(starts)).values()
     tightest = min(models, key=lambda model: model.summary.trainingCost)

@@ -1,8 +1,8 @@
 """Whether merchants that take installments sell enough more to make up for their lower margin.
 
 Simply comparing merchants with and without plan sales would always say yes: the more a merchant
-sells, the likelier one sale is a plan. So each merchant is classed by a fixed number of first sales,
-whatever its size, and measured only on what it sold afterwards, against peers of its subsector.
+sells, the likelier one sale is a plan. So each merchant is classed by a fixed number of first
+sales, whatever its size, and measured only on what it sold later, against peers of its subsector.
 This is an observed difference, not an experiment: merchants choose whether to offer plans.
 """
 
@@ -59,18 +59,43 @@ def merchant_outcomes(sales: DataFrame, as_of: date, trial_sales: int) -> DataFr
 
 def _subsector_comparisons(outcomes: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per listed subsector with both kinds of merchant: each side's size, mean and its variance."""
-    measures = [F.avg(F.when(F.col("accepts"), F.col("plan_revenue"))).alias("accepting_plans")]
-    measures.append(F.avg(F.when(~F.col("accepts"), F.col("plan_revenue"))).alias("cash_only_plans"))
+    measures = []
     for side, member in zip(SIDES, (F.col("accepts"), ~F.col("accepts")), strict=True):
         revenue = F.when(member, F.col("revenue"))
         measures += [
             F.count(revenue).alias(f"{side}_merchants"),
             F.avg(revenue).alias(f"{side}_revenue"),
+            F.avg(F.when(member, F.col("plan_revenue"))).alias(f"{side}_plans"),
             F.try_divide(F.var_samp(revenue), F.count(revenue)).alias(f"{side}_variance"),
         ]
     listed = merchants.groupBy("merchant_id").agg(F.min("subsector_id").alias("subsector_id"))
-    subsectors = outcomes.join(listed.dropna(), "merchant_id").groupBy("subsector_id").agg(*measures)
-    return subsectors.filter(F.least(*(f"{side}_merchants" for side in SIDES)) >= LEAST_PEERS)
+    return (
+        outcomes.join(listed.dropna(), "merchant_id")
+        .groupBy("subsector_id")
+        .agg(*measures)
+        .filter(_smaller_side() >= LEAST_PEERS)
+    )
+
+
+def _smaller_side() -> Column:
+    return F.least(*(f"{side}_merchants" for side in SIDES))
+
+
+def _pooled(side: str) -> list[Column]:
+    """Aggregates for one side over subsectors, each weighted by its accepting merchants.
+
+    The ``noise`` is the squared relative standard error of the mean revenue.
+    """
+    weight = F.col("accepting_merchants").cast("double")
+    revenue = F.sum(weight * F.col(f"{side}_revenue"))
+    plans = F.sum(weight * F.col(f"{side}_plans"))
+    variance = F.sum(weight**2 * F.col(f"{side}_variance"))
+    return [
+        F.sum(f"{side}_merchants").alias(f"{side}_merchants"),
+        (revenue / F.sum(weight)).alias(f"{side}_revenue"),
+        F.try_divide(plans, revenue).alias(f"{side}_plan_share"),
+        F.try_divide(variance, revenue**2).alias(f"{side}_noise"),
+    ]
 
 
 def volume_uplift(
@@ -87,32 +112,19 @@ def volume_uplift(
     ``pays`` or ``does_not_pay`` if the whole interval lies on one side of ``break_even_uplift``.
     """
     comparisons = _subsector_comparisons(merchant_outcomes(sales, as_of, trial_sales), merchants)
-    weight = F.col("accepting_merchants").cast("double")
-    pooled = []
-    for side in SIDES:
-        revenue = F.sum(weight * F.col(f"{side}_revenue"))
-        pooled += [
-            F.sum(f"{side}_merchants").alias(f"{side}_merchants"),
-            (revenue / F.sum(weight)).alias(f"{side}_revenue"),
-            F.try_divide(F.sum(weight * F.col(f"{side}_plans")), revenue).alias(f"{side}_plan_share"),
-            F.try_divide(F.sum(weight**2 * F.col(f"{side}_variance")), revenue**2).alias(
-                f"{side}_noise"
-            ),
-        ]
-
     ratio = F.try_divide("accepting_revenue", "cash_only_revenue")
     leeway = F.exp(Z_95 * F.sqrt(F.col("accepting_noise") + F.col("cash_only_noise")))
     with_plans, without = (terms.margin(F.col(f"{side}_plan_share")) for side in SIDES)
     needed = F.when(with_plans > 0, without / with_plans).otherwise(float("inf"))
     verdict = (
-        F.when(F.least(*(f"{side}_merchants" for side in SIDES)) < LEAST_FOR_VERDICT, "too_few")
+        F.when(_smaller_side() < LEAST_FOR_VERDICT, "too_few")
         .when(ratio / leeway > needed, "pays")
         .when(ratio * leeway < needed, "does_not_pay")
         .otherwise("inconclusive")
     )
     return (
         comparisons.rollup("subsector_id")
-        .agg(*pooled)
+        .agg(*(measure for side in SIDES for measure in _pooled(side)))
         .withColumns(
             {
                 "uplift": ratio - 1,

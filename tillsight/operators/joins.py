@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.session import shuffle_partitions
+
+# Only this many keys are salted, which bounds their broadcast. No other has over 0.1% of the rows.
 SALTED_KEYS = 1000
 
 
@@ -45,7 +48,7 @@ def _route_by_salt(
     rows: DataFrame, table: DataFrame, key: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each of the most frequent keys over as many routes as its share of the tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_size"))
     share = F.col("_size") / sizes.agg(F.sum("_size")).scalar()
     hot = sizes.orderBy(F.desc("_size"), *key).limit(SALTED_KEYS)

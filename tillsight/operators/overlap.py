@@ -7,8 +7,8 @@ member in a million sets would yield half a trillion pairs. Such *wide* members
   have in their heads are counted by intersecting the two short arrays. Pairs are made only through
   the remaining memberships, whose member is narrow or was crowded out of a head by wider ones.
 * That misses pairs which share nothing but head members. But sets whose heads begin alike are
-  interchangeable for such a pair, and ties go to the smaller id. So it is enough to propose, through
-  each wide member, the ``count + 1`` smallest sets of each distinct head prefix that ends in it.
+  interchangeable for such a pair, and ties go to the smaller id. So it is enough to propose,
+  through each wide member, the ``count + 1`` smallest sets of each head prefix that ends in it.
 
 Nothing is capped or sampled, and the result is that of counting every pair.
 """
@@ -80,7 +80,7 @@ def _candidate_pairs(placed: DataFrame, count: int) -> DataFrame:
     stand_ins = top_per_group(placed.filter(in_head), ["prefix"], ["id"], count + 1)
     partners = placed.filter(~in_head).unionByName(stand_ins.drop("position"))
 
-    # The sets of a wide member are cut into blocks, and each block meets the partners in its own task.
+    # The sets of a wide member are cut into blocks, and each meets the partners in its own task.
     blocks = F.col("blocks")
     sets = placed.select(
         "id", "member", F.pmod(F.xxhash64("id"), blocks).alias("block"), in_head.alias("in_head")

@@ -52,7 +52,7 @@ def pagerank(
 
 
 def _numbered_nodes(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> ScratchTable:
-    """Each node with its weights, its shards and an ``id``, which stays fixed once it is written."""
+    """Each node with its weights, its shards and an ``id``, which stays fixed once written."""
     ends = edges.selectExpr(
         "stack(2, source, weight, NULL, target, NULL, weight) AS (node, leaving, arriving)"
     )

@@ -1,8 +1,11 @@
-"""Operators on events in time order per key: neighbours, sessions and as-of joins.
+"""Operators on events in time order per key: neighbours, runs, sessions and as-of joins.
 
 A window over all the events of a key would sort a busy card or chain in a single task. These
 operators cut the calendar into cells instead. Events meet only within a cell, and what is ordered
 across a whole key is a row or two per cell, which the calendar bounds whatever the volume.
+
+``cell_width`` affects only the cost. By default a month has as many cells as the session has
+shuffle partitions, so the larger the cluster, the more finely a busy key is spread.
 """
 
 from collections.abc import Sequence
@@ -11,51 +14,63 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillsight.functions.clock import HOUR, interval, time_cell
+from tillsight.functions.clock import interval, time_cell
 from tillsight.operators.joins import lookup
+from tillsight.session import shuffle_partitions
+
+MINUTE = timedelta(minutes=1)
+MONTH = timedelta(days=30)
+
 
-# Where events look for others within some reach, a cell is this many reaches wide, so that few
-# events lie near enough to an edge to concern the next cell.
-REACHES_PER_CELL = 24
+def _default_width(events: DataFrame, reach: timedelta = MINUTE) -> timedelta:
+    """Cells are a few times wider than events look for each other, so that few cross an edge."""
+    width = max(MONTH / shuffle_partitions(events.sparkSession), 4 * reach, MINUTE)
+    return width // MINUTE * MINUTE
 
 
 def _earlier_cells(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def consecutive_pairs(events: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+def consecutive_pairs(
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    value: str,
+    cell_width: timedelta | None = None,
+) -> DataFrame:
     """Each two neighbouring events of a key, in (time, value) order, as ``source`` and ``target``.
 
     Events equal in key, time and value count once. Times and values must not be null.
     """
-    in_cell = Window.partitionBy(*key, "_cell").orderBy(time, value)
-    linked = (
+    in_cell = Window.partitionBy("_cell", *key).orderBy(time, value)
+    previous, following = F.lag(value).over(in_cell), F.lead(value).over(in_cell)
+    # The first and last events of all cells of a key then share the null cell, and pair up there.
+    inner_cell = F.when(previous.isNotNull() & following.isNotNull(), F.col("_cell"))
+    return (
         events.select(*key, time, value)
         .distinct()
-        .withColumn("_cell", time_cell(time, HOUR))
-        .withColumns({"source": F.lag(value).over(in_cell), "_next": F.lead(value).over(in_cell)})
-    )
-    opens_cell, closes_cell = F.col("source").isNull(), F.col("_next").isNull()
-    before_cell = F.lag(value).over(Window.partitionBy(*key).orderBy(time, value))
-    bridges = linked.filter(opens_cell | closes_cell).withColumn(
-        "source", F.when(opens_cell, before_cell)
-    )
-    return (
-        linked.unionByName(bridges)
-        .filter(F.col("source").isNotNull())
-        .select(*key, "source", F.col(value).alias("target"))
+        .withColumn("_cell", time_cell(time, cell_width or _default_width(events)))
+        .withColumns({"source": previous, "_cell": inner_cell})
+        .select(*key, F.coalesce("source", previous).alias("source"), F.col(value).alias("target"))
+        .dropna(subset="source")
     )
 
 
 def next_match(
-    events: DataFrame, key: Sequence[str], time: str, is_match: Column, within: timedelta
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    is_match: Column,
+    within: timedelta,
+    cell_width: timedelta | None = None,
 ) -> DataFrame:
     """The events that are no match, with ``matched_at``: the key's next strictly later match.
 
     It is null unless it comes ``within`` the given time. A match that soon after the start of its
     cell is shown to the cell before as well, so one shuffle suffices.
     """
-    width = within * REACHES_PER_CELL
+    width = cell_width or _default_width(events, within)
     cell, reached = time_cell(time, width), time_cell(F.col(time) - interval(within), width)
     cells = F.sequence(F.when(is_match, reached).otherwise(cell), cell)
     later = (
@@ -73,46 +88,48 @@ def next_match(
     )
 
 
-def _without_loners(events: DataFrame, key: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """Leave out the events whose own cell shows that their key has no other within ``gap``."""
-    width = gap * REACHES_PER_CELL
-    earliest, latest = F.col(time) - interval(gap), F.col(time) + interval(gap)
-    in_cell = Window.partitionBy("_cell", *key).orderBy(time)
-    may_have_company = (
-        (time_cell(earliest, width) != time_cell(latest, width))
-        | (F.lag(time).over(in_cell) >= earliest)
-        | (F.lead(time).over(in_cell) <= latest)
-    )
-    judged = events.withColumn("_cell", time_cell(time, width)).withColumn("_keep", may_have_company)
-    return judged.filter("_keep").drop("_cell", "_keep")
-
-
-def _session_cells(
-    spans: DataFrame, key: Sequence[str], start: str, end: str, gap: timedelta
+def runs(
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    gap: timedelta,
+    cell_width: timedelta | None = None,
 ) -> DataFrame:
-    """One row per key and cell. Spans starting in one cell are at most ``gap`` apart, so linked."""
-    cells = spans.groupBy(*key, time_cell(start, gap).alias("_cell")).agg(
-        F.min(start).alias("_first"), F.max(end).alias("_last"), F.count("*").alias("_rows")
-    )
-    reach = F.max("_last").over(_earlier_cells(key)) + interval(gap)
-    opening = F.when(F.coalesce(F.col("_first") > reach, F.lit(True)), F.col("_first"))
-    so_far = _earlier_cells(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return cells.withColumn("_opening", opening).withColumn(
-        "session_start", F.max("_opening").over(so_far)
-    )
-
-
-def runs(events: DataFrame, key: Sequence[str], time: str, gap: timedelta) -> DataFrame:
     """One row per maximal run of two or more events of a key, each at most ``gap`` after the last.
 
-    Returns the key, ``session_start``, ``session_end`` and the number of ``events``.
+    Returns the key, ``first_at``, ``last_at`` and the number of ``events``. Runs are found within
+    each cell, and only those that come near an edge of it meet the ones of other cells.
     """
-    return (
-        _session_cells(_without_loners(events, key, time, gap), key, time, time, gap)
-        .groupBy(*key, "session_start")
-        .agg(F.max("_last").alias("session_end"), F.sum("_rows").alias("events"))
-        .filter(F.col("events") > 1)
+    width = cell_width or _default_width(events, gap)
+    earliest, latest = F.col("first_at") - interval(gap), F.col("last_at") + interval(gap)
+    near_edge = time_cell(earliest, width) != time_cell(latest, width)
+    in_cell = Window.partitionBy("_cell", *key).orderBy("first_at")
+    follows = (F.lag("last_at").over(in_cell) >= earliest).eqNullSafe(True)
+    is_followed = F.lead("first_at").over(in_cell) <= latest
+
+    def join_up(pieces: DataFrame) -> DataFrame:
+        return (
+            pieces.withColumn("_follows", follows)
+            .withColumn("_run", F.count_if(~F.col("_follows")).over(in_cell))
+            .groupBy("_cell", *key, "_run")
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.sum("events").alias("events"),
+            )
+        )
+
+    singles = events.select(
+        *key,
+        time_cell(time, width).alias("_cell"),
+        F.col(time).alias("first_at"),
+        F.col(time).alias("last_at"),
+        F.lit(1).alias("events"),
     )
+    # Most events stand alone, and are dropped before anything is aggregated.
+    linked = singles.withColumn("_linked", follows | is_followed | near_edge).filter("_linked")
+    pieces = join_up(linked).withColumn("_cell", F.when(~near_edge, F.col("_cell")))
+    return join_up(pieces).filter(F.col("events") > 1).drop("_cell", "_run")
 
 
 def with_session(
@@ -120,14 +137,22 @@ def with_session(
 ) -> DataFrame:
     """Add ``session_start`` and ``session_end``, merging spans that are at most ``gap`` apart.
 
-    A span may be a single instant or a session found earlier. Keys must not be null.
+    A span may be a single instant or a session found earlier. Keys must not be null. Cells are
+    ``gap`` wide here: all spans that start in one belong together, so they are just aggregated.
     """
+    placed = spans.withColumn("_cell", time_cell(start, gap))
+    reach = F.max("_last").over(_earlier_cells(key)) + interval(gap)
+    opening = F.when(F.coalesce(F.col("_first") > reach, F.lit(True)), F.col("_first"))
+    session_start = F.max("_opening").over(Window.partitionBy(*key).orderBy("_cell"))
     session_end = F.max("_last").over(Window.partitionBy(*key, "session_start"))
-    bounds = _session_cells(spans, key, start, end, gap).select(
-        *key, "_cell", "session_start", session_end.alias("session_end")
+    cells = (
+        placed.groupBy(*key, "_cell")
+        .agg(F.min(start).alias("_first"), F.max(end).alias("_last"))
+        .withColumn("_opening", opening)
+        .withColumn("session_start", session_start)
+        .select(*key, "_cell", "session_start", session_end.alias("session_end"))
     )
-    placed = spans.withColumn("_cell", time_cell(start, gap))
-    return lookup(placed, bounds, [*key, "_cell"]).drop("_cell")
+    return lookup(placed, cells, [*key, "_cell"]).drop("_cell")
 
 
 def as_of_join(
@@ -137,6 +162,7 @@ def as_of_join(
     time: str,
     valid_from: str,
     sequence: str,
+    cell_width: timedelta | None = None,
 ) -> DataFrame:
     """Add to each event the columns of the version of its key that was in force at ``time``.
 
@@ -154,7 +180,7 @@ def as_of_join(
         changes.unionByName(events.select(*key, time), allowMissingColumns=True)
         .groupBy(time, *key)
         .agg(F.max("_version").alias("_version"))
-        .withColumn("_cell", time_cell(time, HOUR))
+        .withColumn("_cell", time_cell(time, cell_width or _default_width(events)))
         .repartition("_cell", *key)
     )
     carried = (

@@ -20,7 +20,7 @@ def _measure(rows: DataFrame, candidates: Sequence[str]) -> Column:
 
 
 def control_totals(spark: SparkSession, folders: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows, sales and money in each folder. A sum is null without its column or without rows."""
+    """The rows, sales and money in each folder. A sum is null if there is nothing to add."""
     empty = literal_table(spark, [(name, 0, None, None) for name in folders], TOTALS_DDL)
     entries = (
         rows.select(

@@ -160,8 +160,9 @@ def report_markdown_tables(
 ) -> DataFrame:
     """The first rows of each of the ten results, as the lines of the report's Markdown tables."""
     data, results = DataDirectory(spark, data_dir), standard_results().values()
-    sales = ScratchTable(sales_with(data.transactions, "state_id", "category").select(*SALE_COLUMNS))
-    with sales, SharedTallies(sales.rows, merchant_names(data.merchants)) as tallies:
+    sales = sales_with(data.transactions, "state_id", "category").select(*SALE_COLUMNS)
+    names = merchant_names(data.merchants)
+    with ScratchTable(sales) as stored, SharedTallies(stored.rows, names) as tallies:
         tables = concurrently(
             spark, lambda result: report.extract(result, tallies.compute(result)), results
         )

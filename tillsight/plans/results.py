@@ -1,4 +1,4 @@
-"""The ten results of the batch job: what each is called, how it is computed and how it is sorted."""
+"""The ten results of the batch job: what each is called, and how it is computed and sorted."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

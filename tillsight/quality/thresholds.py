@@ -21,7 +21,7 @@ LOG_TOLERANCE = 1e-9
 
 
 def quartile_fences(sales: DataFrame, spreads: float = 3.0) -> DataFrame:
-    """Per category: exact quartiles, a fence ``spreads`` ranges above them, and what lies beyond."""
+    """Per category: exact quartiles, a fence ``spreads`` ranges above, and what lies beyond it."""
     amounts = materialize(histogram(sales, ["category"], "purchase_amount"))
     fence = F.round(F.col("q3") + spreads * (F.col("q3") - F.col("q1")), 2)
     fences = exact_quantiles(amounts, ["category"], "purchase_amount", QUARTILES)

@@ -31,6 +31,11 @@ def open_session(app_name: str = "tillsight") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over: a measure of its scale."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that their Spark jobs share the cluster.
 

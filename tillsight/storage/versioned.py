@@ -6,7 +6,9 @@ old ones, and a small listing, added last, says which folder is current for each
 """
 
 import json
+import logging
 from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
@@ -17,10 +19,21 @@ from tillsight.functions.clock import month_start
 from tillsight.operators.literals import literal_table
 from tillsight.storage.files import Location
 
+log = logging.getLogger(__name__)
+
 MONTH_COLUMN = "stored_month"
 WHOLE_TABLE = "all"
 
 
+@dataclass(frozen=True)
+class Listing:
+    """A version of a table: the folder of each month, and the last micro-batch that it includes."""
+
+    version: int = 0
+    batch_id: int = -1
+    folders: dict[str, str] = field(default_factory=dict)
+
+
 class VersionedTable:
     """A stored table with one writer, divided by the month of the column ``month_of`` if given."""
 
@@ -31,22 +44,22 @@ class VersionedTable:
         self.month_of = month_of
         self._listings = self.location / "_versions"
 
-    def _current(self) -> dict:
+    def _current(self) -> Listing:
         names = self._listings.child_names()
         if not names:
-            return {"version": 0, "batch_id": -1, "folders": {}}
-        return json.loads((self._listings / names[-1]).read_text())
+            return Listing()
+        return Listing(**json.loads((self._listings / names[-1]).read_text()))
 
     def exists(self) -> bool:
-        return self._current()["version"] > 0
+        return self._current().version > 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch is already part of the table."""
-        return self._current()["batch_id"] >= batch_id
+        return self._current().batch_id >= batch_id
 
     def folders(self) -> dict[str, str]:
         """The current folder of each month. Others are superseded and may be archived at will."""
-        return {key: (self.location / name).path for key, name in self._current()["folders"].items()}
+        return {key: (self.location / name).path for key, name in self._current().folders.items()}
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The table as it is now, or some months of it. Later changes do not affect the result."""
@@ -62,25 +75,19 @@ class VersionedTable:
     ) -> None:
         """Make ``rows`` the content of the given months, or of the whole table, all at once."""
         current = self._current()
-        version = current["version"] + 1
+        version = current.version + 1
         name = f"v{version:08d}-{uuid4().hex[:8]}"
-        written = self._write(rows.select(*StructType.fromDDL(self.ddl).names), name)
+        written = self._write(rows.selectExpr(*StructType.fromDDL(self.ddl).names), name)
 
         kept = {}
         if months is not None:
             replaced = {month.isoformat() for month in months}
-            if stray := sorted(written.keys() - replaced):
-                raise ValueError(f"Rows of {', '.join(stray)} lie outside the months being replaced")
-            kept = {key: path for key, path in current["folders"].items() if key not in replaced}
-        listing = {
-            "version": version,
-            "batch_id": current["batch_id"] if batch_id is None else batch_id,
-            "folders": kept | written,
-        }
-        draft = self.location / name / "_listing.json"
-        draft.write_text(json.dumps(listing, indent=1, sort_keys=True))
-        self._listings.make_folder()
-        draft.move_to(self._listings / f"{version:08d}.json")
+            if stray := ", ".join(sorted(written.keys() - replaced)):
+                raise ValueError(f"Rows of {stray} lie outside the months being replaced")
+            kept = {key: path for key, path in current.folders.items() if key not in replaced}
+        last_batch = current.batch_id if batch_id is None else batch_id
+        self._commit(Listing(version, last_batch, kept | written), name)
+        log.info("Stored version %d of %s", version, self.location.path)
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         folder = self.location / name
@@ -94,3 +101,10 @@ class VersionedTable:
         prefix = f"{MONTH_COLUMN}="
         parts = [child for child in folder.child_names() if child.startswith(prefix)]
         return {part.removeprefix(prefix): f"{name}/{part}" for part in parts}
+
+    def _commit(self, listing: Listing, name: str) -> None:
+        """The listing appears under its final name only once it is complete."""
+        draft = self.location / name / "_listing.json"
+        draft.write_text(json.dumps(asdict(listing), indent=1, sort_keys=True))
+        self._listings.make_folder()
+        draft.move_to(self._listings / f"{listing.version:08d}.json")

@@ -38,10 +38,8 @@ class DenialBurstsJob(FeedJob):
         self.threshold = threshold
         window = "customer_id string, window_start timestamp_ntz"
         alert = "denials bigint, merchant_count bigint, denied_amount double"
-        self.denials = VersionedTable(
-            spark, self.path("denials"), f"{window}, {PER_MERCHANT_DDL}", "window_start"
-        )
-        self.alerts = VersionedTable(spark, self.path("alerts"), f"{window}, {alert}", "window_start")
+        self.denials = self.table("denials", f"{window}, {PER_MERCHANT_DDL}", "window_start")
+        self.alerts = self.table("alerts", f"{window}, {alert}", "window_start")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         is_denial = self.rules.is_valid() & ~is_approved() & F.isnotnull("customer_id")
@@ -93,10 +91,8 @@ class ShoppingTripsJob(FeedJob):
         self.gap = gap
         trip = "customer_id string, trip_start timestamp_ntz, trip_end timestamp_ntz"
         totals = "sales_count bigint, merchant_count bigint, spend double"
-        self.stops = VersionedTable(
-            spark, self.path("stops"), f"{trip}, {PER_MERCHANT_DDL}", "trip_start"
-        )
-        self.trips = VersionedTable(spark, self.path("trips"), f"{trip}, {totals}", "trip_start")
+        self.stops = self.table("stops", f"{trip}, {PER_MERCHANT_DDL}", "trip_start")
+        self.trips = self.table("trips", f"{trip}, {totals}", "trip_start")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_sightings(feed.filter(self.rules.is_sale() & F.isnotnull("customer_id")))
@@ -132,8 +128,9 @@ class ShoppingTripsJob(FeedJob):
 
     def _months_in_reach(self, sale_months: list[date]) -> list[date]:
         """The months of the new sales, and those where a trip begins that comes close to them."""
-        near = self.stops.read().filter(near_months("trip_start", "trip_end", sale_months, self.gap))
-        return sorted({*sale_months, *touched_months(near, "trip_start")})
+        is_near = near_months("trip_start", "trip_end", sale_months, self.gap)
+        trip_months = touched_months(self.stops.read().filter(is_near), "trip_start")
+        return sorted({*sale_months, *trip_months})
 
     def _merge(self, stops: DataFrame) -> DataFrame:
         joined = with_session(stops, ["customer_id"], "trip_start", "trip_end", self.gap)

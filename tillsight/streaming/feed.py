@@ -17,6 +17,7 @@ from tillsight.quality.rules import SORT_KEY, STANDARD_RULES, QualityRules
 from tillsight.session import default_settings
 from tillsight.sources.datasets import FEED
 from tillsight.storage.files import Location
+from tillsight.storage.versioned import VersionedTable
 
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,7 +28,7 @@ STATE_STORE_DEFAULTS = {
 
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under ``inbox``, as a stream in the declared schema."""
+    """The Parquet files that appear under ``inbox``, as a stream in the declared schema."""
     reader = spark.readStream.schema(FEED.ddl).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -35,7 +36,7 @@ def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = Non
 
 
 def with_batch_stamp(stream: DataFrame) -> DataFrame:
-    """Add ``batch_stamp``, the time of the micro-batch. Spark logs it, so a replay gets the same."""
+    """Add ``batch_stamp``, the micro-batch's time. Spark logs it, so a repeat gets the same."""
     return stream.withColumn("batch_stamp", F.current_timestamp())
 
 
@@ -79,6 +80,10 @@ class FeedJob(ABC):
     def path(self, name: str) -> str:
         return (self.folder / name).path
 
+    def table(self, name: str, ddl: str, month_of: str | None = None) -> VersionedTable:
+        """A table in the job's folder."""
+        return VersionedTable(self.spark, self.path(name), ddl, month_of)
+
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the names of their checkpoints."""
         changes = self.changes(feed).writeStream.outputMode("update")

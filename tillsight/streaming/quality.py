@@ -17,7 +17,6 @@ from tillsight.quality.rules import (
 from tillsight.quality.sales import enrich
 from tillsight.sources.datasets import FEED
 from tillsight.storage.scratch import ScratchTable, materialize
-from tillsight.storage.versioned import VersionedTable
 from tillsight.streaming.feed import FeedJob, first_sightings, with_batch_stamp
 from tillsight.streaming.sinks import BatchLog, landed
 
@@ -25,20 +24,22 @@ from tillsight.streaming.sinks import BatchLog, landed
 class QualityFunnelJob(FeedJob):
     """Keeps the count of each disposition current and quarantines what can never become a sale.
 
-    Denials are counted but not quarantined, because an approved copy may still turn one into a sale.
+    Denials are counted but not quarantined, as an approved copy may still turn one into a sale.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: QualityRules = STANDARD_RULES):
         super().__init__(spark, folder, rules)
-        self.counts = VersionedTable(spark, self.path("counts"), "disposition string, row_count bigint")
-        self.quarantine = BatchLog(spark, self.path("quarantine"), f"{FEED.ddl}, disposition string")
+        self.counts = self.table("counts", "disposition string, row_count bigint")
+        reject_ddl = f"{FEED.ddl}, disposition string"
+        self.quarantine = BatchLog(spark, self.path("quarantine"), reject_ddl)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        """The payments that a micro-batch mentions, plus a row without one that counts all arrivals.
+        """The payments that a micro-batch mentions, and a row without one that counts all arrivals.
 
         A malformed row is told from its repeats by its ``feed_id``, as they all count as malformed.
         """
-        payment = F.struct(*SORT_KEY, F.when(~is_complete(), F.col("feed_id")).alias("malformed_id"))
+        malformed_id = F.when(~is_complete(), F.col("feed_id")).alias("malformed_id")
+        payment = F.struct(*SORT_KEY, malformed_id)
         stamp = F.col("batch_stamp")
         approved_at = F.min(F.when(is_approved(), stamp))
         payments = (

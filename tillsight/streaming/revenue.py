@@ -11,7 +11,6 @@ from tillsight.incremental.sales import RANKING_DDL, TOTALS_DDL
 from tillsight.quality.merchants import merchant_names, with_merchant
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 from tillsight.storage.scratch import materialize
-from tillsight.storage.versioned import VersionedTable
 from tillsight.streaming.feed import FeedJob, first_sightings
 from tillsight.streaming.sinks import add_to_tally, landed
 
@@ -22,7 +21,7 @@ class HourlyRevenueJob(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, rules: QualityRules = STANDARD_RULES):
         super().__init__(spark, folder, rules)
         ddl = "hour_start timestamp_ntz, city_id int, revenue double, sales_count bigint"
-        self.hours = VersionedTable(spark, self.path("hourly_revenue"), ddl, month_of="hour_start")
+        self.hours = self.table("hourly_revenue", ddl, month_of="hour_start")
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         late = feed.filter(is_late()).writeStream.format("parquet")
@@ -56,8 +55,8 @@ class TopMerchantsJob(FeedJob):
     ):
         super().__init__(spark, folder, rules)
         self.names = materialize(merchant_names(merchants))
-        self.totals = VersionedTable(spark, self.path("totals"), TOTALS_DDL, "month_start")
-        self.ranking = VersionedTable(spark, self.path("ranking"), RANKING_DDL, "month_start")
+        self.totals = self.table("totals", TOTALS_DDL, "month_start")
+        self.ranking = self.table("ranking", RANKING_DDL, "month_start")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_sightings(feed.filter(self.rules.is_sale()))
