@@ -9,7 +9,7 @@ from tests.builders import at, frame, payment
 from tests.compare import assert_rows
 from tillsight.analytics import customers, installments, markets, merchants, payments, questions
 from tillsight.analytics.tally import as_tally, roll_up
-from tillsight.quality import distortions, thresholds
+from tillsight.audits import distortions, thresholds
 from tillsight.quality.sales import payment_attempts
 from tillsight.sources.datasets import TRANSACTIONS
 

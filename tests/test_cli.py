@@ -1,5 +1,7 @@
 """The command line: arguments, environment, exit codes and what lands on disk."""
 
+import re
+
 import pytest
 
 from tests.builders import at, merchant, payment, write_data_directory, write_table
@@ -34,7 +36,7 @@ def batch_command(data_dir: str, merchants: str = "merchants.parquet") -> list[s
 
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
-    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    described = dict(re.findall(r"^  (\w+): (.*)$", capsys.readouterr().out, re.MULTILINE))
     assert described.keys() == QUERIES.keys() and all(described.values())
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.plans import NO_BROADCAST, configured, physical_plan, shuffle_sizes
 from tillsight.analytics import customers, markets, payments, questions
 from tillsight.analytics.tally import tally_sales
+from tillsight.audits.raw_rows import key_conflicts
 from tillsight.operators.joins import lookup
 from tillsight.operators.timeline import as_of_join, consecutive_pairs
-from tillsight.quality import audits, funnel, sales
+from tillsight.quality import funnel, sales
 from tillsight.sources.readers import DataDirectory
 
 
@@ -55,7 +56,7 @@ def price_in_force(rows: DataFrame) -> DataFrame:
 PLANS = {
     "classify": funnel.classify,
     "distinct_sales": sales.distinct_sales,
-    "key_conflicts": audits.key_conflicts,
+    "key_conflicts": key_conflicts,
     "peak_hours": lambda rows: questions.peak_hours(tally_sales(rows, "category")),
     "rollup": lambda rows: markets.revenue_levels(tally_sales(rows, "state_id", "category")),
     "cohort_retention": lambda rows: customers.cohort_retention(tally_sales(rows)),

@@ -87,3 +87,13 @@ def test_a_table_remembers_its_last_micro_batch(spark, diary):
     diary.replace(diary.read())
     reopened = VersionedTable(spark, diary.location.path, DDL, month_of="day")
     assert reopened.has_batch(4) and not reopened.has_batch(5)
+
+
+def test_a_writer_clears_away_only_its_own_outdated_versions(spark, diary):
+    writer = VersionedTable(spark, diary.location.path, DDL, month_of="day")
+    writer.replace(literal_table(spark, [(JANUARY, "kept")], DDL))
+    for number in range(5):
+        writer.replace(literal_table(spark, [(MARCH, str(number))], DDL), [MARCH])
+    assert_rows(writer.read(), [(JANUARY, "kept"), (MARCH, "4")])
+    versions = [int(name[1:9]) for name in writer.location.child_names() if name.startswith("v")]
+    assert versions == [1, 2, 5, 6, 7]

@@ -1,11 +1,9 @@
-"""Faults that bend the results although the rules let them through, and the cost of the rules.
+"""Faults in a payment's state, category or time that bend the results.
 
-The funnel takes a payment's state, category and time at their word. These audits show how much
-revenue rests on values that are probably wrong, so that a team can decide what is worth repairing.
+The funnel takes these values at their word. The audits here show how much revenue rests on ones
+that are probably wrong or could be filled in, so that a team can decide what is worth repairing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +20,6 @@ from tillsight.quality.rules import (
 )
 from tillsight.storage.scratch import materialize
 
-# Round amounts from 1 to 500,000 that someone might choose as a bound.
-CANDIDATE_BOUNDS = tuple(step * 10.0**power for power in range(6) for step in (1, 2, 5))
-
 
 def state_conflicts(tally: DataFrame) -> DataFrame:
     """The sales booked under another state than most of their city's, per city and state."""
@@ -81,30 +76,6 @@ def date_only_sales(tally: DataFrame) -> DataFrame:
     ).filter(F.col("date_only_count") > 0)
 
 
-def bound_preview(sales: DataFrame, bounds: Sequence[float] = CANDIDATE_BOUNDS) -> DataFrame:
-    """For each candidate ``bound``, the sales and revenue up to it and above it.
-
-    As a lower bound it would reject the former, and as an upper bound the latter. Sales are first
-    summed into the bands between the bounds, so all candidates are tried in one pass.
-    """
-    amount = F.col("purchase_amount")
-    band = F.expr(" + ".join(f"int(purchase_amount > {bound!r}D)" for bound in bounds))
-    bands = sales.groupBy(band).agg(
-        F.max(amount).alias("largest"),
-        F.count("*").alias("sales"),
-        money_sum(amount).alias("revenue"),
-    )
-    tried = bands.withColumn("bound", F.explode(F.lit([float(bound) for bound in bounds])))
-    is_above = F.col("largest") > F.col("bound")
-    measures = []
-    for side, is_there in (("up_to", ~is_above), ("above", is_above)):
-        measures += [
-            F.sum(F.when(is_there, F.col("sales")).otherwise(0)).alias(f"sales_{side}"),
-            money_sum("revenue", where=is_there).alias(f"revenue_{side}"),
-        ]
-    return tried.groupBy("bound").agg(*measures)
-
-
 def repair_states(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
     """The sales that are quarantined only for want of a state, each with its city's usual one.
 

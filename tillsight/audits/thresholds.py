@@ -1,9 +1,10 @@
-"""Amount bounds learned per category, as an alternative to one fixed range for everything.
+"""Ways to choose amount bounds: try out fixed ones, or learn them for each category.
 
-Both methods work on the histogram of amounts. It is limited by the prices that exist rather than
-by the number of sales, so the sales themselves are read once.
+Both learning methods work on the histogram of amounts. It is limited by the prices that exist
+rather than by the number of sales, so the sales themselves are read once.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,39 @@ from tillsight.operators.cumulative import exact_quantiles, histogram
 from tillsight.operators.joins import lookup
 from tillsight.storage.scratch import ScratchTable, materialize
 
+# Round amounts from 1 to 500,000 that someone might choose as a bound.
+CANDIDATE_BOUNDS = tuple(step * 10.0**power for power in range(6) for step in (1, 2, 5))
+
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
 
 # Keeps rounding noise from discarding sales in a category whose amounts are all equal.
 LOG_TOLERANCE = 1e-9
 
 
+def bound_preview(sales: DataFrame, bounds: Sequence[float] = CANDIDATE_BOUNDS) -> DataFrame:
+    """For each candidate ``bound``, the sales and revenue up to it and above it.
+
+    As a lower bound it would reject the former, and as an upper bound the latter. Sales are first
+    summed into the bands between the bounds, so all candidates are tried in one pass.
+    """
+    amount = F.col("purchase_amount")
+    band = F.expr(" + ".join(f"int(purchase_amount > {bound!r}D)" for bound in bounds))
+    bands = sales.groupBy(band).agg(
+        F.max(amount).alias("largest"),
+        F.count("*").alias("sales"),
+        money_sum(amount).alias("revenue"),
+    )
+    tried = bands.withColumn("bound", F.explode(F.lit([float(bound) for bound in bounds])))
+    is_above = F.col("largest") > F.col("bound")
+    measures = []
+    for side, is_there in (("up_to", ~is_above), ("above", is_above)):
+        measures += [
+            F.sum(F.when(is_there, F.col("sales")).otherwise(0)).alias(f"sales_{side}"),
+            money_sum("revenue", where=is_there).alias(f"revenue_{side}"),
+        ]
+    return tried.groupBy("bound").agg(*measures)
+
+
 def quartile_fences(sales: DataFrame, spreads: float = 3.0) -> DataFrame:
     """Per category: exact quartiles, a fence ``spreads`` ranges above, and what lies beyond it."""
     amounts = materialize(histogram(sales, ["category"], "purchase_amount"))

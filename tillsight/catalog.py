@@ -2,10 +2,12 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.analytics import queries as analytics
+from tillsight.audits import queries as audits
 from tillsight.incremental import queries as incremental
 from tillsight.models import queries as models
 from tillsight.plans import queries as plans
@@ -15,9 +17,31 @@ from tillsight.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: member
-    for module in (plans, sources, quality, analytics, incremental, streaming, models)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
+
+def _queries_of(module: ModuleType) -> dict[str, Query]:
+    """Every public function that a ``queries`` module defines is a named query."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+AREAS = {
+    "The batch job and its results": _queries_of(plans),
+    "Reading CSV deliveries": _queries_of(sources),
+    "Cleaning": _queries_of(quality),
+    "Audits": _queries_of(audits),
+    "Analyses": _queries_of(analytics),
+    "Loads into stored tables": _queries_of(incremental),
+    "Streams": _queries_of(streaming),
+    "Models": _queries_of(models),
 }
+QUERIES = {name: query for area in AREAS.values() for name, query in area.items()}
+
+
+def purpose(query: Query) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(query).splitlines()[0]

@@ -1,14 +1,13 @@
 """The command line: run the batch job, a named query, a load or a streaming job."""
 
 import argparse
-import inspect
 import logging
 import os
 from collections.abc import Sequence
 from pathlib import Path
 
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms
-from tillsight.catalog import QUERIES
+from tillsight.catalog import AREAS, QUERIES, purpose
 from tillsight.incremental.merchant_list import MerchantList
 from tillsight.incremental.sales import SalesTable
 from tillsight.plans.batch import BatchRun, BatchSettings
@@ -163,8 +162,10 @@ def _follow_feed(args: argparse.Namespace) -> int:
 
 
 def _list_queries(args: argparse.Namespace) -> int:
-    for name, query in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    for area, queries in AREAS.items():
+        print(area)
+        for name, query in queries.items():
+            print(f"  {name}: {purpose(query)}")
     return 0
 
 

@@ -1 +1 @@
-"""The rules that turn raw payments into sales, and audits of what they reject."""
+"""The rules and stages that turn raw payments into sales."""

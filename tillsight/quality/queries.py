@@ -1,10 +1,9 @@
-"""Named queries on data quality. Each takes a session and a data directory."""
+"""Named queries for the cleaning stages. Each takes a session and a data directory."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.analytics.tally import tally_sales
 from tillsight.functions.clock import month_start
-from tillsight.quality import audits, distortions, funnel, merchants, sales, thresholds
+from tillsight.quality import funnel, merchants, sales
 from tillsight.sources.readers import DataDirectory
 from tillsight.storage.outputs import OutputDirectory
 from tillsight.storage.scratch import job_folder
@@ -54,67 +53,12 @@ def merchant_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.repeated_id_audit(DataDirectory(spark, data_dir).merchants)
 
 
-def quality_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each quality rule rejects on its own, and where the rules overlap."""
-    return audits.rule_overlap(DataDirectory(spark, data_dir).transactions)
-
-
-def transaction_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and skew in each column of the raw payments."""
-    return audits.column_profile(DataDirectory(spark, data_dir).transactions)
-
-
-def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments whose copies disagree, so that the choice of survivor matters."""
-    return audits.key_conflicts(DataDirectory(spark, data_dir).transactions)
-
-
-def amount_fences_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An upper amount bound per category from its quartiles, and the sales it would reject."""
-    transactions = DataDirectory(spark, data_dir).transactions
-    return thresholds.quartile_fences(sales.sales_with(transactions, "category"))
-
-
-def iterative_amount_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount bounds per category, found by discarding extreme sales until none is left."""
-    transactions = DataDirectory(spark, data_dir).transactions
-    return thresholds.clipped_bounds(sales.sales_with(transactions, "category"))
-
-
 def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel for each purchase month, to show when a source started to send bad rows."""
     month = month_start("purchase_date").alias("month_start")
     return funnel.count_dispositions(DataDirectory(spark, data_dir).transactions, month)
 
 
-def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales booked under a state that is not their city's usual one."""
-    transactions = DataDirectory(spark, data_dir).transactions
-    return distortions.state_conflicts(tally_sales(transactions, "state_id"))
-
-
-def repair_missing_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales lost to quarantine only for want of a state, completed from their city."""
-    return distortions.repair_states(DataDirectory(spark, data_dir).transactions)
-
-
-def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings that split a category in the results, and the revenue filed under each."""
-    transactions = DataDirectory(spark, data_dir).transactions
-    return distortions.spelling_variants(tally_sales(transactions, "category"))
-
-
-def date_only_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far sales that carry a date but no time make midnight look like a busy hour."""
-    transactions = DataDirectory(spark, data_dir).transactions
-    return distortions.date_only_sales(tally_sales(transactions, "category"))
-
-
-def amount_bound_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales and revenue that each round amount would reject as a lower or an upper bound."""
-    return distortions.bound_preview(sales.sales_with(DataDirectory(spark, data_dir).transactions))
-
-
 def merchant_export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose name in the results depends on whether the table or its CSV export is used."""
     data = DataDirectory(spark, data_dir)

@@ -65,13 +65,15 @@ class Location:
 class OwnedFolder:
     """A folder made here under a random name, and so the only kind that the library removes.
 
-    It goes when the application ends, or earlier through ``discard``.
+    It goes on ``discard``, and a ``temporary`` one at the latest when the application ends.
     """
 
-    def __init__(self, parent: Location, label: str):
-        self.location = parent / f"{label}-{uuid4().hex}"
+    def __init__(self, parent: Location, label: str, temporary: bool = True):
+        self.name = f"{label}-{uuid4().hex}"
+        self.location = parent / self.name
         self.location.make_folder()
-        self.location._file_system.deleteOnExit(self.location._hadoop_path)
+        if temporary:
+            self.location._file_system.deleteOnExit(self.location._hadoop_path)
 
     def discard(self) -> None:
         file_system, path = self.location._file_system, self.location._hadoop_path

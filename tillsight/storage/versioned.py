@@ -3,27 +3,33 @@
 Overwriting a partition in place deletes it before its replacement lands, and a job stopped in
 between has destroyed the very rows it needs to try again. Here new months are written beside the
 old ones, and a small listing, added last, says which folder is current for each month.
+
+A writer clears away the versions that it wrote itself once they are well out of date, so a stream
+can run for long. What earlier runs left behind is never removed.
 """
 
 import json
 import logging
+from collections import deque
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.functions.clock import month_start
 from tillsight.operators.literals import literal_table
-from tillsight.storage.files import Location
+from tillsight.storage.files import Location, OwnedFolder
 
 log = logging.getLogger(__name__)
 
 MONTH_COLUMN = "stored_month"
 WHOLE_TABLE = "all"
 
+# The latest versions stay readable, for readers that began just before a change.
+READABLE_VERSIONS = 3
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -43,6 +49,8 @@ class VersionedTable:
         self.ddl = ddl
         self.month_of = month_of
         self._listings = self.location / "_versions"
+        self._readable: deque[Listing] = deque(maxlen=READABLE_VERSIONS)
+        self._own_folders: list[OwnedFolder] = []
 
     def _current(self) -> Listing:
         names = self._listings.child_names()
@@ -62,7 +70,7 @@ class VersionedTable:
         return {key: (self.location / name).path for key, name in self._current().folders.items()}
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The table as it is now, or some months of it. Later changes do not affect the result."""
+        """The table as it is now, or some months of it. The next change does not affect it."""
         folders = self.folders()
         wanted = folders if months is None else {month.isoformat() for month in months}
         paths = [path for key, path in folders.items() if key in wanted]
@@ -76,8 +84,9 @@ class VersionedTable:
         """Make ``rows`` the content of the given months, or of the whole table, all at once."""
         current = self._current()
         version = current.version + 1
-        name = f"v{version:08d}-{uuid4().hex[:8]}"
-        written = self._write(rows.selectExpr(*StructType.fromDDL(self.ddl).names), name)
+        folder = OwnedFolder(self.location, f"v{version:08d}", temporary=False)
+        self._own_folders.append(folder)
+        written = self._write(rows.selectExpr(*StructType.fromDDL(self.ddl).names), folder)
 
         kept = {}
         if months is not None:
@@ -86,25 +95,34 @@ class VersionedTable:
                 raise ValueError(f"Rows of {stray} lie outside the months being replaced")
             kept = {key: path for key, path in current.folders.items() if key not in replaced}
         last_batch = current.batch_id if batch_id is None else batch_id
-        self._commit(Listing(version, last_batch, kept | written), name)
-        log.info("Stored version %d of %s", version, self.location.path)
+        self._commit(Listing(version, last_batch, kept | written), folder)
+        self._discard_outdated()
 
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
-        folder = self.location / name
+    def _write(self, rows: DataFrame, folder: OwnedFolder) -> dict[str, str]:
         if self.month_of is None:
-            rows.write.parquet(folder.path)
-            return {WHOLE_TABLE: name}
+            rows.write.parquet(folder.location.path, mode="append")
+            return {WHOLE_TABLE: folder.name}
 
         # Rebalancing gives a small month one file and splits a huge one over many tasks.
-        rows = rows.withColumn(MONTH_COLUMN, month_start(self.month_of))
-        rows.hint("rebalance", MONTH_COLUMN).write.parquet(folder.path, partitionBy=MONTH_COLUMN)
+        dated = rows.withColumn(MONTH_COLUMN, month_start(self.month_of))
+        writer = dated.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
+        writer.parquet(folder.location.path, mode="append")
         prefix = f"{MONTH_COLUMN}="
-        parts = [child for child in folder.child_names() if child.startswith(prefix)]
-        return {part.removeprefix(prefix): f"{name}/{part}" for part in parts}
+        parts = [child for child in folder.location.child_names() if child.startswith(prefix)]
+        return {part.removeprefix(prefix): f"{folder.name}/{part}" for part in parts}
 
-    def _commit(self, listing: Listing, name: str) -> None:
+    def _commit(self, listing: Listing, folder: OwnedFolder) -> None:
         """The listing appears under its final name only once it is complete."""
-        draft = self.location / name / "_listing.json"
+        draft = folder.location / "_listing.json"
         draft.write_text(json.dumps(asdict(listing), indent=1, sort_keys=True))
         self._listings.make_folder()
         draft.move_to(self._listings / f"{listing.version:08d}.json")
+        self._readable.append(listing)
+        log.info("Stored version %d of %s", listing.version, self.location.path)
+
+    def _discard_outdated(self) -> None:
+        paths = (path for listing in self._readable for path in listing.folders.values())
+        in_use = {path.partition("/")[0] for path in paths}
+        for folder in [own for own in self._own_folders if own.name not in in_use]:
+            folder.discard()
+            self._own_folders.remove(folder)
