@@ -1,5 +1,6 @@
 """Models on made-up payments with a planted pattern: they must find it, and must not peek ahead."""
 
+import math
 from datetime import date, timedelta
 from random import Random
 
@@ -103,18 +104,34 @@ def test_segments_separate_distinct_kinds_of_merchant(spark):
     assert len(pairs) == len({segment for _, segment in pairs}) == 3
 
 
-def test_uplift_recovers_a_planted_effect_per_subsector(spark):
-    random, rows, listed = Random(2), [], []
-    for subsector, factor in ((1, 3.0), (2, 1.0)):
-        for number in range(40):
-            shop, accepts = f"m{subsector}-{number}", number % 2
-            ticket = random.uniform(90, 110) * (factor if accepts else 1)
-            sale = {"merchant_id": shop, "installments": 1 + accepts}
-            rows += [payment(day(10 * step), ticket, **sale) for step in range(15)]
-            listed.append(merchant(shop, None, subsector_id=subsector))
+def uplift_by_subsector(spark, shops: list[tuple[int, list[dict]]]) -> dict:
+    """The estimate for shops given as their subsector and their sales."""
+    rows = [sale | {"merchant_id": str(n)} for n, (_, sales) in enumerate(shops) for sale in sales]
+    listed = [merchant(str(n), None, subsector_id=kind) for n, (kind, _) in enumerate(shops)]
     sales, merchants = frame(spark, TRANSACTIONS, rows), frame(spark, MERCHANTS, listed)
-    found = {row[0]: row for row in volume_uplift(sales, merchants, date(2024, 1, 1)).collect()}
+    return {row[0]: row for row in volume_uplift(sales, merchants, date(2024, 1, 1)).collect()}
+
+
+def test_uplift_recovers_a_planted_effect_per_subsector(spark):
+    random, shops = Random(2), []
+    for subsector, factor in ((1, 3), (2, 1)):
+        for accepts in (False, True) * 20:
+            ticket, later = random.uniform(90, 110), 10 * factor if accepts else 10
+            sales = [payment(day(n), ticket, installments=1 + accepts) for n in range(5 + later)]
+            shops.append((subsector, sales))
+    found = uplift_by_subsector(spark, shops)
     uplifts = {subsector: row.uplift for subsector, row in found.items()}
-    assert uplifts == pytest.approx({1: 2.0, 2: 0.0, None: 1.0}, abs=0.15)
+    assert uplifts == pytest.approx({1: 2.0, 2: 0.0, None: math.sqrt(3) - 1}, abs=0.15)
     assert (found[1].verdict, found[2].verdict) == ("pays", "does_not_pay")
     assert found[1].break_even_uplift == pytest.approx(0.25 / 0.1355 - 1)
+
+
+def test_uplift_is_not_fooled_by_size_or_tickets_where_everybody_accepts_plans(spark):
+    random, shops = Random(3), []
+    for ticket, chance in ((20.0, 0.03), (900.0, 0.3)) * 300:
+        plans = [random.random() < chance for _ in range(random.choice([20, 40]))]
+        sales = [payment(day(n), ticket, installments=1 + plan) for n, plan in enumerate(plans)]
+        shops.append((1, sales))
+    overall = uplift_by_subsector(spark, shops)[None]
+    assert -0.2 < overall.uplift_low < 0 < overall.uplift_high < 0.2
+    assert overall.verdict == "no_contrast"

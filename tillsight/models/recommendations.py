@@ -15,9 +15,9 @@ from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import top_per_group
 from tillsight.storage.scratch import materialize
 
-# The market-wide list weighs as much as a city in which the customer has tried half a merchant.
-MARKET_WEIGHT = 0.5
 WHOLE_MARKET = "market"
+# Imagined visits added to every list, so that the only merchant seen in a village is no sure bet.
+UNSEEN_VISITS = 20
 # Equally popular merchants are numbered by this many tasks.
 TIE_SHARDS = 1024
 
@@ -61,7 +61,7 @@ def _list_entries(visits: DataFrame, page_size: int) -> DataFrame:
         "list",
         "merchant_id",
         F.floor(F.col("weight_before") / page_size).alias("page"),
-        (F.col("customers") / F.col("visits")).alias("share"),
+        (F.col("customers") / (F.col("visits") + UNSEEN_VISITS)).alias("share"),
     )
 
 
@@ -70,8 +70,7 @@ def _pages_to_show(visits: DataFrame, entries: DataFrame, spare: int) -> DataFra
 
     A page is used up if they have tried more than its ``spare`` entries.
     """
-    weight = F.when(F.col("list") == WHOLE_MARKET, MARKET_WEIGHT).otherwise(F.count("*"))
-    interests = visits.groupBy("customer_id", "list").agg(weight.alias("weight"))
+    interests = visits.groupBy("customer_id", "list").agg(F.count("*").alias("weight"))
     further = (
         lookup(visits, entries, ["list", "merchant_id"])
         .groupBy("customer_id", "list", (F.col("page") + 1).alias("page"))

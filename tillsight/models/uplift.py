@@ -1,11 +1,14 @@
 """Whether merchants that take installments sell enough more to make up for their lower margin.
 
-Simply comparing merchants with and without plan sales would always say yes: the more a merchant
-sells, the likelier one sale is a plan. So each merchant is classed by a fixed number of first
-sales, whatever its size, and measured only on what it sold later, against peers of its subsector.
+Simply comparing merchants with and without plan sales would always say yes, for two reasons: the
+more a merchant sells, the likelier one sale is a plan, and plans are chosen for large amounts. So
+each merchant is classed by a fixed number of first sales, whatever its size. It is then measured
+only on what it sold later, against peers of its subsector whose first tickets were as large.
+
 This is an observed difference, not an experiment: merchants choose whether to offer plans.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,21 +23,78 @@ from tillsight.quality.rules import SORT_KEY
 DAYS_PER_MONTH = 365.25 / 12
 LEAST_DAYS_OBSERVED = 90
 LEAST_PEERS = 2
+Z_95 = 1.96
+
 # A verdict needs this many merchants on each side, for the normal approximation to hold.
 LEAST_FOR_VERDICT = 10
-Z_95 = 1.96
+# It also needs sides that really differ: by this much in their later share of revenue on plans.
+LEAST_CONTRAST = 0.1
 
 SIDES = ("accepting", "cash_only")
 
 
+def volume_uplift(
+    sales: DataFrame,
+    merchants: DataFrame,
+    as_of: date,
+    terms: CreditTerms = STANDARD_TERMS,
+    trial_sales: int = 5,
+) -> DataFrame:
+    """The revenue ``uplift`` of accepting merchants, with a 95% interval, against what they need.
+
+    There is a row per subsector, and one with a null ``subsector_id`` for all of them. It shows
+    each side's merchants, their typical (geometric mean) monthly revenue and its share on plans.
+    ``break_even_uplift`` would earn the accepting merchants as much as their peers, and
+    ``break_even_over_cash`` as much as a business without any plans.
+
+    ``verdict`` is ``pays`` or ``does_not_pay`` if the interval lies on one side of break-even, and
+    ``inconclusive`` if not. It is ``too_few`` for want of merchants, and ``no_contrast`` if those
+    that began with cash only took plans just the same later, which leaves nothing to compare.
+    """
+    peers = _peer_groups(merchant_outcomes(sales, as_of, trial_sales), merchants)
+    pooled = peers.rollup("subsector_id").agg(*_pooled("accepting"), *_pooled("cash_only"))
+
+    ratio = F.col("accepting_revenue") / F.col("cash_only_revenue")
+    leeway = F.exp(Z_95 * F.sqrt(F.col("accepting_variance") + F.col("cash_only_variance")))
+    own_share, peer_share = F.col("accepting_plan_share"), F.col("cash_only_plan_share")
+
+    def ratio_to_match(other_share: Column | float) -> Column:
+        own_margin = terms.margin(own_share)
+        return F.when(own_margin > 0, terms.margin(other_share) / own_margin).otherwise(math.inf)
+
+    needed = ratio_to_match(peer_share)
+    verdict = (
+        F.when(_smaller_side() < LEAST_FOR_VERDICT, "too_few")
+        .when(own_share - peer_share < LEAST_CONTRAST, "no_contrast")
+        .when(ratio / leeway > needed, "pays")
+        .when(ratio * leeway < needed, "does_not_pay")
+        .otherwise("inconclusive")
+    )
+    return pooled.withColumns(
+        {
+            "uplift": ratio - 1,
+            "uplift_low": ratio / leeway - 1,
+            "uplift_high": ratio * leeway - 1,
+            "break_even_uplift": needed - 1,
+            "break_even_over_cash": ratio_to_match(0.0) - 1,
+            "verdict": verdict,
+        }
+    ).drop("accepting_variance", "cash_only_variance")
+
+
 def merchant_outcomes(sales: DataFrame, as_of: date, trial_sales: int) -> DataFrame:
-    """Per merchant: whether its first sales included a plan, and its monthly revenue after them."""
+    """Per merchant: whether its first sales included a plan, their size, and what it sold later.
+
+    ``ticket_band`` rises by one when tickets double. ``log_revenue`` is the logarithm of one plus
+    the later monthly revenue, so that neither a giant chain nor a closed shop decides a mean.
+    """
+    amount = F.col("purchase_amount")
     sales = sales.filter(F.col("purchase_date") < midnight(as_of))
 
     def takings(prefix: str) -> list[Column]:
         return [
-            money_sum("purchase_amount").alias(f"{prefix}_revenue"),
-            money_sum("purchase_amount", where=is_plan()).alias(f"{prefix}_plans"),
+            money_sum(amount).alias(f"{prefix}_revenue"),
+            money_sum(amount, where=is_plan()).alias(f"{prefix}_plans"),
         ]
 
     trials = (
@@ -43,96 +103,58 @@ def merchant_outcomes(sales: DataFrame, as_of: date, trial_sales: int) -> DataFr
         .agg(
             F.count("*").alias("sales"),
             F.bool_or(is_plan()).alias("accepts"),
+            F.floor(F.log2(F.avg(amount))).alias("ticket_band"),
             F.datediff(F.lit(as_of), F.max("purchase_date").cast("date")).alias("days"),
             *takings("trial"),
         )
         .filter((F.col("sales") == trial_sales) & (F.col("days") >= LEAST_DAYS_OBSERVED))
     )
-    months = F.col("days") / DAYS_PER_MONTH
+    revenue = F.col("all_revenue") - F.col("trial_revenue")
+    plans = F.col("all_plans") - F.col("trial_plans")
     return trials.join(sales.groupBy("merchant_id").agg(*takings("all")), "merchant_id").select(
         "merchant_id",
         "accepts",
-        ((F.col("all_revenue") - F.col("trial_revenue")) / months).alias("revenue"),
-        ((F.col("all_plans") - F.col("trial_plans")) / months).alias("plan_revenue"),
+        "ticket_band",
+        F.log1p(revenue * DAYS_PER_MONTH / F.col("days")).alias("log_revenue"),
+        F.zeroifnull(F.try_divide(plans, revenue)).alias("plan_share"),
     )
 
 
-def _subsector_comparisons(outcomes: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Per listed subsector with both kinds of merchant: each side's size, mean and its variance."""
+def _peer_groups(outcomes: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Per listed subsector and ticket band that has both kinds of merchant: each side's means."""
     measures = []
     for side, member in zip(SIDES, (F.col("accepts"), ~F.col("accepts")), strict=True):
-        revenue = F.when(member, F.col("revenue"))
+        log_revenue = F.when(member, F.col("log_revenue"))
         measures += [
-            F.count(revenue).alias(f"{side}_merchants"),
-            F.avg(revenue).alias(f"{side}_revenue"),
-            F.avg(F.when(member, F.col("plan_revenue"))).alias(f"{side}_plans"),
-            F.try_divide(F.var_samp(revenue), F.count(revenue)).alias(f"{side}_variance"),
+            F.count_if(member).alias(f"{side}_merchants"),
+            F.avg(log_revenue).alias(f"{side}_log_revenue"),
+            F.avg(F.when(member, F.col("plan_share"))).alias(f"{side}_plan_share"),
+            F.try_divide(F.var_samp(log_revenue), F.count_if(member)).alias(f"{side}_variance"),
         ]
     listed = merchants.groupBy("merchant_id").agg(F.min("subsector_id").alias("subsector_id"))
     return (
         outcomes.join(listed.dropna(), "merchant_id")
-        .groupBy("subsector_id")
+        .groupBy("subsector_id", "ticket_band")
         .agg(*measures)
         .filter(_smaller_side() >= LEAST_PEERS)
     )
 
 
 def _smaller_side() -> Column:
-    return F.least(*(f"{side}_merchants" for side in SIDES))
+    return F.least("accepting_merchants", "cash_only_merchants")
 
 
 def _pooled(side: str) -> list[Column]:
-    """Aggregates for one side over subsectors, each weighted by its accepting merchants.
+    """Aggregates for one side over peer groups, each weighted by the precision it offers."""
+    weight = 1 / (1 / F.col("accepting_merchants") + 1 / F.col("cash_only_merchants"))
 
-    The ``noise`` is the squared relative standard error of the mean revenue.
-    """
-    weight = F.col("accepting_merchants").cast("double")
-    revenue = F.sum(weight * F.col(f"{side}_revenue"))
-    plans = F.sum(weight * F.col(f"{side}_plans"))
-    variance = F.sum(weight**2 * F.col(f"{side}_variance"))
+    def mean(measure: str) -> Column:
+        return F.sum(weight * F.col(f"{side}_{measure}")) / F.sum(weight)
+
+    variance = F.sum(weight**2 * F.col(f"{side}_variance")) / F.sum(weight) ** 2
     return [
         F.sum(f"{side}_merchants").alias(f"{side}_merchants"),
-        (revenue / F.sum(weight)).alias(f"{side}_revenue"),
-        F.try_divide(plans, revenue).alias(f"{side}_plan_share"),
-        F.try_divide(variance, revenue**2).alias(f"{side}_noise"),
+        F.exp(mean("log_revenue")).alias(f"{side}_revenue"),
+        mean("plan_share").alias(f"{side}_plan_share"),
+        variance.alias(f"{side}_variance"),
     ]
-
-
-def volume_uplift(
-    sales: DataFrame,
-    merchants: DataFrame,
-    as_of: date,
-    terms: CreditTerms = STANDARD_TERMS,
-    trial_sales: int = 5,
-) -> DataFrame:
-    """The revenue ``uplift`` of accepting merchants, with a 95% interval, against what they need.
-
-    There is a row per subsector, and one with a null ``subsector_id`` for all of them, in which the
-    cash-only peers are weighted to the trade mix of the accepting merchants. ``verdict`` is
-    ``pays`` or ``does_not_pay`` if the whole interval lies on one side of ``break_even_uplift``.
-    """
-    comparisons = _subsector_comparisons(merchant_outcomes(sales, as_of, trial_sales), merchants)
-    ratio = F.try_divide("accepting_revenue", "cash_only_revenue")
-    leeway = F.exp(Z_95 * F.sqrt(F.col("accepting_noise") + F.col("cash_only_noise")))
-    with_plans, without = (terms.margin(F.col(f"{side}_plan_share")) for side in SIDES)
-    needed = F.when(with_plans > 0, without / with_plans).otherwise(float("inf"))
-    verdict = (
-        F.when(_smaller_side() < LEAST_FOR_VERDICT, "too_few")
-        .when(ratio / leeway > needed, "pays")
-        .when(ratio * leeway < needed, "does_not_pay")
-        .otherwise("inconclusive")
-    )
-    return (
-        comparisons.rollup("subsector_id")
-        .agg(*(measure for side in SIDES for measure in _pooled(side)))
-        .withColumns(
-            {
-                "uplift": ratio - 1,
-                "uplift_low": ratio / leeway - 1,
-                "uplift_high": ratio * leeway - 1,
-                "break_even_uplift": needed - 1,
-                "verdict": verdict,
-            }
-        )
-        .drop("accepting_noise", "cash_only_noise")
-    )
