@@ -16,6 +16,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """The zone has daylight saving time on purpose: no result may depend on it."""
     settings = SESSION_SETTINGS | {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # On tiny tables the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",

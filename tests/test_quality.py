@@ -113,6 +113,17 @@ def test_quarantine_has_only_folders_with_rows_and_nothing_stale(spark, tmp_path
     assert output.read("quarantine_malformed", TRANSACTIONS.ddl).isEmpty()
 
 
+def test_malformed_rows_are_quarantined_exactly_as_they_came(spark):
+    rows = [payment(None, amount) for amount in (0.0, -0.0, -0.0, math.nan)]
+    rows += [payment(None, category=text) for text in ("", None, "a")]
+    rows += [payment(None, authorized_flag="N"), payment(state_id=None)] * 3
+    with Screening(frame(spark, TRANSACTIONS, [*rows, payment()]).coalesce(1)) as screening:
+        found = screening.rejects("malformed").collect()
+        assert (screening.counts["clean"], screening.counts["duplicate"]) == (1, 0)
+    expected = [repr(values(TRANSACTIONS, row)) for row in rows]
+    assert sorted(repr(tuple(row)) for row in found) == sorted(expected)
+
+
 def test_enrichment_neither_gains_nor_loses_a_row(spark):
     listed = [merchant("m1", name) for name in ("beta", "Zeta", None, "Zeta")]
     listed += [merchant("m2", None), merchant("m3", ""), merchant(None, "Nobody")]

@@ -105,5 +105,6 @@ def test_a_question_reads_only_its_columns_and_filters_in_the_scan(spark, small_
     assert plan.count("Exchange") == 2
 
 
-def test_the_whole_funnel_takes_one_shuffle(skewed):
-    assert physical_plan(funnel.classify(skewed)).count("Exchange") == 1
+def test_the_whole_funnel_takes_one_scan_and_one_shuffle(skewed):
+    plan = physical_plan(funnel.classify(skewed))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)

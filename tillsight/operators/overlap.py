@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import top_per_group
-from tillsight.storage.scratch import materialize
+from tillsight.storage.scratch import ScratchTable, materialize
 
 NARROW_WIDTH = 128
 HEAD_LENGTH = 8
@@ -36,42 +36,57 @@ def top_overlaps(
     Returns ``id``, ``other``, ``position``, the number of ``shared`` members and their share of the
     members of either set, ``jaccard``. The last two settings affect only the cost.
     """
-    memberships = materialize(memberships)
-    widths = memberships.groupBy("member").agg(F.count("*").alias("width"))
-    memberships = lookup(memberships, widths, "member")
-    sets = materialize(_sizes_and_heads(memberships, narrow_width, head_length))
-
-    depth = F.array_position("head", F.col("member"))
-    placed = materialize(
-        lookup(memberships.filter(F.col("width") > 1), sets, "id").select(
-            "id",
-            "member",
-            F.least(F.ceil(F.col("width") / narrow_width), F.lit(MAX_BLOCKS)).alias("blocks"),
-            F.when(depth > 0, F.slice("head", 1, depth.cast("int"))).alias("prefix"),
-        )
-    )
-    pairs = _candidate_pairs(placed, count)
-
-    others = sets.toDF("other", "other_size", "other_head")
+    with ScratchTable(memberships.selectExpr("id AS name", "member")) as stored:
+        widths = stored.rows.groupBy("member").agg(F.count("*").alias("width"))
+        measured = lookup(stored.rows, widths, "member")
+        sets = materialize(_numbered_sets(measured, narrow_width, head_length))
+        placed = materialize(_placed_memberships(measured, sets, narrow_width))
+
+    own = sets.select("id", "size", "head")
+    others = own.toDF("other", "other_size", "other_head")
     in_both_heads = F.size(F.array_intersect("head", "other_head"))
-    scored = lookup(lookup(pairs, sets, "id"), others, "other").select(
-        F.expr("stack(2, id, other, other, id) AS (id, other)"),
-        (F.col("counted") + in_both_heads).alias("shared"),
-        (F.col("size") + F.col("other_size")).alias("sizes"),
+    both_ways = "inline(array(struct(id, other), struct(other AS id, id AS other)))"
+    scored = (
+        lookup(lookup(_candidate_pairs(placed, count), own, "id"), others, "other")
+        .withColumn("shared", F.col("counted") + in_both_heads)
+        .selectExpr(both_ways, "shared", "size + other_size AS sizes")
     )
+    closest = top_per_group(scored, ["id"], [F.desc("shared"), "other"], count)
+
+    for side in ("id", "other"):
+        named = lookup(closest, sets.select(F.col("id").alias(side), "name"), side)
+        closest = named.withColumn(side, F.col("name")).drop("name")
     jaccard = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    return top_per_group(scored, ["id"], [F.desc("shared"), "other"], count).select(
-        "id", "other", "position", "shared", jaccard.alias("jaccard")
-    )
+    return closest.select("id", "other", "position", "shared", jaccard.alias("jaccard"))
 
 
-def _sizes_and_heads(memberships: DataFrame, narrow_width: int, head_length: int) -> DataFrame:
+def _numbered_sets(memberships: DataFrame, narrow_width: int, head_length: int) -> DataFrame:
+    """Each set's ``size`` and ``head``, and a numeric ``id`` that sorts like its ``name``.
+
+    The pairs are by far the largest table, and numbers are much cheaper to shuffle and rank.
+    """
     wide = memberships.filter(F.col("width") > narrow_width)
-    widest = top_per_group(wide, ["id"], [F.desc("width"), "member"], head_length)
+    widest = top_per_group(wide, ["name"], [F.desc("width"), "member"], head_length)
     in_order = F.sort_array(F.collect_list(F.struct("position", "member")))["member"]
-    heads = widest.groupBy("id").agg(in_order.alias("head"))
-    sizes = memberships.groupBy("id").agg(F.count("*").alias("size"))
-    return sizes.join(heads, "id", "left").withColumn("head", F.coalesce("head", F.array()))
+    heads = widest.groupBy("name").agg(in_order.alias("head"))
+    return (
+        memberships.groupBy("name")
+        .agg(F.count("*").alias("size"))
+        .join(heads, "name", "left")
+        .orderBy("name")
+        .withColumns({"head": F.coalesce("head", F.array()), "id": F.monotonically_increasing_id()})
+    )
+
+
+def _placed_memberships(memberships: DataFrame, sets: DataFrame, narrow_width: int) -> DataFrame:
+    """The memberships that can link two sets. One in a head has the ``prefix`` that it ends."""
+    depth = F.array_position("head", F.col("member"))
+    return lookup(memberships.filter(F.col("width") > 1), sets, "name").select(
+        "id",
+        "member",
+        F.least(F.ceil(F.col("width") / narrow_width), F.lit(MAX_BLOCKS)).alias("blocks"),
+        F.when(depth > 0, F.slice("head", 1, depth.cast("int"))).alias("prefix"),
+    )
 
 
 def _candidate_pairs(placed: DataFrame, count: int) -> DataFrame:

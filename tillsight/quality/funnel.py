@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.literals import literal_table
 from tillsight.quality.rules import (
     BUSINESS_KEY,
+    DETAILS,
     DISPOSITIONS,
     STANDARD_RULES,
     QualityRules,
@@ -34,13 +35,15 @@ QUARANTINE_FOLDERS = {
 
 
 def classify(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
-    """Every malformed row and one survivor per other payment, with ``copies`` and ``disposition``.
+    """Rows with a ``disposition`` and the ``copies`` they stand for, from one scan and one shuffle.
 
-    Malformed rows keep their repeats and bypass the shuffle, where their null keys would pile up.
+    Complete rows leave one survivor per payment. Malformed ones are merged only with identical rows
+    of the same input partition, so none is lost and their null keys do not pile up in one task.
     """
-    transactions = TRANSACTIONS.conform(transactions)
-    malformed = transactions.filter(~is_complete()).withColumn("copies", F.lit(1))
-    rows = deduplicate(transactions.filter(is_complete())).unionByName(malformed)
+    # As text, the amount keeps the sign of a zero.
+    whole_row = ["authorized_flag", *DETAILS, F.col("purchase_amount").cast("string")]
+    apart = F.when(~is_complete(), F.struct(F.spark_partition_id(), *whole_row))
+    rows = deduplicate(TRANSACTIONS.conform(transactions).withColumn("apart", apart), "apart")
     return rows.withColumn("disposition", rules.disposition(is_complete(), is_approved()))
 
 
@@ -77,7 +80,7 @@ def funnel_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
 
 
 class Screening(ScratchTable):
-    """One pass with one shuffle over the raw rows: it classifies, counts and stores them.
+    """One pass over the raw rows that classifies, counts and stores them.
 
     Rejected rows are stored whole. The clean ones are most of the data, so only their
     ``sale_columns`` are stored, and nothing at all for a job that only wants the rejects.
@@ -108,7 +111,11 @@ class Screening(ScratchTable):
         return self.rows.filter(F.col("disposition") == "clean").select(*self.sale_columns)
 
     def rejects(self, disposition: str) -> DataFrame:
-        return self.rows.filter(F.col("disposition") == disposition).drop("copies", "disposition")
+        """The rows to quarantine. Malformed ones come with all their repeats."""
+        rows = self.rows.filter(F.col("disposition") == disposition)
+        if disposition == "malformed":
+            rows = rows.withColumn("copies", F.expr("explode(array_repeat(true, int(copies)))"))
+        return rows.drop("copies", "disposition")
 
     def quarantine(self, output: OutputDirectory) -> dict[str, DataFrame]:
         """Write each kind of reject that occurred; return the folders by name, as read back.

@@ -30,16 +30,17 @@ def split(rows: DataFrame, rule: Column) -> tuple[DataFrame, DataFrame]:
     return rows.filter(rule), rows.filter(~F.coalesce(rule, F.lit(False)))
 
 
-def deduplicate(transactions: DataFrame) -> DataFrame:
+def deduplicate(transactions: DataFrame, *apart: str) -> DataFrame:
     """One unchanged row per business key, with the number of ``copies`` it stands for.
 
-    An approved copy is preferred, so that a denied twin never hides a sale.
+    An approved copy is preferred, so that a denied twin never hides a sale. Rows that differ in an
+    ``apart`` column are not taken for copies.
     """
     ranked = (*DETAILS, "authorized_flag")
     nulls_last = [F.expr(part) for name in ranked for part in (f"{name} IS NULL", name)]
     # Grouping turns -0.0 into 0.0, so the amount is taken from the chosen row as well.
     copy = F.struct(~is_approved(), *nulls_last, "purchase_amount")
-    chosen = transactions.groupBy(*SORT_KEY).agg(
+    chosen = transactions.groupBy(*SORT_KEY, *apart).agg(
         F.min(copy).alias("best"), F.count("*").alias("copies")
     )
     from_copy = {*ranked, "purchase_amount"}

@@ -31,6 +31,11 @@ def open_session(app_name: str = "tillsight") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over: a measure of its scale."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

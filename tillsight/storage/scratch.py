@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillsight.session import is_local
 from tillsight.storage.files import Location, OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,11 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> Location:
     """The session's shared folder. Only a local session may lack one, and gets a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return Location(spark, configured)
-    if not context.master.startswith("local"):
+    if path := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return Location(spark, path)
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return _local_folder(spark)
 

@@ -107,15 +107,17 @@ class ShoppingTripsJob(FeedJob):
             "sales_count",
         )
         with landed(self.spark, added, "trip_start") as (new_stops, sale_months):
-            if not sale_months or self.stops.has_batch(batch_id):
-                return
-            months = self._months_in_reach(sale_months)
-            active = new_stops.select("customer_id").distinct()
+            if sale_months and not self.stops.has_batch(batch_id):
+                self._add_stops(new_stops, self._months_in_reach(sale_months), batch_id)
 
-            def stored(table: VersionedTable, how: str) -> DataFrame:
-                return lookup(table.read(months), active, "customer_id", how)
+    def _add_stops(self, new_stops: DataFrame, months: list[date], batch_id: int) -> None:
+        """Regroup the trips of the cards that have new stops, and carry the others' over."""
+        active = new_stops.select("customer_id").distinct()
 
-            stops = ScratchTable(self._merge(stored(self.stops, "semi").unionByName(new_stops)))
+        def stored(table: VersionedTable, how: str) -> DataFrame:
+            return lookup(table.read(months), active, "customer_id", how)
+
+        with ScratchTable(self._merge(stored(self.stops, "semi").unionByName(new_stops))) as stops:
             trips = stops.rows.groupBy(*self.TRIP).agg(
                 F.sum("sales_count").alias("sales_count"),
                 F.count("*").alias("merchant_count"),
@@ -124,7 +126,6 @@ class ShoppingTripsJob(FeedJob):
             # The stops go last: until they are stored, a repeat starts from the same state.
             for table, rows in ((self.trips, trips), (self.stops, stops.rows)):
                 table.replace(stored(table, "anti").unionByName(rows), months, batch_id)
-            stops.discard()
 
     def _months_in_reach(self, sale_months: list[date]) -> list[date]:
         """The months of the new sales, and those where a trip begins that comes close to them."""

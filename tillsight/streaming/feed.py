@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.quality.rules import SORT_KEY, STANDARD_RULES, QualityRules
-from tillsight.session import default_settings
+from tillsight.session import default_settings, is_local
 from tillsight.sources.datasets import FEED
 from tillsight.storage.files import Location
 from tillsight.storage.versioned import VersionedTable
 
-STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for the state store, used where the session has none of its own."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Each shuffle partition opens a store of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults
 
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -91,7 +98,7 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Follow ``feed`` with the given trigger, such as ``processingTime="10 minutes"``."""
-        with default_settings(self.spark, STATE_STORE_DEFAULTS):
+        with default_settings(self.spark, _state_defaults(self.spark)):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=self.path(f"_progress/{name}"))
                 for name, sink in self.sinks(feed).items()

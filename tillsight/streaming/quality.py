@@ -1,5 +1,7 @@
 """The quality rules applied as payments arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,10 @@ class QualityFunnelJob(FeedJob):
         self.quarantine = BatchLog(spark, self.path("quarantine"), reject_ddl)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        """The payments that a micro-batch mentions, and a row without one that counts all arrivals.
+        """The payments that a micro-batch mentions, each with its disposition as it now stands.
 
-        A malformed row is told from its repeats by its ``feed_id``, as they all count as malformed.
+        Every row also goes to the null payment, whose ``arrivals`` are thus all rows so far. A
+        malformed row is told from its repeats by its ``feed_id``, as they all count as malformed.
         """
         malformed_id = F.when(~is_complete(), F.col("feed_id")).alias("malformed_id")
         payment = F.struct(*SORT_KEY, malformed_id)
@@ -60,23 +63,25 @@ class QualityFunnelJob(FeedJob):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         is_new, disposition = F.col("is_new"), F.col("disposition")
-        rejects = ScratchTable(
-            changes,
-            keep=is_new & F.isnotnull("payment") & F.isnotnull("rejected"),
-            arrivals=F.max("arrivals"),
-            redeemed=F.count_if((disposition == "clean") & F.col("is_newly_approved") & ~is_new),
+        figures = {
+            "arrivals": F.max("arrivals"),
+            "redeemed": F.count_if((disposition == "clean") & F.col("is_newly_approved") & ~is_new),
             **{name: F.count_if(is_new & (disposition == name)) for name in DISPOSITIONS},
-        )
-        seen = rejects.metrics
-        if seen["arrivals"] and not self.counts.has_batch(batch_id):
-            self.quarantine.append(rejects.rows.select("rejected.*", "disposition"), batch_id)
-            counts = {name: count + seen[name] for name, count in self.result().collect()}
-            counts["clean"] += seen["redeemed"]
-            counts["denied"] -= seen["redeemed"]
-            counts["duplicate"] += seen["arrivals"] - sum(counts.values())
-            updated = literal_table(self.spark, list(counts.items()), self.counts.ddl)
-            self.counts.replace(updated, batch_id=batch_id)
-        rejects.discard()
+        }
+        is_new_reject = is_new & F.isnotnull("payment") & F.isnotnull("rejected")
+        with ScratchTable(changes, keep=is_new_reject, **figures) as batch:
+            if batch.metrics["arrivals"] and not self.counts.has_batch(batch_id):
+                self.quarantine.append(batch.rows.select("rejected.*", "disposition"), batch_id)
+                self.counts.replace(self._counts_after(batch.metrics), batch_id=batch_id)
+
+    def _counts_after(self, figures: Mapping[str, int]) -> DataFrame:
+        """The six stored counts, with a micro-batch's new payments and redeemed denials booked."""
+        counts = {name: count + figures[name] for name, count in self.result().collect()}
+        counts["clean"] += figures["redeemed"]
+        counts["denied"] -= figures["redeemed"]
+        # Every arrival that is not yet accounted for repeats a payment.
+        counts["duplicate"] += figures["arrivals"] - sum(counts.values())
+        return literal_table(self.spark, list(counts.items()), self.counts.ddl)
 
     def result(self) -> DataFrame:
         if self.counts.exists():

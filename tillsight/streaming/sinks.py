@@ -25,12 +25,9 @@ def landed(
     The rows come back through ``spark``, since a stateful stream's own session plans without
     adaptive execution.
     """
-    table = ScratchTable(batch, months=F.collect_set(month_start(time).cast("string")))
-    try:
+    with ScratchTable(batch, months=F.collect_set(month_start(time).cast("string"))) as table:
         months = sorted(map(date.fromisoformat, table.metrics["months"]))
         yield spark.read.schema(table.rows.schema).parquet(table.path), months
-    finally:
-        table.discard()
 
 
 def add_to_tally(
