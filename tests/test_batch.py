@@ -65,6 +65,7 @@ def test_a_run_writes_results_quarantine_and_report(spark, settings):
     assert written["question_2"] == [["m2", "1", "300.0"], [NAME, "1", "54.0"]]
     assert "| **Clean rows for analysis** | **3** | **60.00%** |" in written["REPORT.md"]
     assert "The best-selling category is Unknown category" in written["REPORT.md"]
+    assert "Plans bring 73.5% of all revenue. Defaults on them cost 34.35" in written["REPORT.md"]
 
 
 def test_bad_settings_and_inputs_stop_the_run_before_any_write(spark, settings, tmp_path):

@@ -97,6 +97,16 @@ def test_consecutive_pairs(spark, cell_width):
     assert_rows(timeline.consecutive_pairs(rows, ["key"], "time", "value", cell_width), expected)
 
 
+@for_any_cells
+def test_later_neighbours_with_an_event_since_always(spark, cell_width):
+    events, expected = set(random_events(1500)), []
+    for key, line in timelines(events).items():
+        padded = [(None, None), *line, (None, None)]
+        expected += [(key, *event, value) for event, (_, value) in pairwise(padded)]
+    rows = literal_table(spark, [row[:3] for row in expected], EVENT_DDL)
+    assert_rows(timeline.with_neighbour(rows, ["key"], "time", "value", True, cell_width), expected)
+
+
 @for_any_cells
 def test_next_match(spark, cell_width):
     events = random_events(1500)

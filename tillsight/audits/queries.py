@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.analytics.tally import tally_sales
-from tillsight.audits import distortions, raw_rows, thresholds
+from tillsight.audits import distortions, feed, raw_rows, thresholds
 from tillsight.quality.sales import sales_with
 from tillsight.sources.readers import DataDirectory
 
@@ -60,3 +60,15 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_only_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far sales that carry a date but no time make midnight look like a busy hour."""
     return distortions.date_only_sales(tally_sales(_payments(spark, data_dir), "category"))
+
+
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales still missing after each waiting time, to choose when to close a period."""
+    return feed.lateness(DataDirectory(spark, data_dir).feed)
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed's sales look like the history's, which shows a source that has changed."""
+    data = DataDirectory(spark, data_dir)
+    details = ("state_id", "category")
+    return feed.drift(tally_sales(data.transactions, *details), tally_sales(data.feed, *details))

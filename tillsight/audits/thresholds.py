@@ -24,18 +24,19 @@ QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4
 LOG_TOLERANCE = 1e-9
 
 
-def bound_preview(sales: DataFrame, bounds: Sequence[float] = CANDIDATE_BOUNDS) -> DataFrame:
-    """For each candidate ``bound``, the sales and revenue up to it and above it.
+def bound_preview(
+    sales: DataFrame, measure: str = "purchase_amount", bounds: Sequence[float] = CANDIDATE_BOUNDS
+) -> DataFrame:
+    """For each candidate ``bound`` on a measure, the sales and revenue up to it and above it.
 
     As a lower bound it would reject the former, and as an upper bound the latter. Sales are first
     summed into the bands between the bounds, so all candidates are tried in one pass.
     """
-    amount = F.col("purchase_amount")
-    band = F.expr(" + ".join(f"int(purchase_amount > {bound!r}D)" for bound in bounds))
+    band = F.expr(" + ".join(f"int({measure} > {bound!r}D)" for bound in bounds))
     bands = sales.groupBy(band).agg(
-        F.max(amount).alias("largest"),
+        F.max(measure).alias("largest"),
         F.count("*").alias("sales"),
-        money_sum(amount).alias("revenue"),
+        money_sum("purchase_amount").alias("revenue"),
     )
     tried = bands.withColumn("bound", F.explode(F.lit([float(bound) for bound in bounds])))
     is_above = F.col("largest") > F.col("bound")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.timeline import as_of_join
+from tillsight.operators.timeline import as_of_join, with_neighbour
 from tillsight.quality.merchants import merchant_names, one_record_per_merchant, with_merchant
 from tillsight.sources.datasets import MERCHANT_UPDATES, MERCHANTS
 from tillsight.storage.versioned import VersionedTable
@@ -78,3 +78,26 @@ def with_name_as_of(sales: DataFrame, merchants: DataFrame, updates: DataFrame)
     return with_merchant(dated, merchant_names(merchants)).select(
         *sales.columns, merchant.alias("merchant"), "update_id"
     )
+
+
+def name_history(merchants: DataFrame, updates: DataFrame) -> DataFrame:
+    """The periods ``[valid_from, valid_to)`` in which each id was listed under one name.
+
+    A null bound is open. Changes that keep the name start no new period, the time after a deletion
+    has none, and of several changes at one instant the last received counts.
+    """
+    listed = merchant_names(merchants).withColumn("is_deleted", F.lit(False))
+    name = F.when(~F.col("is_deleted"), F.col("merchant_name")).alias("merchant_name")
+    state = F.struct("is_deleted", name).alias("state")
+    states = (
+        updates.unionByName(listed, allowMissingColumns=True)
+        .dropna(subset="merchant_id")
+        .groupBy("merchant_id", F.col("updated_at").alias("valid_from"))
+        .agg(F.max(F.struct("update_id", state))["state"].alias("state"))
+    )
+    compared = with_neighbour(states, ["merchant_id"], "valid_from", "state")
+    changes = compared.filter(~F.col("state").eqNullSafe(F.col("neighbour")))
+    periods = with_neighbour(changes, ["merchant_id"], "valid_from", "valid_from", later=True)
+    return periods.filter(~F.col("state.is_deleted")).select(
+        "merchant_id", "state.merchant_name", "valid_from", F.col("neighbour").alias("valid_to")
+    )

@@ -7,7 +7,7 @@ folder under the shared one if none is given.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.incremental.loads import split_into_loads
-from tillsight.incremental.merchant_list import MerchantList, with_name_as_of
+from tillsight.incremental.merchant_list import MerchantList, name_history, with_name_as_of
 from tillsight.incremental.reconcile import delivery_audit
 from tillsight.incremental.sales import SalesTable, StoredRanking
 from tillsight.quality.sales import sales_with
@@ -59,3 +59,9 @@ def sales_with_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale of the feed, under the name that its merchant had at the time of purchase."""
     data = DataDirectory(spark, data_dir)
     return with_name_as_of(sales_with(data.feed), data.merchants, data.merchant_updates)
+
+
+def merchant_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name that each merchant has had, and from when until when, to read old reports by."""
+    data = DataDirectory(spark, data_dir)
+    return name_history(data.merchants, data.merchant_updates)

@@ -32,31 +32,49 @@ def _earlier_cells(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def consecutive_pairs(
+def with_neighbour(
     events: DataFrame,
     key: Sequence[str],
     time: str,
     value: str,
+    later: bool = False,
     cell_width: timedelta | None = None,
 ) -> DataFrame:
-    """Each two neighbouring events of a key, in (time, value) order, as ``source`` and ``target``.
+    """Add ``neighbour``: the ``value`` of the key's previous event, or of the next if ``later``.
 
-    Events equal in key, time and value count once. Times and values must not be null.
+    Events are ordered by time and then value. One event per key may have a null time, which stands
+    for "since always"; only that one may have a null value.
     """
     in_cell = Window.partitionBy("_cell", *key).orderBy(time, value)
     previous, following = F.lag(value).over(in_cell), F.lead(value).over(in_cell)
-    # The first and last events of all cells of a key then share the null cell, and pair up there.
+    neighbour = following if later else previous
+    # The first and last events of all cells of a key then share the null cell, and meet there.
     inner_cell = F.when(previous.isNotNull() & following.isNotNull(), F.col("_cell"))
     return (
-        events.select(*key, time, value)
-        .distinct()
-        .withColumn("_cell", time_cell(time, cell_width or _default_width(events)))
-        .withColumns({"source": previous, "_cell": inner_cell})
-        .select(*key, F.coalesce("source", previous).alias("source"), F.col(value).alias("target"))
-        .dropna(subset="source")
+        events.withColumn("_cell", time_cell(time, cell_width or _default_width(events)))
+        .withColumns({"neighbour": neighbour, "_cell": inner_cell})
+        .withColumn("neighbour", F.coalesce("neighbour", neighbour))
+        .drop("_cell")
     )
 
 
+def consecutive_pairs(
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    value: str,
+    cell_width: timedelta | None = None,
+) -> DataFrame:
+    """Each two neighbouring events of a key, in (time, value) order, as ``source`` and ``target``.
+
+    Events equal in key, time and value count once. Times and values must not be null.
+    """
+    distinct = events.select(*key, time, value).distinct()
+    linked = with_neighbour(distinct, key, time, value, cell_width=cell_width)
+    pairs = linked.select(*key, F.col("neighbour").alias("source"), F.col(value).alias("target"))
+    return pairs.dropna(subset="source")
+
+
 def next_match(
     events: DataFrame,
     key: Sequence[str],

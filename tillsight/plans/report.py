@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.analytics.installments import CreditTerms
 from tillsight.functions.markdown import header_lines, row_line, text_line
-from tillsight.functions.money import largest_first
+from tillsight.functions.money import largest_first, money_sum
 from tillsight.plans.results import Result
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 
@@ -65,7 +65,7 @@ SECTIONS = {
 }
 
 # What a newcomer should take from a table, filled in from its row with the highest revenue.
-FINDINGS = {
+BEST_ROW_FINDINGS = {
     "question_5_cities": "City {city_id} is the largest market",
     "question_5_categories": "The best-selling category is {category}",
     "question_5_monthly_patterns": "The season peaks in month {month_num}",
@@ -141,16 +141,38 @@ def extract(result: Result, rows: DataFrame) -> list[str]:
 
 
 def section(result: Result, rows: DataFrame) -> str:
-    """A result's part of the report: headings, introduction, table and finding."""
-    headings = SECTIONS.get(result.name, [f"## {result.name}"])
-    blocks = [*headings, "\n".join(extract(result, rows))]
-    if finding := FINDINGS.get(result.name):
-        for best in rows.orderBy(largest_first("total_revenue"), rows.columns[0]).take(1):
-            takings = f"{best.total_revenue:,.2f} from {best.total_transactions:,} sales"
-            blocks.append(f"{finding.format(**best.asDict())}, with {takings}.")
+    """A result's part of the report: headings, introduction, table and what follows from it."""
+    blocks = [*SECTIONS.get(result.name, [f"## {result.name}"]), "\n".join(extract(result, rows))]
+    if result.name in BEST_ROW_FINDINGS:
+        blocks += _best_row_finding(rows, BEST_ROW_FINDINGS[result.name])
+    elif result.name == "question_5_installment_analysis":
+        blocks += _installment_finding(rows)
     return "\n\n".join(blocks)
 
 
+def _best_row_finding(rows: DataFrame, wording: str) -> list[str]:
+    best = rows.orderBy(largest_first("total_revenue"), rows.columns[0]).first()
+    if best is None:
+        return []
+    takings = f"{best.total_revenue:,.2f} from {best.total_transactions:,} sales"
+    return [f"{wording.format(**best.asDict())}, with {takings}."]
+
+
+def _installment_finding(margins: DataFrame) -> list[str]:
+    revenue, on_plans, collected, profit = margins.agg(
+        money_sum("total_revenue"),
+        money_sum("total_revenue", where=margins["is_installment"]),
+        money_sum("revenue_collected"),
+        money_sum("net_profit"),
+    ).first()
+    if not revenue:
+        return []
+    return [
+        f"Plans bring {on_plans / revenue:.1%} of all revenue. Defaults on them cost "
+        f"{revenue - collected:,.2f}, which leaves an overall margin of {profit / revenue:.2%}."
+    ]
+
+
 def installment_advice(terms: CreditTerms) -> list[str]:
     """The closing paragraphs, with every figure worked out from the assumptions."""
     cash, plan = terms.margin(0.0), terms.margin(1.0)

@@ -49,14 +49,21 @@ class VersionedTable:
         self.ddl = ddl
         self.month_of = month_of
         self._listings = self.location / "_versions"
+        self._last_seen = Listing()
         self._readable: deque[Listing] = deque(maxlen=READABLE_VERSIONS)
         self._own_folders: list[OwnedFolder] = []
 
+    def _listing_file(self, version: int) -> Location:
+        return self._listings / f"{version:08d}.json"
+
     def _current(self) -> Listing:
-        names = self._listings.child_names()
-        if not names:
-            return Listing()
-        return Listing(**json.loads((self._listings / names[-1]).read_text()))
+        """Versions have no gaps, so only those after the last one seen need be looked for."""
+        version = self._last_seen.version
+        while self._listing_file(version + 1).exists():
+            version += 1
+        if version > self._last_seen.version:
+            self._last_seen = Listing(**json.loads(self._listing_file(version).read_text()))
+        return self._last_seen
 
     def exists(self) -> bool:
         return self._current().version > 0
@@ -116,7 +123,7 @@ class VersionedTable:
         draft = folder.location / "_listing.json"
         draft.write_text(json.dumps(asdict(listing), indent=1, sort_keys=True))
         self._listings.make_folder()
-        draft.move_to(self._listings / f"{listing.version:08d}.json")
+        draft.move_to(self._listing_file(listing.version))
         self._readable.append(listing)
         log.info("Stored version %d of %s", listing.version, self.location.path)
 
