@@ -38,6 +38,17 @@ ODD_MOMENTS = [
 OFFSETS = [0, 0, 0.5, 299, 300, 300.000001, 600, 3600, 3600.000001, 3900, 7200, 7500.5]
 SHOPS = [f"m{number}" for number in range(30)] + [""]
 
+# The ends of each type's range, and text that could be mistaken for a marker, a path or a template.
+EXTREMES = {
+    "purchase_date": [at("0001-03-01"), at("1582-10-10"), at("9999-10-01"), at("2000-01-01 00:02")],
+    "purchase_amount": [1e-300, 1e308, -math.inf, 0.004, 999_999.99],
+    "city_id": [-(2**31), 2**31 - 1],
+    "installments": [-(2**31), 2**31 - 1],
+    "subsector_id": [-(2**31), -5],
+    "merchant_id": ["market", "null", "m\x00", " m1", "a/b=c%"],
+    "category": ["null", "%s{x}", "a\nb"],
+}
+
 
 def _payment(random: Random) -> dict:
     def pick(usual, odd=(None,)):
@@ -72,6 +83,11 @@ def _local_payment(random: Random) -> dict:
     return _payment(random) | {"customer_id": f"l{card}", "merchant_id": shop, "city_id": town}
 
 
+def _extreme_payments(random: Random) -> list[dict]:
+    changes = [{name: value} for name, extremes in EXTREMES.items() for value in extremes]
+    return [_payment(random) | change for change in changes * 3]
+
+
 def _with_copies(random: Random, originals: list[dict], count: int) -> list[dict]:
     """Exact and amended copies of some payments."""
     amendable = ["authorized_flag", "category", "state_id", "month_lag", "subsector_id"]
@@ -115,9 +131,10 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
     history = [_payment(random) for _ in range(2500)]
     history += [_local_payment(random) for _ in range(900)]
+    history += _extreme_payments(random)
     history += _with_copies(random, history, 700) + [history[0]] * 500
 
-    fresh = [_payment(random) for _ in range(700)]
+    fresh = [_payment(random) for _ in range(700)] + _extreme_payments(random)
     sent = fresh + _with_copies(random, fresh, 400) + _with_copies(random, history, 200)
     random.shuffle(sent)
     delays = [timedelta(hours=hours) for hours in (-900, 0, 1, 1, 24, 24.0001, 900)]

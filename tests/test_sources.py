@@ -92,6 +92,12 @@ def test_a_csv_file_without_a_required_column_stops_the_read(spark, tmp_path):
         read_dataset(spark, write_lines(tmp_path / "shops.csv", "name", "a"), SHOPS)
 
 
+def test_an_archive_of_nothing_but_refused_files_is_an_empty_dataset(spark, tmp_path, caplog):
+    write_table(tmp_path / "lines.parquet", LINE_ARCHIVE, archived("bad.csv", ["name", "a"]))
+    assert_rows(read_dataset(spark, str(tmp_path / "lines.parquet"), SHOPS), [])
+    assert "bad.csv: missing_columns" in caplog.text
+
+
 def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     expected = [(number, f"shop {number}") for number in range(3000)]
     path = write_lines(tmp_path / "shops.csv", "id,name", *(f"{n},{name}" for n, name in expected))

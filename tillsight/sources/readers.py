@@ -54,18 +54,19 @@ def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read a dataset in its declared schema, failing if it is absent or lacks a required column.
 
     ``path`` is a Parquet table, a CSV file, a folder of CSV files, or a Parquet table in which CSV
-    files are archived line by line.
+    files are archived line by line. An archive keeps whatever was ever sent, so its refused files
+    are only named in the log, even if no other remains.
     """
     file_format = input_format(path)
     with _existing(path) as location:
         stored = spark.read.text(location) if file_format == "csv" else spark.read.parquet(location)
     if file_format == "csv":
-        delivery = Delivery.from_text(stored, dataset)
+        delivery = Delivery.from_text(stored, dataset).require_columns()
     elif set(stored.columns) == set(LINE_ARCHIVE.columns):
         delivery = Delivery.from_archive(stored, dataset)
     else:
         return dataset.conform(stored)
-    return delivery.require_columns().records().drop("file_name")
+    return delivery.records().drop("file_name")
 
 
 class DataDirectory:
