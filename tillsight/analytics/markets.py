@@ -6,7 +6,7 @@ calendar and does not grow with the sales.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.analytics.questions import MONTHLY_MARKET
@@ -123,41 +123,50 @@ def concentration(tally: DataFrame) -> DataFrame:
 def opening_hours(tally: DataFrame, coverage: Fraction = Fraction(4, 5)) -> DataFrame:
     """Per city and category, the shortest daily span that takes in ``coverage`` of the revenue.
 
-    Each group becomes one array of running totals over two days, so that spans may cross midnight.
     Among the shortest spans the richest wins, then the earliest.
     """
-    cents, hour = F.col("cents"), F.col("hour")
-    before_hour = [F.sum(F.when(hour < h, cents).otherwise(0)) for h in range(HOURS_PER_DAY)]
-    days = (
-        roll_up(tally, "city_id", "category", "hour")
-        .withColumn("cents", whole_cents("revenue"))
-        .groupBy("city_id", "category")
-        .agg(F.array(*before_hour).alias("running"), F.sum(cents).alias("cents"))
-        .withColumn("running", F.concat("running", F.transform("running", lambda c: c + cents)))
-    )
+    running, needed = F.col("running"), F.col("cents") * coverage.numerator
 
-    def span_from(opening):
-        running = F.col("running")
-        start = running[opening]
-        too_little = F.filter(
+    def shortest_length(opening: Column) -> Column:
+        too_early = F.filter(
             F.slice(running, opening + 2, HOURS_PER_DAY),
-            lambda total: (total - start) * coverage.denominator < cents * coverage.numerator,
+            lambda at_closing: (at_closing - running[opening]) * coverage.denominator < needed,
         )
-        return F.size(too_little) + 1
+        return F.size(too_early) + 1
 
-    def described(length, opening):
-        taken = F.col("running")[opening + length] - F.col("running")[opening]
-        return F.struct(length.alias("length"), (-taken).alias("forgone"), opening.alias("opening"))
+    def sortable_span(length: Column, opening: Column) -> Column:
+        forgone = F.col("cents") - (running[opening + length] - running[opening])
+        return F.struct(length.alias("length"), forgone.alias("forgone"), opening.alias("opening"))
 
-    lengths = F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), span_from)
-    best = F.col("best")
-    return days.withColumn("best", F.array_min(F.transform(lengths, described))).select(
-        "city_id",
-        "category",
-        best["opening"].alias("open_hour"),
-        ((best["opening"] + best["length"]) % HOURS_PER_DAY).alias("close_hour"),
-        best["length"].alias("hours_open"),
-        (-best["forgone"] / 100).alias("covered_revenue"),
+    lengths = F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), shortest_length)
+    spans, best = F.transform(lengths, sortable_span), F.col("best")
+    return (
+        _running_cents(tally)
+        .withColumn("best", F.array_min(spans))
+        .select(
+            "city_id",
+            "category",
+            best["opening"].alias("open_hour"),
+            ((best["opening"] + best["length"]) % HOURS_PER_DAY).alias("close_hour"),
+            best["length"].alias("hours_open"),
+            ((F.col("cents") - best["forgone"]) / 100).alias("covered_revenue"),
+        )
+    )
+
+
+def _running_cents(tally: DataFrame) -> DataFrame:
+    """Per city and category, the ``cents`` of a whole day and those taken before each hour.
+
+    The array ``running`` goes on through a second day, so that spans may cross midnight.
+    """
+    before_hour = [F.expr(f"sum(if(hour < {hour}, cents, 0))") for hour in range(HOURS_PER_DAY)]
+    second_day = F.transform("running", lambda taken: taken + F.col("cents"))
+    return (
+        roll_up(tally, "city_id", "category", "hour")
+        .withColumn("cents", whole_cents("revenue"))
+        .groupBy("city_id", "category")
+        .agg(F.array(*before_hour).alias("running"), F.sum("cents").alias("cents"))
+        .withColumn("running", F.concat("running", second_day))
     )
 
 

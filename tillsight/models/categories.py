@@ -13,17 +13,17 @@ from tillsight.operators.ranking import leader
 from tillsight.quality.rules import UNKNOWN_CATEGORY
 from tillsight.storage.scratch import materialize
 
-WITNESSES = ("merchant_id", "merchant_category_id", "subsector_id")
+PREDICTORS = ("merchant_id", "merchant_category_id", "subsector_id")
 
-# Imagined sales of other categories, so that a witness with little evidence sounds less sure.
-DOUBT = 2
+# Imagined sales of other categories, so that a predictor with little evidence sounds less sure.
+SMOOTHING = 2
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """For each value of each witness column, its most frequent category and how sure that is.
+    """For each value of each predictor column, its most frequent category and how sure that is.
 
-    A sale gets the guess of its surest witness: the merchant if it is well known and consistent,
+    A sale gets the guess of its surest predictor: the merchant if it is well known and consistent,
     else its trade or subsector, and the market's most frequent category if all three are new.
     """
 
@@ -34,26 +34,26 @@ class CategoryModel:
     def fit(cls, sales: DataFrame) -> CategoryModel:
         """Learn from the sales that have a category."""
         examples = sales.dropna(subset="category")
-        counts = materialize(examples.groupBy(*WITNESSES, "category").count())
+        counts = materialize(examples.groupBy(*PREDICTORS, "category").count())
 
         def sold(*by: str) -> DataFrame:
             return counts.groupBy(*by, "category").agg(F.sum("count").alias("sales"))
 
-        def guesses_of(witness: str) -> DataFrame:
-            confidence = F.max("sales") / (F.sum("sales") + DOUBT)
+        def guesses_of(predictor: str) -> DataFrame:
+            confidence = F.max("sales") / (F.sum("sales") + SMOOTHING)
             category = leader("category", F.col("sales"))
             guess = F.struct(confidence.alias("confidence"), category.alias("category"))
-            return sold(witness).groupBy(witness).agg(guess.alias(f"{witness}_guess"))
+            return sold(predictor).groupBy(predictor).agg(guess.alias(f"{predictor}_guess"))
 
         commonest = sold().orderBy(F.desc("sales"), "category").first()
         fallback = commonest.category if commonest else UNKNOWN_CATEGORY
-        return cls({witness: guesses_of(witness) for witness in WITNESSES}, fallback)
+        return cls({predictor: guesses_of(predictor) for predictor in PREDICTORS}, fallback)
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_category``. A sale's own category plays no part."""
         asked = sales
-        for witness, guesses in self.guesses.items():
-            asked = lookup(asked, guesses, witness)
-        surest = F.greatest(*(f"{witness}_guess" for witness in self.guesses))["category"]
+        for predictor, guesses in self.guesses.items():
+            asked = lookup(asked, guesses, predictor)
+        surest = F.greatest(*(f"{predictor}_guess" for predictor in self.guesses))["category"]
         prediction = F.coalesce(surest, F.lit(self.fallback))
         return asked.select(*sales.columns, prediction.alias("predicted_category"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.analytics.queries import REPORTING_DATE
 from tillsight.analytics.tally import tally_sales
 from tillsight.functions.clock import midnight
-from tillsight.models.categories import WITNESSES, CategoryModel
+from tillsight.models.categories import PREDICTORS, CategoryModel
 from tillsight.models.denials import DenialModel
 from tillsight.models.forecast import forecast_city_sales
 from tillsight.models.recommendations import recommend
@@ -41,7 +41,7 @@ def missing_category_model(
 ) -> DataFrame:
     """A predicted category for each sale that has none, and for all sales from the cutoff on."""
     sales = distinct_sales(DataDirectory(spark, data_dir).transactions)
-    sales = materialize(sales.select(*dict.fromkeys((*BUSINESS_KEY, *WITNESSES)), "category"))
+    sales = materialize(sales.select(*dict.fromkeys((*BUSINESS_KEY, *PREDICTORS)), "category"))
     is_example = (F.col("purchase_date") < midnight(cutoff)) & F.isnotnull("category")
     predicted = CategoryModel.fit(sales.filter(is_example)).predict(sales.filter(~is_example))
     actual = F.col("category").alias("actual_category")

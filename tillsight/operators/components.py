@@ -24,7 +24,7 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     )
     while True:
         nodes = _neighbourhoods(edges.rows)
-        if not nodes.metrics["tangled"]:
+        if not nodes.metrics["unfinished"]:
             nodes.discard()
             return edges.rows.toDF("node", "root")
         previous, edges = edges, ScratchTable(_small_star(_large_star(edges.rows, nodes.rows)))
@@ -41,7 +41,7 @@ def _neighbourhoods(edges: DataFrame) -> ScratchTable:
     nodes = ends.groupBy("node").agg(F.min("below").alias("lowest"), F.count("*").alias("degree"))
     has_lower = F.col("lowest").isNotNull()
     return ScratchTable(
-        nodes, keep=has_lower, tangled=F.count_if(has_lower & (F.col("degree") > 1))
+        nodes, keep=has_lower, unfinished=F.count_if(has_lower & (F.col("degree") > 1))
     )
 
 

@@ -20,8 +20,11 @@ from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import top_per_group
 from tillsight.storage.scratch import ScratchTable, materialize
 
+# A member of more sets than this is wide.
 NARROW_WIDTH = 128
+# How many wide members a set remembers. Further ones are still counted, through pairs.
 HEAD_LENGTH = 8
+# The most tasks that one member is spread over.
 MAX_BLOCKS = 10_000
 
 
@@ -106,7 +109,8 @@ def _candidate_pairs(placed: DataFrame, count: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         in_head.alias("stands_in"),
     )
-    met = sets.join(partners, ["member", "block"])
+    # Spark's size estimate overlooks the copies made for the blocks, so it must not broadcast them.
+    met = sets.join(partners.hint("merge"), ["member", "block"])
 
     # Two memberships outside the heads meet twice, once from each side; one meeting is enough.
     one_sided = F.col("in_head") & (F.col("id") > F.col("other"))

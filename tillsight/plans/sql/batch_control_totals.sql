@@ -30,5 +30,6 @@ UNION ALL
 SELECT 'question_5_hourly_patterns', count(*), sum(total_transactions)::BIGINT, sum(total_revenue)
 FROM ($hourly_revenue_profile)
 UNION ALL
-SELECT 'question_5_installment_analysis', count(*), sum(total_transactions)::BIGINT, sum(total_revenue)
+SELECT 'question_5_installment_analysis', count(*), sum(total_transactions)::BIGINT,
+       sum(total_revenue)
 FROM ($installment_margin)

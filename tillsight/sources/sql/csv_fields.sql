@@ -3,7 +3,8 @@ SELECT file_name, texts,
        [if(regexp_full_match(t, '[+-]?\d+'), try_cast(t AS INT), NULL) FOR t IN texts] AS ints,
        [if(regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'),
            try_cast(t AS DOUBLE), NULL) FOR t IN texts] AS doubles,
-       [if(strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = t AND t >= '0001' AND len(t) = 19,
+       [if(strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = t
+           AND t >= '0001' AND len(t) = 19,
            try_cast(t AS TIMESTAMP), NULL) FOR t IN texts] AS times
 FROM (
     SELECT file_name,

@@ -18,8 +18,8 @@ from tillsight.operators.timeline import with_session
 from tillsight.quality.rules import STANDARD_RULES, QualityRules, is_approved
 from tillsight.storage.scratch import ScratchTable
 from tillsight.storage.versioned import VersionedTable
-from tillsight.streaming.feed import FeedJob, first_sightings
-from tillsight.streaming.sinks import add_to_tally, landed
+from tillsight.streaming.feed import FeedJob, first_arrivals
+from tillsight.streaming.sinks import add_to_tally, staged_batch
 
 PER_MERCHANT_DDL = "merchant_id string, revenue double, sales_count bigint"
 
@@ -43,7 +43,7 @@ class DenialBurstsJob(FeedJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         is_denial = self.rules.is_valid() & ~is_approved() & F.isnotnull("customer_id")
-        return first_sightings(feed.filter(is_denial))
+        return first_arrivals(feed.filter(is_denial))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         windows = F.window("purchase_date", "10 minutes", "5 minutes")
@@ -54,7 +54,7 @@ class DenialBurstsJob(FeedJob):
             "revenue",
             "sales_count",
         )
-        with landed(self.spark, added, "window_start") as (tally, months):
+        with staged_batch(self.spark, added, "window_start") as (tally, months):
             add_to_tally(self.denials, tally, months, batch_id)
         bursts = (
             self.denials.read(months)
@@ -95,7 +95,7 @@ class ShoppingTripsJob(FeedJob):
         self.trips = self.table("trips", f"{trip}, {totals}", "trip_start")
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return first_sightings(feed.filter(self.rules.is_sale() & F.isnotnull("customer_id")))
+        return first_arrivals(feed.filter(self.rules.is_sale() & F.isnotnull("customer_id")))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         added = as_tally(changes).select(
@@ -106,7 +106,7 @@ class ShoppingTripsJob(FeedJob):
             "revenue",
             "sales_count",
         )
-        with landed(self.spark, added, "trip_start") as (new_stops, sale_months):
+        with staged_batch(self.spark, added, "trip_start") as (new_stops, sale_months):
             if sale_months and not self.stops.has_batch(batch_id):
                 self._add_stops(new_stops, self._months_in_reach(sale_months), batch_id)
 

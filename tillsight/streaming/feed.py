@@ -47,7 +47,7 @@ def with_batch_stamp(stream: DataFrame) -> DataFrame:
     return stream.withColumn("batch_stamp", F.current_timestamp())
 
 
-def first_sightings(stream: DataFrame, *details: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, *details: str) -> DataFrame:
     """Each payment once, in the micro-batch that first brings it, with ``details`` of one copy.
 
     ``dropDuplicates`` would send every copy of a payment to one task. An aggregate collapses them

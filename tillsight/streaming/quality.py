@@ -19,8 +19,8 @@ from tillsight.quality.rules import (
 from tillsight.quality.sales import enrich
 from tillsight.sources.datasets import FEED
 from tillsight.storage.scratch import ScratchTable, materialize
-from tillsight.streaming.feed import FeedJob, first_sightings, with_batch_stamp
-from tillsight.streaming.sinks import BatchLog, landed
+from tillsight.streaming.feed import FeedJob, first_arrivals, with_batch_stamp
+from tillsight.streaming.sinks import BatchLog, staged_batch
 
 
 class QualityFunnelJob(FeedJob):
@@ -112,10 +112,10 @@ class CleanSalesJob(FeedJob):
         self.sales = BatchLog(spark, self.path("clean_sales"), ddl)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return first_sightings(feed.filter(self.rules.is_sale()), *self.DETAILS)
+        return first_arrivals(feed.filter(self.rules.is_sale()), *self.DETAILS)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        with landed(self.spark, changes, "purchase_date") as (sales, _):
+        with staged_batch(self.spark, changes, "purchase_date") as (sales, _):
             self.sales.append(enrich(sales, self.names), batch_id)
 
     def result(self) -> DataFrame:

@@ -11,8 +11,8 @@ from tillsight.incremental.sales import RANKING_DDL, TOTALS_DDL
 from tillsight.quality.merchants import merchant_names, with_merchant
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 from tillsight.storage.scratch import materialize
-from tillsight.streaming.feed import FeedJob, first_sightings
-from tillsight.streaming.sinks import add_to_tally, landed
+from tillsight.streaming.feed import FeedJob, first_arrivals
+from tillsight.streaming.sinks import add_to_tally, staged_batch
 
 
 class HourlyRevenueJob(FeedJob):
@@ -28,12 +28,12 @@ class HourlyRevenueJob(FeedJob):
         return super().sinks(feed) | {"late_rows": late.option("path", self.path("late_rows"))}
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return first_sightings(feed.filter(self.rules.is_sale() & ~is_late()))
+        return first_arrivals(feed.filter(self.rules.is_sale() & ~is_late()))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         sales = as_tally(changes).withColumn("hour_start", hour_start("purchase_date"))
         added = roll_up(sales, "hour_start", "city_id")
-        with landed(self.spark, added, "hour_start") as (tally, months):
+        with staged_batch(self.spark, added, "hour_start") as (tally, months):
             add_to_tally(self.hours, tally, months, batch_id)
 
     def result(self) -> DataFrame:
@@ -59,11 +59,11 @@ class TopMerchantsJob(FeedJob):
         self.ranking = self.table("ranking", RANKING_DDL, "month_start")
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return first_sightings(feed.filter(self.rules.is_sale()))
+        return first_arrivals(feed.filter(self.rules.is_sale()))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         added = roll_up(as_tally(changes), *MONTHLY_MARKET, "merchant_id")
-        with landed(self.spark, added, "month_start") as (tally, months):
+        with staged_batch(self.spark, added, "month_start") as (tally, months):
             add_to_tally(self.totals, with_merchant(tally, self.names), months, batch_id)
             self.ranking.replace(rank_merchants(self.totals.read(months)), months)
 

@@ -17,7 +17,7 @@ from tillsight.storage.versioned import VersionedTable
 
 
 @contextmanager
-def landed(
+def staged_batch(
     spark: SparkSession, batch: DataFrame, time: str
 ) -> Iterator[tuple[DataFrame, list[date]]]:
     """Run a micro-batch once, and give its rows together with the months that they fall in.
