@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,12 @@ def test_credit_terms_are_settings(spark):
     assert_rows(installments.compounded_margin(sales, terms), [(2, 100.0, 0.75, -20.0, -0.2, 0.0)])
 
 
+@pytest.mark.parametrize("terms", [{"gross_margin": 0.0}, {"default_rate": 22.9}])
+def test_senseless_credit_terms_are_refused(terms):
+    with pytest.raises(ValueError, match="shares from 0 to 1"):
+        installments.CreditTerms(**terms)
+
+
 def test_opening_hours_may_cross_midnight_and_hold_exactly_the_share(spark):
     amounts = {"22:00": 40.0, "01:59": 40.0, "12:00": 20.0}
     rows = [payment(f"2023-05-10 {time}", amount) for time, amount in amounts.items()]

@@ -209,13 +209,15 @@ def test_overlaps_are_exact_however_the_work_is_cut(spark, narrow_width, head_le
     assert_rows(top_overlaps(rows, 3, narrow_width, head_length), expected)
 
 
-def test_pagerank_with_a_sharded_hub_a_trap_and_dead_ends(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shards"])
+def test_pagerank_with_a_hub_a_trap_and_dead_ends(spark, settings):
     random = Random(6)
     weights = Counter((0, target) for target in range(1, 40))
     weights.update((random.randrange(30), random.randrange(42)) for _ in range(90))
     weights.update([(1, 40), (40, 41), (41, 40)])
     rows = [(*ends, weight) for ends, weight in weights.items()]
     edges = literal_table(spark, rows, "source long, target long, weight long")
-    found = pagerank(spark.range(45).toDF("node"), edges, edges_per_shard=8)
+    with configured(spark, settings):
+        found = pagerank(spark.range(45).toDF("node"), edges, edges_per_shard=8)
     expected = solve_pagerank(list(range(45)), weights)
     assert dict(found.select("node", "score").collect()) == pytest.approx(expected, rel=1e-3)

@@ -1,9 +1,10 @@
 """Weighted PageRank by power iteration, run until every single score is accurate.
 
-Nodes are numbered, and the edges are partitioned and sorted once and stay where they are; each step
-moves only the scores. A node with very many ways out has them cut into shards, and sends a copy of
-its score to each. Every few steps the scores are written to the shared folder, which cuts the
-lineage, so a lost executor costs no more than those steps.
+Nodes are numbered, and the edges are partitioned once and stay where they are; each step moves only
+the scores. While those fit under the session's broadcast threshold, the edges lie with their
+targets. Beyond it they lie with their sources: a node with very many has them cut into shards, and
+sends a copy of its score to each. Every few steps the scores are written to the shared folder,
+which cuts the lineage, so a lost executor costs no more than those steps.
 
 The iteration solves ``mass = base + damping * inflow``, whose solution is proportional to the
 scores for any ``base``. If a step changes no mass by more than ``e * base``, then every mass is
@@ -11,15 +12,19 @@ within the fraction ``e`` of that solution, because the error spreads exactly as
 """
 
 import math
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
+from tillsight.session import broadcast_limit, shuffle_partitions
 from tillsight.storage.scratch import ScratchTable
 
+# What a node's score takes up in a broadcast.
+BYTES_PER_NODE = 48
 EDGES_PER_SHARD = 100_000
-STEPS_PER_CHECK = 8
+STEPS_PER_CHECK = 4
 
 
 def pagerank(
@@ -33,20 +38,15 @@ def pagerank(
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``. Scores add up to 1, and each is
     within the relative ``tolerance`` of the true one. A node without a way out shares its score
-    evenly among all nodes.
+    evenly among all nodes. ``edges_per_shard`` affects only the cost.
     """
     numbered = _numbered_nodes(nodes, edges, edges_per_shard)
-    route = ["id", "shard"] if numbered.metrics["sharded"] else ["id"]
-    links = _links(numbered.rows, edges).repartition(*route).sortWithinPartitions(*route).persist()
-
     # The traffic into a node is a far better first guess than equal scores.
     traffic = F.col("in_weight") / (numbered.metrics["mean_weight"] or 1.0)
     guess = numbered.rows.withColumn("mass", 1 - damping + damping * traffic)
-    try:
+    with _Links(numbered, edges) as links:
         # Dividing by the total can double the relative error.
-        masses = _iterate(guess, links, route, damping, tolerance / (2 + tolerance))
-    finally:
-        links.unpersist()
+        masses = _iterate(guess, links, damping, accuracy=tolerance / (2 + tolerance))
     score = F.col("mass") / (masses.metrics["total"] or 1.0)
     return numbered.rows.join(masses.rows, "id").select("node", "in_weight", score.alias("score"))
 
@@ -62,40 +62,68 @@ def _numbered_nodes(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) ->
         .agg(
             F.sum("leaving").alias("out_weight"),
             F.zeroifnull(F.sum("arriving")).alias("in_weight"),
-            F.ceil(F.count("leaving") / edges_per_shard).alias("shards"),
+            F.count("leaving").alias("ways_out"),
         )
+        .withColumn("shards", F.ceil(F.col("ways_out") / edges_per_shard))
     )
     return ScratchTable(
         described.withColumn("id", F.monotonically_increasing_id()),
+        nodes=F.count("*"),
         mean_weight=F.avg("in_weight"),
-        sharded=F.max("shards") > 1,
+        useful_tasks=F.ceil(F.sum("ways_out") / edges_per_shard),
     )
 
 
-def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge's shard and ``share``, plus an empty loop per node that carries its state along."""
-    sources = nodes.selectExpr("node AS source", "id", "out_weight", "shards")
-    targets = nodes.selectExpr("node AS target", "id AS receiver")
-    moves = lookup(lookup(edges, sources, "source", "inner"), targets, "target", "inner").select(
-        "id",
-        F.pmod(F.xxhash64("receiver"), "shards").alias("shard"),
-        "receiver",
-        (F.col("weight") / F.col("out_weight")).alias("share"),
-    )
-    loops = nodes.selectExpr("id", "0 AS shard", "id AS receiver")
-    return moves.unionByName(loops, allowMissingColumns=True)
+class _Links:
+    """The edges between numbered nodes, kept partitioned for the length of a ``with`` block.
 
+    Each node also has a loop without a ``share``, which carries its state through a step.
+    """
 
-def _iterate(
-    masses: DataFrame, links: DataFrame, route: list[str], damping: float, accuracy: float
-) -> ScratchTable:
+    def __init__(self, nodes: ScratchTable, edges: DataFrame):
+        spark = edges.sparkSession
+        self._few_nodes = nodes.metrics["nodes"] * BYTES_PER_NODE <= broadcast_limit(spark)
+        sources = nodes.rows.selectExpr("node AS source", "id", "out_weight", "shards")
+        targets = nodes.rows.selectExpr("node AS target", "id AS receiver")
+        moves = lookup(lookup(edges, sources, "source"), targets, "target").select(
+            "id",
+            F.pmod(F.xxhash64("receiver"), "shards").alias("shard"),
+            "receiver",
+            (F.col("weight") / F.col("out_weight")).alias("share"),
+        )
+        loops = nodes.rows.selectExpr("id", "0 AS shard", "id AS receiver")
+        # Stored first, so that a partition lost from the cache comes back without the joins.
+        self._stored = ScratchTable(moves.unionByName(loops, allowMissingColumns=True))
+        links = self._stored.rows
+        if self._few_nodes:
+            tasks = min(nodes.metrics["useful_tasks"] or 1, shuffle_partitions(spark))
+            links = links.repartition(tasks, "receiver")
+        else:
+            links = links.repartition("id", "shard").sortWithinPartitions("id", "shard")
+        self._rows = links.persist()
+
+    def with_source_mass(self, masses: DataFrame) -> DataFrame:
+        if self._few_nodes:
+            return self._rows.join(F.broadcast(masses), "id")
+        copies = masses.selectExpr("*", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
+        return self._rows.join(copies.hint("merge"), ["id", "shard"])
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._rows.unpersist()
+        self._stored.discard()
+
+
+def _iterate(masses: DataFrame, links: _Links, damping: float, accuracy: float) -> ScratchTable:
     """Step until no mass changes by more than ``accuracy`` times the base."""
     mass = F.col("mass")
     given_to_all = F.when(F.col("shards") == 0, mass).otherwise(mass * (1 - damping))
     stored, base, change = None, 1 - damping, math.inf
     while change > accuracy:
         for _ in range(STEPS_PER_CHECK):
-            masses = _step(masses, links, route, base, damping)
+            masses = _step(masses, links, base, damping)
         superseded = stored
         stored = ScratchTable(
             masses,
@@ -110,13 +138,9 @@ def _iterate(
     return stored
 
 
-def _step(
-    masses: DataFrame, links: DataFrame, route: list[str], base: float, damping: float
-) -> DataFrame:
-    if "shard" in route:
-        masses = masses.selectExpr("*", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
+def _step(masses: DataFrame, links: _Links, base: float, damping: float) -> DataFrame:
     return (
-        links.join(masses.hint("merge"), route)
+        links.with_source_mass(masses)
         .groupBy(F.expr("receiver AS id"))
         .agg(
             F.expr(f"{base!r}D + {damping!r}D * sum(mass * zeroifnull(share)) AS mass"),
