@@ -118,9 +118,7 @@ def test_results_that_fail_stop_neither_the_others_nor_leave_an_old_report(spark
 
 def test_a_large_result_is_written_by_several_tasks_and_still_in_order(spark, small_dir, tmp_path):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        queries.avg_sale_by_merchant_state(
-            spark, small_dir, output_dir=tmp_path, output_format="csv"
-        )
+        queries.avg_sale_by_merchant_state(spark, small_dir, tmp_path, "csv")
     folder = tmp_path / "question_2"
     assert len(list(folder.glob("*.csv"))) > 1
     order = [(-float(mean), name, int(state)) for name, state, mean in csv_rows(folder)]

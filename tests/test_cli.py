@@ -63,6 +63,19 @@ def test_query_shows_or_writes_its_rows(spark, data_dir, capsys):
     assert_rows(written, [(1, "books", 2, 1.0, 1.0, 1.0)])
 
 
+def test_query_takes_only_the_parameters_it_has(spark, data_dir, caplog):
+    command = ["query", "customer_value_scores", f"--data={data_dir}", f"--output={data_dir}/out"]
+    assert main([*command, "--set", "cutoff=2023-05-17"]) == 2
+    assert "parameters: as_of" in caplog.text
+    assert main([*command, "--set", "as_of=soon"]) == 2
+    assert main([*command, "--set", "as_of=2023-05-17", "--format=parquet"]) == 0
+    assert spark.read.parquet(f"{data_dir}/out/customer_value_scores").first().recency_days == 7
+
+
+def test_follow_refuses_an_inbox_that_does_not_exist(spark, tmp_path):
+    assert main(["follow", "denial_bursts", f"--inbox={tmp_path}/no", f"--output={tmp_path}"]) == 2
+
+
 def test_follow_processes_what_lies_in_the_inbox(data_dir, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     delivery = [payment(feed_id=1, received_at=at("2023-05-10 12:01"), category="kites")]

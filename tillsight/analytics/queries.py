@@ -21,6 +21,7 @@ from tillsight.quality.rules import STANDARD_RULES
 from tillsight.quality.sales import payment_attempts
 from tillsight.sources.readers import DataDirectory
 
+# The first day after the history, unless a query is given another ``as_of``.
 REPORTING_DATE = date(2024, 1, 1)
 
 

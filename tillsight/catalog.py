@@ -1,7 +1,8 @@
 """All named queries, for the command line and for anyone who wants to run one by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tillsight.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# How a parameter is read from text, by the type of its default.
+PARSERS = {date: date.fromisoformat, int: int, str: str, type(None): str}
+
 
 def _queries_of(module: ModuleType) -> dict[str, Query]:
     """Every public function that a ``queries`` module defines is a named query."""
@@ -45,3 +49,24 @@ QUERIES = {name: query for area in AREAS.values() for name, query in area.items(
 def purpose(query: Query) -> str:
     """What a query is for, in one line."""
     return inspect.getdoc(query).splitlines()[0]
+
+
+def parameters(query: Query) -> dict[str, Callable[[str], object]]:
+    """The optional parameters of a query that can be given as text, each with its parser."""
+    return {
+        name: PARSERS[type(parameter.default)]
+        for name, parameter in inspect.signature(query).parameters.items()
+        if type(parameter.default) in PARSERS
+    }
+
+
+def parse_arguments(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments for a query, from texts like ``as_of=2024-07-01``."""
+    parsers, arguments = parameters(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parsers or not text:
+            choices = ", ".join(parsers) or "none"
+            raise ValueError(f"Cannot set {assignment!r}; this query's parameters: {choices}")
+        arguments[name] = parsers[name](text)
+    return arguments

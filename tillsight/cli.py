@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms
-from tillsight.catalog import AREAS, QUERIES, purpose
+from tillsight.catalog import AREAS, QUERIES, parameters, parse_arguments, purpose
 from tillsight.incremental.merchant_list import MerchantList
 from tillsight.incremental.sales import SalesTable
 from tillsight.plans.batch import BatchRun, BatchSettings
+from tillsight.plans.results import POPULAR_MERCHANTS
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 from tillsight.session import open_session
 from tillsight.sources.datasets import MERCHANT_UPDATES, MERCHANTS, TRANSACTIONS
@@ -36,6 +37,8 @@ FEED_JOBS_WITH_NAMES = {"clean_sales": CleanSalesJob, "top_merchants": TopMercha
 
 def _option(parser: argparse.ArgumentParser, name: str, text: str, **settings) -> None:
     """Add ``--some-name``, which falls back on the environment variable ``TILLSIGHT_SOME_NAME``."""
+    if "default" in settings:
+        text += " (default: %(default)s)"
     inherited = os.environ.get(ENVIRONMENT_PREFIX + name.upper().replace("-", "_"))
     if inherited is not None:
         settings.update(default=inherited, required=False)
@@ -53,50 +56,63 @@ def _output_options(parser: argparse.ArgumentParser, required: bool) -> None:
     _option(parser, "format", "the output format", choices=list(FORMAT_OPTIONS), default="csv")
 
 
+def _batch_options(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "transactions", "the payments, a .parquet or .csv path", required=True)
+    _option(parser, "merchants", "the merchant list, a .parquet or .csv path", required=True)
+    _output_options(parser, required=True)
+    _amount_options(parser)
+    _option(parser, "popular-merchants", "how many to list", type=int, default=POPULAR_MERCHANTS)
+    terms = STANDARD_TERMS
+    _option(parser, "gross-margin", "the margin on goods", type=float, default=terms.gross_margin)
+    _option(parser, "default-rate", "the risk of a plan", type=float, default=terms.default_rate)
+    parser.set_defaults(run=_run_batch)
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=list(QUERIES), metavar="name", help="see the list command")
+    _option(parser, "data", "the folder that holds the input tables", required=True)
+    _output_options(parser, required=False)
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"
+    )
+    parser.set_defaults(run=_run_query)
+
+
+def _merge_options(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "table", "the folder of the table; the first load creates it", required=True)
+    _option(parser, "transactions", "the payments, a .parquet or .csv path", required=True)
+    _amount_options(parser)
+    parser.set_defaults(run=_merge_sales)
+
+
+def _update_options(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "table", "the folder of the list", required=True)
+    _option(parser, "updates", "the changes, a .parquet or .csv path", required=True)
+    _option(parser, "merchants", "the records to start from, if the list is new")
+    parser.set_defaults(run=_update_merchants)
+
+
+def _follow_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job", choices=[*FEED_JOBS, *FEED_JOBS_WITH_NAMES])
+    _option(parser, "inbox", "the folder in which Parquet deliveries appear", required=True)
+    _option(parser, "output", "the folder for the job's output and progress", required=True)
+    _option(parser, "merchants", "the merchant list, for jobs that show names")
+    _option(parser, "every", "keep running at this interval, such as '10 minutes'")
+    _amount_options(parser)
+    parser.set_defaults(run=_follow_feed)
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands. Each leaves the function that carries it out in ``run``."""
     parser = argparse.ArgumentParser(prog="tillsight", description=__doc__)
     _option(parser, "log-file", "also append the log to this local file")
-    commands = parser.add_subparsers(required=True)
-
-    batch = commands.add_parser("batch", help="clean the payments, answer the questions, report")
-    batch.set_defaults(run=_run_batch)
-    _option(batch, "transactions", "the payments, a .parquet or .csv path", required=True)
-    _option(batch, "merchants", "the merchant list, a .parquet or .csv path", required=True)
-    _output_options(batch, required=True)
-    _amount_options(batch)
-    _option(batch, "popular-merchants", "how many of the busiest to list", type=int, default=20)
-    terms = STANDARD_TERMS
-    _option(batch, "gross-margin", "the margin on goods", type=float, default=terms.gross_margin)
-    _option(batch, "default-rate", "the risk of a plan", type=float, default=terms.default_rate)
-
-    query = commands.add_parser("query", help="run one named query")
-    query.set_defaults(run=_run_query)
-    query.add_argument("name", choices=list(QUERIES), metavar="name", help="see the list command")
-    _option(query, "data", "the folder that holds the input tables", required=True)
-    _output_options(query, required=False)
-
-    merge = commands.add_parser("merge-sales", help="merge raw payments into a stored sales table")
-    merge.set_defaults(run=_merge_sales)
-    _option(merge, "table", "the folder of the table; the first load creates it", required=True)
-    _option(merge, "transactions", "the payments, a .parquet or .csv path", required=True)
-    _amount_options(merge)
-
-    update = commands.add_parser("update-merchants", help="apply changes to a stored merchant list")
-    update.set_defaults(run=_update_merchants)
-    _option(update, "table", "the folder of the list", required=True)
-    _option(update, "updates", "the changes, a .parquet or .csv path", required=True)
-    _option(update, "merchants", "the records to start from, if the list is new")
-
-    follow = commands.add_parser("follow", help="run a streaming job over a folder of deliveries")
-    follow.set_defaults(run=_follow_feed)
-    follow.add_argument("job", choices=[*FEED_JOBS, *FEED_JOBS_WITH_NAMES])
-    _option(follow, "inbox", "the folder in which Parquet deliveries appear", required=True)
-    _option(follow, "output", "the folder for the job's output and progress", required=True)
-    _option(follow, "merchants", "the merchant list, for jobs that show names")
-    _option(follow, "every", "keep running at this interval, such as '10 minutes'")
-    _amount_options(follow)
-
-    commands.add_parser("list", help="describe the named queries").set_defaults(run=_list_queries)
+    command = parser.add_subparsers(required=True, metavar="command").add_parser
+    _batch_options(command("batch", help="clean the payments, answer the questions and report"))
+    _query_options(command("query", help="run one named query"))
+    _merge_options(command("merge-sales", help="merge raw payments into a stored sales table"))
+    _update_options(command("update-merchants", help="apply changes to a stored merchant list"))
+    _follow_options(command("follow", help="run a streaming job over a folder of deliveries"))
+    command("list", help="describe the named queries").set_defaults(run=_list_queries)
     return parser
 
 
@@ -117,8 +133,10 @@ def _run_batch(args: argparse.Namespace) -> int:
 
 
 def _run_query(args: argparse.Namespace) -> int:
+    query = QUERIES[args.name]
+    arguments = parse_arguments(query, args.set)
     spark = open_session()
-    rows = QUERIES[args.name](spark, args.data)
+    rows = query(spark, args.data, **arguments)
     if args.output:
         OutputDirectory(spark, args.output, args.format).write(args.name, rows)
     else:
@@ -166,6 +184,8 @@ def _list_queries(args: argparse.Namespace) -> int:
         print(area)
         for name, query in queries.items():
             print(f"  {name}: {purpose(query)}")
+            if settable := ", ".join(parameters(query)):
+                print(f"      parameters: {settable}")
     return 0
 
 

@@ -23,6 +23,7 @@ from tillsight.quality.sales import distinct_sales, payment_attempts, sales_with
 from tillsight.sources.readers import DataDirectory
 from tillsight.storage.scratch import materialize
 
+# By default the last quarter of the history is held out, or for the forecast its last four weeks.
 TRAINING_CUTOFF = date(2023, 10, 1)
 FORECAST_CUTOFF = date(2023, 12, 4)
 

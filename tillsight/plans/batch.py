@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms
 from tillsight.operators.literals import literal_table
 from tillsight.plans import controls, report
-from tillsight.plans.results import SALE_COLUMNS, Result, SharedTallies, standard_results
+from tillsight.plans.results import (
+    POPULAR_MERCHANTS,
+    SALE_COLUMNS,
+    Result,
+    SharedTallies,
+    standard_results,
+)
 from tillsight.quality.funnel import Screening
 from tillsight.quality.merchants import store_merchant_names
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
@@ -35,7 +41,7 @@ class BatchSettings:
     output_format: str = "csv"
     rules: QualityRules = STANDARD_RULES
     terms: CreditTerms = STANDARD_TERMS
-    popular_merchants: int = 20
+    popular_merchants: int = POPULAR_MERCHANTS
 
 
 class BatchRun:
@@ -68,6 +74,7 @@ class BatchRun:
         self._computed: dict[str, DataFrame] = {}
 
     def run(self) -> Self:
+        """Carry out the whole job."""
         self.write_tables(*self.results)
         self.write_report()
         return self

@@ -1,7 +1,7 @@
 """Named queries for the batch job and its parts. Each takes a session and a data directory.
 
 All of them write to ``output_dir``, or to a new folder under the shared one if none is given. The
-ten single results also take an ``output_format``.
+ten single results also take a ``file_format``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.literals import literal_table
 from tillsight.plans import drills, report
 from tillsight.plans.batch import BatchRun, BatchSettings
-from tillsight.plans.results import SALE_COLUMNS, SharedTallies, standard_results
+from tillsight.plans.results import POPULAR_MERCHANTS, SALE_COLUMNS, SharedTallies, standard_results
 from tillsight.quality.funnel import count_dispositions
 from tillsight.quality.merchants import merchant_names
 from tillsight.quality.rules import QualityRules
@@ -21,6 +21,7 @@ from tillsight.sources.readers import DataDirectory
 from tillsight.storage.outputs import OutputDirectory
 from tillsight.storage.scratch import ScratchTable, job_folder
 
+# The corrected bounds of the restart drill.
 NARROW_AMOUNTS = QualityRules(min_amount=10.0, max_amount=5000.0)
 
 
@@ -28,68 +29,92 @@ def _write_result(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    output_dir: str | None = None,
-    output_format: str = "parquet",
-    popular_merchants: int = 20,
+    output_dir: str | None,
+    file_format: str,
+    popular_merchants: int = POPULAR_MERCHANTS,
 ) -> DataFrame:
     """Compute one of the ten results on its own, write it in order and return it as stored."""
-    output = OutputDirectory(spark, job_folder(spark, output_dir, "result"), output_format)
+    output = OutputDirectory(spark, job_folder(spark, output_dir, "result"), file_format)
     result = standard_results(popular_merchants)[name]
     rows = result.compute_alone(DataDirectory(spark, data_dir))
     return output.publish(name, result.in_order(rows))
 
 
-def top_merchants_by_month_city(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def top_merchants_by_month_city(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The five merchants with the highest sales total in each month and city."""
-    return _write_result(spark, data_dir, "question_1", **output)
+    return _write_result(spark, data_dir, "question_1", output_dir, file_format)
 
 
-def avg_sale_by_merchant_state(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def avg_sale_by_merchant_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The average sale of each merchant in each state, largest first."""
-    return _write_result(spark, data_dir, "question_2", **output)
+    return _write_result(spark, data_dir, "question_2", output_dir, file_format)
 
 
-def peak_hours_by_category(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def peak_hours_by_category(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The three hours of the day with the highest sales total for each category."""
-    return _write_result(spark, data_dir, "question_3", **output)
+    return _write_result(spark, data_dir, "question_3", output_dir, file_format)
 
 
 def popular_merchants_primary_city(
-    spark: SparkSession, data_dir: str, count: int = 20, **output: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    count: int = POPULAR_MERCHANTS,
 ) -> DataFrame:
     """The merchants with the most sales, each with the city where it sells most often."""
     name = "question_4_popular_merchants"
-    return _write_result(spark, data_dir, name, popular_merchants=count, **output)
+    return _write_result(spark, data_dir, name, output_dir, file_format, count)
 
 
-def top_categories_by_city(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def top_categories_by_city(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The three categories sold most often in each city."""
-    return _write_result(spark, data_dir, "question_4_category_correlation", **output)
+    name = "question_4_category_correlation"
+    return _write_result(spark, data_dir, name, output_dir, file_format)
 
 
-def top_cities_by_revenue(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def top_cities_by_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The ten cities with the highest revenue: where a new merchant should open."""
-    return _write_result(spark, data_dir, "question_5_cities", **output)
+    return _write_result(spark, data_dir, "question_5_cities", output_dir, file_format)
 
 
-def top_categories_by_revenue(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def top_categories_by_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The ten categories with the highest revenue: what a new merchant should sell."""
-    return _write_result(spark, data_dir, "question_5_categories", **output)
+    return _write_result(spark, data_dir, "question_5_categories", output_dir, file_format)
 
 
-def monthly_revenue_profile(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def monthly_revenue_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Revenue and volume by calendar month, to show the seasons."""
-    return _write_result(spark, data_dir, "question_5_monthly_patterns", **output)
+    return _write_result(spark, data_dir, "question_5_monthly_patterns", output_dir, file_format)
 
 
-def hourly_revenue_profile(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def hourly_revenue_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Revenue and volume by hour of the day, to choose opening times."""
-    return _write_result(spark, data_dir, "question_5_hourly_patterns", **output)
+    return _write_result(spark, data_dir, "question_5_hourly_patterns", output_dir, file_format)
 
 
-def installment_margin(spark: SparkSession, data_dir: str, **output: str) -> DataFrame:
+def installment_margin(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Profit by number of installments, under a flat default rate."""
-    return _write_result(spark, data_dir, "question_5_installment_analysis", **output)
+    name = "question_5_installment_analysis"
+    return _write_result(spark, data_dir, name, output_dir, file_format)
 
 
 def _settings(

@@ -17,6 +17,9 @@ from tillsight.quality.merchants import merchant_names
 from tillsight.sources.readers import DataDirectory
 from tillsight.storage.scratch import ScratchTable
 
+# How many of the busiest merchants are listed, unless a run asks otherwise.
+POPULAR_MERCHANTS = 20
+
 # The columns of a sale from which all the results are computed.
 SALE_COLUMNS = (
     "merchant_id",
@@ -52,7 +55,7 @@ class Result:
 
 
 def standard_results(
-    popular_merchants: int = 20, terms: CreditTerms = STANDARD_TERMS
+    popular_merchants: int = POPULAR_MERCHANTS, terms: CreditTerms = STANDARD_TERMS
 ) -> dict[str, Result]:
     """The results by the names of their output folders, in the order of the report."""
     results = [

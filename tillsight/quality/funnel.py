@@ -108,6 +108,7 @@ class Screening(ScratchTable):
         return self.metrics
 
     def sales(self) -> DataFrame:
+        """The ``sale_columns`` of the clean rows."""
         return self.rows.filter(F.col("disposition") == "clean").select(*self.sale_columns)
 
     def rejects(self, disposition: str) -> DataFrame:

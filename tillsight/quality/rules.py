@@ -72,6 +72,7 @@ class QualityRules:
         return is_complete() & self.date_in_range() & self.amount_in_range()
 
     def is_sale(self) -> Column:
+        """The row is valid and approved, though it may be one of several copies."""
         return self.is_valid() & is_approved()
 
     def disposition(self, complete: Column, approved: Column) -> Column:

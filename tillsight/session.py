@@ -1,5 +1,6 @@
 """Starting a session, reading its settings, and running several of its jobs side by side."""
 
+import os
 import re
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,8 @@ _settings_lock = Lock()
 
 def open_session(app_name: str = "tillsight") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
+    # Counts only when Python starts Spark itself, which would otherwise get a single gigabyte.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 

@@ -31,7 +31,7 @@ def input_format(path: str) -> str:
 
 
 @contextmanager
-def _existing(path: str) -> Iterator[str]:
+def expect_existing(path: str) -> Iterator[str]:
     """Let Spark look for the path, on any file system and with globs, and report a plain error."""
     try:
         yield str(path)
@@ -44,7 +44,7 @@ def _existing(path: str) -> Iterator[str]:
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read any Parquet table, or any CSV table with a header (as text unless a schema is given)."""
     file_format = input_format(path)
-    with _existing(path) as location:
+    with expect_existing(path) as location:
         if file_format == "parquet":
             return spark.read.parquet(location)
         return spark.read.csv(location, schema, header=True, escape='"', enforceSchema=False)
@@ -58,7 +58,7 @@ def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     are only named in the log, even if no other remains.
     """
     file_format = input_format(path)
-    with _existing(path) as location:
+    with expect_existing(path) as location:
         stored = spark.read.text(location) if file_format == "csv" else spark.read.parquet(location)
     if file_format == "csv":
         delivery = Delivery.from_text(stored, dataset).require_columns()

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillsight.quality.rules import SORT_KEY, STANDARD_RULES, QualityRules
 from tillsight.session import default_settings, is_local
 from tillsight.sources.datasets import FEED
+from tillsight.sources.readers import expect_existing
 from tillsight.storage.files import Location
 from tillsight.storage.versioned import VersionedTable
 
@@ -39,7 +40,8 @@ def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = Non
     reader = spark.readStream.schema(FEED.ddl).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(inbox))
+    with expect_existing(inbox) as location:
+        return reader.parquet(location)
 
 
 def with_batch_stamp(stream: DataFrame) -> DataFrame:
