@@ -116,6 +116,13 @@ def test_results_that_fail_stop_neither_the_others_nor_leave_an_old_report(spark
     assert "could not compute question_2, question_3" in report_file.read_text()
 
 
+def test_a_report_that_cannot_be_written_costs_no_result(spark, settings):
+    (Path(settings.output_dir) / "REPORT.md").mkdir(parents=True)
+    chosen = {"question_3": standard_results()["question_3"]}
+    statuses = BatchRun(spark, settings, chosen).run().statuses
+    assert statuses == {"question_3": "written", "report": "write_failed"}
+
+
 def test_a_large_result_is_written_by_several_tasks_and_still_in_order(spark, small_dir, tmp_path):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         queries.avg_sale_by_merchant_state(spark, small_dir, tmp_path, "csv")

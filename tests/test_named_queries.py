@@ -21,7 +21,7 @@ def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): pool.submit(
             run, case["name"], request.getfixturevalue(case["data"])

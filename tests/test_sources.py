@@ -87,6 +87,33 @@ def test_a_folder_is_read_without_its_refused_files(spark, tmp_path, caplog):
     assert "notes.txt: unsupported_format" in caplog.text
 
 
+def test_files_and_their_archive_get_the_same_verdicts(spark, tmp_path):
+    files = {
+        "good.csv": ["id,name", "1,a", "", "2,id"],
+        "swapped.csv": ["name,id", *["a,1"] * 3000],
+        "headless.csv": ["1,a", *["name,id"] * 3000],
+        "blank.csv": ["", "1,a"],
+        "bare.txt": ["id,name"],
+    }
+    for name, lines in files.items():
+        write_lines(tmp_path / name, *lines)
+    archive = [line for name, lines in files.items() for line in archived(name, lines)]
+    expected = [
+        ("good.csv", "ok", "", 2),
+        ("swapped.csv", "header_mismatch", "", 3000),
+        ("headless.csv", "missing_columns", "id", 3000),
+        ("blank.csv", "missing_columns", "id", 1),
+        ("bare.txt", "unsupported_format", "", 0),
+    ]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        for delivery in (
+            Delivery.from_text(spark.read.text(str(tmp_path)), SHOPS),
+            Delivery.from_archive(frame(spark, LINE_ARCHIVE, archive), SHOPS),
+        ):
+            verdicts = delivery.verdicts().collect()
+            assert_rows([(Path(row.file_name).name, *row[2:]) for row in verdicts], expected)
+
+
 def test_a_csv_file_without_a_required_column_stops_the_read(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="shops: id"):
         read_dataset(spark, write_lines(tmp_path / "shops.csv", "name", "a"), SHOPS)

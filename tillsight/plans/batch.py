@@ -140,8 +140,11 @@ class BatchRun:
 
     def _withdraw_report(self, reason: str) -> None:
         """An earlier run's report must not stand beside tables that it does not describe."""
-        if self.output.holds(report.REPORT_FILE):
-            self.output.write_document(report.REPORT_FILE, f"There is no report. {reason}\n")
+        try:
+            if self.output.holds(report.REPORT_FILE):
+                self.output.write_document(report.REPORT_FILE, f"There is no report. {reason}\n")
+        except Exception:
+            log.exception("Could not withdraw the earlier %s", report.REPORT_FILE)
 
     def control_totals(self) -> DataFrame:
         """Per written folder, its rows, sales and money as read back."""

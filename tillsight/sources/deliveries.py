@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ class Delivery:
 
     ``files`` has ``file_name``, ``header`` and the number of ``data_lines``; ``lines`` has the
     ``file_name`` and ``line_text`` of every data line.
+
+    ``files`` is aggregated in two steps. The first only counts, with possible headers as part of
+    the key, because picking a text value right away would make Spark sort all the lines.
     """
 
     dataset: Dataset
@@ -42,9 +46,11 @@ class Delivery:
         archive = LINE_ARCHIVE.conform(archive)
         is_header = F.col("line_no") == 1
         is_data = ~is_header & (F.col("line_text") != "")
-        files = archive.groupBy("file_name").agg(
-            F.min(F.when(is_header, F.col("line_text"))).alias("header"),
-            F.count_if(is_data).alias("data_lines"),
+        files = (
+            archive.groupBy("file_name", F.when(is_header, F.col("line_text")).alias("header"))
+            .agg(F.count_if(is_data).alias("data_lines"))
+            .groupBy("file_name")
+            .agg(F.min("header").alias("header"), F.sum("data_lines").alias("data_lines"))
         )
         return cls(dataset, files, archive.filter(is_data).drop("line_no"))
 
@@ -52,20 +58,29 @@ class Delivery:
     def from_text(cls, text: DataFrame, dataset: Dataset) -> Delivery:
         """A delivery as ``spark.read.text`` gives it.
 
-        The declared header is skipped wherever it stands, so exports may be concatenated.
+        A first line that names no required column counts as no header at all. The declared header
+        is skipped wherever it stands, so exports may be concatenated.
         """
+        opens_file = F.col("_metadata.file_block_start") == 0
         lines = text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("value").alias("line_text"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.when(opens_file, F.monotonically_increasing_id()).alias("place"),
+            (~F.col("value").isin("", dataset.csv_header)).alias("is_data"),
         )
-        is_data = ~F.col("line_text").isin("", dataset.csv_header)
-        header = F.min_by("line_text", "place")
-        files = lines.groupBy("file_name").agg(
-            header.alias("header"),
-            (F.count_if(is_data) - F.min_by(is_data, "place").cast("int")).alias("data_lines"),
+        line = F.col("line_text")
+        header = F.when(reduce(or_, map(line.contains, dataset.required)), line)
+        data_lines = F.sum(F.col("count") * F.col("is_data").cast("int"))
+        files = (
+            lines.groupBy("file_name", "is_data", header.alias("header"))
+            .agg(F.min("place").alias("place"), F.count("*").alias("count"))
+            .groupBy("file_name")
+            .agg(
+                F.min_by("header", "place").alias("header"),
+                (data_lines - F.min_by("is_data", "place").cast("int")).alias("data_lines"),
+            )
         )
-        return cls(dataset, files, lines.drop("place").filter(is_data))
+        return cls(dataset, files, lines.filter("is_data").select("file_name", "line_text"))
 
     def verdicts(self) -> DataFrame:
         """One row per file with its ``status`` and the required columns that its header lacks."""
