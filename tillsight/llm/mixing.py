@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 
 MAX_SWEEPS = 2000
 TOLERANCE = 1e-7
-LARGEST_FACTOR = 1e12
 
 
 @dataclass(frozen=True)
@@ -85,19 +84,22 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def rake(
     classes: np.ndarray, tokens: np.ndarray, targets: Sequence[np.ndarray]
 ) -> list[np.ndarray]:
-    """A factor per class of each dimension, for cells with these ``classes`` (a row a dimension)."""
-    factors = [np.ones(len(target)) for target in targets]
+    """The logarithm of each class's factor, by dimension.
+
+    ``classes`` has a row per dimension and a column per cell. Logarithms cannot overflow, however
+    far contradictory targets drive the factors apart.
+    """
+    factors = [np.zeros(len(target)) for target in targets]
 
     def expected(dimension: int) -> np.ndarray:
-        chances = np.prod([factor[row] for factor, row in zip(factors, classes)], axis=0)
-        kept = tokens * np.minimum(chances, 1)
-        return np.bincount(classes[dimension], kept, len(targets[dimension]))
+        chances = np.exp(np.minimum(sum(map(np.take, factors, classes)), 0))
+        return np.bincount(classes[dimension], tokens * chances, len(targets[dimension]))
 
     for _ in range(MAX_SWEEPS):
         for dimension, target in reversed(list(enumerate(targets))):
             fitted = expected(dimension)
             step = np.divide(target, fitted, out=np.ones(len(target)), where=fitted > 0)
-            factors[dimension] = np.minimum(factors[dimension] * step, LARGEST_FACTOR)
+            factors[dimension] += np.log(step, out=np.full(len(step), -np.inf), where=step > 0)
         miss = max(np.abs(expected(d) - target).max() for d, target in enumerate(targets))
         if miss <= TOLERANCE * tokens.sum():
             return factors
@@ -124,10 +126,10 @@ def _probability(rows: DataFrame, recipe: Recipe, tokens: str) -> Column:
         _allot(budget, np.array([*named.values()], float), np.bincount(row, sizes, len(named)))
         for row, named in zip(classes, weights)
     ]
-    chance = F.lit(1.0)
+    logarithm = F.lit(0.0)
     for value, named, factors in zip(values.values(), weights, rake(classes, sizes, targets)):
-        chance *= F.lit(factors.tolist())[_class_of(value, named)]
-    return F.least(chance, F.lit(1.0))
+        logarithm += F.lit(factors.tolist())[_class_of(value, named)]
+    return F.exp(F.least(logarithm, F.lit(0.0)))
 
 
 def _weights(
@@ -137,8 +139,9 @@ def _weights(
     if not isinstance(target, Tempered):
         return {None: 0.0, **target}
     weight = F.when(F.sum("tokens") > 0, F.pow(F.sum("tokens"), target.exponent)).otherwise(0.0)
-    weighed = cells.groupBy(column).agg(weight.alias("weight"))
-    named = dict(weighed.dropna().orderBy(F.desc("weight"), column).take(target.classes))
+    weighed = cells.groupBy(column).agg(weight.alias("weight"), F.sum("tokens").alias("held"))
+    largest = weighed.dropna().orderBy(F.desc("held"), column).take(target.classes)
+    named = {row[column]: row.weight for row in largest}
     unnamed = weighed.filter(_class_of(F.col(column), {None: 0.0, **named}) == 0)
     return {None: unnamed.agg(F.sum("weight")).first()[0] or 0.0, **named}
 
