@@ -3,7 +3,8 @@
 The layout is that of Kim, "Convolutional Neural Networks for Sentence Classification" (EMNLP 2014):
 word embeddings, filters of several widths, the maximum of each filter over the whole text, and a
 logistic output. Embeddings are looked up by hash, so there is no vocabulary. A word's embedding is
-the sum of one for the word and one for its stem, which lets its inflections learn from each other.
+the sum of two rows for the word and one for each of two stems. So its inflections learn from each
+other, and a chance collision passes on only a quarter of another word's meaning.
 """
 
 from dataclasses import dataclass
@@ -28,14 +29,13 @@ class Architecture:
 
     hash_buckets: int = 1 << 19
     dimensions: int = 8
-    stem_characters: int = 4
+    stem_lengths: tuple[int, ...] = (4, 6)
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 600
+    steps: int = 400
     batch_texts: int = 32
     learning_rate: float = 0.1
     embedding_rate: float = 0.02
-    word_dropout: float = 0.2
     seed: int = 0
 
 
@@ -58,7 +58,8 @@ class TextCnn:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words = Words.plain(texts)
-        vectors = self._embed(np.vstack([self._features(words.distinct), [BLANK, BLANK]]))
+        vectors = self._embed(self._features(words.distinct))
+        vectors = np.vstack([vectors, self.embeddings[BLANK]])
         stream, starts = self._lay_out(words.codes, words.lengths, blank=len(words.distinct))
         pooled = np.full((len(self.output), len(texts)), -np.inf, np.float32)
         for begin in range(0, starts[-1], STRETCH):
@@ -89,7 +90,6 @@ class TextCnn:
         for _ in range(shape.steps):
             batch = np.concatenate([random.choice(c, shape.batch_texts // 2) for c in classes])
             seen = features[ranges(offsets[batch], lengths[batch])]
-            seen[random.random(len(seen)) < shape.word_dropout] = BLANK
             gradients, rows, row_gradients = self.gradients(seen, lengths[batch], labels[batch])
             for layer, square, gradient in zip(layers, squares, gradients):
                 square += gradient**2
@@ -128,10 +128,11 @@ class TextCnn:
         return dense, rows, by_row
 
     def _features(self, words: pa.Array) -> np.ndarray:
-        """For each word, the rows of its own embedding and of its stem's."""
-        stems = pc.utf8_slice_codeunits(words, 0, self.shape.stem_characters)
-        hashed = np.stack([hashes(words), ~hashes(stems)], axis=1)
-        return (hashed % (self.shape.hash_buckets - 1) + 1).astype(np.int32)
+        """For each word, the rows that add up to its embedding."""
+        columns = [whole := hashes(words), whole >> 32]
+        for length in self.shape.stem_lengths:
+            columns.append(hashes(pc.utf8_slice_codeunits(words, 0, length)) >> length)
+        return (np.stack(columns, axis=1) % (self.shape.hash_buckets - 1) + 1).astype(np.int32)
 
     def _embed(self, features: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(rows, axis=0) for rows in features.T)
@@ -169,7 +170,7 @@ class TextCnn:
         totals = counts.sum(axis=1, keepdims=True) + 1
         rates = (counts + totals / totals.sum()) / totals
         evidence = np.log(rates[1] / rates[0]) - 2 / np.sqrt(counts[1] + 0.5)
-        self.embeddings[:, 0] = evidence.clip(0) / 4
+        self.embeddings[:, 0] = evidence.clip(0) / (2 * features.shape[1])
         self.filters[:, :, 0] += self._taps[:, :, 0] / self._taps.sum(axis=(0, 2))
         self.output[:] = 4 / len(self.output)
         self.output_bias[:] = -3
