@@ -1,6 +1,7 @@
 """The batch job from input files to output folders, and what it does when things go wrong."""
 
 import csv
+import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -45,10 +46,9 @@ def csv_rows(folder: Path) -> list[list[str]]:
 
 
 def contents(output_dir: str) -> dict[str, object]:
-    """The report and the rows of each folder that has any."""
+    """The report and the rows of each folder."""
     folders = {path.name: csv_rows(path) for path in Path(output_dir).iterdir() if path.is_dir()}
-    filled = {name: rows for name, rows in folders.items() if rows}
-    return filled | {"REPORT.md": (Path(output_dir) / "REPORT.md").read_text(encoding="utf-8")}
+    return folders | {"REPORT.md": (Path(output_dir) / "REPORT.md").read_text(encoding="utf-8")}
 
 
 def test_a_run_writes_results_quarantine_and_report(spark, settings):
@@ -84,14 +84,19 @@ def test_bad_settings_and_inputs_stop_the_run_before_any_write(spark, settings,
     assert not Path(settings.output_dir).exists()
 
 
-def test_a_rerun_over_a_stopped_run_equals_a_fresh_one(spark, settings, tmp_path):
-    corrected = replace(settings, rules=QualityRules(min_amount=6))
+@pytest.mark.parametrize(
+    ("rules", "emptied"),
+    [(QualityRules(max_amount=200), {}), (QualityRules(min_amount=6), {"quarantine_denied": []})],
+    ids=["every folder is needed again", "a folder is emptied, as no run removes another's"],
+)
+def test_a_rerun_over_a_stopped_run_equals_a_fresh_one(spark, settings, tmp_path, rules, emptied):
+    corrected = replace(settings, rules=rules)
     BatchRun(spark, settings).write_tables("question_1")
     assert not (Path(settings.output_dir) / "question_2").exists()
     BatchRun(spark, corrected).run()
     BatchRun(spark, replace(corrected, output_dir=str(tmp_path / "fresh"))).run()
-    assert contents(settings.output_dir) == contents(tmp_path / "fresh")
-    assert "quarantine_denied" not in contents(settings.output_dir)
+    assert contents(settings.output_dir) == contents(tmp_path / "fresh") | emptied
+    assert (Path(settings.output_dir) / "pipeline.log").read_text().count("Job started") == 1
 
 
 def test_results_that_fail_stop_neither_the_others_nor_leave_an_old_report(spark, settings, caplog):
@@ -113,6 +118,9 @@ def test_results_that_fail_stop_neither_the_others_nor_leave_an_old_report(spark
         "report": "skipped",
     }
     assert "Could not compute question_3" in caplog.text
+    records = map(json.loads, report_file.with_name("pipeline.log").read_text().splitlines())
+    errors = [record["message"] for record in records if record["level"] == "ERROR"]
+    assert any("question_3" in error and "made up" in error for error in errors)
     assert "could not compute question_2, question_3" in report_file.read_text()
 
 
@@ -123,6 +131,17 @@ def test_a_report_that_cannot_be_written_costs_no_result(spark, settings):
     assert statuses == {"question_3": "written", "report": "write_failed"}
 
 
+def test_a_log_kept_elsewhere_tells_why_a_run_stopped(spark, settings, tmp_path, monkeypatch):
+    def fail(*arguments) -> None:
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr("tillsight.plans.batch.Screening", fail)
+    with pytest.raises(OSError):
+        BatchRun(spark, replace(settings, log_path=str(tmp_path / "logs" / "run.log"))).run()
+    assert "made-up outage" in (tmp_path / "logs" / "run.log").read_text()
+    assert not Path(settings.output_dir).exists()
+
+
 def test_a_large_result_is_written_by_several_tasks_and_still_in_order(spark, small_dir, tmp_path):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         queries.avg_sale_by_merchant_state(spark, small_dir, tmp_path, "csv")

@@ -1,13 +1,15 @@
 """Reading datasets. The damaged CSV lines here are made up for the tests."""
 
 import logging
+import math
+import re
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import archived, frame, merchant, payment, values, write_table
+from tests.builders import archived, at, frame, merchant, payment, values, write_table
 from tests.compare import assert_rows
 from tests.csv_by_hand import read_value, split_line
 from tests.plans import configured
@@ -21,8 +23,10 @@ from tillsight.sources.datasets import (
     MissingColumnsError,
     require_columns,
 )
-from tillsight.sources.deliveries import LOGGED_REFUSALS, Delivery
+from tillsight.sources.deliveries import Delivery, RefusedDeliveryError
 from tillsight.sources.readers import read_dataset, read_table
+from tillsight.storage.files import Location
+from tillsight.storage.outputs import OutputDirectory
 
 SHOPS = Dataset("shops", {"id": "int", "name": "string"}, required=("id",))
 
@@ -107,7 +111,7 @@ def test_files_and_their_archive_get_the_same_verdicts(spark, tmp_path):
     ]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         for delivery in (
-            Delivery.from_text(spark.read.text(str(tmp_path)), SHOPS),
+            Delivery.from_files(spark, str(tmp_path), SHOPS),
             Delivery.from_archive(frame(spark, LINE_ARCHIVE, archive), SHOPS),
         ):
             verdicts = delivery.verdicts().collect()
@@ -134,13 +138,65 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     assert len({row[2] for row in rows}) > 5
 
 
-def test_more_refused_files_than_the_log_holds_are_all_left_out(spark, caplog):
+def test_every_refused_file_is_named_in_the_log_and_in_a_lasting_table(spark, caplog):
+    refused = [f"{number}.txt" for number in range(205)]
     lines = archived("good.csv", ["id,name", "1,a"])
-    for number in range(LOGGED_REFUSALS + 5):
-        lines += archived(f"{number}.txt", ["id,name", "2,b"])
+    for name in refused:
+        lines += archived(name, ["id,name", "2,b"])
     delivery = Delivery.from_archive(frame(spark, LINE_ARCHIVE, lines), SHOPS)
     assert_rows(delivery.records(), [("good.csv", 1, "a")])
-    assert "More files were refused" in caplog.text
+    assert all(f"file {name}: unsupported_format" in caplog.text for name in refused)
+
+    listing = Location(spark, caplog.messages[-1].split(" listed in ")[1])
+    assert_rows(spark.read.parquet(listing.path).select("file_name"), zip(refused))
+    assert not listing._file_system.cancelDeleteOnExit(listing._hadoop_path)
+
+
+def test_files_that_are_all_refused_stop_the_read(spark, tmp_path):
+    with pytest.raises(RefusedDeliveryError, match="starts with id,name"):
+        read_dataset(spark, write_lines(tmp_path / "shops.csv", "name,id", "a,1"), SHOPS)
+
+
+def test_csv_from_other_tools_may_have_more_columns_and_other_spellings(spark, tmp_path):
+    readings = Dataset("readings", {"time": "timestamp_ntz", "size": "double"}, required=("time",))
+    lines = ['"time","size","origin"', "2023-03-12T02:30:00.250000,NaN,x", "2023-04-09,-Infinity,x"]
+    lines += ["2023-04-09 17:05:00.25,1e3", "2023-04-09T17:05:00Z,1.5d,x", "2023-02-30 10:00,,x"]
+    found = read_dataset(spark, write_lines(tmp_path / "readings.csv", *lines), readings)
+    expected = [(at("2023-03-12 02:30:00.25"), math.nan), (at("2023-04-09"), -math.inf)]
+    expected += [(at("2023-04-09 17:05:00.25"), 1000.0), (at("2023-04-09 17:05"), None)]
+    assert_rows(found, [*expected, (None, None)])
+
+
+def test_quoted_line_breaks_are_followed_but_stray_quotes_swallow_no_rows(spark, tmp_path):
+    folder = tmp_path / "shops.csv"
+    write_lines(folder / "a b.csv", "id,name,more", '1,"two', "", 'lines, ""q""",x', "2,plain,x")
+    write_lines(folder / "damaged.csv", "id,name", '3,"open', "4,kept", '5,"open')
+    expected = [(1, 'two\n\nlines, "q"'), (2, "plain"), (None, None), (4, "kept"), (None, None)]
+    assert_rows(read_dataset(spark, str(folder), SHOPS), expected)
+
+
+@pytest.mark.parametrize("category", [' a, "b" \\', "a\r\nb\r"], ids=["one line", "several"])
+def test_a_csv_folder_of_the_library_loads_again_unchanged(spark, tmp_path, category):
+    rows = [payment("2023-03-12 02:30:00.000001", math.inf, category=category), payment(None), {}]
+    OutputDirectory(spark, tmp_path).write("quarantine", frame(spark, TRANSACTIONS, rows))
+    found = read_dataset(spark, f"{tmp_path}/quarantine/*.csv", TRANSACTIONS)
+    assert_rows(found, [values(TRANSACTIONS, row) for row in rows])
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+def test_zoned_times_are_read_on_the_clocks_of_the_named_zone(spark, tmp_path, session_zone):
+    path, instant = str(tmp_path / "zoned.parquet"), F.expr("TIMESTAMP '2023-06-01 01:00:00.5Z'")
+    frame(spark, TRANSACTIONS, [payment()]).withColumn("purchase_date", instant).write.parquet(path)
+    with configured(spark, {"spark.sql.session.timeZone": session_zone}):
+        in_utc = read_dataset(spark, path, TRANSACTIONS).first()
+        in_tokyo = read_dataset(spark, path, TRANSACTIONS, "Asia/Tokyo").first()
+    assert in_utc.purchase_date == at("2023-06-01 01:00:00.5")
+    assert in_tokyo.purchase_date == at("2023-06-01 10:00:00.5")
+
+
+def test_each_absent_optional_column_is_warned_of(spark, caplog):
+    TRANSACTIONS.conform(frame(spark, TRANSACTIONS, []).drop("customer_id", "authorized_flag"))
+    assert re.findall(r"has no column (\w+)", caplog.text) == ["customer_id", "authorized_flag"]
 
 
 def test_any_csv_table_can_be_read_as_text_or_with_a_schema(spark, tmp_path):

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
@@ -30,6 +30,17 @@ def month_start(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "month")
 
 
+def touched_months(rows: DataFrame, time: str) -> list[date]:
+    """The months in which ``rows`` has a ``time``; the calendar keeps this list short."""
+    return sorted(row[0] for row in rows.select(month_start(time)).dropna().distinct().collect())
+
+
+def wall_clock(instant: str, zone: str) -> Column:
+    """What the clocks of a time zone showed at a zoned ``timestamp``."""
+    elapsed = F.unix_micros(instant) * interval(timedelta(microseconds=1))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), midnight(date(1970, 1, 1)) + elapsed)
+
+
 def month_index(day: str) -> Column:
     """A number that rises by one from each calendar month to the next."""
     return F.year(day) * 12 + F.month(day)

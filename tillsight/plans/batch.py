@@ -1,7 +1,7 @@
 """The sales analysis job: read, screen, quarantine, answer the ten questions and report."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -25,15 +25,23 @@ from tillsight.quality.sales import warn_of_no_sales, with_category
 from tillsight.session import side_by_side
 from tillsight.sources.datasets import MERCHANTS, TRANSACTIONS
 from tillsight.sources.readers import read_dataset
+from tillsight.storage.files import Location
 from tillsight.storage.outputs import OutputDirectory
+from tillsight.storage.run_log import RunLog, event
 from tillsight.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+LOG_FILE = "pipeline.log"
+
 
 @dataclass(frozen=True)
 class BatchSettings:
-    """What a run reads, where it writes, and the rules and assumptions it applies."""
+    """What a run reads, where it writes, and the rules and assumptions it applies.
+
+    The log goes to ``log_path``, by default in the output folder. ``time_zone`` matters only for
+    Parquet times that carry a zone.
+    """
 
     transactions_path: str
     merchants_path: str
@@ -42,6 +50,8 @@ class BatchSettings:
     rules: QualityRules = STANDARD_RULES
     terms: CreditTerms = STANDARD_TERMS
     popular_merchants: int = POPULAR_MERCHANTS
+    log_path: str | None = None
+    time_zone: str = "UTC"
 
 
 class BatchRun:
@@ -52,7 +62,8 @@ class BatchRun:
     which makes it safe to run again over the folder of a stopped run.
 
     ``counts`` has the input rows by disposition, ``statuses`` the fate of each result and of the
-    report, and ``written`` each folder that this run filled, as read back.
+    report, and ``written`` each folder that this run filled, as read back. ``run_log`` is saved
+    after each part of the run, and when an error ends it.
     """
 
     def __init__(
@@ -66,8 +77,12 @@ class BatchRun:
         self.settings = settings
         self.results = results or standard_results(settings.popular_merchants, settings.terms)
         self.output = output or OutputDirectory(spark, settings.output_dir, settings.output_format)
-        self.transactions = read_dataset(spark, settings.transactions_path, TRANSACTIONS)
-        self.merchants = read_dataset(spark, settings.merchants_path, MERCHANTS)
+        log_path = settings.log_path or (self.output.location / LOG_FILE).path
+        self.run_log = RunLog(Location(spark, str(log_path)))
+        read = partial(read_dataset, spark, zone=settings.time_zone)
+        with self.run_log.listening():
+            self.transactions = read(settings.transactions_path, TRANSACTIONS)
+            self.merchants = read(settings.merchants_path, MERCHANTS)
         self.counts: Mapping[str, int] = {}
         self.statuses: dict[str, str] = {}
         self.written: dict[str, DataFrame] = {}
@@ -76,11 +91,20 @@ class BatchRun:
     def run(self) -> Self:
         """Carry out the whole job."""
         self.write_tables(*self.results)
-        self.write_report()
+        with self.run_log.recording():
+            self._write_report()
+            failures = sum(status != "written" for status in self.statuses.values())
+            log.info("Job complete; %d outputs failed", failures, extra=event("complete", "job"))
         return self
 
     def write_tables(self, *wanted: str) -> None:
         """Screen the payments, then write the quarantine folders and the wanted results."""
+        with self.run_log.recording():
+            log.info("Job started with %s", self.settings)
+        with self.run_log.recording():
+            self._write_tables(wanted)
+
+    def _write_tables(self, wanted: Sequence[str]) -> None:
         screening, names = side_by_side(
             self.spark,
             partial(Screening, self.transactions, self.settings.rules, SALE_COLUMNS),
@@ -88,7 +112,9 @@ class BatchRun:
         )
         self.counts = screening.counts
         log.info("Rows by disposition: %s", self.counts)
-        if not self.counts["clean"]:
+        if clean := self.counts["clean"]:
+            log.info("%d rows are clean sales", clean, extra=event("clean", "sales", clean))
+        else:
             warn_of_no_sales()
 
         self._withdraw_report("A run has begun to replace the tables and has not finished.")
@@ -116,7 +142,7 @@ class BatchRun:
             return "write_failed"
         return "written"
 
-    def write_report(self) -> None:
+    def _write_report(self) -> None:
         """Write the report if every result was computed, even if one could not be stored."""
         if lacking := ", ".join(name for name in self.results if name not in self._computed):
             log.warning("No report is written, for want of %s", lacking)
@@ -141,8 +167,8 @@ class BatchRun:
     def _withdraw_report(self, reason: str) -> None:
         """An earlier run's report must not stand beside tables that it does not describe."""
         try:
-            if self.output.holds(report.REPORT_FILE):
-                self.output.write_document(report.REPORT_FILE, f"There is no report. {reason}\n")
+            if (earlier := self.output.location / report.REPORT_FILE).exists():
+                earlier.write_text(f"There is no report. {reason}\n")
         except Exception:
             log.exception("Could not withdraw the earlier %s", report.REPORT_FILE)
 

@@ -138,6 +138,13 @@ def sales_analysis_batch(
     return BatchRun(spark, settings).run().control_totals()
 
 
+def batch_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the job and read back from its log what was refused, rejected and saved."""
+    settings = _settings(spark, data_dir, output_dir, merchants=DataDirectory.MERCHANT_LINES)
+    records = BatchRun(spark, settings).run().run_log.read()
+    return records.dropna(subset="event").select("event", "subject", "level", "row_count")
+
+
 def sales_analysis_csv_to_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

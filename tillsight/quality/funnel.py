@@ -1,7 +1,7 @@
 """The quality funnel: give every raw row one disposition, count them, quarantine the rejects."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from tillsight.quality.sales import deduplicate
 from tillsight.session import concurrently
 from tillsight.sources.datasets import TRANSACTIONS
 from tillsight.storage.outputs import OutputDirectory
+from tillsight.storage.run_log import event
 from tillsight.storage.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
@@ -119,23 +120,34 @@ class Screening(ScratchTable):
         return rows.drop("copies", "disposition")
 
     def quarantine(self, output: OutputDirectory) -> dict[str, DataFrame]:
-        """Write each kind of reject that occurred; return the folders by name, as read back.
-
-        No folder is made for a kind without rows. If an earlier run left one, it is replaced by an
-        empty table, so that nobody takes its rows for this run's.
-        """
-
-        def write(disposition: str) -> DataFrame | None:
-            folder, count = QUARANTINE_FOLDERS[disposition], self.counts[disposition]
-            if count:
-                log.warning("%d rows go to %s", count, folder)
-                return output.publish(folder, self.rejects(disposition))
-            if output.holds(folder):
-                output.write(folder, self.rejects(disposition))
-            return None
-
-        stored = concurrently(output.spark, write, QUARANTINE_FOLDERS)
-        return {QUARANTINE_FOLDERS[kind]: rows for kind, rows in stored.items() if rows is not None}
+        """Write the rejects with ``write_quarantine``."""
+        return write_quarantine(output, self.counts, self.rejects)
+
+
+def write_quarantine(
+    output: OutputDirectory, counts: Mapping[str, int], rejects: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Write each kind of reject that occurred; return the folders by name, as read back.
+
+    No folder is made for a kind without rows. If an earlier run left one, it is replaced by an
+    empty table, so that nobody takes its rows for this run's; a run removes no folder of another.
+    """
+
+    def write(disposition: str) -> DataFrame | None:
+        folder, count = QUARANTINE_FOLDERS[disposition], counts[disposition]
+        if count:
+            # Denials are ordinary business; the other kinds point to a fault in the source.
+            level = logging.INFO if disposition == "denied" else logging.WARNING
+            facts = event("quarantined", folder, count)
+            log.log(level, "%d rows go to %s", count, folder, extra=facts)
+            return output.publish(folder, rejects(disposition))
+        if output.holds(folder):
+            output.write(folder, rejects(disposition))
+            log.info("Emptied %s, which an earlier run had filled", folder)
+        return None
+
+    stored = concurrently(output.spark, write, QUARANTINE_FOLDERS)
+    return {QUARANTINE_FOLDERS[kind]: rows for kind, rows in stored.items() if rows is not None}
 
 
 def quarantine_listing(spark: SparkSession, folders: Mapping[str, DataFrame]) -> DataFrame:

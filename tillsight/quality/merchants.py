@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import first_per_key
+from tillsight.storage.run_log import event
 from tillsight.storage.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,7 @@ def store_merchant_names(merchants: DataFrame) -> ScratchTable:
             "%(duplicate_rows)d are surplus; %(repeated_ids)d ids repeat, "
             "%(conflicting_ids)d of them under different names",
             names.metrics,
+            extra=event("repeated_ids", "merchants", names.metrics["duplicate_rows"]),
         )
     return names
 

@@ -19,8 +19,10 @@ from tillsight.quality.rules import (
     UNKNOWN_CATEGORY,
     QualityRules,
     is_approved,
+    is_complete,
 )
 from tillsight.sources.datasets import MERCHANTS, TRANSACTIONS
+from tillsight.storage.run_log import event
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +75,12 @@ def sales_with(
     return with_category(sales) if "category" in details else sales
 
 
+def sales_of_any_amount(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
+    """The business key of every payment that would be a sale if amounts had no bounds."""
+    is_otherwise_fine = is_complete() & rules.date_in_range() & is_approved()
+    return transactions.filter(is_otherwise_fine).select(*BUSINESS_KEY).distinct()
+
+
 def payment_attempts(transactions: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
     """The business key of every valid payment, and ``is_denied`` unless a copy was approved."""
     valid = transactions.filter(rules.is_valid())
@@ -90,7 +98,8 @@ def enrich(transactions: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def warn_of_no_sales() -> None:
-    log.warning("No payment passed the quality rules; every result will be empty")
+    message = "No payment passed the quality rules; every result will be empty"
+    log.warning(message, extra=event("clean", "sales", 0))
 
 
 def analysis_dataset(

@@ -1,25 +1,51 @@
-"""Strict, typed reading of one CSV line, as column expressions.
+"""Typed reading of one CSV line, as column expressions.
 
-Spark's CSV reader guesses at damaged lines: it reads on past a stray quote and takes ``1.5d``,
-``NaN`` or a padded number for an amount. For payments a null that ends up in quarantine is safer
-than a guess, so a value is accepted here only in its one plain spelling.
+Spark's CSV reader guesses at damaged lines: it reads on past a stray quote and takes ``1.5d`` or a
+padded number for an amount. For payments a null that ends up in quarantine is safer than a guess,
+so a value is accepted here only in a listed spelling.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field has no quotes, or is enclosed in them with inner ones doubled. The quantifiers are
 # possessive, so matching takes linear time and no stack, however long the line.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_SPELLINGS = {
+# The one plain way to write a value of each type.
+PLAIN_SPELLINGS = {
     "int": r"[+-]?\d++",
     "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?",
     "boolean": r"(?:true|false)",
     "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
+# The further ways that exporting tools use. The zone of a time is ignored; its clock time counts.
+EXPORT_SPELLINGS = PLAIN_SPELLINGS | {
+    "double": rf"(?:{PLAIN_SPELLINGS['double']}|(?i:nan|[+-]?inf(?:inity)?))",
+    "boolean": r"(?i:true|false)",
+    "timestamp_ntz": (
+        r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)?)?)?"
+    ),
+}
+
+
+def has_odd_quotes(line: Column) -> Column:
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def opens_field(line: Column) -> Column:
+    """Whether a line could be the first of a record and end inside a quoted field."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line could begin inside a quoted field and be the last of its record."""
+    return line.rlike(rf'\A{_QUOTED}"(?:,{_FIELD})*+\z')
 
 
 def split_fields(line: Column) -> Column:
@@ -36,9 +62,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def typed_field(fields: Column, index: int, kind: str) -> Column:
+def typed_field(
+    fields: Column, index: int, kind: str, spellings: Mapping[str, str] = PLAIN_SPELLINGS
+) -> Column:
     """The field at ``index`` as the SQL type ``kind``; null if absent, empty or unreadable."""
     text = F.get(fields, index)
     if kind == "string":
         return F.when(text != "", text)
-    return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
+    return F.when(text.rlike(rf"\A{spellings[kind]}\z"), text.try_cast(kind))

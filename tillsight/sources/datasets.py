@@ -1,9 +1,15 @@
 """The datasets the library knows: their columns, types and the columns they cannot do without."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.functions.clock import wall_clock
+
+log = logging.getLogger(__name__)
 
 
 class MissingColumnsError(ValueError):
@@ -42,22 +48,25 @@ class Dataset:
     def csv_header(self) -> str:
         return ",".join(self.types)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, zone: str = "UTC") -> DataFrame:
         """Bring ``rows`` into the declared schema, or fail if a required column is absent.
 
-        Other absent columns and values that do not fit their type become null; undeclared columns
-        are left out.
+        Other absent columns become null with a warning, and so do, silently, values that do not fit
+        their type. Undeclared columns are left out. A zoned time becomes the wall-clock time of
+        ``zone``, whatever the session's own zone is.
         """
         found = require_columns(rows, self.required, self.name).dtypes
         if found == list(self.types.items()):
             return rows
         present = dict(found)
-        return rows.selectExpr(
-            *(
-                f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
-                for name, kind in self.types.items()
-            )
-        )
+
+        def source(name: str) -> Column:
+            if name not in present:
+                log.warning("%s has no column %s; it is filled with nulls", self.name, name)
+                return F.lit(None)
+            return wall_clock(name, zone) if present[name] == "timestamp" else F.col(name)
+
+        return rows.select(*(source(n).try_cast(kind).alias(n) for n, kind in self.types.items()))
 
 
 # One row per attempted card payment, with the columns in the order in which they are delivered.
@@ -125,6 +134,16 @@ MERCHANT_UPDATES = Dataset(
     required=("update_id", "updated_at", "is_deleted", *MERCHANTS.required),
 )
 
+# The merchants' agreements for the store card. A null date is an agreement for cash only.
+INSTALLMENT_TERMS = Dataset(
+    "installment_terms",
+    {"terms_id": "bigint", "merchant_id": "string", "accepts_from": "timestamp_ntz"},
+    required=("merchant_id", "accepts_from"),
+)
+
+# Payments with a card on which a merchant must sign up before it can offer installments.
+STORE_CARD = Dataset("store_card_transactions", TRANSACTIONS.types, TRANSACTIONS.required)
+
 # Delivered text files, archived in a table with one row per line.
 LINE_ARCHIVE = Dataset(
     "line_archive",

@@ -1,36 +1,50 @@
-"""CSV deliveries: check each file's header, then read the accepted files line by line.
+"""CSV deliveries: check each file's header, then read the accepted files.
 
 Binding a schema by position to a file whose columns are in another order silently puts values in
-the wrong columns. A file is therefore read only if its header is exactly the declared one. Every
-line stands alone, so one huge file is read by many tasks and a broken quote spoils a single row.
+the wrong columns. A file is therefore read only if its header has the declared columns in order.
+Every line stands alone, so one huge file is read by many tasks and a broken quote spoils a single
+row. Only a file with line breaks inside its quoted fields has to be read by one task.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
-from tillsight.sources.csv_fields import split_fields, typed_field
+from tillsight.sources.csv_fields import (
+    EXPORT_SPELLINGS,
+    PLAIN_SPELLINGS,
+    closes_field,
+    has_odd_quotes,
+    opens_field,
+    split_fields,
+    typed_field,
+)
 from tillsight.sources.datasets import LINE_ARCHIVE, Dataset, MissingColumnsError
+from tillsight.storage.run_log import event
 from tillsight.storage.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
 
-LOGGED_REFUSALS = 200
+
+class RefusedDeliveryError(ValueError):
+    """Rows were delivered, but in no file that may be read."""
 
 
 @dataclass(frozen=True)
 class Delivery:
     """The text files delivered for a dataset.
 
-    ``files`` has ``file_name``, ``header`` and the number of ``data_lines``; ``lines`` has the
-    ``file_name`` and ``line_text`` of every data line.
+    ``files`` has ``file_name``, ``header``, the number of ``data_lines`` and whether any record
+    ``spans_lines``. ``lines`` has the ``file_name`` and ``line_text`` of every data line, and
+    ``whole_records`` the ``file_name`` and ``fields`` of every record, for the files that need it.
 
     ``files`` is aggregated in two steps. The first only counts, with possible headers as part of
     the key, because picking a text value right away would make Spark sort all the lines.
@@ -39,10 +53,12 @@ class Delivery:
     dataset: Dataset
     files: DataFrame
     lines: DataFrame
+    spellings: Mapping[str, str]
+    whole_records: DataFrame | None = None
 
     @classmethod
     def from_archive(cls, archive: DataFrame, dataset: Dataset) -> Delivery:
-        """A delivery kept as a table of numbered lines."""
+        """A delivery kept as a table of numbered lines: exact headers and plain values only."""
         archive = LINE_ARCHIVE.conform(archive)
         is_header = F.col("line_no") == 1
         is_data = ~is_header & (F.col("line_text") != "")
@@ -51,39 +67,39 @@ class Delivery:
             .agg(F.count_if(is_data).alias("data_lines"))
             .groupBy("file_name")
             .agg(F.min("header").alias("header"), F.sum("data_lines").alias("data_lines"))
+            .withColumn("spans_lines", F.lit(False))
         )
-        return cls(dataset, files, archive.filter(is_data).drop("line_no"))
+        return cls(dataset, files, archive.filter(is_data).drop("line_no"), PLAIN_SPELLINGS)
 
     @classmethod
-    def from_text(cls, text: DataFrame, dataset: Dataset) -> Delivery:
-        """A delivery as ``spark.read.text`` gives it.
+    def from_files(cls, spark: SparkSession, path: str, dataset: Dataset) -> Delivery:
+        """CSV files as other tools, and this library, export them.
 
-        A first line that names no required column counts as no header at all. The declared header
-        is skipped wherever it stands, so exports may be concatenated.
+        A header may be quoted and may go on with further columns, which are left out. A first line
+        that names no required column counts as no header at all. The declared header is skipped
+        wherever it stands, so exports may be concatenated.
         """
+        line = F.col("value")
+        names_a_column = reduce(or_, map(line.contains, dataset.required))
+        names = F.when(names_a_column, F.translate(line, '"', ""))
+        is_declared = F.concat(names, F.lit(",")).startswith(f"{dataset.csv_header},")
         opens_file = F.col("_metadata.file_block_start") == 0
-        lines = text.select(
+        lines = spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_name"),
-            F.col("value").alias("line_text"),
+            line.alias("line_text"),
+            F.when(is_declared, dataset.csv_header).otherwise(names).alias("header"),
             F.when(opens_file, F.monotonically_increasing_id()).alias("place"),
-            (~F.col("value").isin("", dataset.csv_header)).alias("is_data"),
-        )
-        line = F.col("line_text")
-        header = F.when(reduce(or_, map(line.contains, dataset.required)), line)
-        data_lines = F.sum(F.col("count") * F.col("is_data").cast("int"))
-        files = (
-            lines.groupBy("file_name", "is_data", header.alias("header"))
-            .agg(F.min("place").alias("place"), F.count("*").alias("count"))
-            .groupBy("file_name")
-            .agg(
-                F.min_by("header", "place").alias("header"),
-                (data_lines - F.min_by("is_data", "place").cast("int")).alias("data_lines"),
-            )
+            ((line != "") & ~is_declared.eqNullSafe(True)).alias("is_data"),
         )
-        return cls(dataset, files, lines.filter("is_data").select("file_name", "line_text"))
+        data = lines.filter("is_data").select("file_name", "line_text")
+        records = _whole_records(spark, path, dataset)
+        return cls(dataset, _file_facts(lines), data, EXPORT_SPELLINGS, records)
 
     def verdicts(self) -> DataFrame:
         """One row per file with its ``status`` and the required columns that its header lacks."""
+        return self._judged().drop("spans_lines")
+
+    def _judged(self) -> DataFrame:
         names = F.coalesce(F.split("header", ","), F.array())
         absent = F.array_except(F.lit(sorted(self.dataset.required)), names)
         status = (
@@ -98,23 +114,43 @@ class Delivery:
             status.alias("status"),
             F.array_join(absent, ",").alias("missing_columns"),
             "data_lines",
+            "spans_lines",
         )
 
     @cached_property
-    def _checked(self) -> ScratchTable:
-        return ScratchTable(self.verdicts(), fewest_missing=F.min("missing_columns"))
-
-    def require_columns(self) -> Delivery:
-        """Fail if files were delivered but not one of them has all the required columns."""
-        absent = self._checked.metrics["fewest_missing"]
-        if absent:
-            raise MissingColumnsError(self.dataset.name, absent.split(","))
+    def _exceptions(self) -> ScratchTable:
+        """The files that are not read line by line. If any was refused, the table is kept."""
+        table = ScratchTable(
+            self._judged(),
+            keep=_is_refused() | F.col("spans_lines"),
+            fewest_missing=F.min("missing_columns"),
+            accepted=F.count_if(~_is_refused()),
+            refused=F.count_if(_is_refused()),
+            spanning=F.count_if(~_is_refused() & F.col("spans_lines")),
+        )
+        if table.metrics["refused"]:
+            table.retain()
+            for file in table.rows.filter(_is_refused()).toLocalIterator():
+                facts = event("refused_file", file.file_name)
+                log.warning("Refused %s file %s: %s", *file[:3], extra=facts)
+            log.warning("The refused files are listed in %s", table.path)
+        return table
+
+    def require_readable(self) -> Delivery:
+        """Fail if files were delivered but every one of them is refused."""
+        figures = self._exceptions.metrics
+        if figures["fewest_missing"]:
+            raise MissingColumnsError(self.dataset.name, figures["fewest_missing"].split(","))
+        if figures["refused"] and not figures["accepted"]:
+            raise RefusedDeliveryError(
+                f"No {self.dataset.name} file is a .csv that starts with {self.dataset.csv_header}"
+            )
         return self
 
     def records(self) -> DataFrame:
-        """``file_name`` and the declared columns for each data line of the accepted files."""
+        """``file_name`` and the declared columns for each record of the accepted files."""
         values = [
-            typed_field(F.col("fields"), index, kind).alias(name)
+            self._value(index, kind).alias(name)
             for index, (name, kind) in enumerate(self.dataset.types.items())
         ]
         return self._accepted_fields().select("file_name", *values)
@@ -129,7 +165,7 @@ class Delivery:
         ]
         for index, (name, kind) in enumerate(self.dataset.types.items()):
             if kind != "string":
-                is_lost = (F.get(fields, index) != "") & typed_field(fields, index, kind).isNull()
+                is_lost = (F.get(fields, index) != "") & self._value(index, kind).isNull()
                 faults.append(F.when(is_lost, f"unreadable_{name}"))
         return (
             self._accepted_fields()
@@ -139,25 +175,58 @@ class Delivery:
             .agg(F.count("*").alias("line_count"))
         )
 
-    def _accepted_fields(self) -> DataFrame:
-        """The ``fields`` of each data line of the accepted files.
+    def _value(self, index: int, kind: str) -> Column:
+        return typed_field(F.col("fields"), index, kind, self.spellings)
 
-        Refused files are named in the log. While they are few, their lines are filtered out during
-        the scan; a longer list is joined instead.
-        """
-        refused = self._checked.rows.filter(F.col("status") != "ok")
-        first = refused.orderBy("file_name").take(LOGGED_REFUSALS + 1)
-        self._log_refusals(first)
-        if len(first) <= LOGGED_REFUSALS:
-            lines = self.lines.filter(~F.col("file_name").isin([row.file_name for row in first]))
-        else:
-            lines = lookup(self.lines, refused.select("file_name"), "file_name", "left_anti")
+    def _accepted_fields(self) -> DataFrame:
+        """The ``fields`` of each record of the accepted files."""
+        exceptions = self._exceptions.rows
+        lines = lookup(self.lines, exceptions.select("file_name"), "file_name", "left_anti")
         # Filters stop at a generator. Pushed further down, each would split the line once more.
         fields = F.explode_outer(F.array(split_fields(F.col("line_text"))))
-        return lines.select("file_name", fields.alias("fields"))
+        by_line = lines.select("file_name", fields.alias("fields"))
+        if not self._exceptions.metrics["spanning"]:
+            return by_line
+        spanning = exceptions.filter(~_is_refused()).select("file_name")
+        return by_line.union(lookup(self.whole_records, spanning, "file_name", "left_semi"))
+
+
+def _is_refused() -> Column:
+    return F.col("status") != "ok"
+
+
+def _file_facts(lines: DataFrame) -> DataFrame:
+    """The ``files`` of a delivery, from its lines.
+
+    A record that spans lines has an odd number of quotes on its first line and on its last. If a
+    file's odd lines do not pair up like that, they are damage, and the file is read line by line.
+    """
+    text = F.col("line_text")
+    is_odd, odd = has_odd_quotes(text), F.sum("odd")
+    data_lines = F.sum(F.col("count") * F.col("is_data").cast("int"))
+    pairs = F.least(F.sum("opening"), F.sum("closing"))
+    return (
+        lines.groupBy("file_name", "is_data", "header")
+        .agg(
+            F.min("place").alias("place"),
+            F.count("*").alias("count"),
+            F.count_if(is_odd).alias("odd"),
+            F.count_if(is_odd & opens_field(text)).alias("opening"),
+            F.count_if(is_odd & closes_field(text)).alias("closing"),
+        )
+        .groupBy("file_name")
+        .agg(
+            F.min_by("header", "place").alias("header"),
+            (data_lines - F.min_by("is_data", "place").cast("int")).alias("data_lines"),
+            ((odd > 0) & (odd % 2 == 0) & (2 * pairs >= odd)).alias("spans_lines"),
+        )
+    )
+
 
-    def _log_refusals(self, refused: list[Row]) -> None:
-        for file in refused[:LOGGED_REFUSALS]:
-            log.warning("Refused %s file %s: %s", file.dataset, file.file_name, file.status)
-        if len(refused) > LOGGED_REFUSALS:
-            log.warning("More files were refused; all are listed in %s", self._checked.path)
+def _whole_records(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """The fields of all records as text, from a reader that follows quotes across line ends."""
+    as_text = ", ".join(f"{name} string" for name in dataset.columns)
+    records = spark.read.csv(path, as_text, header=True, multiLine=True, escape='"').select(
+        F.col("_metadata.file_path").alias("file_name"), F.array(*dataset.columns).alias("fields")
+    )
+    return records.filter(F.col("fields") != F.lit(dataset.columns))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.readers import DataDirectory
+from tillsight.sources.datasets import MERCHANTS
+from tillsight.sources.readers import DataDirectory, read_dataset
 from tillsight.storage.outputs import OutputDirectory
 from tillsight.storage.scratch import job_folder
 
@@ -28,7 +29,8 @@ def merchants_csv_round_trip(
 ) -> DataFrame:
     """Export the merchant list as CSV and return it as loaded again from the export."""
     output = OutputDirectory(spark, job_folder(spark, output_dir, "merchant-export"), "csv")
-    return output.publish("merchants", DataDirectory(spark, data_dir).merchants)
+    output.write("merchants.csv", DataDirectory(spark, data_dir).merchants)
+    return read_dataset(spark, (output.location / "merchants.csv").path, MERCHANTS)
 
 
 def csv_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:

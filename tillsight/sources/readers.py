@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from tillsight.sources.datasets import (
     FEED,
+    INSTALLMENT_TERMS,
     LINE_ARCHIVE,
     MERCHANT_UPDATES,
     MERCHANTS,
+    STORE_CARD,
     TRANSACTIONS,
     Dataset,
 )
@@ -50,22 +52,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
         return spark.read.csv(location, schema, header=True, escape='"', enforceSchema=False)
 
 
-def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, dataset: Dataset, zone: str = "UTC") -> DataFrame:
     """Read a dataset in its declared schema, failing if it is absent or lacks a required column.
 
-    ``path`` is a Parquet table, a CSV file, a folder of CSV files, or a Parquet table in which CSV
-    files are archived line by line. An archive keeps whatever was ever sent, so its refused files
-    are only named in the log, even if no other remains.
+    ``path`` is a Parquet table, a CSV file, a folder or pattern of CSV files, or a Parquet table in
+    which CSV files are archived line by line. CSV files must not all be refused. An archive keeps
+    whatever was ever sent, so its refused files are only named, even if no other remains. Zoned
+    Parquet times are read on the clocks of ``zone``.
     """
     file_format = input_format(path)
     with expect_existing(path) as location:
-        stored = spark.read.text(location) if file_format == "csv" else spark.read.parquet(location)
-    if file_format == "csv":
-        delivery = Delivery.from_text(stored, dataset).require_columns()
-    elif set(stored.columns) == set(LINE_ARCHIVE.columns):
-        delivery = Delivery.from_archive(stored, dataset)
-    else:
-        return dataset.conform(stored)
+        if file_format == "csv":
+            delivery = Delivery.from_files(spark, location, dataset).require_readable()
+        elif set((stored := spark.read.parquet(location)).columns) == set(LINE_ARCHIVE.columns):
+            delivery = Delivery.from_archive(stored, dataset)
+        else:
+            return dataset.conform(stored, zone)
     return delivery.records().drop("file_name")
 
 
@@ -104,6 +106,14 @@ class DataDirectory:
     def merchant_updates(self) -> DataFrame:
         return self._read(MERCHANT_UPDATES)
 
+    @cached_property
+    def store_card(self) -> DataFrame:
+        return self._read(STORE_CARD)
+
+    @cached_property
+    def installment_terms(self) -> DataFrame:
+        return self._read(INSTALLMENT_TERMS)
+
     @cached_property
     def transaction_delivery(self) -> Delivery:
         return self._delivery(self.TRANSACTION_LINES, TRANSACTIONS)

@@ -83,6 +83,10 @@ class OwnedFolder:
         if temporary:
             self.location._file_system.deleteOnExit(self.location._hadoop_path)
 
+    def retain(self) -> None:
+        """Let a temporary folder outlast the application after all."""
+        self.location._file_system.cancelDeleteOnExit(self.location._hadoop_path)
+
     def discard(self) -> None:
         file_system, path = self.location._file_system, self.location._hadoop_path
         file_system.delete(path, True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.storage.files import Location
+from tillsight.storage.run_log import event
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,9 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 FORMAT_OPTIONS = {"csv": CSV_DIALECT, "parquet": {}}
+# Null is written as an empty field and empty text as "". The reader tells them apart only if its
+# marker for null is not the empty text; this one is a Unicode noncharacter.
+READ_OPTIONS = {"csv": CSV_DIALECT | {"nullValue": "\ufdd0"}, "parquet": {}}
 
 
 class OutputDirectory:
@@ -41,21 +45,20 @@ class OutputDirectory:
         """Replace the folder ``name``. Sorted rows keep their order across its numbered files."""
         path = (self.location / name).path
         rows.write.save(path, self.file_format, "overwrite", **FORMAT_OPTIONS[self.file_format])
-        log.info("Wrote %s as %s", path, self.file_format)
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The rows of the folder ``name``. From CSV, empty text comes back as null."""
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows of the folder ``name``, with every value as it was written."""
         path = (self.location / name).path
-        options = FORMAT_OPTIONS[self.file_format]
+        options = READ_OPTIONS[self.file_format]
         return self.spark.read.load(path, self.file_format, schema, **options)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as stored."""
         self.write(name, rows)
+        log.info("Saved %s in %s", name, self.location.path, extra=event("saved", name))
         return self.read(name, rows.schema)
 
     def write_document(self, name: str, text: str) -> None:
         """Replace the UTF-8 text file ``name``."""
-        document = self.location / name
-        document.write_text(text)
-        log.info("Wrote %s", document.path)
+        (self.location / name).write_text(text)
+        log.info("Saved %s in %s", name, self.location.path, extra=event("saved", name))

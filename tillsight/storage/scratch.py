@@ -65,6 +65,10 @@ class ScratchTable:
         self.metrics = observation.get if metrics else {}
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
+    def retain(self) -> None:
+        """Keep the table at ``path`` when the application ends."""
+        self._folder.retain()
+
     def discard(self) -> None:
         """Free the space now; ``rows`` can no longer be read."""
         self._folder.discard()
