@@ -10,7 +10,7 @@ from tillsight.catalog import QUERIES
 from tillsight.cli import main
 from tillsight.incremental.merchant_list import MerchantList
 from tillsight.incremental.sales import SalesTable
-from tillsight.sources.datasets import FEED
+from tillsight.sources.datasets import FEED, TRANSACTIONS
 
 
 @pytest.fixture
@@ -54,6 +54,23 @@ def test_a_refused_input_is_one_log_line_and_exit_code_2(data_dir, caplog):
     assert caplog.messages == [f"No dataset at {data_dir}/absent.csv"]
 
 
+def test_a_wholly_refused_delivery_leaves_earlier_output_alone(data_dir, tmp_path):
+    earlier, inbox = tmp_path / "out" / "question_1" / "earlier.csv", tmp_path / "payments.csv"
+    for folder in (earlier.parent, inbox):
+        folder.mkdir(parents=True)
+    earlier.write_text("kept")
+    line = "c1,0,2023-05-10T12:00:00.5,Y,books,1,1,1,m1,10.0,1,1,x"
+    (inbox / "wrong.csv").write_text(f"origin,{TRANSACTIONS.csv_header}\n{line}\n")
+    command = [*batch_command(data_dir), f"--transactions={inbox}"]
+    assert main(command) == 2
+    assert list((tmp_path / "out").rglob("*")) == [earlier.parent, earlier]
+
+    (inbox / "good.csv").write_text(f"{TRANSACTIONS.csv_header},origin\n{line}\n")
+    assert main(command) == 0
+    assert "May 2023,1,Old,10.0,1" in next(earlier.parent.glob("*.csv")).read_text()
+    assert "wrong.csv: header_mismatch" in (tmp_path / "out" / "pipeline.log").read_text()
+
+
 def test_query_shows_or_writes_its_rows(spark, data_dir, capsys):
     command = ["query", "city_category_lift", f"--data={data_dir}"]
     assert main(command) == 0
@@ -90,6 +107,9 @@ def test_loads_go_into_stored_tables(spark, data_dir):
     payments = f"--transactions={data_dir}/historical_transactions.parquet"
     assert main(["merge-sales", f"--table={data_dir}/sales", payments, "--max-amount=10"]) == 0
     assert_rows(SalesTable(spark, f"{data_dir}/sales").read().select("purchase_amount"), [(5.0,)])
+    replay = ["replay", f"--table={data_dir}/sales", f"--quarantine={data_dir}"]
+    assert main([*replay, "--min-amount=6"]) == 0
+    assert spark.read.csv(f"{data_dir}/quarantine_outlier_amounts", header=True).count() == 1
 
     listed = f"--merchants={data_dir}/merchants.parquet"
     updates = f"--updates={data_dir}/merchant_updates.parquet"

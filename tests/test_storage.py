@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import at
 from tests.compare import assert_rows
 from tillsight.operators.literals import literal_table
+from tillsight.storage.keyed import KeyedTable
 from tillsight.storage.outputs import OutputDirectory
 from tillsight.storage.scratch import ScratchTable, shared_folder
 from tillsight.storage.versioned import VersionedTable
@@ -52,7 +53,7 @@ def test_an_unknown_output_format_is_refused(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_output_survives_a_round_trip_and_replaces_what_was_there(spark, tmp_path, file_format):
     texts = ["a,b", '"', '""x', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "  ", "\t"]
-    texts += ["null", None, "name", "\ufeffx", "a\x00b", "é🛒" * 50_000]
+    texts += ["null", None, "", "name", "\ufeffx", "a\x00b", "é🛒" * 50_000]
     numbers = [0.1, -0.0, 1e-300, 1e22, math.nan, math.inf, -math.inf]
     times = [at("2023-03-12 02:30"), at("2023-01-01 00:00:00.000001"), at("1500-01-01")]
     expected = [(text, None, None) for text in texts]
@@ -97,3 +98,27 @@ def test_a_writer_clears_away_only_its_own_outdated_versions(spark, diary):
     assert_rows(writer.read(), [(JANUARY, "kept"), (MARCH, "4")])
     versions = [int(name[1:9]) for name in writer.location.child_names() if name.startswith("v")]
     assert versions == [1, 2, 5, 6, 7]
+
+
+def test_a_keyed_table_reads_the_same_before_and_after_its_changes_are_folded(spark, tmp_path):
+    ddl, model = "day date, who string, note string", {}
+    table = KeyedTable(spark, tmp_path, ddl, ["day", "who"], "day", fold_every=3)
+    steps = [("a", [JANUARY, MARCH]), (None, [JANUARY]), ("a", [FEBRUARY]), ("a", [MARCH])]
+    for number, (who, days) in enumerate([*steps, (None, [])]):
+        model[who] = [(day, who, str(number)) for day in days]
+        revised = literal_table(spark, model[who], ddl)
+        table.update(literal_table(spark, [(who,)], "who string"), lambda _: revised)
+        assert_rows(table.read(), [row for rows in model.values() for row in rows])
+    assert_rows(table.read([JANUARY]), [])
+    assert_rows(table.pending_changes(), [(JANUARY, None, None, 4, True)])
+
+
+def test_a_failed_change_of_a_keyed_table_leaves_no_trace_in_it(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, DDL, ["day"])
+    rows = literal_table(spark, [(MARCH, "old")], DDL)
+    table.update(rows.select("day"), lambda _: rows, batch_id=0)
+    failing = rows.withColumn("note", F.raise_error("made-up failure").cast("string"))
+    with pytest.raises(Exception, match="made-up"):
+        table.update(rows.select("day"), lambda _: failing, batch_id=1)
+    assert table.has_batch(0) and not table.has_batch(1)
+    assert_rows(table.read(), [(MARCH, "old")])

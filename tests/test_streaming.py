@@ -89,7 +89,7 @@ def test_a_clock_far_ahead_costs_no_sale_and_late_rows_are_set_aside(spark, tmp_
     first = [payment(), payment("2029-01-01 05:59", received_at=a_day_on)]
     second = [payment(f"2023-05-10 {time}", received_at=a_day_on) for time in ("12:30", "12:29")]
     job = HourlyRevenueJob(spark, tmp_path)
-    found = replay_with_crash(job, deliveries(spark, first, second), job.hours, "replace")
+    found = replay_with_crash(job, deliveries(spark, first, second), job.hours, "update")
     expected = [(at("2023-05-10 12:00"), 1, 20.0, 2), (at("2029-01-01 05:00"), 1, 10.0, 1)]
     assert_rows(found, expected)
     assert_rows(spark.read.parquet(job.path("late_rows")).select("feed_id"), [(3,)])
@@ -99,7 +99,7 @@ def test_a_merchant_outside_the_top_five_can_rise_into_it(spark, tmp_path):
     first = [payment(amount=10.0 * n, merchant_id=f"m{n}") for n in range(1, 7)]
     second = [payment(amount=15.0), *first]
     job = TopMerchantsJob(spark, tmp_path, frame(spark, MERCHANTS, []))
-    found = replay_with_crash(job, deliveries(spark, first, second), job.totals, "replace")
+    found = replay_with_crash(job, deliveries(spark, first, second), job.totals, "update")
     expected = [("m6", 1, 60.0), ("m5", 2, 50.0), ("m4", 3, 40.0), ("m3", 4, 30.0), ("m1", 5, 25.0)]
     assert_rows(found.select("merchant", "position", "purchase_total"), expected)
 
@@ -111,7 +111,7 @@ def test_a_late_denial_completes_a_burst_across_the_end_of_a_month(spark, tmp_pa
     first = [denial("2023-01-31 23:55"), denial("2023-02-01 00:01"), denial("2023-02-01 00:10")]
     second = [denial("2023-02-01 00:04:59.9", "m2"), first[1]]
     job = DenialBurstsJob(spark, tmp_path)
-    found = replay_with_crash(job, deliveries(spark, first, second), job.denials, "replace")
+    found = replay_with_crash(job, deliveries(spark, first, second), job.denials, "update")
     assert_rows(found, [("c1", at("2023-01-31 23:55"), 3, 2, 30.0)])
 
 
@@ -121,5 +121,25 @@ def test_a_late_sale_joins_two_trips_across_the_end_of_a_month(spark, tmp_path,
     first = [payment(str(start)), payment(str(end)), payment(str(other), customer_id="c2")]
     second = [payment("2023-02-01 00:30", merchant_id="m2"), first[0]]
     job = ShoppingTripsJob(spark, tmp_path)
-    found = replay_with_crash(job, deliveries(spark, first, second), getattr(job, table), "replace")
+    found = replay_with_crash(job, deliveries(spark, first, second), getattr(job, table), "update")
     assert_rows(found, [("c1", start, end, 3, 2, 30.0), ("c2", other, other, 1, 1, 10.0)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "flag", "written"),
+    [
+        (ShoppingTripsJob, "Y", {"trips": 2, "stops": 2}),
+        (DenialBurstsJob, "N", {"alerts": 2, "denials": 2}),
+        (TopMerchantsJob, "Y", {"ranking": 1, "totals": 1}),
+    ],
+)
+def test_a_micro_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, kind, flag, written):
+    def visit(number: int, minute: int) -> dict:
+        who = {"customer_id": f"c{number}", "merchant_id": f"m{number}", "city_id": number % 9}
+        return payment(f"2023-05-10 12:0{minute}", authorized_flag=flag, **who)
+
+    first = [visit(number, minute) for number in range(200) for minute in range(3)]
+    names = [frame(spark, MERCHANTS, [])] if kind is TopMerchantsJob else []
+    job = kind(spark, tmp_path, *names)
+    job.replay(deliveries(spark, first, [*first, visit(0, 3)]))
+    assert {name: getattr(job, name).pending_changes().count() for name in written} == written

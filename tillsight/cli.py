@@ -9,8 +9,9 @@ from pathlib import Path
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms
 from tillsight.catalog import AREAS, QUERIES, parameters, parse_arguments, purpose
 from tillsight.incremental.merchant_list import MerchantList
+from tillsight.incremental.replay import replay
 from tillsight.incremental.sales import SalesTable
-from tillsight.plans.batch import BatchRun, BatchSettings
+from tillsight.plans.batch import LOG_FILE, BatchRun, BatchSettings
 from tillsight.plans.results import POPULAR_MERCHANTS
 from tillsight.quality.rules import STANDARD_RULES, QualityRules
 from tillsight.session import open_session
@@ -51,6 +52,10 @@ def _amount_options(parser: argparse.ArgumentParser) -> None:
     _option(parser, "max-amount", "the largest valid amount", type=float, default=rules.max_amount)
 
 
+def _zone_option(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "time-zone", "the clocks to read zoned Parquet times on", default="UTC")
+
+
 def _output_options(parser: argparse.ArgumentParser, required: bool) -> None:
     _option(parser, "output", "the folder to write to", required=required)
     _option(parser, "format", "the output format", choices=list(FORMAT_OPTIONS), default="csv")
@@ -65,6 +70,8 @@ def _batch_options(parser: argparse.ArgumentParser) -> None:
     terms = STANDARD_TERMS
     _option(parser, "gross-margin", "the margin on goods", type=float, default=terms.gross_margin)
     _option(parser, "default-rate", "the risk of a plan", type=float, default=terms.default_rate)
+    _option(parser, "run-log", f"where to leave the run's log, if not as {LOG_FILE} in the output")
+    _zone_option(parser)
     parser.set_defaults(run=_run_batch)
 
 
@@ -82,9 +89,18 @@ def _merge_options(parser: argparse.ArgumentParser) -> None:
     _option(parser, "table", "the folder of the table; the first load creates it", required=True)
     _option(parser, "transactions", "the payments, a .parquet or .csv path", required=True)
     _amount_options(parser)
+    _zone_option(parser)
     parser.set_defaults(run=_merge_sales)
 
 
+def _replay_options(parser: argparse.ArgumentParser) -> None:
+    _option(parser, "table", "the folder of the stored sales", required=True)
+    _option(parser, "quarantine", "the folder that holds the quarantine folders", required=True)
+    _option(parser, "format", "their format", choices=list(FORMAT_OPTIONS), default="csv")
+    _amount_options(parser)
+    parser.set_defaults(run=_replay_quarantine)
+
+
 def _update_options(parser: argparse.ArgumentParser) -> None:
     _option(parser, "table", "the folder of the list", required=True)
     _option(parser, "updates", "the changes, a .parquet or .csv path", required=True)
@@ -110,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     _batch_options(command("batch", help="clean the payments, answer the questions and report"))
     _query_options(command("query", help="run one named query"))
     _merge_options(command("merge-sales", help="merge raw payments into a stored sales table"))
+    _replay_options(command("replay", help="judge quarantined rows again under corrected bounds"))
     _update_options(command("update-merchants", help="apply changes to a stored merchant list"))
     _follow_options(command("follow", help="run a streaming job over a folder of deliveries"))
     command("list", help="describe the named queries").set_defaults(run=_list_queries)
@@ -125,6 +142,8 @@ def _run_batch(args: argparse.Namespace) -> int:
         QualityRules(args.min_amount, args.max_amount),
         CreditTerms(args.gross_margin, args.default_rate),
         args.popular_merchants,
+        args.run_log,
+        args.time_zone,
     )
     statuses = BatchRun(open_session(), settings).run().statuses
     for name, status in statuses.items():
@@ -146,7 +165,16 @@ def _run_query(args: argparse.Namespace) -> int:
 
 def _merge_sales(args: argparse.Namespace) -> int:
     spark, rules = open_session(), QualityRules(args.min_amount, args.max_amount)
-    SalesTable(spark, args.table, rules).merge(read_dataset(spark, args.transactions, TRANSACTIONS))
+    load = read_dataset(spark, args.transactions, TRANSACTIONS, args.time_zone)
+    SalesTable(spark, args.table, rules).merge(load)
+    return 0
+
+
+def _replay_quarantine(args: argparse.Namespace) -> int:
+    spark, rules = open_session(), QualityRules(args.min_amount, args.max_amount)
+    quarantine = OutputDirectory(spark, args.quarantine, args.format)
+    moves = replay(quarantine, SalesTable(spark, args.table, rules))
+    moves.groupBy("old_folder", "destination").count().show(truncate=False)
     return 0
 
 

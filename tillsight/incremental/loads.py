@@ -1,18 +1,10 @@
 """Loads: the portions in which new rows reach a stored table."""
 
-from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.clock import month_start
-
-
-def touched_months(rows: DataFrame, time: str) -> list[date]:
-    """The months in which ``rows`` has a ``time``; the calendar keeps this list short."""
-    return sorted(row[0] for row in rows.select(month_start(time)).dropna().distinct().collect())
-
 
 def split_into_loads(rows: DataFrame, serial: str, count: int) -> list[DataFrame]:
     """Cut a table into ``count`` equal ranges of its receipt number, to replay it load by load."""

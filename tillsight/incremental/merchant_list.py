@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.timeline import as_of_join, with_neighbour
 from tillsight.quality.merchants import merchant_names, one_record_per_merchant, with_merchant
 from tillsight.sources.datasets import MERCHANT_UPDATES, MERCHANTS
-from tillsight.storage.versioned import VersionedTable
+from tillsight.storage.keyed import KeyedTable
 
 
 class MerchantList:
@@ -17,7 +17,8 @@ class MerchantList:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, f"{MERCHANT_UPDATES.ddl}, was_listed boolean")
+        ddl = f"{MERCHANT_UPDATES.ddl}, was_listed boolean"
+        self.table = KeyedTable(spark, path, ddl, ["merchant_id"])
 
     def start_from(self, merchants: DataFrame) -> None:
         """Create the list, unless an earlier run already has."""
@@ -30,23 +31,26 @@ class MerchantList:
             "is_deleted": F.lit(False),
             "was_listed": F.lit(True),
         }
-        self.table.replace(records.withColumns(stamps))
+        self._keep_latest(records.withColumns(stamps))
 
     def apply(self, updates: DataFrame) -> None:
-        """Let the record with the latest stamp stand for each id. No stamp is older than any."""
+        """Apply a load of changes. Only the records that it really changes are written."""
         changes = MERCHANT_UPDATES.conform(updates).dropna(subset="merchant_id")
+        self._keep_latest(changes.withColumn("was_listed", F.lit(False)))
+
+    def _keep_latest(self, records: DataFrame) -> None:
+        """Let the record with the latest stamp stand for each id. No stamp is older than any."""
         stamp = ("updated_at", "update_id")
         rest = [name for name in MERCHANT_UPDATES.columns if name not in (*stamp, "merchant_id")]
-        latest = (
-            self.table.read()
-            .unionByName(changes.withColumn("was_listed", F.lit(False)))
-            .groupBy("merchant_id")
-            .agg(
+
+        def latest(stored: DataFrame) -> DataFrame:
+            versions = stored.unionByName(records).groupBy("merchant_id")
+            return versions.agg(
                 F.max(F.struct(*stamp, *rest)).alias("record"),
                 F.bool_or("was_listed").alias("was_listed"),
-            )
-        )
-        self.table.replace(latest.select("merchant_id", "record.*", "was_listed"))
+            ).select("merchant_id", "record.*", "was_listed")
+
+        self.table.update(records.select("merchant_id"), latest)
 
     def read(self) -> DataFrame:
         """The current records, each with its deciding ``update_id`` and its ``origin``."""

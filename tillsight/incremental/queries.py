@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.incremental.loads import split_into_loads
 from tillsight.incremental.merchant_list import MerchantList, name_history, with_name_as_of
 from tillsight.incremental.reconcile import delivery_audit
+from tillsight.incremental.replay import SALES, replay
 from tillsight.incremental.sales import SalesTable, StoredRanking
+from tillsight.plans.queries import NARROW_AMOUNTS
+from tillsight.quality.funnel import Screening
+from tillsight.quality.rules import STANDARD_RULES, QualityRules
 from tillsight.quality.sales import sales_with
+from tillsight.sources.datasets import TRANSACTIONS
 from tillsight.sources.readers import DataDirectory
+from tillsight.storage.outputs import OutputDirectory
 from tillsight.storage.scratch import job_folder
 
 
@@ -49,6 +55,23 @@ def merchant_upsert(
     return merchants.read().select("merchant_id", "merchant_name", "update_id", "origin")
 
 
+def replay_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    mistaken: QualityRules = NARROW_AMOUNTS,
+    corrected: QualityRules = STANDARD_RULES,
+) -> DataFrame:
+    """Drill: load under mistaken amount bounds, then release from quarantine what now passes."""
+    quarantine = OutputDirectory(spark, job_folder(spark, table_dir, "replay"), "csv")
+    sales = (quarantine.location / SALES).path
+    payments = DataDirectory(spark, data_dir).transactions
+    with Screening(payments, mistaken, TRANSACTIONS.columns) as screening:
+        SalesTable(spark, sales, mistaken).merge(screening.sales())
+        screening.quarantine(quarantine)
+    return replay(quarantine, SalesTable(spark, sales, corrected))
+
+
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's delivery, split into malformed, already known, resent, new and late rows."""
     data = DataDirectory(spark, data_dir)

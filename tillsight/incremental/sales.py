@@ -1,16 +1,18 @@
 """A stored table of sales, and the monthly ranking built on it, kept current load by load."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.analytics.questions import MONTHLY_MARKET, rank_merchants, ranking_table
 from tillsight.analytics.tally import by_merchant, roll_up, tally_sales
-from tillsight.functions.clock import in_months
-from tillsight.incremental.loads import touched_months
+from tillsight.functions.clock import in_months, touched_months
 from tillsight.quality.merchants import merchant_names
-from tillsight.quality.rules import STANDARD_RULES, QualityRules
+from tillsight.quality.rules import SORT_KEY, STANDARD_RULES, QualityRules
 from tillsight.quality.sales import distinct_sales
 from tillsight.sources.datasets import TRANSACTIONS
+from tillsight.storage.keyed import KeyedTable
 from tillsight.storage.scratch import materialize
 from tillsight.storage.versioned import VersionedTable
 
@@ -23,25 +25,35 @@ class SalesTable:
 
     The purchase time is part of the business key, so all copies of a sale share a month, and a load
     concerns only the months it has sales in. The best copy wins whenever it arrives, which makes
-    the order of the loads irrelevant and a repeated load harmless.
+    the order of the loads irrelevant and a repeated load harmless. A load writes only the sales
+    that are new or better than the stored ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: QualityRules = STANDARD_RULES):
-        self.table = VersionedTable(spark, path, TRANSACTIONS.ddl, month_of="purchase_date")
+        self.table = KeyedTable(spark, path, TRANSACTIONS.ddl, SORT_KEY, month_of="purchase_date")
         self.rules = rules
 
     def merge(self, load: DataFrame) -> None:
         """Add the sales among the raw rows of ``load``. The first load creates the table."""
         offered = TRANSACTIONS.conform(load).filter(self.rules.is_sale())
-        if not self.table.exists():
-            self.table.replace(distinct_sales(offered, self.rules))
-        elif months := touched_months(offered, "purchase_date"):
-            together = self.table.read(months).unionByName(offered)
-            self.table.replace(distinct_sales(together, self.rules), months)
+        self._revise(offered, lambda stored: distinct_sales(stored.union(offered), self.rules))
+
+    def withdraw(self, sales: DataFrame) -> None:
+        """Take out the stored sales with the business keys of these rows."""
+        self._revise(sales, lambda stored: stored.limit(0))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def unacceptable(self) -> DataFrame:
+        """The sales that were stored under looser rules than the present ones."""
+        return self.read().filter(~self.rules.is_sale())
+
+    def _revise(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        months = touched_months(rows, "purchase_date") if self.table.exists() else None
+        if months != []:
+            self.table.update(rows.select(*SORT_KEY), revise, months)
+
 
 class StoredRanking:
     """The five leading merchants of each month and city, divided by month."""
@@ -69,14 +81,16 @@ class StoredRanking:
     def refresh(self, known: DataFrame, load: DataFrame) -> DataFrame:
         """Rank again the months in which ``load`` has sales, reading only those from ``known``.
 
-        Returns every merchant that leads before or after, with both ranks and its new totals.
+        Returns every merchant that leads before or after, with both ranks and its new totals. The
+        old ranks of those months come from ``known``, so a repeated refresh gives the same answer.
         """
         offered = TRANSACTIONS.conform(load).filter(self.rules.is_sale())
         months = touched_months(offered, "purchase_date")
         affected = TRANSACTIONS.conform(known).filter(in_months("purchase_date", months))
         totals = materialize(self._totals(affected.unionByName(offered)))
 
-        before = self.table.read()
+        untouched = self.table.read().filter(~in_months("month_start", months))
+        before = untouched.unionByName(rank_merchants(self._totals(affected)))
         self.table.replace(rank_merchants(totals), months)
         return _moves(before, self.table.read(), totals)
 

@@ -68,9 +68,12 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._current().version > 0
 
+    def last_batch(self) -> int:
+        return self._current().batch_id
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch is already part of the table."""
-        return self._current().batch_id >= batch_id
+        return self.last_batch() >= batch_id
 
     def folders(self) -> dict[str, str]:
         """The current folder of each month. Others are superseded and may be archived at will."""

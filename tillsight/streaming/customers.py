@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.analytics.tally import as_tally, roll_up
-from tillsight.functions.clock import HOUR, near_months
+from tillsight.functions.clock import HOUR, near_months, touched_months
 from tillsight.functions.money import money_sum
-from tillsight.incremental.loads import touched_months
-from tillsight.operators.joins import lookup
 from tillsight.operators.timeline import with_session
 from tillsight.quality.rules import STANDARD_RULES, QualityRules, is_approved
 from tillsight.storage.scratch import ScratchTable
-from tillsight.storage.versioned import VersionedTable
 from tillsight.streaming.feed import FeedJob, first_arrivals
 from tillsight.streaming.sinks import add_to_tally, staged_batch
 
@@ -27,6 +24,8 @@ PER_MERCHANT_DDL = "merchant_id string, revenue double, sales_count bigint"
 class DenialBurstsJob(FeedJob):
     """One alert for each card and sliding ten-minute window with ``threshold`` denials or more."""
 
+    WINDOW = ("customer_id", "window_start")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -38,8 +37,9 @@ class DenialBurstsJob(FeedJob):
         self.threshold = threshold
         window = "customer_id string, window_start timestamp_ntz"
         alert = "denials bigint, merchant_count bigint, denied_amount double"
-        self.denials = self.table("denials", f"{window}, {PER_MERCHANT_DDL}", "window_start")
-        self.alerts = self.table("alerts", f"{window}, {alert}", "window_start")
+        key = [*self.WINDOW, "merchant_id"]
+        self.denials = self.table("denials", f"{window}, {PER_MERCHANT_DDL}", key, "window_start")
+        self.alerts = self.table("alerts", f"{window}, {alert}", self.WINDOW, "window_start")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         is_denial = self.rules.is_valid() & ~is_approved() & F.isnotnull("customer_id")
@@ -55,17 +55,22 @@ class DenialBurstsJob(FeedJob):
             "sales_count",
         )
         with staged_batch(self.spark, added, "window_start") as (tally, months):
-            add_to_tally(self.denials, tally, months, batch_id)
+            if months:
+                add_to_tally(self.denials, tally, months, batch_id)
+                self._raise_alerts(tally.select(*self.WINDOW), months, batch_id)
+
+    def _raise_alerts(self, windows: DataFrame, months: list[date], batch_id: int) -> None:
         bursts = (
-            self.denials.read(months)
-            .groupBy("customer_id", "window_start")
+            self.denials.matching(windows, months)
+            .groupBy(*self.WINDOW)
             .agg(
                 F.sum("sales_count").alias("denials"),
                 F.count("*").alias("merchant_count"),
                 money_sum("revenue").alias("denied_amount"),
             )
+            .filter(F.col("denials") >= self.threshold)
         )
-        self.alerts.replace(bursts.filter(F.col("denials") >= self.threshold), months)
+        self.alerts.update(windows, lambda _: bursts, months, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -91,8 +96,9 @@ class ShoppingTripsJob(FeedJob):
         self.gap = gap
         trip = "customer_id string, trip_start timestamp_ntz, trip_end timestamp_ntz"
         totals = "sales_count bigint, merchant_count bigint, spend double"
-        self.stops = self.table("stops", f"{trip}, {PER_MERCHANT_DDL}", "trip_start")
-        self.trips = self.table("trips", f"{trip}, {totals}", "trip_start")
+        key = [*self.TRIP, "merchant_id"]
+        self.stops = self.table("stops", f"{trip}, {PER_MERCHANT_DDL}", key, "trip_start")
+        self.trips = self.table("trips", f"{trip}, {totals}", self.TRIP, "trip_start")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_arrivals(feed.filter(self.rules.is_sale() & F.isnotnull("customer_id")))
@@ -111,21 +117,18 @@ class ShoppingTripsJob(FeedJob):
                 self._add_stops(new_stops, self._months_in_reach(sale_months), batch_id)
 
     def _add_stops(self, new_stops: DataFrame, months: list[date], batch_id: int) -> None:
-        """Regroup the trips of the cards that have new stops, and carry the others' over."""
-        active = new_stops.select("customer_id").distinct()
-
-        def stored(table: VersionedTable, how: str) -> DataFrame:
-            return lookup(table.read(months), active, "customer_id", how)
-
-        with ScratchTable(self._merge(stored(self.stops, "semi").unionByName(new_stops))) as stops:
+        """Regroup the trips of the cards that have new stops, and write those that change."""
+        active = new_stops.select("customer_id")
+        together = self.stops.matching(active, months).unionByName(new_stops)
+        with ScratchTable(self._merge(together)) as stops:
             trips = stops.rows.groupBy(*self.TRIP).agg(
                 F.sum("sales_count").alias("sales_count"),
                 F.count("*").alias("merchant_count"),
                 money_sum("revenue").alias("spend"),
             )
             # The stops go last: until they are stored, a repeat starts from the same state.
-            for table, rows in ((self.trips, trips), (self.stops, stops.rows)):
-                table.replace(stored(table, "anti").unionByName(rows), months, batch_id)
+            self.trips.update(active, lambda _: trips, months, batch_id)
+            self.stops.update(active, lambda _: stops.rows, months, batch_id)
 
     def _months_in_reach(self, sale_months: list[date]) -> list[date]:
         """The months of the new sales, and those where a trip begins that comes close to them."""

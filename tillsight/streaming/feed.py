@@ -6,7 +6,7 @@ RocksDB, and each micro-batch hands its job only the payments that are new.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from tillsight.session import default_settings, is_local
 from tillsight.sources.datasets import FEED
 from tillsight.sources.readers import expect_existing
 from tillsight.storage.files import Location
-from tillsight.storage.versioned import VersionedTable
+from tillsight.storage.keyed import KeyedTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -89,9 +89,9 @@ class FeedJob(ABC):
     def path(self, name: str) -> str:
         return (self.folder / name).path
 
-    def table(self, name: str, ddl: str, month_of: str | None = None) -> VersionedTable:
+    def table(self, name: str, ddl: str, key: Sequence[str], month_of: str) -> KeyedTable:
         """A table in the job's folder."""
-        return VersionedTable(self.spark, self.path(name), ddl, month_of)
+        return KeyedTable(self.spark, self.path(name), ddl, key, month_of)
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the names of their checkpoints."""

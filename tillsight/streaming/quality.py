@@ -19,6 +19,7 @@ from tillsight.quality.rules import (
 from tillsight.quality.sales import enrich
 from tillsight.sources.datasets import FEED
 from tillsight.storage.scratch import ScratchTable, materialize
+from tillsight.storage.versioned import VersionedTable
 from tillsight.streaming.feed import FeedJob, first_arrivals, with_batch_stamp
 from tillsight.streaming.sinks import BatchLog, staged_batch
 
@@ -31,7 +32,8 @@ class QualityFunnelJob(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: QualityRules = STANDARD_RULES):
         super().__init__(spark, folder, rules)
-        self.counts = self.table("counts", "disposition string, row_count bigint")
+        count_ddl = "disposition string, row_count bigint"
+        self.counts = VersionedTable(spark, self.path("counts"), count_ddl)
         reject_ddl = f"{FEED.ddl}, disposition string"
         self.quarantine = BatchLog(spark, self.path("quarantine"), reject_ddl)
 

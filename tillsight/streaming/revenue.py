@@ -21,7 +21,7 @@ class HourlyRevenueJob(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, rules: QualityRules = STANDARD_RULES):
         super().__init__(spark, folder, rules)
         ddl = "hour_start timestamp_ntz, city_id int, revenue double, sales_count bigint"
-        self.hours = self.table("hourly_revenue", ddl, month_of="hour_start")
+        self.hours = self.table("hourly_revenue", ddl, ["hour_start", "city_id"], "hour_start")
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         late = feed.filter(is_late()).writeStream.format("parquet")
@@ -34,7 +34,8 @@ class HourlyRevenueJob(FeedJob):
         sales = as_tally(changes).withColumn("hour_start", hour_start("purchase_date"))
         added = roll_up(sales, "hour_start", "city_id")
         with staged_batch(self.spark, added, "hour_start") as (tally, months):
-            add_to_tally(self.hours, tally, months, batch_id)
+            if months:
+                add_to_tally(self.hours, tally, months, batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -43,7 +44,8 @@ class HourlyRevenueJob(FeedJob):
 class TopMerchantsJob(FeedJob):
     """The five leading merchants of each month and city.
 
-    Any merchant may yet rise into the five, so the totals of all are kept beside the ranking.
+    Any merchant may yet rise into the five, so the totals of all are kept beside the ranking. A
+    micro-batch ranks again only the months and cities that it has sales in.
     """
 
     def __init__(
@@ -55,8 +57,9 @@ class TopMerchantsJob(FeedJob):
     ):
         super().__init__(spark, folder, rules)
         self.names = materialize(merchant_names(merchants))
-        self.totals = self.table("totals", TOTALS_DDL, "month_start")
-        self.ranking = self.table("ranking", RANKING_DDL, "month_start")
+        by_merchant, by_position = ([*MONTHLY_MARKET, last] for last in ("merchant", "position"))
+        self.totals = self.table("totals", TOTALS_DDL, by_merchant, "month_start")
+        self.ranking = self.table("ranking", RANKING_DDL, by_position, "month_start")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_arrivals(feed.filter(self.rules.is_sale()))
@@ -64,8 +67,11 @@ class TopMerchantsJob(FeedJob):
     def store(self, changes: DataFrame, batch_id: int) -> None:
         added = roll_up(as_tally(changes), *MONTHLY_MARKET, "merchant_id")
         with staged_batch(self.spark, added, "month_start") as (tally, months):
-            add_to_tally(self.totals, with_merchant(tally, self.names), months, batch_id)
-            self.ranking.replace(rank_merchants(self.totals.read(months)), months)
+            if months:
+                add_to_tally(self.totals, with_merchant(tally, self.names), months, batch_id)
+                markets = tally.select(*MONTHLY_MARKET)
+                leaders = rank_merchants(self.totals.matching(markets, months))
+                self.ranking.update(markets, lambda _: leaders, months, batch_id)
 
     def result(self) -> DataFrame:
         return ranking_table(self.ranking.read(), "position")

@@ -12,8 +12,8 @@ from tillsight.analytics.tally import roll_up
 from tillsight.functions.clock import month_start
 from tillsight.operators.literals import literal_table
 from tillsight.storage.files import Location
+from tillsight.storage.keyed import KeyedTable
 from tillsight.storage.scratch import ScratchTable
-from tillsight.storage.versioned import VersionedTable
 
 
 @contextmanager
@@ -31,14 +31,14 @@ def staged_batch(
 
 
 def add_to_tally(
-    table: VersionedTable, tally: DataFrame, months: Collection[date], batch_id: int
+    table: KeyedTable, tally: DataFrame, months: Collection[date], batch_id: int
 ) -> None:
-    """Add the tally of a micro-batch to a stored one, once, rewriting only the given months."""
-    if months and not table.has_batch(batch_id):
-        stored = table.read(months)
-        dimensions = [name for name in stored.columns if name not in ("revenue", "sales_count")]
-        together = stored.unionByName(tally.select(*stored.columns))
-        table.replace(roll_up(together, *dimensions), months, batch_id)
+    """Add the tally of a micro-batch to a stored one, once, writing only the rows it changes."""
+
+    def added(stored: DataFrame) -> DataFrame:
+        return roll_up(stored.union(tally.select(*table.columns)), *table.key)
+
+    table.update(tally.select(*table.key), added, months, batch_id)
 
 
 class BatchLog:
