@@ -15,7 +15,7 @@ from tests.compare import assert_rows
 from tests.expectations import solve_pagerank
 from tests.plans import NO_BROADCAST, configured
 from tillsight.functions.clock import HOUR
-from tillsight.operators import timeline
+from tillsight.operators import overlap, timeline
 from tillsight.operators.components import component_roots
 from tillsight.operators.cumulative import exact_quantiles, histogram
 from tillsight.operators.joins import lookup
@@ -209,6 +209,25 @@ def test_overlaps_are_exact_however_the_work_is_cut(spark, narrow_width, head_le
     assert_rows(top_overlaps(rows, 3, narrow_width, head_length), expected)
 
 
+@pytest.mark.parametrize("fleet_cards", [9, 50, 100])
+def test_pairs_double_when_the_sets_do_however_many_members_they_all_share(
+    spark, monkeypatch, fleet_cards
+):
+    scored, score = Counter(), overlap._with_wide_members
+
+    def counting(pairs, *tables):
+        scored[size] += pairs.count()
+        return score(pairs, *tables)
+
+    monkeypatch.setattr(overlap, "_with_wide_members", counting)
+    for size in (500, 1000):
+        cards = f"explode(array_append(sequence(-{fleet_cards}L, -1L), id div 4)) AS member"
+        found = top_overlaps(spark.range(size).selectExpr("id", cards), 5)
+    closest = [(other, fleet_cards + (other > 1)) for other in (996, 997, 998, 0, 1)]
+    assert_rows(found.filter("id = 999").select("other", "shared"), closest)
+    assert scored[1000] <= 2 * scored[500] < 2000
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shards"])
 def test_pagerank_with_a_hub_a_trap_and_dead_ends(spark, settings):
     random = Random(6)

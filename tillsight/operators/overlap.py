@@ -1,16 +1,19 @@
 """For each set, the other sets that share the most members with it, exactly.
 
 Counting pairs through every member is quadratic in the number of sets a member belongs to, and one
-member in a million sets would yield half a trillion pairs. Such *wide* members are not expanded:
-
-* Each set remembers its few widest members, in order, as its *head*. Members that two sets both
-  have in their heads are counted by intersecting the two short arrays. Pairs are made only through
-  the remaining memberships, whose member is narrow or was crowded out of a head by wider ones.
-* That misses pairs which share nothing but head members. But sets whose heads begin alike are
-  interchangeable for such a pair, and ties go to the smaller id. So it is enough to propose,
-  through each wide member, the ``count + 1`` smallest sets of each head prefix that ends in it.
-
-Nothing is capped or sampled, and the result is that of counting every pair.
+member in a million sets would yield half a trillion pairs. So sets are paired up only through
+*narrow* members. The *wide* ones are counted on a smaller problem:
+
+* Sets with the same wide members are of one *kind*, however many those members are, and only kinds
+  are compared. Sets of one kind are interchangeable for a pair that shares no narrow member, and
+  ties go to the smaller id, so a kind is represented by its ``count + 1`` smallest sets.
+* Each kind remembers its widest members, in order, as its *head*. Members that two kinds both have
+  in their heads are counted by intersecting the two short arrays. Kinds whose heads begin alike are
+  interchangeable in turn, so through each member only the ``count + 1`` smallest kinds of each head
+  prefix that ends in it are proposed.
+
+Nothing is capped or sampled, and the result is that of counting every pair. What stays quadratic is
+the number of different kinds that one wide member belongs to.
 """
 
 from pyspark.sql import DataFrame
@@ -22,8 +25,8 @@ from tillsight.storage.scratch import ScratchTable, materialize
 
 # A member of more sets than this is wide.
 NARROW_WIDTH = 128
-# How many wide members a set remembers. Further ones are still counted, through pairs.
-HEAD_LENGTH = 8
+# How many wide members a kind remembers. Further ones are still counted, through pairs of kinds.
+HEAD_LENGTH = 64
 # The most tasks that one member is spread over.
 MAX_BLOCKS = 10_000
 
@@ -42,65 +45,88 @@ def top_overlaps(
     with ScratchTable(memberships.selectExpr("id AS name", "member")) as stored:
         widths = stored.rows.groupBy("member").agg(F.count("*").alias("width"))
         measured = lookup(stored.rows, widths, "member")
-        sets = materialize(_numbered_sets(measured, narrow_width, head_length))
-        placed = materialize(_placed_memberships(measured, sets, narrow_width))
-
-    own = sets.select("id", "size", "head")
-    others = own.toDF("other", "other_size", "other_head")
-    in_both_heads = F.size(F.array_intersect("head", "other_head"))
-    both_ways = "inline(array(struct(id, other), struct(other AS id, id AS other)))"
-    scored = (
-        lookup(lookup(_candidate_pairs(placed, count), own, "id"), others, "other")
-        .withColumn("shared", F.col("counted") + in_both_heads)
-        .selectExpr(both_ways, "shared", "size + other_size AS sizes")
+        measured = measured.withColumn("is_wide", F.col("width") > narrow_width)
+        sets = _numbered_sets(measured)
+        placed = materialize(lookup(measured.filter(F.col("width") > 1), sets, "name").drop("name"))
+
+    of_kinds = placed.filter(F.col("is_wide") & (F.col("id") == F.col("kind")))
+    heads, kind_pairs = _compare_kinds(of_kinds, count, narrow_width, head_length)
+    narrow = _with_wide_members(_narrow_pairs(placed.filter(~F.col("is_wide"))), heads, kind_pairs)
+    contenders = (
+        _closest(_both_ways(narrow), count)
+        .drop("position")
+        .union(_closest_by_wide_members(sets, heads, kind_pairs, count))
+        .groupBy("id", "other")
+        .agg(F.max("shared").alias("shared"))
     )
-    closest = top_per_group(scored, ["id"], [F.desc("shared"), "other"], count)
 
+    closest = _closest(contenders, count)
     for side in ("id", "other"):
-        named = lookup(closest, sets.select(F.col("id").alias(side), "name"), side)
-        closest = named.withColumn(side, F.col("name")).drop("name")
-    jaccard = F.col("shared") / (F.col("sizes") - F.col("shared"))
+        named = lookup(closest, sets.selectExpr(f"id AS {side}", "name", "size"), side)
+        closest = named.withColumn(side, F.col("name")).withColumnRenamed("size", f"{side}_size")
+        closest = closest.drop("name")
+    jaccard = F.col("shared") / (F.col("id_size") + F.col("other_size") - F.col("shared"))
     return closest.select("id", "other", "position", "shared", jaccard.alias("jaccard"))
 
 
-def _numbered_sets(memberships: DataFrame, narrow_width: int, head_length: int) -> DataFrame:
-    """Each set's ``size`` and ``head``, and a numeric ``id`` that sorts like its ``name``.
+def _numbered_sets(memberships: DataFrame) -> DataFrame:
+    """Each set's ``size``, a numeric ``id`` that sorts like its ``name``, and its ``kind``.
 
-    The pairs are by far the largest table, and numbers are much cheaper to shuffle and rank.
+    The pairs are by far the largest table, and numbers are much cheaper to shuffle and rank. A kind
+    is the smallest id with the same 128-bit digest of wide members; null if there are none.
     """
-    wide = memberships.filter(F.col("width") > narrow_width)
-    widest = top_per_group(wide, ["name"], [F.desc("width"), "member"], head_length)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "member")))["member"]
-    heads = widest.groupBy("name").agg(in_order.alias("head"))
-    return (
+    is_wide = F.col("is_wide")
+    halves = (F.bit_xor(F.when(is_wide, F.xxhash64(F.lit(half), "member"))) for half in (0, 1))
+    sets = materialize(
         memberships.groupBy("name")
-        .agg(F.count("*").alias("size"))
-        .join(heads, "name", "left")
+        .agg(
+            F.count("*").alias("size"),
+            F.when(F.bool_or(is_wide), F.array(*halves)).alias("digest"),
+        )
         .orderBy("name")
-        .withColumns({"head": F.coalesce("head", F.array()), "id": F.monotonically_increasing_id()})
+        .withColumn("id", F.monotonically_increasing_id())
     )
+    kinds = sets.groupBy("digest").agg(F.min("id").alias("kind"))
+    return lookup(sets, kinds, "digest").drop("digest")
+
 
+def _narrow_pairs(placed: DataFrame) -> DataFrame:
+    """Each pair of sets with narrow members in common once, with their number as ``counted``."""
+    own = placed.select("member", "id", "kind")
+    met = own.join(own.toDF("member", "other", "other_kind").hint("merge"), "member")
+    pairs = met.filter(F.col("id") < F.col("other")).groupBy("id", "other", "kind", "other_kind")
+    return pairs.agg(F.count("*").alias("counted"))
+
+
+def _compare_kinds(
+    wide: DataFrame, count: int, narrow_width: int, head_length: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each kind's ``head``, and pairs of kinds with the members shared ``beyond`` both heads."""
+    widest = top_per_group(wide, ["id"], [F.desc("width"), "member"], head_length)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "member")))["member"]
+    heads = materialize(widest.groupBy("id").agg(in_order.alias("head")))
 
-def _placed_memberships(memberships: DataFrame, sets: DataFrame, narrow_width: int) -> DataFrame:
-    """The memberships that can link two sets. One in a head has the ``prefix`` that it ends."""
     depth = F.array_position("head", F.col("member"))
-    return lookup(memberships.filter(F.col("width") > 1), sets, "name").select(
+    placed = lookup(wide, heads, "id").select(
         "id",
         "member",
         F.least(F.ceil(F.col("width") / narrow_width), F.lit(MAX_BLOCKS)).alias("blocks"),
         F.when(depth > 0, F.slice("head", 1, depth.cast("int"))).alias("prefix"),
     )
+    with_itself = placed.groupBy("id", F.col("id").alias("other"))
+    pairs = _candidate_pairs(placed, count).union(with_itself.agg(F.count_if(F.isnull("prefix"))))
+    return heads, materialize(pairs.toDF("low", "high", "beyond"))
 
 
 def _candidate_pairs(placed: DataFrame, count: int) -> DataFrame:
-    """Each pair once, with the shared members ``counted`` so far: all but those in both heads."""
+    """Each pair of kinds that may matter once, with the shared members not in both heads."""
     in_head = F.col("prefix").isNotNull()
     stand_ins = top_per_group(placed.filter(in_head), ["prefix"], ["id"], count + 1)
     partners = placed.filter(~in_head).unionByName(stand_ins.drop("position"))
 
-    # The sets of a wide member are cut into blocks, and each meets the partners in its own task.
+    # The kinds of a member are cut into blocks, and each meets the partners in its own task.
     blocks = F.col("blocks")
-    sets = placed.select(
+    kinds = placed.select(
         "id", "member", F.pmod(F.xxhash64("id"), blocks).alias("block"), in_head.alias("in_head")
     )
     partners = partners.select(
@@ -110,12 +136,55 @@ def _candidate_pairs(placed: DataFrame, count: int) -> DataFrame:
         in_head.alias("stands_in"),
     )
     # Spark's size estimate overlooks the copies made for the blocks, so it must not broadcast them.
-    met = sets.join(partners.hint("merge"), ["member", "block"])
+    met = kinds.join(partners.hint("merge"), ["member", "block"])
 
     # Two memberships outside the heads meet twice, once from each side; one meeting is enough.
     one_sided = F.col("in_head") & (F.col("id") > F.col("other"))
     return (
         met.filter((F.col("id") < F.col("other")) | one_sided)
         .groupBy(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
-        .agg(F.count_if(~F.col("stands_in")).alias("counted"))
+        .agg(F.count_if(~F.col("stands_in")))
+    )
+
+
+def _with_wide_members(pairs: DataFrame, heads: DataFrame, kind_pairs: DataFrame) -> DataFrame:
+    """All members ``shared`` by each pair: those ``counted`` and those of its two kinds."""
+    kind, other = F.col("kind"), F.col("other_kind")
+    has_both = kind.isNotNull() & other.isNotNull()
+    keyed = pairs.withColumns(
+        {"low": F.when(has_both, F.least(kind, other)), "high": F.greatest(kind, other)}
+    )
+    keyed = lookup(keyed, kind_pairs, ["low", "high"])
+    for side in ("low", "high"):
+        keyed = lookup(keyed, heads.toDF(side, f"{side}_head"), side)
+    in_both_heads = F.array_size(F.array_intersect("low_head", "high_head"))
+    shared = F.col("counted") + F.zeroifnull("beyond") + F.zeroifnull(in_both_heads)
+    return keyed.select("id", "other", shared.alias("shared"))
+
+
+def _closest_by_wide_members(
+    sets: DataFrame, heads: DataFrame, kind_pairs: DataFrame, count: int
+) -> DataFrame:
+    """For each set, the others that would be its closest if only wide members counted."""
+    as_sets = kind_pairs.selectExpr("low AS id", "high AS other", "0 AS counted").withColumns(
+        {"kind": F.col("id"), "other_kind": F.col("other")}
     )
+    near_kinds = _closest(_both_ways(_with_wide_members(as_sets, heads, kind_pairs)), count + 1)
+    members = sets.select("kind", "id").dropna()
+    first_sets = top_per_group(members, ["kind"], ["id"], count + 1)
+    near_sets = near_kinds.join(first_sets.selectExpr("kind AS other", "id AS set"), "other")
+    proposed = _closest(near_sets.selectExpr("id", "set AS other", "shared"), count + 1)
+    per_kind = proposed.groupBy(F.col("id").alias("kind")).agg(
+        F.collect_list(F.struct("other", "shared")).alias("proposed")
+    )
+    everyone = lookup(members, per_kind, "kind", "inner").select("id", F.inline("proposed"))
+    return everyone.filter(F.col("id") != F.col("other"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ways = "array(struct(id, other), if(id = other, NULL, struct(other AS id, id AS other)))"
+    return pairs.selectExpr(f"inline({ways})", "shared").dropna(subset="id")
+
+
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(pairs, ["id"], [F.desc("shared"), "other"], count)
