@@ -110,6 +110,11 @@ def _merchant(random: Random) -> dict:
     )
 
 
+def _agreement(random: Random, number: int) -> dict:
+    moment, shop = random.choice(MOMENTS + ODD_MOMENTS), random.choice([*SHOPS, "idle", None])
+    return {"terms_id": number, "merchant_id": shop, "accepts_from": moment and at(moment)}
+
+
 def _files(dataset: Dataset, rows: list[dict]) -> list[dict]:
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(values(dataset, row) for row in rows)
@@ -162,4 +167,6 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "merchant_updates": updates,
         "transaction_csv_lines": _files(TRANSACTIONS, history[:400]),
         "merchant_csv_lines": _files(MERCHANTS, [_merchant(random) for _ in range(45)]),
+        "store_card_transactions": history,
+        "installment_terms": [_agreement(random, number) for number in range(90)],
     }

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators.literals import literal_table
 from tillsight.sources.datasets import (
     FEED,
+    INSTALLMENT_TERMS,
     LINE_ARCHIVE,
     MERCHANT_UPDATES,
     MERCHANTS,
+    STORE_CARD,
     TRANSACTIONS,
     Dataset,
 )
@@ -29,6 +31,7 @@ ARROW_TYPES = {
 }
 TABLES = {
     **{dataset.name: dataset for dataset in (TRANSACTIONS, MERCHANTS, FEED, MERCHANT_UPDATES)},
+    **{dataset.name: dataset for dataset in (STORE_CARD, INSTALLMENT_TERMS)},
     DataDirectory.TRANSACTION_LINES: LINE_ARCHIVE,
     DataDirectory.MERCHANT_LINES: LINE_ARCHIVE,
 }
@@ -79,7 +82,7 @@ def write_table(path: Path, dataset: Dataset, rows: Iterable[dict]) -> None:
 
 
 def write_data_directory(folder: Path, **rows: list[dict]) -> str:
-    """Write all six input tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     for name, dataset in TABLES.items():
         write_table(folder / f"{name}.parquet", dataset, rows.get(name, []))
     return str(folder)

@@ -341,9 +341,13 @@ def merchant_recommendations(result, data_dir):
 
 @by_hand
 def installment_volume_uplift(result, data_dir):
-    rows = {row.subsector_id: row for row in result.collect()}
-    overall = rows.pop(None, None)
-    assert (overall is not None) == bool(rows)
-    if overall:
-        assert overall.accepting_merchants == sum(row.accepting_merchants for row in rows.values())
-        assert overall.uplift_low <= overall.uplift <= overall.uplift_high
+    sales = f"SELECT merchant_id FROM store_card_transactions {sql_definition('only_sales')}"
+    dated = "SELECT merchant_id FROM installment_terms WHERE accepts_from IS NOT NULL"
+    sellers, signed = set(fetch(data_dir, sales)), set(fetch(data_dir, dated))
+    levels = grouped(result.collect(), "level")
+    assert len(levels["total"]) == bool(sellers)
+    for rows in (levels["total"], levels["subsector"]):
+        assert sum(row.signed_up_merchants for row in rows) == len(sellers & signed)
+        assert sum(row.cash_only_merchants for row in rows) == len(sellers - signed)
+        for row in rows:
+            assert row.uplift_low is None or row.uplift_low <= row.uplift <= row.uplift_high

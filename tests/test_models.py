@@ -1,12 +1,11 @@
 """Models on made-up payments with a planted pattern: they must find it, and must not peek ahead."""
 
-import math
 from datetime import date, timedelta
 from random import Random
 
 import pytest
 
-from tests.builders import at, frame, merchant, payment, write_data_directory
+from tests.builders import at, frame, payment, write_data_directory
 from tests.compare import assert_rows
 from tillsight.analytics.tally import as_tally
 from tillsight.models import queries
@@ -17,7 +16,7 @@ from tillsight.models.recommendations import recommend
 from tillsight.models.segments import peer_segments
 from tillsight.models.uplift import volume_uplift
 from tillsight.quality.sales import payment_attempts
-from tillsight.sources.datasets import MERCHANTS, TRANSACTIONS
+from tillsight.sources.datasets import INSTALLMENT_TERMS, TRANSACTIONS
 
 
 def day(number: int) -> str:
@@ -78,6 +77,15 @@ def test_the_forecast_repeats_a_weekly_rhythm_and_ignores_what_it_predicts(spark
     assert [row.forecast for row in week] == pytest.approx([2, 5, 8, 11, 14, 17, 20], abs=0.1)
 
 
+def test_a_peak_of_two_years_ago_moves_the_forecast(spark):
+    cutoff = date(2023, 12, 4)
+    rows = [payment(str(cutoff - timedelta(days=age))) for age in range(1, 820)] * 2
+    rows += [payment("2021-12-09")] * 40
+    found = forecast_city_sales(as_tally(frame(spark, TRANSACTIONS, rows)), cutoff, 14)
+    forecast = dict(found.select("sale_date", "forecast").collect())
+    assert forecast[date(2023, 12, 9)] > 4 * forecast[date(2023, 12, 16)]
+
+
 def test_recommendations_reach_the_last_untried_merchants_and_prefer_local_ones(spark):
     def visit(card: str, shop: int) -> dict:
         return payment(customer_id=card, merchant_id=f"m{shop:02d}", city_id=shop // 50)
@@ -104,34 +112,24 @@ def test_segments_separate_distinct_kinds_of_merchant(spark):
     assert len(pairs) == len({segment for _, segment in pairs}) == 3
 
 
-def uplift_by_subsector(spark, shops: list[tuple[int, list[dict]]]) -> dict:
-    """The estimate for shops given as their subsector and their sales."""
-    rows = [sale | {"merchant_id": str(n)} for n, (_, sales) in enumerate(shops) for sale in sales]
-    listed = [merchant(str(n), None, subsector_id=kind) for n, (kind, _) in enumerate(shops)]
-    sales, merchants = frame(spark, TRANSACTIONS, rows), frame(spark, MERCHANTS, listed)
-    return {row[0]: row for row in volume_uplift(sales, merchants, date(2024, 1, 1)).collect()}
-
-
-def test_uplift_recovers_a_planted_effect_per_subsector(spark):
-    random, shops = Random(2), []
-    for subsector, factor in ((1, 3), (2, 1)):
-        for accepts in (False, True) * 20:
-            ticket, later = random.uniform(90, 110), 10 * factor if accepts else 10
-            sales = [payment(day(n), ticket, installments=1 + accepts) for n in range(5 + later)]
-            shops.append((subsector, sales))
-    found = uplift_by_subsector(spark, shops)
-    uplifts = {subsector: row.uplift for subsector, row in found.items()}
-    assert uplifts == pytest.approx({1: 2.0, 2: 0.0, None: math.sqrt(3) - 1}, abs=0.15)
-    assert (found[1].verdict, found[2].verdict) == ("pays", "does_not_pay")
+def test_uplift_recovers_a_planted_effect_despite_trends_and_accounts_for_every_merchant(spark):
+    random, sales, agreements = Random(2), [], []
+    for subsector, effect, growth in ((1, 3.0, 0.9), (2, 1.0, 1.2), (None, 2.0, 1.0)):
+        for number in range(60):
+            shop = {"merchant_id": f"{subsector}-{number}", "subsector_id": subsector}
+            signs = 30 * (number % 15) if number % 2 or subsector is None else None
+            agreements.append(shop | {"accepts_from": None if signs is None else at(day(signs))})
+            for month in range(12):
+                accepts = signs is not None and 30 * month >= signs
+                size = (10 if signs is None else 40) * growth**month * random.uniform(0.9, 1.1)
+                sale = payment(day(30 * month), size * effect**accepts, installments=1 + accepts)
+                sales.append(sale | shop)
+    renewals = [row | {"accepts_from": at(day(999))} for row in agreements if row["accepts_from"]]
+    tally = as_tally(frame(spark, TRANSACTIONS, sales))
+    estimate = volume_uplift(tally, frame(spark, INSTALLMENT_TERMS, agreements + renewals))
+    found = {"total" if row.level == "total" else row[1]: row for row in estimate.collect()}
+    assert (found[1].uplift, found[2].uplift) == pytest.approx((2.0, 0.0), abs=0.05)
+    assert [found[key].verdict for key in (1, 2, None)] == ["pays", "does_not_pay", "too_few"]
     assert found[1].break_even_uplift == pytest.approx(0.25 / 0.1355 - 1)
-
-
-def test_uplift_is_not_fooled_by_size_or_tickets_where_everybody_accepts_plans(spark):
-    random, shops = Random(3), []
-    for ticket, chance in ((20.0, 0.03), (900.0, 0.3)) * 300:
-        plans = [random.random() < chance for _ in range(random.choice([20, 40]))]
-        sales = [payment(day(n), ticket, installments=1 + plan) for n, plan in enumerate(plans)]
-        shops.append((1, sales))
-    overall = uplift_by_subsector(spark, shops)[None]
-    assert -0.2 < overall.uplift_low < 0 < overall.uplift_high < 0.2
-    assert overall.verdict == "no_contrast"
+    assert found[1].sales_uplift == pytest.approx(0, abs=1e-9) and found[None].uplift is None
+    assert (found[None][2:5], found["total"][2:5]) == ((0, 60, 60), (60, 120, 76))

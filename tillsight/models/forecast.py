@@ -1,8 +1,8 @@
 """Daily sales per city, as its level times its weekly rhythm times the season.
 
 Most cities sell too little to show a pattern of their own, so each is pulled towards the market as
-far as its own evidence is thin. The season comes from the whole market's daily totals of a year
-earlier, a few hundred numbers whatever the size of the data.
+far as its own evidence is thin. The season comes from the whole market's daily totals in all
+earlier years, one number per day whatever the size of the data. Every earlier day is used.
 """
 
 import math
@@ -18,8 +18,8 @@ from tillsight.functions.clock import midnight
 from tillsight.storage.scratch import materialize
 
 RECENT_DAYS = 28
-YEAR_DAYS = 364
-MEMORY_DAYS = YEAR_DAYS + 2 * RECENT_DAYS
+# In a city's share of the market, a sale counts half as much for every so many days of its age.
+HALF_LIFE_DAYS = 364
 
 # How many sales of its own a city needs before they weigh as much as the wider evidence.
 LEVEL_EVIDENCE = 400
@@ -34,6 +34,10 @@ def _days_before(end: date, count: int) -> list[date]:
     return _days(end - timedelta(days=count), count)
 
 
+def _fade(age: int | Column) -> float | Column:
+    return 0.5 ** (age / HALF_LIFE_DAYS)
+
+
 class MarketCalendar:
     """The rhythm of the whole market, from its number of sales on each day before ``cutoff``."""
 
@@ -41,32 +45,37 @@ class MarketCalendar:
         self.daily_sales = daily_sales
         self.cutoff = cutoff
         per_weekday = [1] * 7
-        for day in _days_before(cutoff, YEAR_DAYS):
-            per_weekday[day.weekday()] += daily_sales.get(day, 0)
+        for day, sales in daily_sales.items():
+            per_weekday[day.weekday()] += sales
         self.weekday_shares = [sales / sum(per_weekday) for sales in per_weekday]
 
     def sales_before(self, end: date, days: int) -> int:
         return sum(self.daily_sales.get(day, 0) for day in _days_before(end, days))
 
     def recent_share(self) -> float:
-        """The part of the last year's sales that fell into its last four weeks."""
-        year = self.sales_before(self.cutoff, YEAR_DAYS)
-        return self.sales_before(self.cutoff, RECENT_DAYS) / year if year else 0.0
+        """The sales of the last four weeks, over all sales faded by their age."""
+        ages = (((self.cutoff - day).days, sales) for day, sales in self.daily_sales.items())
+        faded = math.fsum(sales * _fade(age) for age, sales in ages)
+        return self.sales_before(self.cutoff, RECENT_DAYS) / faded if faded else 0.0
 
     def season(self, day: date) -> float:
-        """How busy ``day`` will be against the last four weeks, judged by the year before.
+        """How busy ``day`` will be against the last four weeks, judged by all earlier years.
 
-        Some holidays keep their date and others their weekday, and one year cannot tell which, so
-        both counterparts of the day get a say. Without a previous year the answer is 1.
+        Some holidays keep their date and others their weekday, and a few years cannot tell which,
+        so both counterparts of the day get a say. Years count by their sales. Without any year in
+        which the market was already trading, the answer is 1.
         """
-        then = self.cutoff - timedelta(days=YEAR_DAYS)
-        base = self.sales_before(then, RECENT_DAYS)
-        was_trading = self.sales_before(then - timedelta(days=RECENT_DAYS), RECENT_DAYS)
-        if min(base, was_trading) < RECENT_DAYS:
-            return 1.0
-        same_weekday = day - timedelta(days=YEAR_DAYS)
-        same_date = date(day.year - 1, day.month, 1) + timedelta(days=day.day - 1)
-        return fmean(map(self._demand, (same_weekday, same_date))) / (base / RECENT_DAYS)
+        demand = usual = 0.0
+        for years in range(1, self.cutoff.year - min(self.daily_sales, default=day).year + 1):
+            whole_weeks = timedelta(weeks=round(years * 365.25 / 7))
+            then = self.cutoff - whole_weeks
+            base = self.sales_before(then, RECENT_DAYS)
+            was_trading = self.sales_before(then - timedelta(days=RECENT_DAYS), RECENT_DAYS)
+            if min(base, was_trading) >= RECENT_DAYS:
+                same_date = date(day.year - years, day.month, 1) + timedelta(days=day.day - 1)
+                demand += fmean(map(self._demand, (day - whole_weeks, same_date)))
+                usual += base / RECENT_DAYS
+        return demand / usual if usual else 1.0
 
     def _demand(self, day: date) -> float:
         """A past day's sales without weekday effect and noise; a real peak is left standing."""
@@ -89,19 +98,18 @@ def forecast_city_sales(tally: DataFrame, cutoff: date, horizon: int = 28) -> Da
     relevant = tally.filter(F.col("purchase_date") < midnight(cutoff + timedelta(days=horizon)))
     daily = materialize(roll_up(relevant, "city_id", "sale_date").drop("revenue"))
     age = F.datediff(F.lit(cutoff), "sale_date")
-    market = daily.filter(age.between(1, MEMORY_DAYS)).groupBy("sale_date").sum("sales_count")
-    calendar = MarketCalendar(dict(market.take(MEMORY_DAYS)), cutoff)
+    market = daily.filter(age > 0).groupBy("sale_date").sum("sales_count")
+    calendar = MarketCalendar(dict(market.collect()), cutoff)
 
     def sales_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("sales_count")).otherwise(0))
 
-    last_year = age.between(1, YEAR_DAYS)
-    recent, yearly = sales_where(age.between(1, RECENT_DAYS)), sales_where(last_year)
-    expected = yearly * calendar.recent_share()
+    recent = sales_where(age <= RECENT_DAYS)
+    expected = F.sum(F.col("sales_count") * _fade(age)) * calendar.recent_share()
     trust = F.greatest(expected, recent) / (F.greatest(expected, recent) + LEVEL_EVIDENCE)
     rhythm = [
-        (sales_where(last_year & (F.weekday("sale_date") == weekday)) + RHYTHM_EVIDENCE * share)
-        / (yearly + RHYTHM_EVIDENCE)
+        (sales_where(F.weekday("sale_date") == weekday) + RHYTHM_EVIDENCE * share)
+        / (F.sum("sales_count") + RHYTHM_EVIDENCE)
         for weekday, share in enumerate(calendar.weekday_shares)
     ]
     cities = daily.filter(age > 0).groupBy("city_id")

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.analytics.queries import REPORTING_DATE
 from tillsight.analytics.tally import tally_sales
 from tillsight.functions.clock import midnight
 from tillsight.models.categories import PREDICTORS, CategoryModel
@@ -69,9 +68,7 @@ def merchant_recommendations(
     return recommend(DataDirectory(spark, data_dir).transactions.filter(is_example))
 
 
-def installment_volume_uplift(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
-) -> DataFrame:
+def installment_volume_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether accepting installments brings enough extra revenue to pay for the defaults."""
     data = DataDirectory(spark, data_dir)
-    return volume_uplift(sales_with(data.transactions), data.merchants, as_of)
+    return volume_uplift(tally_sales(data.store_card, "subsector_id"), data.installment_terms)

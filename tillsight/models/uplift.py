@@ -1,160 +1,157 @@
-"""Whether merchants that take installments sell enough more to make up for their lower margin.
+"""Whether signing up for installments brings a merchant enough revenue to pay for the defaults.
 
-Simply comparing merchants with and without plan sales would always say yes, for two reasons: the
-more a merchant sells, the likelier one sale is a plan, and plans are chosen for large amounts. So
-each merchant is classed by a fixed number of first sales, whatever its size. It is then measured
-only on what it sold later, against peers of its subsector whose first tickets were as large.
+Comparing merchants that take plans with those that do not would mostly measure who chooses to. So
+each merchant is compared with itself, before and after its sign-up, and the merchants of its
+subsector that never sign up show how revenue would have been divided by that day anyway. If they
+made the share p of theirs before it, the factor by which signing up multiplies revenue is::
 
-This is an observed difference, not an experiment: merchants choose whether to offer plans.
+    sum(revenue after * p) / sum(revenue before * (1 - p))
+
+This is a difference in differences, pooled in the manner of Mantel and Haenszel. It uses every sale
+and every merchant: one that signed up before or after all trade has a weight of zero by itself. It
+assumes that without the sign-up a merchant would have grown as its subsector did.
 """
 
 import math
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms, is_plan
-from tillsight.functions.clock import midnight
 from tillsight.functions.money import money_sum
-from tillsight.operators.ranking import top_per_group
-from tillsight.quality.rules import SORT_KEY
-
-DAYS_PER_MONTH = 365.25 / 12
-LEAST_DAYS_OBSERVED = 90
-LEAST_PEERS = 2
-Z_95 = 1.96
-
-# A verdict needs this many merchants on each side, for the normal approximation to hold.
+from tillsight.operators.joins import lookup
+from tillsight.operators.ranking import leader
+from tillsight.storage.scratch import materialize
+
+# The interval comes from leaving out each tenth of the merchants in turn (a jackknife).
+FOLDS = 10
+# Student's t for 95% with FOLDS - 1 degrees of freedom.
+T_95 = 2.262
+# A verdict needs this many merchants on each side.
 LEAST_FOR_VERDICT = 10
-# It also needs sides that really differ: by this much in their later share of revenue on plans.
-LEAST_CONTRAST = 0.1
 
-SIDES = ("accepting", "cash_only")
+MEASURES = ("revenue", "sales_count")
 
 
 def volume_uplift(
-    sales: DataFrame,
-    merchants: DataFrame,
-    as_of: date,
-    terms: CreditTerms = STANDARD_TERMS,
-    trial_sales: int = 5,
+    tally: DataFrame, agreements: DataFrame, terms: CreditTerms = STANDARD_TERMS
 ) -> DataFrame:
-    """The revenue ``uplift`` of accepting merchants, with a 95% interval, against what they need.
+    """The revenue ``uplift`` from signing up, with a 95% interval, against the one that is needed.
 
-    There is a row per subsector, and one with a null ``subsector_id`` for all of them. It shows
-    each side's merchants, their typical (geometric mean) monthly revenue and its share on plans.
-    ``break_even_uplift`` would earn the accepting merchants as much as their peers, and
-    ``break_even_over_cash`` as much as a business without any plans.
+    There is a row per subsector, and one of ``level`` "total" for all of them. Every selling
+    merchant is counted, under the subsector of most of its sales, as cash only or as signed up;
+    ``uncompared_merchants`` are those of the latter whose peers did not sell on both sides of their
+    day. ``sales_uplift`` is the same estimate for the number of sales. ``break_even_uplift`` would
+    make up for the defaults on ``plan_share``, the part of the revenue after sign-up on plans.
 
-    ``verdict`` is ``pays`` or ``does_not_pay`` if the interval lies on one side of break-even, and
-    ``inconclusive`` if not. It is ``too_few`` for want of merchants, and ``no_contrast`` if those
-    that began with cash only took plans just the same later, which leaves nothing to compare.
+    ``verdict`` is ``pays`` or ``does_not_pay`` if the interval lies on one side of break-even,
+    ``inconclusive`` if not, and ``too_few`` for want of merchants.
     """
-    peers = _peer_groups(merchant_outcomes(sales, as_of, trial_sales), merchants)
-    pooled = peers.rollup("subsector_id").agg(*_pooled("accepting"), *_pooled("cash_only"))
-
-    ratio = F.col("accepting_revenue") / F.col("cash_only_revenue")
-    leeway = F.exp(Z_95 * F.sqrt(F.col("accepting_variance") + F.col("cash_only_variance")))
-    own_share, peer_share = F.col("accepting_plan_share"), F.col("cash_only_plan_share")
-
-    def ratio_to_match(other_share: Column | float) -> Column:
-        own_margin = terms.margin(own_share)
-        return F.when(own_margin > 0, terms.margin(other_share) / own_margin).otherwise(math.inf)
+    estimates = _estimates(_calendar(tally, agreements))
+    is_whole = F.col("left_out") == FOLDS
+    trials = F.when(~is_whole, F.log("revenue_ratio"))
+    error = F.when(F.count(trials) == FOLDS, F.stddev_pop(trials) * math.sqrt(FOLDS - 1))
+    figures = estimates.drop("left_out", "subsector_id", "level").columns
+    pooled = estimates.groupBy("level", "subsector_id").agg(
+        *(F.max(F.when(is_whole, F.col(name))).alias(name) for name in figures),
+        F.exp(T_95 * error).alias("leeway"),
+    )
 
-    needed = ratio_to_match(peer_share)
+    ratio, margin = F.col("revenue_ratio"), terms.margin(F.col("plan_share"))
+    low, high = ratio / F.col("leeway"), ratio * F.col("leeway")
+    needed = F.when(margin > 0, terms.gross_margin / margin).when(margin <= 0, math.inf)
+    compared = F.col("signed_up_merchants") - F.col("uncompared_merchants")
     verdict = (
-        F.when(_smaller_side() < LEAST_FOR_VERDICT, "too_few")
-        .when(own_share - peer_share < LEAST_CONTRAST, "no_contrast")
-        .when(ratio / leeway > needed, "pays")
-        .when(ratio * leeway < needed, "does_not_pay")
+        F.when(F.least(compared, "cash_only_merchants") < LEAST_FOR_VERDICT, "too_few")
+        .when(low > needed, "pays")
+        .when(high < needed, "does_not_pay")
         .otherwise("inconclusive")
     )
-    return pooled.withColumns(
-        {
-            "uplift": ratio - 1,
-            "uplift_low": ratio / leeway - 1,
-            "uplift_high": ratio * leeway - 1,
-            "break_even_uplift": needed - 1,
-            "break_even_over_cash": ratio_to_match(0.0) - 1,
-            "verdict": verdict,
-        }
-    ).drop("accepting_variance", "cash_only_variance")
-
-
-def merchant_outcomes(sales: DataFrame, as_of: date, trial_sales: int) -> DataFrame:
-    """Per merchant: whether its first sales included a plan, their size, and what it sold later.
-
-    ``ticket_band`` rises by one when tickets double. ``log_revenue`` is the logarithm of one plus
-    the later monthly revenue, so that neither a giant chain nor a closed shop decides a mean.
-    """
-    amount = F.col("purchase_amount")
-    sales = sales.filter(F.col("purchase_date") < midnight(as_of))
+    return pooled.select(
+        "level",
+        "subsector_id",
+        "cash_only_merchants",
+        "signed_up_merchants",
+        "uncompared_merchants",
+        (F.col("sales_count_ratio") - 1).alias("sales_uplift"),
+        (ratio - 1).alias("uplift"),
+        (low - 1).alias("uplift_low"),
+        (high - 1).alias("uplift_high"),
+        "plan_share",
+        (needed - 1).alias("break_even_uplift"),
+        verdict.alias("verdict"),
+    )
 
-    def takings(prefix: str) -> list[Column]:
-        return [
-            money_sum(amount).alias(f"{prefix}_revenue"),
-            money_sum(amount, where=is_plan()).alias(f"{prefix}_plans"),
-        ]
 
-    trials = (
-        top_per_group(sales, ["merchant_id"], SORT_KEY, trial_sales)
+def _calendar(tally: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Per subsector, fold and day: the peers' trade, and all trade of those who signed up then."""
+    sales = materialize(
+        tally.select("merchant_id", "subsector_id", "sale_date", "installments", *MEASURES)
+    )
+    signed = agreements.groupBy("merchant_id").agg(
+        F.min("accepts_from").cast("date").alias("signed_on")
+    )
+    sellers = materialize(
+        sales.groupBy("merchant_id", "subsector_id")
+        .agg(F.sum("sales_count").alias("sales"))
         .groupBy("merchant_id")
+        .agg(leader("subsector_id", F.col("sales")).alias("subsector_id"))
+        .join(signed, "merchant_id", "left")
+        .withColumn("fold", F.pmod(F.xxhash64("merchant_id"), F.lit(FOLDS)))
+    )
+    is_peer, is_after = F.isnull("signed_on"), F.col("sale_date") >= F.col("signed_on")
+    sides = {"peers": is_peer, "before": ~is_after, "after": is_after}
+    trade = (
+        lookup(sales.drop("subsector_id"), sellers, "merchant_id")
+        .groupBy("subsector_id", "fold", F.coalesce("signed_on", "sale_date").alias("day"))
         .agg(
-            F.count("*").alias("sales"),
-            F.bool_or(is_plan()).alias("accepts"),
-            F.floor(F.log2(F.avg(amount))).alias("ticket_band"),
-            F.datediff(F.lit(as_of), F.max("purchase_date").cast("date")).alias("days"),
-            *takings("trial"),
+            money_sum("revenue", where=is_after & is_plan()).alias("plan_revenue"),
+            *(
+                money_sum(measure, where=is_there).alias(f"{measure}_{side}")
+                for measure in MEASURES
+                for side, is_there in sides.items()
+            ),
         )
-        .filter((F.col("sales") == trial_sales) & (F.col("days") >= LEAST_DAYS_OBSERVED))
     )
-    revenue = F.col("all_revenue") - F.col("trial_revenue")
-    plans = F.col("all_plans") - F.col("trial_plans")
-    return trials.join(sales.groupBy("merchant_id").agg(*takings("all")), "merchant_id").select(
-        "merchant_id",
-        "accepts",
-        "ticket_band",
-        F.log1p(revenue * DAYS_PER_MONTH / F.col("days")).alias("log_revenue"),
-        F.zeroifnull(F.try_divide(plans, revenue)).alias("plan_share"),
+    counted = sellers.groupBy("subsector_id", "fold", F.col("signed_on").alias("day")).agg(
+        F.count_if(is_peer).alias("cash_only"), F.count_if(~is_peer).alias("signed_up")
     )
+    return trade.unionByName(counted, allowMissingColumns=True)
 
 
-def _peer_groups(outcomes: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Per listed subsector and ticket band that has both kinds of merchant: each side's means."""
-    measures = []
-    for side, member in zip(SIDES, (F.col("accepts"), ~F.col("accepts")), strict=True):
-        log_revenue = F.when(member, F.col("log_revenue"))
-        measures += [
-            F.count_if(member).alias(f"{side}_merchants"),
-            F.avg(log_revenue).alias(f"{side}_log_revenue"),
-            F.avg(F.when(member, F.col("plan_share"))).alias(f"{side}_plan_share"),
-            F.try_divide(F.var_samp(log_revenue), F.count_if(member)).alias(f"{side}_variance"),
-        ]
-    listed = merchants.groupBy("merchant_id").agg(F.min("subsector_id").alias("subsector_id"))
-    return (
-        outcomes.join(listed.dropna(), "merchant_id")
-        .groupBy("subsector_id", "ticket_band")
-        .agg(*measures)
-        .filter(_smaller_side() >= LEAST_PEERS)
-    )
-
-
-def _smaller_side() -> Column:
-    return F.least("accepting_merchants", "cash_only_merchants")
-
+def _estimates(calendar: DataFrame) -> DataFrame:
+    """The ratios per subsector and in total, with each fold ``left_out`` and once with none."""
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in calendar.columns[3:]]
+    subsector = Window.partitionBy("left_out", "subsector_id")
 
-def _pooled(side: str) -> list[Column]:
-    """Aggregates for one side over peer groups, each weighted by the precision it offers."""
-    weight = 1 / (1 / F.col("accepting_merchants") + 1 / F.col("cash_only_merchants"))
+    def earlier_share(measure: str) -> Column:
+        peers = F.sum(f"{measure}_peers")
+        so_far = subsector.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.try_divide(F.zeroifnull(peers.over(so_far)), peers.over(whole))
 
-    def mean(measure: str) -> Column:
-        return F.sum(weight * F.col(f"{side}_{measure}")) / F.sum(weight)
+    def ratio(measure: str) -> Column:
+        before, after, share = (F.col(f"{measure}_{part}") for part in ("before", "after", "share"))
+        return F.try_divide(
+            F.sum(F.when(is_compared, after * share)),
+            F.sum(F.when(is_compared, before * (1 - share))),
+        )
 
-    variance = F.sum(weight**2 * F.col(f"{side}_variance")) / F.sum(weight) ** 2
-    return [
-        F.sum(f"{side}_merchants").alias(f"{side}_merchants"),
-        F.exp(mean("log_revenue")).alias(f"{side}_revenue"),
-        mean("plan_share").alias(f"{side}_plan_share"),
-        variance.alias(f"{side}_variance"),
-    ]
+    is_compared = (F.col("sales_count_share") > 0) & (F.col("sales_count_share") < 1)
+    uncompared = F.when(is_compared, 0).otherwise(F.col("signed_up"))
+    return (
+        calendar.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))
+        .filter(F.col("fold") != F.col("left_out"))
+        .groupBy("left_out", "subsector_id", "day")
+        .agg(*sums)
+        .withColumns({f"{measure}_share": earlier_share(measure) for measure in MEASURES})
+        .groupingSets([["left_out", "subsector_id"], ["left_out"]], "left_out", "subsector_id")
+        .agg(
+            F.when(F.grouping("subsector_id") == 1, "total").otherwise("subsector").alias("level"),
+            F.sum("cash_only").alias("cash_only_merchants"),
+            F.sum("signed_up").alias("signed_up_merchants"),
+            F.sum(uncompared).alias("uncompared_merchants"),
+            F.try_divide(F.sum("plan_revenue"), F.sum("revenue_after")).alias("plan_share"),
+            *(ratio(measure).alias(f"{measure}_ratio") for measure in MEASURES),
+        )
+    )
