@@ -1,5 +1,6 @@
 """The analyses on examples small enough to work out by hand: ties, edges and settings."""
 
+import math
 from datetime import date, timedelta
 
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, payment
 from tests.compare import assert_rows
 from tillsight.analytics import customers, installments, markets, merchants, payments, questions
+from tillsight.analytics.baskets import frequent_sets
 from tillsight.analytics.tally import as_tally, roll_up
-from tillsight.audits import distortions, thresholds
-from tillsight.quality.sales import payment_attempts
+from tillsight.audits import distortions, feed, thresholds
+from tillsight.quality.sales import payment_attempts, sales_of_any_amount
 from tillsight.sources.datasets import TRANSACTIONS
 
 
@@ -149,3 +151,37 @@ def test_a_state_is_proposed_only_for_payments_that_are_not_sales_already(spark)
     rows += [payment(amount=8.0, state_id=None, city_id=99)]
     found = distortions.repair_states(frame(spark, TRANSACTIONS, rows))
     assert_rows(found.select("purchase_amount", "state_id", "confidence"), [(7.0, 4, 0.75)])
+
+
+def test_the_preview_of_bounds_sees_amounts_beyond_the_present_ones(spark):
+    rows = [payment(amount=amount) for amount in (-3.0, 5.0, 2e6, 2e6, math.nan)]
+    rows.append(payment(amount=7.0, authorized_flag="N"))
+    found = thresholds.bound_preview(sales_of_any_amount(frame(spark, TRANSACTIONS, rows)))
+    expected = [(0.0, 1, -3.0, 3, 2_000_005.0), (1e6, 2, 2.0, 2, 2e6)]
+    expected.append((2e6, 3, 2_000_002.0, 1, 0.0))
+    assert_rows(found.filter("bound IN (0, 1e6, 2e6)"), expected)
+
+
+def test_drift_finds_a_planted_shift_and_says_nothing_of_an_empty_side(spark):
+    history = tally(spark, [payment()] * 150 + [payment(category=None)] * 50)
+    shifted = tally(spark, [payment()] * 50 + [payment(category=None)] * 150)
+    alarms = feed.drift(history, shifted).filter("stability_index > 0.1")
+    assert_rows(alarms.select("attribute", "rising_value"), [("category", "null")])
+    unknown = feed.drift(history, shifted.limit(0))
+    assert_rows(unknown.drop("attribute"), [(200, 0, None, None, None)] * 5)
+
+
+def test_plans_are_worth_offering_only_where_customers_could_not_pay_at_once(spark):
+    rows = [payment(amount=100.0, installments=2, category=kind, customer_id=kind) for kind in "ab"]
+    rows.append(payment(amount=100.0, category="a", customer_id="a"))
+    limits = installments.plan_limits(tally(spark, rows)).drop("net_profit")
+    expected = [("a", 1, 200.0, True), ("a", 2, 200.0, False)]
+    expected += [("b", 1, 0.0, False), ("b", 2, 100.0, True)]
+    assert_rows(limits, expected)
+
+
+def test_a_set_is_frequent_at_exactly_the_least_number_of_baskets(spark):
+    baskets = {"a": [1, 2, 10, None], "b": [10, 2, 1, 1], "c": [2, 7], None: [7, 1]}
+    rows = [payment(customer_id=who, subsector_id=kind) for who in baskets for kind in baskets[who]]
+    found = frequent_sets(tally(spark, rows), min_baskets=2).select("subsectors", "basket_count")
+    assert_rows(found, [("2", 3), *((s, 2) for s in ("1", "10", "1,2", "1,10", "2,10", "1,2,10"))])

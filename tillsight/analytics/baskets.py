@@ -2,12 +2,12 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import shuffle_partitions
+from tillsight.operators.joins import lookup
 from tillsight.storage.scratch import ScratchTable
 
 
@@ -18,24 +18,51 @@ def frequent_sets(
 
     A basket is the subsectors of one customer in one month. It is gathered as a set, so it is never
     longer than the list of subsectors, however much the customer buys.
+
+    Sets grow by one subsector per level. A row holds a set, the larger subsectors that follow it in
+    some baskets, and the number of those baskets. Every level is thus a plain aggregate over all
+    tasks, and baskets that end alike are merged as it goes.
     """
-    known = tally.dropna(subset=["customer_id", "subsector_id"])
-    baskets = ScratchTable(
-        known.groupBy("customer_id", "month_start")
-        .agg(F.collect_set("subsector_id").alias("items"))
-        .select("items"),
-        count=F.count("*"),
+    baskets = (
+        tally.dropna(subset=["customer_id", "subsector_id"])
+        .groupBy("customer_id", "month_start")
+        .agg(F.sort_array(F.collect_set("subsector_id")).alias("rest"))
+        .select(F.array().cast("array<int>").alias("items"), "rest", F.lit(1).alias("baskets"))
     )
-    total = baskets.metrics["count"]
+    level = _merged(baskets)
+    total = level.metrics["total"] or 0
     needed = max(min_baskets, math.ceil(min_support * total))
 
-    # FP-growth takes a share and rounds up; aiming half a basket low makes that land on `needed`.
-    share = (needed - 0.5) / max(total, needed)
-    tasks = shuffle_partitions(tally.sparkSession)
-    sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets.rows).freqItemsets
-    return sets.filter(F.col("freq") >= needed).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("subsectors"),
+    found = []
+    while not found or found[-1].metrics["extensible"]:
+        if found:
+            with level:
+                level = _merged(lookup(_extended(level.rows), found[-1].rows, "items", "left_semi"))
+        counted = _extended(level.rows).groupBy("items").agg(
+            F.sum("baskets").alias("basket_count"),
+            F.sum(F.when(F.size("rest") > 0, F.col("baskets"))).alias("continued"),
+        )
+        is_frequent, extensible = F.col("basket_count") >= needed, F.col("continued") >= needed
+        found.append(ScratchTable(counted, keep=is_frequent, extensible=F.count_if(extensible)))
+    level.discard()
+
+    return reduce(DataFrame.union, (sets.rows for sets in found)).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("subsectors"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        (F.col("freq") / max(total, 1)).alias("support"),
+        "basket_count",
+        (F.col("basket_count") / max(total, 1)).alias("support"),
+    )
+
+
+def _merged(rows: DataFrame) -> ScratchTable:
+    open_ended = rows.filter(F.size("rest") > 0).groupBy("items", "rest")
+    return ScratchTable(open_ended.agg(F.sum("baskets").alias("baskets")), total=F.sum("baskets"))
+
+
+def _extended(rows: DataFrame) -> DataFrame:
+    """Each set with each of the subsectors that follow it."""
+    return rows.select("*", F.posexplode("rest").alias("place", "item")).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "baskets",
     )

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tillsight.analytics.questions import revenue_profile
 from tillsight.analytics.tally import roll_up
 from tillsight.functions.money import largest_first, money_sum
+from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import leader
+from tillsight.storage.scratch import materialize
+
+# From this number of installments on, the length of a plan is not known.
+UNKNOWN_LENGTH = 999
+# Keeps a quotient that should be whole from being rounded up to the next number.
+ROUNDING_NOISE = 1e-6
 
 # The formulas serve both the report's text, with plain numbers, and the queries, with columns.
 Figure = TypeVar("Figure", float, Column)
@@ -102,27 +109,73 @@ def profit_by_merchant(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) ->
     )
 
 
-def plan_limits(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
-    """Per category, the outcome of allowing at most ``max_installments``, for each length in use.
+def plan_limits(sales: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
+    """Per category, the outcome of allowing at most ``max_installments``: 1, or a length in use.
 
-    The default risk recurs with each installment, and a sale on a longer plan is lost outright. A
-    limit of 1 means cash only. ``is_best`` marks the most profitable limit, the lowest on a tie.
+    The default rate is taken as that of a year's plan, and builds up month by month. A sale on a
+    longer plan moves to the limit if its card can bear that, judged by the largest monthly payment
+    that the card has taken on for any sale; otherwise it is lost. So a limit trades lost sales for
+    fewer defaults. ``is_best`` marks the most profitable one, the lowest on a tie.
     """
     length = F.when(is_plan(), F.col("installments")).otherwise(1)
-    lengths = roll_up(tally.withColumn("installments", length), "category", "installments")
+    sales = materialize(sales.select("customer_id", "category", "revenue", length.alias("length")))
+    means = sales.groupBy("customer_id").agg(F.max(F.expr("revenue / length")).alias("means"))
+    shortest = F.least("length", F.ceil(F.try_divide("revenue", "means") - ROUNDING_NOISE))
+    cells = (
+        lookup(sales, means, "customer_id")
+        .groupBy("category", "length", shortest.alias("shortest"))
+        .agg(money_sum("revenue").alias("revenue"))
+    )
     category = Window.partitionBy("category")
-    allowed = category.orderBy("installments")
-    profit = F.col("revenue") * (terms.gross_margin - terms.loss_rate(_compounded_risk(terms)))
-    outcomes = lengths.select(
-        "category",
-        F.col("installments").alias("max_installments"),
-        F.sum("revenue").over(allowed).alias("kept_revenue"),
-        F.sum(profit).over(allowed).alias("net_profit"),
+    limits = F.array_union(F.collect_set("length").over(category), F.array(F.lit(1)))
+    kept = F.when(F.col("shortest") <= F.col("max_installments"), F.col("revenue")).otherwise(0.0)
+    risk = F.when(is_plan(), terms.compounded_default(F.col("installments") / 12)).otherwise(0.0)
+    profit = kept * (terms.gross_margin - terms.loss_rate(risk))
+    outcomes = (
+        cells.withColumn("limits", limits)
+        .withColumn("max_installments", F.explode("limits"))
+        .withColumn("installments", F.least("length", "max_installments"))
+        .groupBy("category", "max_installments")
+        .agg(money_sum(kept).alias("kept_revenue"), F.sum(profit).alias("net_profit"))
     )
     best_first = category.orderBy(largest_first("net_profit"), "max_installments")
     return outcomes.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
+def receivables(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
+    """Per merchant id and month: what falls due, what defaults take of it, and what is still owed.
+
+    A plan falls due in equal monthly parts from its purchase month on, and any other sale at once.
+    Defaulters pay only the first parts of their plan, so all losses lie in the later ones. Plans of
+    unknown length stand apart under a null ``due_month``. Sales are summed by month and length
+    before they are spread, so the parts multiply those sums and not the sales.
+    """
+    is_known = F.col("parts") < UNKNOWN_LENGTH
+    parts = F.when(is_plan(), F.least("installments", F.lit(UNKNOWN_LENGTH))).otherwise(1)
+    plans = roll_up(tally.withColumn("parts", parts), "merchant_id", "month_start", "parts")
+    numbers = F.sequence(F.lit(1), F.when(is_known, F.col("parts")).otherwise(1))
+
+    number, part = F.col("number"), F.col("revenue") / F.col("parts")
+    beyond_paid = F.greatest(number - F.col("parts") * terms.paid_on_default, F.lit(0.0))
+    loss_rate = (
+        F.when(~is_known, terms.loss_rate(terms.default_rate))
+        .when(F.col("parts") > 1, terms.default_rate * F.least(beyond_paid, F.lit(1.0)))
+        .otherwise(0.0)
+    )
+    due = F.when(is_known, part).otherwise(F.col("revenue"))
+    due_month = F.when(is_known, F.add_months("month_start", number - 1))
+    return (
+        plans.withColumn("number", F.explode(numbers))
+        .groupBy("merchant_id", due_month.alias("due_month"))
+        .agg(
+            F.sum(due).alias("amount_due"),
+            F.sum(due * loss_rate).alias("expected_loss"),
+            F.sum(due * (1 - loss_rate)).alias("expected_cash"),
+            F.sum(F.when(is_known, part * (F.col("parts") - number))).alias("outstanding"),
+        )
+    )
+
+
 def advice_by_subsector(tally: DataFrame, terms: CreditTerms = STANDARD_TERMS) -> DataFrame:
     """Each subsector's best city, category, month and hour, and its margin after defaults.
 

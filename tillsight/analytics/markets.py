@@ -86,7 +86,8 @@ def revenue_levels(tally: DataFrame) -> DataFrame:
         .when(F.grouping("category") == 1, "city")
         .otherwise("category")
     )
-    levels = tally.rollup(*place).agg(
+    per_customer = roll_up(tally, *place, "customer_id")
+    levels = per_customer.rollup(*place).agg(
         level.alias("level"),
         money_sum("revenue").alias("revenue"),
         F.sum("sales_count").alias("sales_count"),

@@ -126,6 +126,11 @@ def installment_limit_by_category(spark: SparkSession, data_dir: str) -> DataFra
     return installments.plan_limits(_tally(spark, data_dir, "category"))
 
 
+def installment_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each merchant's money comes in, what defaults take, and what is still owed."""
+    return installments.receivables(_tally(spark, data_dir))
+
+
 def merchant_installment_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What defaults cost each merchant, and how much cash revenue would replace its plans."""
     return installments.profit_by_merchant(_named_tally(spark, data_dir, "installments"))

@@ -36,7 +36,8 @@ def drift(history: DataFrame, feed: DataFrame) -> DataFrame:
     """How far each attribute's distribution in one tally of single sales is from that in another.
 
     ``stability_index`` is the population stability index: by convention, below 0.1 nothing has
-    changed and above 0.25 much has. ``rising_value`` is the value whose share grew most.
+    changed and above 0.25 much has. ``rising_value`` is the value whose share grew most. Both are
+    null if either side has no sales.
     """
     attributes = {
         "category": F.col("category"),
@@ -53,15 +54,26 @@ def drift(history: DataFrame, feed: DataFrame) -> DataFrame:
         return smoothed / F.sum(smoothed).over(Window.partitionBy("attribute"))
 
     is_new, gain = F.col("is_new"), F.col("after") - F.col("before")
+    has_both = F.least(F.sum("history_sales"), F.sum("feed_sales")) > 0
+    figures = {
+        "stability_index": F.sum(gain * F.log(F.col("after") / F.col("before"))),
+        "rising_value": leader("value", gain),
+        "share_gained": F.max(gain),
+    }
     return (
         sales.toDF("is_new", *attributes)
         .unpivot("is_new", list(attributes), "attribute", "value")
         .groupBy("attribute", "value")
-        .agg(share(~is_new).alias("before"), share(is_new).alias("after"))
+        .agg(
+            F.count_if(~is_new).alias("history_sales"),
+            F.count_if(is_new).alias("feed_sales"),
+            share(~is_new).alias("before"),
+            share(is_new).alias("after"),
+        )
         .groupBy("attribute")
         .agg(
-            F.sum(gain * F.log(F.col("after") / F.col("before"))).alias("stability_index"),
-            leader("value", gain).alias("rising_value"),
-            F.max(gain).alias("share_gained"),
+            F.sum("history_sales").alias("history_sales"),
+            F.sum("feed_sales").alias("feed_sales"),
+            *(F.when(has_both, figure).alias(name) for name, figure in figures.items()),
         )
     )

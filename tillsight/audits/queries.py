@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.analytics.tally import tally_sales
 from tillsight.audits import distortions, feed, raw_rows, thresholds
-from tillsight.quality.sales import sales_with
+from tillsight.quality.sales import sales_of_any_amount, sales_with
 from tillsight.sources.readers import DataDirectory
 
 
@@ -29,7 +29,7 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_bound_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and revenue that each round amount would reject as a lower or an upper bound."""
-    return thresholds.bound_preview(sales_with(_payments(spark, data_dir)))
+    return thresholds.bound_preview(sales_of_any_amount(_payments(spark, data_dir)))
 
 
 def amount_fences_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

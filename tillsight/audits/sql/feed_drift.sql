@@ -19,7 +19,11 @@ WITH sales AS (
            new_count / sum(new_count) OVER (PARTITION BY attribute) AS new_share
     FROM counts
 )
-SELECT attribute, sum((new_share - old_share) * ln(new_share / old_share)) AS stability_index,
-       first(value ORDER BY new_share - old_share DESC, value) AS rising_value,
-       max(new_share - old_share) AS share_gained
+SELECT attribute, sum(old_count - 0.5)::BIGINT AS history_sales,
+       sum(new_count - 0.5)::BIGINT AS feed_sales,
+       if(least(history_sales, feed_sales) > 0,
+          sum((new_share - old_share) * ln(new_share / old_share)), NULL) AS stability_index,
+       if(stability_index IS NULL, NULL,
+          first(value ORDER BY new_share - old_share DESC, value)) AS rising_value,
+       if(stability_index IS NULL, NULL, max(new_share - old_share)) AS share_gained
 FROM shares GROUP BY attribute

@@ -15,8 +15,8 @@ from tillsight.operators.cumulative import exact_quantiles, histogram
 from tillsight.operators.joins import lookup
 from tillsight.storage.scratch import ScratchTable, materialize
 
-# Round amounts from 1 to 500,000 that someone might choose as a bound.
-CANDIDATE_BOUNDS = tuple(step * 10.0**power for power in range(6) for step in (1, 2, 5))
+# Zero and the round amounts from 1 on, as far as a double can tell one cent from the next.
+CANDIDATE_BOUNDS = (0.0, *(step * 10.0**power for power in range(14) for step in (1, 2, 5)))
 
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
 
@@ -30,13 +30,15 @@ def bound_preview(
     """For each candidate ``bound`` on a measure, the sales and revenue up to it and above it.
 
     As a lower bound it would reject the former, and as an upper bound the latter. Sales are first
-    summed into the bands between the bounds, so all candidates are tried in one pass.
+    summed into the bands between the bounds, so all candidates are tried in one pass. An amount
+    that is no sum of money, such as NaN or infinity, counts as a sale but adds no revenue.
     """
+    is_money = F.abs("purchase_amount") <= CANDIDATE_BOUNDS[-1]
     band = F.expr(" + ".join(f"int({measure} > {bound!r}D)" for bound in bounds))
     bands = sales.groupBy(band).agg(
         F.max(measure).alias("largest"),
         F.count("*").alias("sales"),
-        money_sum("purchase_amount").alias("revenue"),
+        money_sum("purchase_amount", where=is_money).alias("revenue"),
     )
     tried = bands.withColumn("bound", F.explode(F.lit([float(bound) for bound in bounds])))
     is_above = F.col("largest") > F.col("bound")
