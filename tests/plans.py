@@ -3,7 +3,8 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -19,6 +20,20 @@ def assert_scales(rows: DataFrame) -> None:
     assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
 
 
+@contextmanager
+def checking_writes() -> Iterator[None]:
+    """Check the plan of every table before it is written; read back, it is just a scan."""
+    begin_write = DataFrameWriter.__init__
+
+    def checked(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert_scales(rows)
+        begin_write(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
 def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
     """Run the plan and return, for each of its shuffles, the bytes sent to each partition."""
     execution = rows._jdf.queryExecution()

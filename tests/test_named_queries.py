@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests import expectations
-from tests.plans import assert_scales
+from tests.plans import assert_scales, checking_writes
 from tillsight.catalog import QUERIES
 
 
@@ -22,13 +22,14 @@ def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with checking_writes():
+        yield {
+            (case["name"], case["data"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["data"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
