@@ -102,8 +102,10 @@ def read_turns(text: Column, template: ChatTemplate = STANDARD_TEMPLATE) -> Colu
 
     def turns_of(halves: Column) -> Column:
         role = template.unescape(F.replace(halves[0], F.lit(template.start))).alias("role")
-        bodies = F.split(halves[1], re.escape(template.next_turn))
-        return F.transform(bodies, lambda body: F.struct(role, template.unescape(body).alias("text")))
+        return F.transform(
+            F.split(halves[1], re.escape(template.next_turn)),
+            lambda body: F.struct(role, template.unescape(body).alias("text")),
+        )
 
     messages = F.array_remove(F.split(text, re.escape(template.end)), "")
     halved = F.transform(messages, lambda message: F.split(message, re.escape(template.message)))

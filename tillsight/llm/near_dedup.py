@@ -121,7 +121,7 @@ def _connect(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         if not groups.metrics["crowded"]:
             return roots
         crowd = _with_component(groups.rows.filter(is_crowded), roots)
-        unsettled = materialize(_in_mixed_groups(crowd))
+        unsettled = materialize(_across_components(crowd, "pivot"))
     if unsettled.isEmpty():
         return roots
     tiles = _block_pairs(_able_to_link(unsettled, texts, similarity), similarity)
@@ -188,10 +188,10 @@ def _blocks_with_pivot(members: DataFrame) -> DataFrame:
     return placed.select("doc_id", F.xxhash64("pivot", "block").alias("tile"))
 
 
-def _in_mixed_groups(members: DataFrame) -> DataFrame:
-    """The members of groups that hold more than one component."""
-    mixed = (F.min("component") < F.max("component")).alias("mixed")
-    return lookup(members, members.groupBy("pivot").agg(mixed).filter("mixed"), "pivot", "left_semi")
+def _across_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose value of ``key`` occurs in more than one component."""
+    mixed = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed"))
+    return lookup(rows, mixed.filter("mixed"), key, "left_semi")
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -210,9 +210,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
     listed = per_text(texts.sparkSession, shingle_lists, "array<long>").alias("shingles")
     with ScratchTable(involved.select("doc_id", "component", listed)) as stored:
         shingles = stored.rows.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-        crossing = (F.min("component") < F.max("component")).alias("crossing")
-        widespread = shingles.groupBy("shingle").agg(crossing).filter("crossing")
-        shared = lookup(shingles, widespread, "shingle", "left_semi").groupBy("doc_id").count()
+        shared = _across_components(shingles, "shingle").groupBy("doc_id").count()
         percent, size, common = similarity.percent, F.col("size"), F.col("count")
         able = (100 * common >= percent * size) & (
             (100 + percent) * common >= percent * (size + _size_at("pivot"))

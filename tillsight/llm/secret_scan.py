@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from math import log2
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -93,7 +94,7 @@ class Scanner:
             for row, match in _matches(texts, f"[{group.characters}]{{{group.window},}}"):
                 if self._is_suspect(match[0], group):
                     found[row].append((group.kind, *match.span()))
-        return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], pa.list_(SPAN))
+        return pa.array([sorted(spans, key=itemgetter(1)) for spans in found], pa.list_(SPAN))
 
     def _is_suspect(self, candidate: str, group: CharacterClass) -> bool:
         if any(re.fullmatch(pattern, candidate) for pattern in self.allow_list):

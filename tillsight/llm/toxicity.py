@@ -48,7 +48,7 @@ def score_toxicity(
 
     ``labels`` gives ``toxic`` as 0 or 1 for some ``doc_id``. Null labels are ignored, and where an
     id has several, 1 prevails. Without examples of both classes nothing is toxic. Null and empty
-    texts get the lowest kind of score, a null language is one more language, and every row is
+    texts are scored like any other, a null language is one more language, and every row is
     scored on its own, whatever its id. No rows give no rows.
     """
     judged = _with_verdict(docs, labels, settings, "score", "threshold")
@@ -69,7 +69,7 @@ def language_thresholds(scored: DataFrame, settings: ToxicitySettings) -> DataFr
     histogram = scored.groupBy(
         "lang", "label", F.floor(F.col("score") * THRESHOLD_STEPS).alias("reached")
     ).count()
-    trials = histogram.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
+    trials = histogram.withColumn("step", F.explode(F.lit(list(range(1, THRESHOLD_STEPS)))))
     wrong = (F.col("reached") >= F.col("step")) != (F.col("label") == 1)
     mistakes = trials.groupBy("lang", (F.col("step") / THRESHOLD_STEPS).alias("threshold")).agg(
         F.sum(F.col("count") * wrong.cast("int")).alias("mistakes")

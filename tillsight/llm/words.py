@@ -70,7 +70,8 @@ class Words(NamedTuple):
         lower = pc.ascii_lower(texts)
         validity, offsets, content = lower.buffers()
         spaced = pa.py_buffer(content.to_pybytes().translate(_PUNCTUATION_TO_SPACE))
-        words = cls.split(pa.Array.from_buffers(lower.type, len(lower), [validity, offsets, spaced]))
+        buffers = [validity, offsets, spaced]
+        words = cls.split(pa.Array.from_buffers(lower.type, len(lower), buffers))
         bare = pc.utf8_trim(pc.utf8_lower(words.distinct), _OUTER_PUNCTUATION)
         return words._replace(distinct=bare)
 
