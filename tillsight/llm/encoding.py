@@ -1,12 +1,11 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
-import json
 from functools import cached_property
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillsight.llm.words import Words, as_bytes, offsets_of, ranges
@@ -15,21 +14,31 @@ TOKEN_ID = np.dtype("<u4")
 # The words whose ids a process remembers; about 150 MB.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 32
-WORDS_PER_CALL = 2048
+
+# A plain word consists of the letters of Latin-1, and may be followed by these marks.
+LETTERS = "".join(c for c in map(chr, [*range(128), *range(0xC0, 0x100)]) if c.isalpha())
+MARKS = ".,;:!?"
+PROBE = f"{LETTERS}{MARKS}  It's\nA  test, of\tthe Shortcut... "
+
+# The ids of some texts, one text after the other, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class TextEncoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A vocabulary that marks word ends drops white space and treats every word alone. With such a
-    one, each distinct word is encoded once and remembered, which is several times faster.
+    A vocabulary that marks word ends usually ignores case and white space, and treats every word
+    alone. If a probe bears that out, each distinct word is encoded once and remembered, and plain
+    words go straight to the tokenizer's model. That is many times faster.
     """
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = bool(json.loads(self._definition)["model"].get("end_of_word_suffix"))
         self._known: dict[bytes, bytes] = {}
 
+    def encode(self, texts: pa.Array) -> Encoded:
+        return self._by_word(texts) if self._treats_words_alone else self._by_text(texts)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -37,35 +46,61 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after the other, and how many each text has."""
-        if not self._by_word:
-            each = [
-                self._tokenizer.encode(text, add_special_tokens=False).ids
-                for text in texts.to_pylist()
-            ]
-            return np.fromiter(chain(*each), TOKEN_ID), np.fromiter(map(len, each), np.int64)
+    @cached_property
+    def _treats_words_alone(self) -> bool:
+        tokenizer, probe = self._tokenizer, pa.array([PROBE])
+        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not marks_ends or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return False
+        return np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """Each letter as the tokenizer hands it to its model."""
+        normalize = self._tokenizer.normalizer.normalize_str
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(c): "".join(part for part, _ in split(normalize(c))) for c in LETTERS}
+
+    def _by_text(self, texts: pa.Array) -> Encoded:
+        return _joined([self._text_ids(text) for text in texts.to_pylist()])
+
+    def _by_word(self, texts: pa.Array) -> Encoded:
         words = Words.split(texts)
-        encoded = self._word_ids(as_bytes(words.distinct))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-        places = ranges(offsets_of(lengths)[words.codes], lengths[words.codes])
-        return np.frombuffer(b"".join(encoded), TOKEN_ID)[places], words.totals(lengths)
-
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            indexes = missing[start : start + WORDS_PER_CALL]
-            for index, ids in zip(indexes, self._encode_words([words[i] for i in indexes])):
-                encoded[index], word = ids, words[index]
-                if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-                    self._known[word] = ids
-        return encoded
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-        return [ids[start:end] for start, end in pairwise(edges.tolist())]
+        parts = Words.split(_marks_apart(words.distinct))
+        encoded = [self._known.get(part) or self._learn(part) for part in as_bytes(parts.distinct)]
+        return _spread(words, _spread(parts, _joined(encoded)))
+
+    def _text_ids(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, TOKEN_ID).tobytes()
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.strip(LETTERS):
+            ids = self._text_ids(text)
+        else:
+            tokens = self._tokenizer.model.tokenize(text.translate(self._spelling))
+            ids = np.array([token.id for token in tokens], TOKEN_ID).tobytes()
+        if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+            self._known[word] = ids
+        return ids
+
+
+def _marks_apart(words: pa.Array) -> pa.Array:
+    """Each plain word in lower case, with a space before its marks; other words as they are."""
+    letters = pc.ascii_rtrim(words, MARKS)
+    is_plain = pc.match_substring_regex(letters, f"^[{LETTERS}]+$")
+    space, marks = pa.scalar(" ", words.type), pc.utf8_ltrim(words, LETTERS)
+    apart = pc.binary_join_element_wise(pc.utf8_lower(letters), marks, space)
+    return pc.if_else(is_plain, apart, words)
+
+
+def _joined(encoded: list[bytes]) -> Encoded:
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.frombuffer(b"".join(encoded), TOKEN_ID), sizes // TOKEN_ID.itemsize
+
+
+def _spread(words: Words, distinct: Encoded) -> Encoded:
+    """The ids of the texts, from those of their distinct words."""
+    ids, counts = distinct
+    return ids[ranges(offsets_of(counts)[words.codes], counts[words.codes])], words.totals(counts)
