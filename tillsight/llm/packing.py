@@ -24,6 +24,7 @@ from tillsight.llm.encoding import TOKEN_ID, TextEncoder
 from tillsight.llm.frames import whole_text
 from tillsight.llm.tasks import ship_library
 from tillsight.llm.words import offsets_of
+from tillsight.session import shuffle_partitions
 
 PIECE_COLUMNS = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -84,7 +85,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, plan: PackingPlan) -> D
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
         return _pack_pool(key[0].as_py(), rows, encoder.value, plan)
 
-    return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, PIECE_COLUMNS)
+    # Pools go to the tasks in turn; by hash, some tasks would get several times their share.
+    pooled = texts.withColumn("pool", pool.cast("int"))
+    dealt = pooled.repartitionById(shuffle_partitions(spark), "pool")
+    return dealt.groupBy("pool").applyInArrow(pack, PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
