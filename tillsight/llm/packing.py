@@ -68,8 +68,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, plan: PackingPlan) -> D
     """Tokenize and pack a corpus; one row per piece, and every token in exactly one piece.
 
     A piece is ``length`` of a document's ``doc_tokens`` tokens from ``start`` on. It lies at
-    ``offset`` in ``sequence_id``, and ``ids`` holds it as little-endian unsigned 32-bit integers.
-    The result does not depend on row order or partitioning.
+    ``offset`` in ``sequence_id``, and ``ids`` holds it as little-endian unsigned 32-bit integers,
+    with the checksum ``ids_crc32``. The result does not depend on row order or partitioning.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed like
     any other, other columns are ignored, and no rows give no rows.
@@ -88,7 +88,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, plan: PackingPlan) -> D
     # Pools go to the tasks in turn; by hash, some tasks would get several times their share.
     pooled = texts.withColumn("pool", pool.cast("int"))
     dealt = pooled.repartitionById(shuffle_partitions(spark), "pool")
-    return dealt.groupBy("pool").applyInArrow(pack, PIECE_COLUMNS)
+    pieces = dealt.groupBy("pool").applyInArrow(pack, PIECE_COLUMNS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

@@ -91,7 +91,7 @@ def packed_pieces(
     """Where every piece of every document lies in the sequences, with a checksum of its ids."""
     docs = corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_PLAN)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return pieces.drop("ids")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
