@@ -108,6 +108,8 @@ def test_the_sample_keeps_to_its_bounds(spark):
     known = literal_table(spark, [row[::2] for row in rows], "doc_id long, label int")
     by_count = toxicity._training_sample(docs, known, ToxicitySettings(sample_docs=9))
     assert by_count["label"].to_pylist() == [0] * 9 + [1] * 9
+    weights = known.select("label", toxicity._class_weight(known, [0] * 30 + [1] * 30))
+    assert_rows(weights.distinct(), [(0, 1.0), (1, 2.0)])
     by_bytes = toxicity._training_sample(docs, known, ToxicitySettings(sample_bytes=2000))
     assert 3000 < sum(len(text.encode()) for text in by_bytes["text"].to_pylist()) <= 4000
 
@@ -122,4 +124,5 @@ def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
     ]
     scored = literal_table(spark, [*rows, ("rare", 1, 0.2)], "lang string, label int, score double")
     expected = [("meek", 0.3), ("loud", 0.85), (None, 0.7), ("rare", 0.7)]
-    assert_rows(language_thresholds(scored, ToxicitySettings()), expected)
+    found = language_thresholds(scored.selectExpr("*", "1 AS weight"), ToxicitySettings())
+    assert_rows(found, expected)

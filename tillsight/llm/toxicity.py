@@ -65,14 +65,14 @@ def drop_toxic(
 
 
 def language_thresholds(scored: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The best ``threshold`` for each ``lang``, from rows with a ``score`` and a ``label``."""
+    """The best ``threshold`` for each ``lang``, from each row's ``score``, ``label``, ``weight``."""
     histogram = scored.groupBy(
         "lang", "label", F.floor(F.col("score") * THRESHOLD_STEPS).alias("reached")
-    ).count()
+    ).agg(F.sum("weight").alias("weight"))
     trials = histogram.withColumn("step", F.explode(F.lit(list(range(1, THRESHOLD_STEPS)))))
     wrong = (F.col("reached") >= F.col("step")) != (F.col("label") == 1)
     mistakes = trials.groupBy("lang", (F.col("step") / THRESHOLD_STEPS).alias("threshold")).agg(
-        F.sum(F.col("count") * wrong.cast("int")).alias("mistakes")
+        F.sum(F.col("weight") * wrong.cast("int")).alias("mistakes")
     )
     straying = F.abs(F.col("threshold") - settings.default_threshold) * settings.prior_mistakes
     best = F.min_by("threshold", F.struct(F.col("mistakes") + straying, "threshold"))
@@ -99,7 +99,9 @@ def _with_verdict(
 
     fitted_on = F.broadcast(spark.createDataFrame(sample.select(["doc_id"])))
     unseen = docs.select("doc_id", "text", "lang").join(fitted_on, "doc_id", "left_anti")
-    scored = unseen.join(known, "doc_id").select("lang", "label", text_score().alias("score"))
+    scored = unseen.join(known, "doc_id").withColumns(
+        {"score": text_score(), "weight": _class_weight(known, classes.tolist())}
+    )
     language, limit = spare_name(docs, "language"), spare_name(docs, "limit")
     thresholds = materialize(language_thresholds(scored, settings).toDF(language, limit))
     return (
@@ -110,6 +112,14 @@ def _with_verdict(
     )
 
 
+def _class_weight(known: DataFrame, sampled: list[int]) -> Column:
+    """Makes up for the sample, which takes a larger part of the rarer class. The least is 1."""
+    totals = known.groupBy("label").count().collect()
+    factors = {label: total / max(total - sampled.count(label), 1) for label, total in totals}
+    least = min(factors.values(), default=1.0)
+    return F.lit([factors.get(label, least) / least for label in (0, 1)])[F.col("label")]
+
+
 def _training_sample(docs: DataFrame, known: DataFrame, settings: ToxicitySettings) -> pa.Table:
     """Whole texts of each class, drawn by a hash of their ids until a bound is reached."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
