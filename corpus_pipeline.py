@@ -2,16 +2,18 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written to the shared folder and read again, so a lost executor costs only the tasks of
-one stage. The operators' docstrings say what becomes of nulls, empty texts and repeated rows; other
-columns pass through every stage but the last, and no rows give no rows.
+one stage. In every stage a null text is an empty one, texts of any length are read whole, and no
+rows give no rows. Further columns, whatever their names, pass through all stages but the last.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.llm.exact_dedup import drop_exact_duplicates
 from tillsight.llm.mixing import mix_documents
 from tillsight.llm.near_dedup import drop_near_duplicates
-from tillsight.llm.packing import pack_documents
+from tillsight.llm.packing import assemble_sequences, pack_documents
 from tillsight.llm.queries import (
     BALANCED_MIX,
     PACKING_PLAN,
@@ -21,31 +23,44 @@ from tillsight.llm.queries import (
     tokenizer_file,
 )
 from tillsight.llm.toxicity import drop_toxic
+from tillsight.session import open_session
 from tillsight.storage.scratch import ScratchTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score at or above the threshold of their language."""
+    """Drop the documents that score at or above the threshold of their language.
+
+    Each row is judged by its own text, whatever its id; a null language is one more language.
+    """
     return drop_toxic(docs, corpus_table(spark, sf_dir, "labels").filter(~is_held_out()))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep one row: that with the largest id."""
+    """Of equal texts, keep one row: that with the largest id, or without one if none has any."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep the document with the smallest id."""
+    """Of each group of similar texts, keep the document with the smallest id.
+
+    Rows without words or without an id all stay, and of rows that share an id only one does.
+    """
     return drop_near_duplicates(docs)
 
 
 def balance_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of sources, languages and topics."""
+    """Sample the documents to the target shares of sources, languages and topics.
+
+    Null is a class of its own, and rows that share an id, or have none, share their random draw.
+    """
     return mix_documents(docs, BALANCED_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, in pieces that are placed in training sequences."""
+    """The token ids of all documents, in pieces that are placed in training sequences.
+
+    An empty text is the end id alone, and every row is packed, whatever its id.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_PLAN)
 
 
@@ -67,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the padded sequences")
+    args = parser.parse_args()
+    pieces = run(open_session("corpus-pipeline"), args.data)
+    assemble_sequences(pieces, PACKING_PLAN.capacity).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
