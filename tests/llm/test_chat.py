@@ -1,5 +1,6 @@
 """Formatting conversations and reading them back. All chat turns here are made up for the tests."""
 
+from hashlib import sha256
 from itertools import groupby
 from random import Random
 
@@ -10,6 +11,7 @@ from tests.llm.corpora import with_clashing_columns
 from tillsight.llm.chat import (
     STANDARD_TEMPLATE,
     ChatTemplate,
+    conversation_digests,
     format_conversations,
     read_loss_text,
     read_turns,
@@ -86,6 +88,15 @@ def test_only_a_very_long_conversation_comes_in_segments(spark):
     assert [row.segment for row in found if row.conv_id == 2] == [None]
 
 
+@pytest.mark.parametrize("segment_turns", [2, 1024])
+def test_digests_do_not_depend_on_the_segments(spark, segment_turns):
+    role = "if(id = 0, 'user', 'assistant') AS role"
+    turns = spark.range(3).selectExpr("7 AS conv_id", "id AS turn", role, "id || '</s>' AS text")
+    found = conversation_digests(format_conversations(turns, segment_turns=segment_turns)).first()
+    listing, loss = b"user\n0</s>\nassistant\n1</s>\nassistant\n2</s>\n", b"1</s>2</s>"
+    assert found[:5] == (7, 3, sha256(listing).hexdigest(), 10, sha256(loss).hexdigest())
+
+
 @pytest.mark.parametrize("reserved", ["<", "a<b", "[\\]", "<|end"])
 def test_control_strings_that_could_be_confused_are_refused(reserved):
     with pytest.raises(ValueError, match="cannot be escaped"):

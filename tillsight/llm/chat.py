@@ -123,6 +123,41 @@ def read_loss_text(
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = STANDARD_TEMPLATE
+) -> DataFrame:
+    """Per conversation, sizes and digests of what is read back from its formatted text, for audits.
+
+    ``turns_sha256`` covers each turn's role and text, each followed by a line break, and
+    ``loss_sha256`` the text under the mask. A conversation of one row is digested where it lies.
+    SHA-256 cannot be computed in parts, so the segments of a very long one are brought together.
+    """
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    read_back = formatted.withColumn("turns", read_turns(F.col("text"), template)).withColumns(
+        {
+            "listing": F.array_join(lines, ""),
+            "loss": read_loss_text(F.col("text"), F.col("loss_spans"), template),
+        }
+    )
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        _digest("listing").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        _digest("loss").alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.sum("n_messages").alias("n_messages"),
+    )
+
+
+def _digest(text: str) -> Column:
+    """Aggregate: the SHA-256 of a text that is whole or comes in segments."""
+    whole = F.col("segment").isNull()
+    parts = F.sort_array(F.collect_list(F.when(~whole, F.struct("segment", text))))
+    return F.coalesce(
+        F.max(F.when(whole, F.sha2(text, 256))), F.sha2(F.array_join(parts[text], ""), 256)
+    )
+
+
 def _with_segment(turns: DataFrame, segment_turns: int) -> DataFrame:
     segment = F.floor(F.col("turn") / segment_turns)
     oversized = join_side(
