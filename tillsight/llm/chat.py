@@ -46,8 +46,14 @@ class ChatTemplate:
 
     @property
     def _opener(self) -> str:
-        """Matches the first character of a control string, escaped or not."""
-        return "|".join(rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
+        """Matches the first character of a control string, escaped or not.
+
+        It starts with one character class, so that ordinary text is passed over quickly.
+        """
+        parts = [(re.escape(control[0]), re.escape(control[1:])) for control in self.controls]
+        openers = "".join(sorted({first for first, _ in parts}))
+        followed = "|".join(rf"(?<={first})(?=\\*+{rest})" for first, rest in parts)
+        return f"[{openers}](?:{followed})"
 
     def escape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._opener, r"$0\\")
