@@ -112,15 +112,16 @@ def drop_near_duplicates(
 def _connect(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a smaller id."""
     copies = join_side(_copies(sets))
-    members = _group_members(sets.join(copies, ["doc_id", "fingerprint"], "left_anti"))
-    sized = members.groupBy("pivot").agg(_blocks_for(F.lit(True), similarity).alias("blocks"))
-    is_crowded = F.col("blocks") > 1
-    with ScratchTable(lookup(members, sized, "pivot"), crowded=F.count_if(is_crowded)) as groups:
-        links = _verify(_blocks_with_pivot(groups.rows), texts, similarity)
+    distinct_sets = sets.join(copies, ["doc_id", "fingerprint"], "left_anti")
+    blocks, is_crowded = _blocks_for(F.lit(True), similarity).alias("blocks"), F.col("blocks") > 1
+    with ScratchTable(_group_members(distinct_sets)) as stored:
+        groups = ScratchTable(stored.rows.groupBy("pivot").agg(blocks), most=F.max("blocks"))
+        members = lookup(stored.rows, groups.rows, "pivot")
+        links = _verify(_blocks_with_pivot(members), texts, similarity)
         roots = _roots(links.union(copies.select("doc_id", "original")))
-        if not groups.metrics["crowded"]:
+        if (groups.metrics["most"] or 0) <= 1:
             return roots
-        crowd = _with_component(groups.rows.filter(is_crowded), roots)
+        crowd = _with_component(members.filter(is_crowded), roots)
         unsettled = materialize(_across_components(crowd, "pivot"))
     if unsettled.isEmpty():
         return roots
