@@ -35,7 +35,7 @@ def test_gradients_are_those_of_the_loss():
         layer[:] = random.normal(0, 0.5, layer.shape)
     texts, labels = ["ka lo mi ren", "", "tu ka"], np.array([1, 0, 0])
     features = network._features(pa.array(" ".join(texts).split()))
-    dense, rows, by_row = network.gradients(features, np.array([4, 0, 2]), labels)
+    dense, rows, by_row = network.gradients(np.split(features, [4, 4]), labels)
     by_embedding = np.zeros(network.embeddings.shape)
     by_embedding[rows] = by_row
 

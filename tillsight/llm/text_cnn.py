@@ -7,6 +7,7 @@ the sum of two rows for the word and one for each of two stems. So its inflectio
 other, and a chance collision passes on only a quarter of another word's meaning.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -75,22 +76,23 @@ class TextCnn:
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         if not all(map(len, classes)):
             return self
-        parts = [
-            (self._features(words.distinct)[words.codes], words.lengths)
-            for words in map(Words.plain, slices(texts))
-        ]
-        features, lengths = (np.concatenate(column) for column in zip(*parts))
-        offsets = offsets_of(lengths)
-        self._start_from_word_counts(features, offsets, labels)
+        lessons = []
+        for words in map(Words.plain, slices(texts)):
+            features = self._features(words.distinct)
+            lessons += [(features, codes) for codes in np.split(words.codes, words.offsets[1:-1])]
+
+        def features_of(text: int) -> np.ndarray:
+            return np.take(*lessons[text], axis=0)
 
+        self._start_from_word_counts(map(features_of, range(len(labels))), labels)
         shape, random = self.shape, np.random.default_rng(self.shape.seed)
         layers = [self.filters, self.filter_bias, self.output, self.output_bias]
         squares = [np.full_like(layer, 1e-4) for layer in layers]
         embedding_squares = np.full(shape.hash_buckets, 1e-4, np.float32)
         for _ in range(shape.steps):
             batch = np.concatenate([random.choice(c, shape.batch_texts // 2) for c in classes])
-            seen = features[ranges(offsets[batch], lengths[batch])]
-            gradients, rows, row_gradients = self.gradients(seen, lengths[batch], labels[batch])
+            seen = [features_of(text) for text in batch]
+            gradients, rows, row_gradients = self.gradients(seen, labels[batch])
             for layer, square, gradient in zip(layers, squares, gradients):
                 square += gradient**2
                 layer -= shape.learning_rate * gradient / np.sqrt(square)
@@ -101,9 +103,10 @@ class TextCnn:
         return self
 
     def gradients(
-        self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray
+        self, texts: Sequence[np.ndarray], labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The gradient of the mean log loss: by dense layer, and by the embeddings it reaches."""
+        features, lengths = np.concatenate(texts), np.array([len(text) for text in texts])
         stream, starts = self._lay_out(features, lengths, blank=BLANK)
         vectors = self._embed(stream)
         responses = self._convolve(vectors)
@@ -155,9 +158,7 @@ class TextCnn:
         hidden = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
         return hidden, (1 + np.tanh((hidden @ self.output + self.output_bias) / 2)) / 2
 
-    def _start_from_word_counts(
-        self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray
-    ) -> None:
+    def _start_from_word_counts(self, texts: Iterable[np.ndarray], labels: np.ndarray) -> None:
         """Start with each word's evidence for class 1 in the first dimension of its embedding.
 
         Max pooling passes a gradient to one window per filter. From a random start that is hardly
@@ -165,8 +166,8 @@ class TextCnn:
         the log ratio of a word's frequencies in the classes, less two standard errors.
         """
         counts = np.zeros((2, self.shape.hash_buckets))
-        for label, (start, end) in zip(labels, pairwise(offsets)):
-            counts[label, features[start:end].ravel()] += 1
+        for features, label in zip(texts, labels, strict=True):
+            counts[label, features.ravel()] += 1
         totals = counts.sum(axis=1, keepdims=True) + 1
         rates = (counts + totals / totals.sum()) / totals
         evidence = np.log(rates[1] / rates[0]) - 2 / np.sqrt(counts[1] + 0.5)
