@@ -8,14 +8,14 @@ threshold, since a model that knows one language less well scores its texts diff
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.frames import join_side, spare_name, whole_text
 from tillsight.llm.tasks import per_text
 from tillsight.llm.text_cnn import Architecture, TextCnn
-from tillsight.operators.ranking import top_per_group
-from tillsight.storage.scratch import materialize
+from tillsight.operators.literals import literal_table
+from tillsight.storage.scratch import ScratchTable, materialize
 
 # Thresholds are multiples of 1 / THRESHOLD_STEPS.
 THRESHOLD_STEPS = 100
@@ -65,7 +65,7 @@ def drop_toxic(
 
 
 def language_thresholds(scored: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The best ``threshold`` for each ``lang``, from each row's ``score``, ``label``, ``weight``."""
+    """The best ``threshold`` per ``lang``, from rows of ``score``, ``label`` and ``weight``."""
     histogram = scored.groupBy(
         "lang", "label", F.floor(F.col("score") * THRESHOLD_STEPS).alias("reached")
     ).agg(F.sum("weight").alias("weight"))
@@ -121,18 +121,26 @@ def _class_weight(known: DataFrame, sampled: list[int]) -> Column:
 
 
 def _training_sample(docs: DataFrame, known: DataFrame, settings: ToxicitySettings) -> pa.Table:
-    """Whole texts of each class, drawn by a hash of their ids until a bound is reached."""
+    """Whole texts of each class, drawn by a hash of their ids, as far as they fit the bounds."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
-    eligible = known.filter(draw >= settings.calibration_share)
-    drawn = top_per_group(eligible, ["label"], [draw, "doc_id"], settings.sample_docs)
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("position"))
-    sample = (
+    eligible, order = known.filter(draw >= settings.calibration_share), [draw, "doc_id"]
+    clean, toxic = (
+        eligible.filter(F.col("label") == label).orderBy(*order).limit(settings.sample_docs)
+        for label in (0, 1)
+    )
+    drawn = (
         docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
-        .filter(F.octet_length("text") <= settings.sample_bytes)
-        .groupBy("label", "position", "doc_id")
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        .withColumn("so_far", so_far)
-        .filter(F.col("so_far") <= settings.sample_bytes)
     )
-    return sample.toArrow().sort_by([("label", "ascending"), ("position", "ascending")])
+    with ScratchTable(drawn) as stored:
+        sizes = stored.rows.select(*order, "label", F.octet_length("text")).collect()
+        room, fitting = [settings.sample_bytes] * 2, []
+        for _, doc_id, label, size in sorted(sizes):
+            if size <= room[label]:
+                room[label] -= size
+                fitting.append((doc_id,))
+        chosen = F.broadcast(literal_table(docs.sparkSession, fitting, "doc_id long"))
+        sample = stored.rows.join(chosen, "doc_id").toArrow()
+    return sample.sort_by([("label", "ascending"), ("doc_id", "ascending")])
