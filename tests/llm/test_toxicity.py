@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows, fetch
+from tests.conftest import given_tables
 from tests.llm.corpora import ODD_ROWS, assert_extras_intact, corpus, prose, with_clashing_columns
 from tillsight.llm import queries, text_cnn, toxicity
 from tillsight.llm.text_cnn import Architecture, TextCnn
@@ -68,16 +69,18 @@ def test_a_score_depends_neither_on_its_batch_nor_on_the_stretches(monkeypatch):
     assert network.scores(pa.array(["", *texts[:20]])) == pytest.approx(alone, abs=1e-5)
 
 
-def test_the_query_is_accurate_on_labels_that_it_has_not_seen(spark, sample_dir):
-    labels = dict(fetch(sample_dir, "SELECT doc_id, toxic FROM labels"))
-    rows = queries.toxicity_scores(spark, sample_dir).collect()
-    assert len(rows) == queries.corpus_table(spark, sample_dir, "documents").count()
+def test_the_query_is_accurate_on_labels_that_it_has_not_seen(spark):
+    # The smaller tables hold out too few labels to tell one false alarm in fifty from none.
+    data_dir = given_tables("sf0.1")
+    labels = dict(fetch(data_dir, "SELECT doc_id, toxic FROM labels"))
+    rows = queries.toxicity_scores(spark, data_dir).collect()
+    assert len(rows) == queries.corpus_table(spark, data_dir, "documents").count()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     clean, toxic = (
         [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
         for label in (0, 1)
     )
-    assert np.mean(toxic) >= 0.7 and np.mean(clean) <= 0.03
+    assert np.mean(toxic) >= 0.85 and np.mean(clean) <= 0.02
 
 
 def test_odd_rows_stay_and_one_insult_deep_in_a_long_text_is_found(spark):
