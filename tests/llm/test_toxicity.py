@@ -69,6 +69,18 @@ def test_a_score_depends_neither_on_its_batch_nor_on_the_stretches(monkeypatch):
     assert network.scores(pa.array(["", *texts[:20]])) == pytest.approx(alone, abs=1e-5)
 
 
+def test_very_long_training_texts_make_batches_of_fewer_texts(monkeypatch):
+    network, batches = TextCnn(Architecture(steps=3)), []
+
+    def counting(texts, labels):
+        batches.append(labels.tolist())
+        return TextCnn.gradients(network, texts, labels)
+
+    monkeypatch.setattr(network, "gradients", counting)
+    network.fit(pa.array([prose(1, 30_000), prose(2, 30_000)]), np.array([0, 1]))
+    assert batches == [[0, 1]] * 3
+
+
 def test_the_query_is_accurate_on_labels_that_it_has_not_seen(spark):
     # The smaller tables hold out too few labels to tell one false alarm in fifty from none.
     data_dir = given_tables("sf0.1")

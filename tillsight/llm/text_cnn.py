@@ -26,7 +26,10 @@ BLANK = 0
 
 @dataclass(frozen=True)
 class Architecture:
-    """The shape of the network and the course of its training."""
+    """The shape of the network and the course of its training.
+
+    A batch has ``batch_texts`` whole texts, or fewer once it has reached ``batch_words`` words.
+    """
 
     hash_buckets: int = 1 << 19
     dimensions: int = 8
@@ -35,6 +38,7 @@ class Architecture:
     filters_per_width: int = 8
     steps: int = 400
     batch_texts: int = 32
+    batch_words: int = 50_000
     learning_rate: float = 0.1
     embedding_rate: float = 0.02
     seed: int = 0
@@ -85,12 +89,15 @@ class TextCnn:
             return np.take(*lessons[text], axis=0)
 
         self._start_from_word_counts(map(features_of, range(len(labels))), labels)
+        lengths = np.array([len(codes) for _, codes in lessons])
         shape, random = self.shape, np.random.default_rng(self.shape.seed)
         layers = [self.filters, self.filter_bias, self.output, self.output_bias]
         squares = [np.full_like(layer, 1e-4) for layer in layers]
         embedding_squares = np.full(shape.hash_buckets, 1e-4, np.float32)
         for _ in range(shape.steps):
-            batch = np.concatenate([random.choice(c, shape.batch_texts // 2) for c in classes])
+            pairs = np.stack([random.choice(c, shape.batch_texts // 2) for c in classes])
+            words_before = offsets_of(lengths[pairs].sum(axis=0))[:-1]
+            batch = pairs[:, words_before < shape.batch_words].ravel()
             seen = [features_of(text) for text in batch]
             gradients, rows, row_gradients = self.gradients(seen, labels[batch])
             for layer, square, gradient in zip(layers, squares, gradients):

@@ -25,13 +25,14 @@ THRESHOLD_STEPS = 100
 class ToxicitySettings:
     """The sample has at most ``sample_docs`` documents and ``sample_bytes`` of text of each class.
 
-    ``calibration_share`` of the labelled documents never enter it. A language's threshold makes the
-    fewest mistakes, where a distance of 1 from ``default_threshold`` counts as ``prior_mistakes``
-    of them: a language with few labels, or none, stays at the default.
+    Texts of over ``longest_sample_bytes``, and ``calibration_share`` of all, never enter it. A
+    language's threshold makes the fewest mistakes, where a distance of 1 from ``default_threshold``
+    counts as ``prior_mistakes`` of them: a language with few labels, or none, stays at the default.
     """
 
     sample_docs: int = 6000
     sample_bytes: int = 24 << 20
+    longest_sample_bytes: int = 1 << 20
     calibration_share: float = 0.15
     default_threshold: float = 0.7
     prior_mistakes: float = 10.0
@@ -138,7 +139,7 @@ def _training_sample(docs: DataFrame, known: DataFrame, settings: ToxicitySettin
         sizes = stored.rows.select(*order, "label", F.octet_length("text")).collect()
         room, fitting = [settings.sample_bytes] * 2, []
         for _, doc_id, label, size in sorted(sizes):
-            if size <= room[label]:
+            if size <= min(room[label], settings.longest_sample_bytes):
                 room[label] -= size
                 fitting.append((doc_id,))
         chosen = F.broadcast(literal_table(docs.sparkSession, fitting, "doc_id long"))
