@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.functions.clock import in_months, touched_months
+from tillsight.functions.clock import month_start, touched_months
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import first_per_key
 from tillsight.storage.files import OwnedFolder
@@ -53,16 +53,17 @@ class KeyedTable:
         """The table as it is now, or some months of it. The next change does not affect it."""
         if not self._pending():
             return self.base.read(months)
-        changes = self.pending_changes()
-        if months is not None:
-            changes = changes.filter(in_months(self.base.month_of, months))
-        latest = first_per_key(changes, self.key, [F.desc("batch_id")]).filter("NOT is_removed")
+        changes = self.pending_changes(months)
         unchanged = _matching(self.base.read(months), changes.select(*self.key), "left_anti")
-        return unchanged.union(latest.select(*self.columns))
+        return unchanged.union(self._latest(changes))
 
     def matching(self, scope: DataFrame, months: Collection[date] | None = None) -> DataFrame:
         """The rows that agree with some row of ``scope`` in all its columns."""
-        return _matching(self.read(months), scope.distinct(), "left_semi")
+        stored, keys = self.base.read(months), scope.distinct()
+        if not self._pending():
+            return _matching(stored, keys, "left_semi")
+        versions = stored.unionByName(self.pending_changes(months), allowMissingColumns=True)
+        return self._latest(_matching(versions, keys, "left_semi"))
 
     def update(
         self,
@@ -87,10 +88,13 @@ class KeyedTable:
         if len(self._pending()) >= self.fold_every:
             self.fold()
 
-    def pending_changes(self) -> DataFrame:
+    def pending_changes(self, months: Collection[date] | None = None) -> DataFrame:
         """The rows written since the last fold, each with its ``batch_id`` and ``is_removed``."""
         ddl = f"{self.base.ddl}, batch_id bigint, is_removed boolean"
-        return self.base.spark.read.schema(ddl).parquet(*self._pending().values())
+        changes = self.base.spark.read.schema(ddl).parquet(*self._pending().values())
+        if months is None:
+            return changes
+        return changes.filter(month_start(self.base.month_of).isin(*months))
 
     def fold(self) -> None:
         """Rewrite the months with pending changes, so that reading them is a plain scan again."""
@@ -116,6 +120,10 @@ class KeyedTable:
     def _last_batch(self) -> int:
         return max(self._pending(), default=self.base.last_batch())
 
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = first_per_key(versions, self.key, [F.desc("batch_id")])
+        return latest.filter("is_removed IS NOT TRUE").select(*self.columns)
+
     def _difference(self, before: DataFrame, after: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.columns if name not in self.key))
         old, new = (
@@ -127,7 +135,7 @@ class KeyedTable:
 
     def _append(self, changes: DataFrame, batch_id: int) -> None:
         folder, written = OwnedFolder(self._changes, f"{batch_id:08d}", False), Observation()
-        stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance")
+        stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         stamped.observe(written, F.count("*").alias("rows")).write.parquet(
             folder.location.path, mode="append"
         )
