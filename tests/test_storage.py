@@ -13,7 +13,7 @@ from tests.compare import assert_rows
 from tillsight.operators.literals import literal_table
 from tillsight.storage.keyed import KeyedTable
 from tillsight.storage.outputs import OutputDirectory
-from tillsight.storage.scratch import ScratchTable, shared_folder
+from tillsight.storage.scratch import ScratchTable, materialize_small, shared_folder
 from tillsight.storage.versioned import VersionedTable
 
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 1) for month in (1, 2, 3))
@@ -39,6 +39,13 @@ def test_a_scratch_table_lies_in_the_shared_folder_and_removes_only_itself(spark
     assert neighbour.rows.count() == 2
 
 
+@pytest.mark.parametrize("size", [0, 3, 4])
+def test_only_a_small_table_is_held_in_memory(spark, size):
+    held = materialize_small(spark.range(size), most_rows=3)
+    assert_rows(held, zip(range(size)))
+    assert bool(held.inputFiles()) == (size > 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

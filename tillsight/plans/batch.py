@@ -28,7 +28,7 @@ from tillsight.sources.readers import read_dataset
 from tillsight.storage.files import Location
 from tillsight.storage.outputs import OutputDirectory
 from tillsight.storage.run_log import RunLog, event
-from tillsight.storage.scratch import materialize
+from tillsight.storage.scratch import materialize, materialize_small
 
 log = logging.getLogger(__name__)
 
@@ -130,8 +130,9 @@ class BatchRun:
 
     def _produce(self, result: Result, tallies: SharedTallies) -> str:
         """Compute a result in full before touching its folder, so the two failures stay apart."""
+        keep = materialize if result.grows else materialize_small
         try:
-            rows = self._computed[result.name] = materialize(tallies.compute(result))
+            rows = self._computed[result.name] = keep(tallies.compute(result))
         except Exception:
             log.exception("Could not compute %s; going on with the other results", result.name)
             return "query_failed"

@@ -34,13 +34,17 @@ SALE_COLUMNS = (
 
 @dataclass(frozen=True)
 class Result:
-    """An output table. ``compute`` takes a tally by ``dimensions`` and, if ``named``, merchant."""
+    """An output table. ``compute`` takes a tally by ``dimensions`` and, if ``named``, merchant.
+
+    ``grows`` says that it has more rows the more merchants there are.
+    """
 
     name: str
     compute: Callable[[DataFrame], DataFrame]
     dimensions: tuple[str, ...]
     order: Callable[[], list[Column | str]]
     named: bool = False
+    grows: bool = False
     report_rows: int = 20
 
     def in_order(self, rows: DataFrame) -> DataFrame:
@@ -65,6 +69,7 @@ def standard_results(
             dimensions=questions.MONTHLY_MARKET,
             order=lambda: ["month", "city_id", largest_first("purchase_total"), "merchant"],
             named=True,
+            grows=True,
             report_rows=30,
         ),
         Result(
@@ -73,6 +78,7 @@ def standard_results(
             dimensions=("state_id",),
             order=lambda: [F.desc("average_amount"), "merchant", "state_id"],
             named=True,
+            grows=True,
         ),
         Result(
             "question_3",

@@ -187,8 +187,9 @@ class Delivery:
         by_line = lines.select("file_name", fields.alias("fields"))
         if not self._exceptions.metrics["spanning"]:
             return by_line
-        spanning = exceptions.filter(~_is_refused()).select("file_name")
-        return by_line.union(lookup(self.whole_records, spanning, "file_name", "left_semi"))
+        # Named outright, so that no other file is opened. Spark holds the list of all files anyway.
+        spanning = [file.file_name for file in exceptions.filter(~_is_refused()).collect()]
+        return by_line.union(self.whole_records.filter(F.col("file_name").isin(spanning)))
 
 
 def _is_refused() -> Column:

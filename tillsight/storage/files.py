@@ -84,8 +84,10 @@ class OwnedFolder:
             self.location._file_system.deleteOnExit(self.location._hadoop_path)
 
     def retain(self) -> None:
-        """Let a temporary folder outlast the application after all."""
-        self.location._file_system.cancelDeleteOnExit(self.location._hadoop_path)
+        """Let the folder outlast the application after all, even if it lies in a temporary one."""
+        file_system, path = self.location._file_system, self.location._hadoop_path
+        file_system.cancelDeleteOnExit(path)
+        file_system.cancelDeleteOnExit(path.getParent())
 
     def discard(self) -> None:
         file_system, path = self.location._file_system, self.location._hadoop_path

@@ -83,3 +83,11 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several later uses."""
     return ScratchTable(rows).rows
+
+
+def materialize_small(rows: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """Like ``materialize``, but a table of at most ``most_rows`` is held in memory instead."""
+    first = rows.limit(most_rows + 1).toArrow()
+    if first.num_rows > most_rows:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(first, rows.schema).coalesce(1)
