@@ -2,6 +2,7 @@
 
 import csv
 import json
+import logging
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import merchant, payment, write_data_directory
+from tests.compare import assert_rows
 from tests.plans import configured
 from tillsight.plans import queries
 from tillsight.plans.batch import BatchRun, BatchSettings
@@ -131,6 +133,17 @@ def test_a_report_that_cannot_be_written_costs_no_result(spark, settings):
     assert statuses == {"question_3": "written", "report": "write_failed"}
 
 
+def test_the_steps_are_logged_even_where_logging_is_switched_off(spark, settings):
+    logging.disable()
+    try:
+        run = BatchRun(spark, settings, {"question_3": standard_results()["question_3"]}).run()
+    finally:
+        logging.disable(logging.NOTSET)
+    counted = run.run_log.read().select("subject", "level", "row_count").dropna()
+    expected = [("quarantine_malformed", "WARNING", 1), ("quarantine_denied", "INFO", 1)]
+    assert_rows(counted, [*expected, ("sales", "INFO", 3)])
+
+
 def test_a_log_kept_elsewhere_tells_why_a_run_stopped(spark, settings, tmp_path, monkeypatch):
     def fail(*arguments) -> None:
         raise OSError("made-up outage")

@@ -27,7 +27,7 @@ from tillsight.sources.datasets import MERCHANTS, TRANSACTIONS
 from tillsight.sources.readers import read_dataset
 from tillsight.storage.files import Location
 from tillsight.storage.outputs import OutputDirectory
-from tillsight.storage.run_log import RunLog, event
+from tillsight.storage.run_log import RunLog, log_event
 from tillsight.storage.scratch import materialize, materialize_small
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,7 @@ class BatchRun:
         with self.run_log.recording():
             self._write_report()
             failures = sum(status != "written" for status in self.statuses.values())
-            log.info("Job complete; %d outputs failed", failures, extra=event("complete", "job"))
+            log_event(logging.INFO, f"Job complete; {failures} outputs failed", "complete", "job")
         return self
 
     def write_tables(self, *wanted: str) -> None:
@@ -113,7 +113,7 @@ class BatchRun:
         self.counts = screening.counts
         log.info("Rows by disposition: %s", self.counts)
         if clean := self.counts["clean"]:
-            log.info("%d rows are clean sales", clean, extra=event("clean", "sales", clean))
+            log_event(logging.INFO, f"{clean} rows are clean sales", "clean", "sales", clean)
         else:
             warn_of_no_sales()
 

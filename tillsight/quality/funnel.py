@@ -21,7 +21,7 @@ from tillsight.quality.sales import deduplicate
 from tillsight.session import concurrently
 from tillsight.sources.datasets import TRANSACTIONS
 from tillsight.storage.outputs import OutputDirectory
-from tillsight.storage.run_log import event
+from tillsight.storage.run_log import log_event
 from tillsight.storage.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
@@ -138,8 +138,7 @@ def write_quarantine(
         if count:
             # Denials are ordinary business; the other kinds point to a fault in the source.
             level = logging.INFO if disposition == "denied" else logging.WARNING
-            facts = event("quarantined", folder, count)
-            log.log(level, "%d rows go to %s", count, folder, extra=facts)
+            log_event(level, f"{count} rows go to {folder}", "quarantined", folder, count)
             return output.publish(folder, rejects(disposition))
         if output.holds(folder):
             output.write(folder, rejects(disposition))

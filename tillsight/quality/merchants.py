@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import first_per_key
-from tillsight.storage.run_log import event
+from tillsight.storage.run_log import log_event
 from tillsight.storage.scratch import ScratchTable
 
-log = logging.getLogger(__name__)
-
 # How far the list repeats itself, as aggregates over one row per id.
 ID_AUDIT = {
     "total_rows": "coalesce(sum(records), 0)",
@@ -51,14 +49,12 @@ def store_merchant_names(merchants: DataFrame) -> ScratchTable:
         (F.min("merchant_name") != F.max("merchant_name")).alias("names_differ"),
     )
     names = ScratchTable(ids, **{figure: F.expr(sql) for figure, sql in ID_AUDIT.items()})
-    if names.metrics["duplicate_rows"]:
-        log.warning(
-            "Merchant ids repeat: %(total_rows)d rows for %(unique_ids)d ids, so "
-            "%(duplicate_rows)d are surplus; %(repeated_ids)d ids repeat, "
-            "%(conflicting_ids)d of them under different names",
-            names.metrics,
-            extra=event("repeated_ids", "merchants", names.metrics["duplicate_rows"]),
-        )
+    if surplus := names.metrics["duplicate_rows"]:
+        message = (
+            "Merchant ids repeat: {total_rows} rows for {unique_ids} ids, so {duplicate_rows} are "
+            "surplus; {repeated_ids} ids repeat, {conflicting_ids} of them under different names"
+        ).format(**names.metrics)
+        log_event(logging.WARNING, message, "repeated_ids", "merchants", surplus)
     return names
 
 

@@ -22,9 +22,7 @@ from tillsight.quality.rules import (
     is_complete,
 )
 from tillsight.sources.datasets import MERCHANTS, TRANSACTIONS
-from tillsight.storage.run_log import event
-
-log = logging.getLogger(__name__)
+from tillsight.storage.run_log import log_event
 
 
 def split(rows: DataFrame, rule: Column) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +97,7 @@ def enrich(transactions: DataFrame, names: DataFrame) -> DataFrame:
 
 def warn_of_no_sales() -> None:
     message = "No payment passed the quality rules; every result will be empty"
-    log.warning(message, extra=event("clean", "sales", 0))
+    log_event(logging.WARNING, message, "clean", "sales", 0)
 
 
 def analysis_dataset(

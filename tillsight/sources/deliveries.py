@@ -28,7 +28,7 @@ from tillsight.sources.csv_fields import (
     typed_field,
 )
 from tillsight.sources.datasets import LINE_ARCHIVE, Dataset, MissingColumnsError
-from tillsight.storage.run_log import event
+from tillsight.storage.run_log import log_event
 from tillsight.storage.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
@@ -131,8 +131,8 @@ class Delivery:
         if table.metrics["refused"]:
             table.retain()
             for file in table.rows.filter(_is_refused()).toLocalIterator():
-                facts = event("refused_file", file.file_name)
-                log.warning("Refused %s file %s: %s", *file[:3], extra=facts)
+                message = f"Refused {file.dataset} file {file.file_name}: {file.status}"
+                log_event(logging.WARNING, message, "refused_file", file.file_name)
             log.warning("The refused files are listed in %s", table.path)
         return table
 

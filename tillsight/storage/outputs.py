@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.storage.files import Location
-from tillsight.storage.run_log import event
-
-log = logging.getLogger(__name__)
+from tillsight.storage.run_log import log_event
 
 # CSV as other tools expect it: inner quotes doubled, outer spaces kept, times to the microsecond.
 CSV_DIALECT = {
@@ -55,10 +53,10 @@ class OutputDirectory:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as stored."""
         self.write(name, rows)
-        log.info("Saved %s in %s", name, self.location.path, extra=event("saved", name))
+        log_event(logging.INFO, f"Saved {name} in {self.location.path}", "saved", name)
         return self.read(name, rows.schema)
 
     def write_document(self, name: str, text: str) -> None:
         """Replace the UTF-8 text file ``name``."""
         (self.location / name).write_text(text)
-        log.info("Saved %s in %s", name, self.location.path, extra=event("saved", name))
+        log_event(logging.INFO, f"Saved {name} in {self.location.path}", "saved", name)

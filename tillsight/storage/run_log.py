@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from tillsight.storage.files import Location
 
+log = logging.getLogger(__name__)
+
 RECORD_DDL = (
     "time timestamp, level string, message string, event string, subject string, row_count bigint"
 )
@@ -21,9 +23,13 @@ RECORD_DDL = (
 _current_log: ContextVar["RunLog | None"] = ContextVar("run_log", default=None)
 
 
-def event(name: str, subject: str, row_count: int | None = None) -> dict:
-    """The ``extra`` of a log call that reports a step of a job, for reading by machine."""
-    return {"facts": {"event": name, "subject": subject, "row_count": row_count}}
+def log_event(
+    level: int, message: str, event: str, subject: str, row_count: int | None = None
+) -> None:
+    """Report a step of a job. It enters the current run's log however logging is configured."""
+    if run_log := _current_log.get():
+        run_log.add(level, message, event=event, subject=subject, row_count=row_count)
+    log.log(level, "%s", message, extra={"is_event": True})
 
 
 class RunLog(logging.Handler):
@@ -34,11 +40,14 @@ class RunLog(logging.Handler):
         self.location = location
         self._lines: list[str] = []
 
+    def add(self, level: int, message: str, **facts: object) -> None:
+        time = datetime.now(UTC).isoformat(timespec="milliseconds")
+        entry = {"time": time, "level": logging.getLevelName(level), "message": message, **facts}
+        self._lines.append(json.dumps(entry, ensure_ascii=False))
+
     def emit(self, record: logging.LogRecord) -> None:
-        if _current_log.get() is self:
-            time = datetime.fromtimestamp(record.created, UTC).isoformat(timespec="milliseconds")
-            entry = {"time": time, "level": record.levelname, "message": self.format(record)}
-            self._lines.append(json.dumps(entry | getattr(record, "facts", {}), ensure_ascii=False))
+        if _current_log.get() is self and not hasattr(record, "is_event"):
+            self.add(record.levelno, self.format(record))
 
     @contextmanager
     def listening(self) -> Iterator[None]:
@@ -61,7 +70,7 @@ class RunLog(logging.Handler):
             try:
                 yield
             except Exception:
-                logging.getLogger(__name__).exception("The job has stopped")
+                log.exception("The job has stopped")
                 raise
             finally:
                 self.location.write_text("".join(f"{line}\n" for line in self._lines))
