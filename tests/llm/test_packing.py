@@ -130,3 +130,15 @@ def test_no_rows_give_no_rows_and_senseless_plans_are_refused(spark, tokenizer_f
     assert pack_documents(corpus(spark, []), tokenizer_file, PackingPlan(8, 1)).collect() == []
     with pytest.raises(ValueError, match="must be positive"):
         PackingPlan(0, 1)
+
+
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_pools(spark, tokenizer_file, ids_of):
+    rows = [(None, prose(0, 5))] * 1500 + [(n, prose(n, 5)) for n in range(1, 1500)]
+    plan = PackingPlan(64, end_id=1, pool_bytes=20_000)
+    pieces = pack_documents(corpus(spark, rows), tokenizer_file, plan).collect()
+    tokens = Counter()
+    for piece in pieces:
+        tokens[piece.doc_id] += piece.length
+    assert tokens == {i: copies * len(ids_of(text)) for (i, text), copies in Counter(rows).items()}
+    pools = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    assert max(pools.values()) < 1.5 * len(rows) / len(pools)

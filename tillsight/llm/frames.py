@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import broadcast_limit
+from tillsight.session import broadcast_limit, shuffle_partitions
 from tillsight.storage.scratch import ScratchTable
 
 # So many rows of a few fixed-width columns take some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# The copies of one row that a task makes at a time.
+COPIES_PER_RUN = 1024
 
 
 def whole_text() -> Column:
@@ -32,3 +34,16 @@ def join_side(keys: DataFrame) -> DataFrame:
     stored = ScratchTable(keys.hint("rebalance"), size=F.count("*"))
     small = stored.metrics["size"] <= BROADCAST_ROWS and broadcast_limit(keys.sparkSession) >= 0
     return F.broadcast(stored.rows) if small else stored.rows
+
+
+def each_copy(counted: DataFrame) -> DataFrame:
+    """Every row ``count`` times, numbered from 0 in ``copy``; many tasks share a large count.
+
+    Counting equal rows and numbering them in this way lets a shuffle spread them, and unlike a
+    random salt the numbers are the same when a task is retried.
+    """
+    first, last = F.col("copy"), F.col("count") - 1
+    runs = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN))))
+    run = F.sequence(first, F.least(first + COPIES_PER_RUN - 1, last))
+    spread = runs.repartition(shuffle_partitions(counted.sparkSession), *runs.columns)
+    return spread.withColumn("copy", F.explode(run))

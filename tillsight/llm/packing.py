@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.encoding import TOKEN_ID, TextEncoder
-from tillsight.llm.frames import whole_text
+from tillsight.llm.frames import each_copy, join_side, whole_text
 from tillsight.llm.tasks import ship_library
 from tillsight.llm.words import offsets_of
 from tillsight.session import shuffle_partitions
+from tillsight.storage.scratch import ScratchTable
 
 PIECE_COLUMNS = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -78,16 +79,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, plan: PackingPlan) -> D
     ship_library(spark)
     encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_file))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    # A row weighs something even without text, so that a pool never holds too many of them.
-    total = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ceil(total / plan.pool_bytes)))
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
         return _pack_pool(key[0].as_py(), rows, encoder.value, plan)
 
     # Pools go to the tasks in turn; by hash, some tasks would get several times their share.
-    pooled = texts.withColumn("pool", pool.cast("int"))
-    dealt = pooled.repartitionById(shuffle_partitions(spark), "pool")
+    dealt = _with_pool(texts, plan.pool_bytes).repartitionById(shuffle_partitions(spark), "pool")
     pieces = dealt.groupBy("pool").applyInArrow(pack, PIECE_COLUMNS)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
@@ -154,6 +151,24 @@ def balance(doc_tokens: Sequence[int], plan: PackingPlan) -> Iterator[Placement]
             heappush(waiting, (length - room, cost + plan.cost(length), sequence))
 
 
+def _with_pool(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """Add each row's ``pool``, by its hash. Repeats that would overfill one go to many."""
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    # A row weighs something even without text, so that a pool never holds too many of them.
+    sizes = keyed.groupBy("key").agg(
+        F.sum(F.octet_length("text") + 64).alias("bytes"), F.count("*").alias("rows")
+    )
+    is_heavy = (F.col("rows") > 1) & (F.col("bytes") > pool_bytes)
+    heavy = ScratchTable(sizes, keep=is_heavy, keys=F.count_if(is_heavy), total=F.sum("bytes"))
+    if heavy.metrics["keys"]:
+        keys = join_side(heavy.rows.select("key"))
+        copies = each_copy(keyed.join(keys, "key", "left_semi").groupBy(*keyed.columns).count())
+        rekeyed = copies.select("doc_id", "text", F.xxhash64("key", "copy").alias("key"))
+        keyed = keyed.join(keys, "key", "left_anti").unionByName(rekeyed)
+    pools = ceil((heavy.metrics["total"] or 1) / pool_bytes)
+    return keyed.select("doc_id", "text", F.pmod("key", F.lit(pools)).cast("int").alias("pool"))
+
+
 def _pack_pool(pool: int, rows: pa.Table, encoder: TextEncoder, plan: PackingPlan) -> pa.Table:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, counts = encoder.encode(rows["text"].combine_chunks())
