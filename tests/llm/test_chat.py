@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import with_clashing_columns
+from tests.plans import configured
 from tillsight.llm.chat import (
     STANDARD_TEMPLATE,
     ChatTemplate,
@@ -88,6 +89,19 @@ def test_only_a_very_long_conversation_comes_in_segments(spark):
     assert [row.segment for row in found if row.conv_id == 2] == [None]
 
 
+def test_tied_unnumbered_and_repeated_turns_cannot_overfill_a_segment(spark):
+    said = [(0, "user", "first"), *[(1, "assistant", "again")] * 1100]
+    said += [(number, "user", f"{n:03}") for number in (1, None) for n in range(150)]
+    rows = [(conv_id, *turn) for conv_id in (1, None) for turn in said] + [(2, 0, "user", "short")]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = round_trip(spark, Random(5).sample(rows, len(rows)), segment_turns=50)
+    for conv_id in (1, None):
+        segments = sorted((row.segment, row.turns) for row in found if row.conv_id == conv_id)
+        assert [turn for _, turns in segments for turn in turns] == [turn[1:] for turn in said]
+        assert [len(turns) for _, turns in segments] == [50] * 28 + [1]
+    assert [row.segment for row in found if row.conv_id == 2] == [None]
+
+
 @pytest.mark.parametrize("segment_turns", [2, 1024])
 def test_digests_do_not_depend_on_the_segments(spark, segment_turns):
     role = "if(id = 0, 'user', 'assistant') AS role"

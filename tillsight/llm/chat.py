@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.frames import join_side, whole_text
+from tillsight.llm.frames import each_copy, join_side, whole_text
+from tillsight.operators.cumulative import with_running_weight
+from tillsight.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -74,23 +76,23 @@ def format_conversations(
     code points (from 0, end exclusive) that hold the trained roles' texts and nothing else.
 
     A conversation is one row with a null ``segment``. One of more than ``segment_turns`` rows is
-    never gathered in one place: it comes as ascending segments of that many turn numbers, each a
-    well-formed text of its own.
+    never gathered in one place: it comes as ascending segments of at most that many turns, however
+    they are numbered, and each is a well-formed text of its own.
 
     Null texts and roles are empty. Turns without a number come last, and ties are ordered by role
     and text. Repeated rows are repeated turns, and rows without a ``conv_id`` are one conversation.
     Other columns are ignored, and no rows give no rows.
     """
-    turn = F.struct(
+    said = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
     return (
-        _with_segment(turns.select("conv_id", "turn", "role", "text"), segment_turns)
+        _with_segment(turns.select("conv_id", said.alias("said")), segment_turns)
         .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(F.sort_array(F.collect_list("said")).alias("turns"))
         .withColumn("messages", _merge_same_role(F.col("turns")))
         .withColumn("pieces", _render(F.col("messages"), template))
         .select(
@@ -165,16 +167,34 @@ def _digest(text: str) -> Column:
 
 
 def _with_segment(turns: DataFrame, segment_turns: int) -> DataFrame:
-    segment = F.floor(F.col("turn") / segment_turns)
-    oversized = join_side(
-        turns.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(F.count("*").alias("rows"), F.coalesce(F.max(segment) + 1, F.lit(0)).alias("last"))
-        .filter(F.col("rows") > segment_turns)
+    """Cut long conversations by turn number, or by position where ties would overfill a segment."""
+    segment = F.floor(F.col("said.turn") / segment_turns)
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id"), segment.alias("segment")).count()
+    shapes = sizes.groupBy("long_id").agg(
+        F.sum("count").alias("rows"),
+        F.coalesce(F.max("segment") + 1, F.lit(0)).alias("last"),
+        (F.max("count") > segment_turns).alias("crowded"),
     )
+    oversized = join_side(shapes.filter(F.col("rows") > segment_turns))
     marked = turns.join(oversized, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    return marked.withColumn(
-        "segment", F.when(F.col("rows").isNotNull(), F.coalesce(segment, "last"))
+    own = F.when(F.col("rows").isNotNull(), F.coalesce(segment, "last")).alias("segment")
+    by_number = marked.filter(~F.col("crowded").eqNullSafe(True)).select(*turns.columns, own)
+    if oversized.filter("crowded").isEmpty():
+        return by_number
+    placed = _with_position(marked.filter("crowded"))
+    by_position = placed.select(*turns.columns, F.floor(F.col("position") / segment_turns))
+    return by_number.union(by_position)
+
+
+def _with_position(turns: DataFrame) -> DataFrame:
+    """Number the turns of each conversation from 0; every task sorts one range of them."""
+    counted = turns.groupBy("conv_id", "said").count().repartitionByRange("conv_id", "said")
+    # Inside a struct, a null id is a join key like any other.
+    ranged = materialize(
+        counted.withColumns({"owner": F.struct("conv_id"), "range": F.spark_partition_id()})
     )
+    placed = with_running_weight(ranged, ["owner"], F.col("range"), ["said"], "count")
+    return each_copy(placed).withColumn("position", F.col("weight_before") + F.col("copy"))
 
 
 def _merge_same_role(turns: Column) -> Column:
