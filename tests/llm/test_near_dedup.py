@@ -94,6 +94,20 @@ def test_a_large_family_and_a_common_passage_cost_few_comparisons_per_document(s
     assert max(placed) < 50 and sum(placed) < 6 * len(rows)
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark, monkeypatch):
+    rows = [(2, prose(1))] * 2000 + [(1, f"{prose(1)} and more"), (3, prose(3))]
+    verify, compared = near_dedup._verify, []
+
+    def counting(tiles, texts, similarity):
+        compared.append(texts.count())
+        return verify(tiles, texts, similarity)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    found = near_duplicate_groups(corpus(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert_rows(found, [(1, 1, 1), (2, 1, 2000), (3, 3, 1)])
+    assert compared == [3]
+
+
 def test_odd_rows_have_a_defined_fate(spark):
     docs = with_clashing_columns(corpus(spark, ODD_ROWS))
     expected = [(i, len(shingles(text)), 6 if i == 7 else i, i != 7) for i, text in ODD_ROWS]

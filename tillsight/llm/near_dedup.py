@@ -79,7 +79,8 @@ def near_duplicate_groups(
     )
     sketches = materialize(texts.withColumn("sketch", sketch).select("doc_id", "sketch.*"))
     sets = sketches.filter(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    return _with_component(sketches, _connect(sets, texts, similarity)).select(
+    roots = _connect(sets, _without_repeats(texts, sets), similarity)
+    return _with_component(sketches, roots).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),
@@ -109,6 +110,15 @@ def drop_near_duplicates(
     return staying.union(chosen.drop(position))
 
 
+def _without_repeats(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each text once per id, so that repeats cannot overfill a block. Only they are shuffled."""
+    ids = join_side(sets.groupBy("doc_id").count().filter(F.col("count") > 1).drop("count"))
+    if ids.isEmpty():
+        return texts
+    repeated = texts.join(ids, "doc_id", "left_semi")
+    return texts.join(ids, "doc_id", "left_anti").union(repeated.distinct())
+
+
 def _connect(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a smaller id."""
     copies = join_side(_copies(sets))
