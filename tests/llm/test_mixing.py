@@ -5,11 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_intact, corpus, prose, with_clashing_columns
-from tillsight.llm import queries
+from tests.plans import NO_BROADCAST, checking_writes, configured
+from tillsight.llm import mixing, queries
 from tillsight.llm.mixing import Recipe, Tempered, mix_documents, mixing_decisions, rake
 from tillsight.llm.topics import length_and_topic
 from tillsight.operators.literals import literal_table
@@ -59,10 +61,42 @@ def test_a_class_that_is_too_small_gives_all_it_has(outline):
     assert (expected["news"], expected.total()) == approx((held["news"], held.total() / 2))
 
 
-def test_values_beyond_the_largest_are_raked_together_to_the_sum_of_their_weights(outline):
-    rows = mixing_decisions(outline, Recipe({"source": Tempered(0, classes=1)}, 0.2), "n").collect()
-    assert shares(tokens_by(rows, "source", "probability"))["web"] == approx(0.25)
-    assert len({row.probability for row in rows}) == 2
+def test_every_tempered_value_and_null_is_raked_to_a_share_of_its_own(outline):
+    rows = mixing_decisions(outline, Recipe({"source": Tempered(0)}, 0.1), "n").collect()
+    assert [*shares(tokens_by(rows, "source", "probability")).values()] == approx([0.25] * 4)
+    assert len({row.probability for row in rows}) == 4
+
+
+def test_each_of_a_thousand_unequal_sources_gets_its_share(spark):
+    rows = spark.range(4000).selectExpr(
+        *("id AS doc_id", "nullif(id % 1000, 999) AS source", "if(id < 1000, 'fr', 'en') AS lang"),
+        *("'x' AS topic", "if(id % 1000 < 500, 250000, 2500) AS n"),
+    )
+    found = mixing_decisions(rows, queries.BALANCED_MIX, "n").collect()
+    wanted = dict.fromkeys(range(500), 596_000) | dict.fromkeys([*range(500, 999), None], 10_000)
+    assert tokens_by(found, "source", "probability") == approx(wanted)
+    assert all(row.selected for row in found if row.n == 2500)
+
+
+def test_raking_in_spark_tables_gives_what_raking_in_memory_does(spark, outline, monkeypatch):
+    topic = F.when(F.col("doc_id") % 9 > 0, F.col("topic")).when(F.isnull("source"), "x")
+    rows = with_clashing_columns(outline.withColumn("theme", topic))
+    recipe = Recipe({"source": Tempered(0), "theme": {"x": 3, "y": 2, "absent": 1}}, 0.25)
+    expected = dict(mixing_decisions(rows, recipe, "n").select("doc_id", "probability").collect())
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    with configured(spark, NO_BROADCAST), checking_writes():
+        found = mixing_decisions(rows, recipe, "n").collect()
+    assert {row.doc_id: row.probability for row in found} == approx(expected, abs=1e-9)
+    assert len(found) == len(expected) and {0, 1} < set(expected.values())
+    assert_extras_intact(found)
+
+
+def test_documents_of_very_many_sources_keep_their_columns(spark):
+    rows = [(n, prose(n, 3), None, str(n)) for n in range(1500)]
+    docs = with_clashing_columns(corpus(spark, rows))
+    kept = mix_documents(docs, Recipe({"source": Tempered(0), "topic": Tempered(1)}, keep_share=1))
+    assert kept.columns == docs.columns
+    assert_rows(kept, docs.collect())
 
 
 def test_raking_keeps_the_odds_ratio_and_reports_a_contradiction(caplog):

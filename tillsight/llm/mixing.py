@@ -3,38 +3,45 @@
 Spark sums the tokens of every combination of classes. Iterative proportional fitting (raking) then
 finds a factor for each class: dimension by dimension, it scales the factors so that the expected
 tokens meet that dimension's targets, until all are met together. A document is kept with the
-product of its classes' factors as its probability, capped at 1. Texts are neither shuffled nor
-joined, so a source that holds most of them is no hot key.
+product of its classes' factors as its probability, capped at 1. Texts stay where they lie unless
+the combinations are too many to broadcast, and then a hot one is split over many tasks.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.frames import spare_name
+from tillsight.llm.frames import join_side, spare_name
 from tillsight.llm.topics import length_and_topic
-from tillsight.storage.scratch import ScratchTable
+from tillsight.operators.joins import lookup
+from tillsight.operators.literals import literal_table
+from tillsight.storage.scratch import ScratchTable, materialize
 
 log = logging.getLogger(__name__)
 
 MAX_SWEEPS = 2000
 TOLERANCE = 1e-7
+# These choose only where the work is done. Up to so many combinations are raked in memory and not
+# as Spark tables, and up to so many probabilities are written into the plan and not joined.
+CELLS_IN_MEMORY = 100_000
+CELLS_IN_PLAN = 1000
+
+MISSED_TARGET = "The targets cannot all be met; one is missed by %.0f tokens"
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Weigh each value by its tokens to the power ``exponent``: 1 is as it is, and 0 all equal.
 
-    The ``classes`` largest values get a factor each. The others are raked as one class, to the sum
-    of their weights, which bounds the table of combinations however many values there are.
+    Every value has a target and a factor of its own, however many there are, and so has null.
     """
 
     exponent: float
-    classes: int = 250
 
 
 @dataclass(frozen=True)
@@ -64,7 +71,9 @@ def mixing_decisions(rows: DataFrame, recipe: Recipe, tokens: str) -> DataFrame:
     The draw is a hash of ``doc_id`` and the seed, so it is the same on every run and retry, and for
     all rows that share an id or have none. Null ``tokens`` count as 0, and no rows give no rows.
     """
-    weighed = rows.withColumn("probability", _probability(rows, recipe, tokens))
+    chance = spare_name(rows, "chance")
+    weighed = _with_probability(rows, recipe, tokens, chance)
+    weighed = weighed.withColumn("probability", F.col(chance)).drop(chance)
     return weighed.withColumn("selected", _draw(recipe.seed) < F.col("probability"))
 
 
@@ -73,12 +82,13 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Their words stand for their tokens, and a target named ``topic`` is the topic of their text.
     """
-    profile = spare_name(docs, "profile")
+    profile, chance = spare_name(docs, "profile"), spare_name(docs, "chance")
     described = docs.withColumn(profile, length_and_topic(docs.sparkSession))
     columns = {name: f"{profile}.topic" if name == "topic" else name for name in recipe.targets}
     targets = {columns[name]: target for name, target in recipe.targets.items()}
-    chance = _probability(described, Recipe(targets, recipe.keep_share), f"{profile}.n_words")
-    return described.filter(_draw(recipe.seed) < chance).drop(profile)
+    by_column = Recipe(targets, recipe.keep_share)
+    weighed = _with_probability(described, by_column, f"{profile}.n_words", chance)
+    return weighed.filter(_draw(recipe.seed) < F.col(chance)).drop(profile, chance)
 
 
 def rake(
@@ -87,69 +97,151 @@ def rake(
     """The logarithm of each class's factor, by dimension.
 
     ``classes`` has a row per dimension and a column per cell. Logarithms cannot overflow, however
-    far contradictory targets drive the factors apart.
+    far contradictory targets drive the factors apart. In the first dimension a shortfall is asked
+    only of the cells below the cap, so a small class that is wanted whole gets there in few sweeps.
     """
     factors = [np.zeros(len(target)) for target in targets]
 
-    def expected(dimension: int) -> np.ndarray:
-        chances = np.exp(np.minimum(sum(map(np.take, factors, classes)), 0))
+    def total(dimension: int, chances: np.ndarray) -> np.ndarray:
         return np.bincount(classes[dimension], tokens * chances, len(targets[dimension]))
 
+    chances = _chances(factors, classes)
     for _ in range(MAX_SWEEPS):
         for dimension, target in reversed(list(enumerate(targets))):
-            fitted = expected(dimension)
-            step = np.divide(target, fitted, out=np.ones(len(target)), where=fitted > 0)
+            fitted = total(dimension, chances)
+            capped = total(0, chances == 1) * (fitted < target) if dimension == 0 else 0
+            wanted, free = target - capped, fitted - capped
+            step = np.divide(wanted, free, out=np.ones(len(target)), where=free > 0)
             factors[dimension] += np.log(step, out=np.full(len(step), -np.inf), where=step > 0)
-        miss = max(np.abs(expected(d) - target).max() for d, target in enumerate(targets))
+            chances = _chances(factors, classes)
+        miss = max(np.abs(total(d, chances) - target).max() for d, target in enumerate(targets))
         if miss <= TOLERANCE * tokens.sum():
             return factors
-    log.warning("The targets cannot all be met; one is missed by %.0f tokens", miss)
+    log.warning(MISSED_TARGET, miss)
     return factors
 
 
-def _probability(rows: DataFrame, recipe: Recipe, tokens: str) -> Column:
-    values = {f"value_{i}": F.col(name).cast("string") for i, name in enumerate(recipe.targets)}
-    cells = rows.groupBy(*(value.alias(name) for name, value in values.items())).agg(
-        F.sum(F.greatest(tokens, F.lit(0))).alias("tokens")
+def _chances(factors: Sequence[np.ndarray], classes: np.ndarray) -> np.ndarray:
+    return np.exp(np.minimum(sum(map(np.take, factors, classes)), 0))
+
+
+def _with_probability(rows: DataFrame, recipe: Recipe, tokens: str, name: str) -> DataFrame:
+    cell = F.array(*(_class_of(column, target) for column, target in recipe.targets.items()))
+    cells = rows.groupBy(cell.alias("cell")).agg(
+        F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens")
     )
-    with ScratchTable(cells) as stored:
-        weights = [
-            _weights(stored.rows, name, target)
-            for name, target in zip(values, recipe.targets.values())
-        ]
-        keys = [_class_of(F.col(name), named) for name, named in zip(values, weights)]
-        pooled = stored.rows.groupBy(*keys).agg(F.sum("tokens").cast("long")).collect()
-
-    *classes, sizes = np.array(pooled, np.int64).reshape(-1, len(values) + 1).T
-    budget = recipe.keep_share * sizes.sum()
-    targets = [
-        _allot(budget, np.array([*named.values()], float), np.bincount(row, sizes, len(named)))
-        for row, named in zip(classes, weights)
-    ]
-    logarithm = F.lit(0.0)
-    for value, named, factors in zip(values.values(), weights, rake(classes, sizes, targets)):
-        logarithm += F.lit(factors.tolist())[_class_of(value, named)]
-    return F.exp(F.least(logarithm, F.lit(0.0)))
-
-
-def _weights(
-    cells: DataFrame, column: str, target: Mapping[str | None, float] | Tempered
-) -> dict[str | None, float]:
-    """The weight of each class of a dimension; first, under ``None``, that of all the unnamed."""
-    if not isinstance(target, Tempered):
-        return {None: 0.0, **target}
-    weight = F.when(F.sum("tokens") > 0, F.pow(F.sum("tokens"), target.exponent)).otherwise(0.0)
-    weighed = cells.groupBy(column).agg(weight.alias("weight"), F.sum("tokens").alias("held"))
-    largest = weighed.dropna().orderBy(F.desc("held"), column).take(target.classes)
-    named = {row[column]: row.weight for row in largest}
-    unnamed = weighed.filter(_class_of(F.col(column), {None: 0.0, **named}) == 0)
-    return {None: unnamed.agg(F.sum("weight")).first()[0] or 0.0, **named}
-
-
-def _class_of(value: Column, weights: Mapping[str | None, float]) -> Column:
-    """The position of a value among the classes; 0 if it is not named."""
-    names = F.lit([str(name) for name in weights if name is not None]).cast("array<string>")
-    return F.coalesce(F.array_position(names, value), F.lit(0)).cast("int")
+    with ScratchTable(cells.withColumn("key", _key(F.col("cell"))), size=F.count("*")) as stored:
+        if stored.metrics["size"] > CELLS_IN_MEMORY:
+            chances = _rake_tables(stored.rows, recipe)
+        else:
+            by_key = _rake_in_memory(stored.rows, recipe)
+            if len(by_key) <= CELLS_IN_PLAN:
+                listed = F.lit(",".join(f"{key}:{chance}" for key, chance in by_key))
+                return rows.withColumn(name, F.str_to_map(listed)[_key(cell)].cast("double"))
+            chances = literal_table(rows.sparkSession, by_key, "key string, chance double")
+    keyed = rows.select(F.struct("*").alias("row"), _key(cell).alias("key"))
+    return lookup(keyed, join_side(chances), "key").select("row.*", F.col("chance").alias(name))
+
+
+def _class_of(column: str, target: Mapping[str | None, float] | Tempered) -> Column:
+    """A value as text; null if the target has fixed weights and does not name it."""
+    value = F.col(column).cast("string")
+    if isinstance(target, Tempered):
+        return value
+    return F.when(value.isin([str(name) for name in target if name is not None]), value)
+
+
+def _key(cell: Column) -> Column:
+    """A name of fixed width for a combination of classes, some of which may be null."""
+    return F.sha2(F.to_json(cell), 256)
+
+
+def _named_weights(target: Mapping[str | None, float]) -> dict[str | None, float]:
+    named = {None if name is None else str(name): float(weight) for name, weight in target.items()}
+    return {None: 0.0, **named}
+
+
+def _rake_in_memory(cells: DataFrame, recipe: Recipe) -> list[tuple[str, float]]:
+    """The key and the probability of every cell."""
+    if not (found := sorted(cells.select("key", "cell", "tokens").collect())):
+        return []
+    keys, combinations, sizes = zip(*found)
+    tokens, classes, targets = np.array(sizes), [], []
+    for values, target in zip(zip(*combinations), recipe.targets.values()):
+        numbers = {value: number for number, value in enumerate(dict.fromkeys(values))}
+        classes.append([numbers[value] for value in values])
+        held = np.bincount(classes[-1], tokens)
+        if isinstance(target, Tempered):
+            weights = np.power(held, target.exponent, out=np.zeros(len(held)), where=held > 0)
+        else:
+            weights = np.array([*map(_named_weights(target).get, numbers)])
+        targets.append(_allot(recipe.keep_share * tokens.sum(), weights, held))
+    classes = np.array(classes)
+    return list(zip(keys, _chances(rake(classes, tokens, targets), classes).tolist()))
+
+
+def _rake_tables(cells: DataFrame, recipe: Recipe) -> DataFrame:
+    """The ``key`` and ``chance`` of every cell by the steps of ``rake``, none of them collected."""
+    tokens = cells.agg(F.sum("tokens")).first()[0]
+    dimensions = range(len(recipe.targets))
+    fitting = cells.select("*", F.lit(0.0).alias("logarithm"))
+    for d, target in enumerate(recipe.targets.values()):
+        # Inside a struct, a null class is a join key like any other.
+        member = F.struct(F.col("cell")[d].alias("value")).alias(f"class_{d}")
+        held = cells.groupBy(member).agg(F.sum("tokens").alias("held"))
+        wanted = _target_table(held, f"class_{d}", target, recipe.keep_share * tokens)
+        fitting = lookup(fitting.select("*", member), wanted, f"class_{d}")
+        fitting = fitting.withColumnRenamed("target", f"target_{d}")
+    chance = F.exp(F.least("logarithm", F.lit(0.0)))
+
+    def totals(rows: DataFrame, d: int) -> DataFrame:
+        return rows.groupBy(f"class_{d}").agg(
+            F.max(f"target_{d}").alias("target"),
+            F.sum(F.col("tokens") * chance).alias("fitted"),
+            F.sum(F.when(chance == 1, F.col("tokens")).otherwise(0.0)).alias("capped"),
+        )
+
+    def scaled(rows: DataFrame, d: int) -> DataFrame:
+        target, fitted = F.col("target"), F.col("fitted")
+        capped = F.when(fitted < target, F.col("capped")).otherwise(0.0) if d == 0 else 0.0
+        step = F.when(fitted > capped, (target - capped) / (fitted - capped)).otherwise(1.0)
+        shift = F.coalesce(F.log(step), F.lit(-np.inf)).alias("shift")
+        shifted = lookup(rows, totals(rows, d).select(f"class_{d}", shift), f"class_{d}")
+        return shifted.withColumn("logarithm", F.col("logarithm") + F.col("shift")).drop("shift")
+
+    current = ScratchTable(fitting.drop("cell"))
+    for _ in range(MAX_SWEEPS):
+        for d in reversed(dimensions):
+            with current as previous:
+                current = ScratchTable(scaled(previous.rows, d))
+        marginals = reduce(DataFrame.union, (totals(current.rows, d) for d in dimensions))
+        miss = marginals.agg(F.max(F.abs(F.col("fitted") - F.col("target")))).first()[0]
+        if miss <= TOLERANCE * tokens:
+            break
+    else:
+        log.warning(MISSED_TARGET, miss)
+    return current.rows.select("key", chance.alias("chance"))
+
+
+def _target_table(
+    classes: DataFrame, key: str, target: Mapping[str | None, float] | Tempered, budget: float
+) -> DataFrame:
+    """The ``target`` of each class, as ``_allot`` gives it, from its tokens in ``held``."""
+    held, weight = F.col("held"), F.col("weight")
+    if isinstance(target, Tempered):
+        weighed = classes.withColumn("weight", F.when(held > 0, held**target.exponent))
+    else:
+        named = [({"value": name}, share) for name, share in _named_weights(target).items()]
+        ddl = f"{key} struct<value:string>, weight double"
+        weighed = lookup(classes, literal_table(classes.sparkSession, named, ddl), key)
+    weighed, per_weight = materialize(weighed.fillna(0.0, "weight")), 0.0
+    while True:
+        spent = held < per_weight * weight
+        sums = weighed.agg(F.sum(F.when(spent, held).otherwise(0.0)), F.sum(F.when(~spent, weight)))
+        given, asking = sums.first()
+        if not asking or (offer := (budget - given) / asking) <= per_weight:
+            return weighed.select(key, F.least(held, per_weight * weight).alias("target"))
+        per_weight = offer
 
 
 def _allot(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
