@@ -3,7 +3,9 @@
 Rules find the well-known shapes. Beyond them, every long run of one character class is a candidate:
 a window slides over it, and the run is reported if the Shannon entropy of any window reaches the
 threshold of its class. A window finds a key inside a longer, duller string, whose entropy as a
-whole would be low. An allow-list suppresses candidates that look random but are harmless.
+whole would be low. A run shorter than the window is scored whole, against a lower threshold. An
+allow-list suppresses candidates that look random but are harmless, and a placeholder hides only
+itself: what stands before and after it is still scored.
 """
 
 import re
@@ -35,12 +37,28 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``characters`` is suspect if some ``window`` of it has ``bits`` per character."""
+    """A run of ``characters`` is suspect if some ``window`` of it has ``bits`` per character.
+
+    A shorter run of at least ``min_length`` is one window. Its threshold shrinks in proportion to
+    the most entropy that its length allows.
+    """
 
     kind: str
     characters: str
     window: int
     bits: float
+    min_length: int = 16
+
+    @property
+    def shortest(self) -> int:
+        return min(self.min_length, self.window)
+
+    def looks_random(self, run: str) -> bool:
+        if len(run) < self.shortest:
+            return False
+        window = min(len(run), self.window)
+        scale = log2(window) / log2(self.window) if window < self.window else 1
+        return any(bits >= scale * self.bits for bits in window_entropies(run, window))
 
 
 RULES = (
@@ -71,10 +89,13 @@ ALLOW_LIST = (
     r"[0-9_-]+",
     # UUIDs.
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    # Placeholders and spelled-out alphabets.
-    r"(?i).*(?:example|placeholder|changeme|abcdefghij|0123456789).*",
+    # The short sample keys of manuals, which are marked by their ending.
+    r"[0-9A-Za-z]{0,24}EXAMPLE",
 )
 
+# Placeholders and the beginnings of spelled-out alphabets, wherever they stand in a candidate.
+PLACEHOLDERS = (r"(?i)example|placeholder|changeme|abcdefghij|0123456789",)
+
 
 @dataclass(frozen=True)
 class Scanner:
@@ -83,6 +104,7 @@ class Scanner:
     rules: tuple[Rule, ...] = RULES
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
+    placeholders: tuple[str, ...] = PLACEHOLDERS
 
     def scan(self, texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
@@ -90,16 +112,26 @@ class Scanner:
             for row, match in _matches(texts, rule.pattern):
                 if len(match[rule.group]) >= rule.min_length:
                     found[row].append((rule.kind, *match.span(rule.group)))
+        by_rule = {(row, span[1:]) for row, spans in enumerate(found) for span in spans}
         for group in self.classes:
-            for row, match in _matches(texts, f"[{group.characters}]{{{group.window},}}"):
+            for row, match in _matches(texts, f"[{group.characters}]{{{group.shortest},}}"):
+                # The entropy of less than a window is weak evidence, and adds nothing to a rule's.
+                if len(match[0]) < group.window and (row, match.span()) in by_rule:
+                    continue
                 if self._is_suspect(match[0], group):
                     found[row].append((group.kind, *match.span()))
         return pa.array([sorted(spans, key=itemgetter(1)) for spans in found], pa.list_(SPAN))
 
     def _is_suspect(self, candidate: str, group: CharacterClass) -> bool:
-        if any(re.fullmatch(pattern, candidate) for pattern in self.allow_list):
+        if self._is_allowed(candidate):
             return False
-        return any(bits >= group.bits for bits in window_entropies(candidate, group.window))
+        parts = [candidate]
+        for pattern in self.placeholders:
+            parts = [rest for part in parts for rest in re.split(pattern, part) if rest]
+        return any(group.looks_random(part) and not self._is_allowed(part) for part in parts)
+
+    def _is_allowed(self, candidate: str) -> bool:
+        return any(re.fullmatch(pattern, candidate) for pattern in self.allow_list)
 
 
 STANDARD_SCANNER = Scanner()
