@@ -27,7 +27,7 @@ def round_trip(spark, rows, template=STANDARD_TEMPLATE, **settings) -> list:
     formatted = format_conversations(with_clashing_columns(turns), template, **settings)
     return formatted.withColumns(
         {
-            "turns": read_turns(F.col("text"), template),
+            "turns": read_turns(F.col("text"), template, F.col("open_role")),
             "loss": read_loss_text(F.col("text"), F.col("loss_spans"), template),
         }
     ).collect()
@@ -102,6 +102,24 @@ def test_tied_unnumbered_and_repeated_turns_cannot_overfill_a_segment(spark):
     assert [row.segment for row in found if row.conv_id == 2] == [None]
 
 
+@pytest.mark.parametrize("segment_turns", [1, 4])
+def test_segments_concatenate_to_the_unsplit_text_however_turns_are_numbered(spark, segment_turns):
+    random = Random(8)
+    roles, texts = ["user", "assistant", "assistant", None], ["", "é<", "<|next|>", "Hi"]
+    said = [(random.choice(roles), random.choice(texts)) for _ in range(40)]
+    steps = {1: 1, None: 60_000}
+    rows = [(key, n * step, *turn) for key, step in steps.items() for n, turn in enumerate(said)]
+    found = round_trip(spark, rows, segment_turns=segment_turns)
+    for whole in round_trip(spark, rows):
+        parts = [row for row in found if row.conv_id == whole.conv_id]
+        parts.sort(key=lambda row: row.segment)
+        assert "".join(part.text for part in parts) == whole.text
+        assert sum(part.n_messages for part in parts) == whole.n_messages
+        assert {len(part.turns) for part in parts} == {segment_turns}
+        assert [turn for part in parts for turn in part.turns] == whole.turns
+        assert "".join(part.loss for part in parts) == whole.loss
+
+
 @pytest.mark.parametrize("segment_turns", [2, 1024])
 def test_digests_do_not_depend_on_the_segments(spark, segment_turns):
     role = "if(id = 0, 'user', 'assistant') AS role"

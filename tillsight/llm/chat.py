@@ -60,6 +60,9 @@ class ChatTemplate:
     def escape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._opener, r"$0\\")
 
+    def header(self, role: Column) -> Column:
+        return F.concat(F.lit(self.start), self.escape(role), F.lit(self.message))
+
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, rf"({self._opener})\\", "$1")
 
@@ -72,12 +75,14 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``segment``, ``n_messages``, ``text`` and ``loss_spans``: the ranges of
-    code points (from 0, end exclusive) that hold the trained roles' texts and nothing else.
+    Returns ``conv_id``, ``segment``, ``n_messages``, ``text``, ``loss_spans`` and ``open_role``.
+    The spans are the ranges of code points in ``text`` (from 0, end exclusive) that hold the
+    trained roles' texts and nothing else.
 
     A conversation is one row with a null ``segment``. One of more than ``segment_turns`` rows is
     never gathered in one place: it comes as ascending segments of at most that many turns, however
-    they are numbered, and each is a well-formed text of its own.
+    they are numbered, which concatenate to exactly its unsplit text. A message that runs across a
+    cut is counted where it starts, and the next segment has its role as ``open_role``, else null.
 
     Null texts and roles are empty. Turns without a number come last, and ties are ordered by role
     and text. Repeated rows are repeated turns, and rows without a ``conv_id`` are one conversation.
@@ -89,24 +94,39 @@ def format_conversations(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
+    roles = F.col("turns.role")
+    continues = F.col("role_before").eqNullSafe(F.element_at(roles, 1))
+    stays_open = F.col("role_after").eqNullSafe(F.element_at(roles, -1))
     return (
         _with_segment(turns.select("conv_id", said.alias("said")), segment_turns)
         .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("said")).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list("said")).alias("turns"),
+            *(F.max(role).alias(role) for role in ("role_before", "role_after")),
+        )
         .withColumn("messages", _merge_same_role(F.col("turns")))
-        .withColumn("pieces", _render(F.col("messages"), template))
+        .withColumn("pieces", _render(F.col("messages"), template, continues, stays_open))
         .select(
             "conv_id",
             "segment",
-            F.size("messages").alias("n_messages"),
+            (F.size("messages") - continues.cast("int")).alias("n_messages"),
             F.array_join(F.transform("pieces", _piece_text), "").alias("text"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
+            F.when(continues, F.col("role_before")).alias("open_role"),
         )
     )
 
 
-def read_turns(text: Column, template: ChatTemplate = STANDARD_TEMPLATE) -> Column:
-    """The original turns of a formatted text, as an array of ``role`` and ``text``."""
+def read_turns(
+    text: Column, template: ChatTemplate = STANDARD_TEMPLATE, open_role: Column | None = None
+) -> Column:
+    """The original turns of a formatted text, as an array of ``role`` and ``text``.
+
+    A single segment may begin inside a message, and so needs its ``open_role``.
+    """
+    if open_role is not None:
+        reopened = F.overlay(text, template.header(open_role), 1, len(template.next_turn))
+        text = F.coalesce(reopened, text)
 
     def turns_of(halves: Column) -> Column:
         role = template.unescape(F.replace(halves[0], F.lit(template.start))).alias("role")
@@ -141,7 +161,8 @@ def conversation_digests(
     SHA-256 cannot be computed in parts, so the segments of a very long one are brought together.
     """
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    read_back = formatted.withColumn("turns", read_turns(F.col("text"), template)).withColumns(
+    turns = read_turns(F.col("text"), template, F.col("open_role"))
+    read_back = formatted.withColumn("turns", turns).withColumns(
         {
             "listing": F.array_join(lines, ""),
             "loss": read_loss_text(F.col("text"), F.col("loss_spans"), template),
@@ -167,23 +188,34 @@ def _digest(text: str) -> Column:
 
 
 def _with_segment(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Cut long conversations by turn number, or by position where ties would overfill a segment."""
-    segment = F.floor(F.col("said.turn") / segment_turns)
-    sizes = turns.groupBy(F.col("conv_id").alias("long_id"), segment.alias("segment")).count()
-    shapes = sizes.groupBy("long_id").agg(
-        F.sum("count").alias("rows"),
-        F.coalesce(F.max("segment") + 1, F.lit(0)).alias("last"),
-        (F.max("count") > segment_turns).alias("crowded"),
-    )
-    oversized = join_side(shapes.filter(F.col("rows") > segment_turns))
+    """Cut long conversations by position.
+
+    A turn beside a cut also sends its role across it, in a row where nothing is ``said``. There it
+    is the ``role_before`` or the ``role_after`` of that segment.
+    """
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("rows"))
+    oversized = join_side(sizes.filter(F.col("rows") > segment_turns))
     marked = turns.join(oversized, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    own = F.when(F.col("rows").isNotNull(), F.coalesce(segment, "last")).alias("segment")
-    by_number = marked.filter(~F.col("crowded").eqNullSafe(True)).select(*turns.columns, own)
-    if oversized.filter("crowded").isEmpty():
-        return by_number
-    placed = _with_position(marked.filter("crowded"))
-    by_position = placed.select(*turns.columns, F.floor(F.col("position") / segment_turns))
-    return by_number.union(by_position)
+    position, shift = F.col("position"), F.col("shift")
+    kinds = {"segment": "long", "role_before": "string", "role_after": "string"}
+    uncut = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
+    if oversized.isEmpty():
+        return turns.withColumns(uncut)
+    segment = F.floor((position + shift) / segment_turns)
+    crosses = segment != F.floor(position / segment_turns)
+    cut = (
+        _with_position(marked.filter(F.isnotnull("rows")))
+        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .filter(((shift == 0) | crosses) & (position + shift).between(0, F.col("total_weight") - 1))
+        .select(
+            "conv_id",
+            F.when(shift == 0, F.col("said")).alias("said"),
+            segment.alias("segment"),
+            F.when(shift == 1, F.col("said.role")).alias("role_before"),
+            F.when(shift == -1, F.col("said.role")).alias("role_after"),
+        )
+    )
+    return marked.filter(F.isnull("rows")).select(*turns.columns).withColumns(uncut).union(cut)
 
 
 def _with_position(turns: DataFrame) -> DataFrame:
@@ -212,18 +244,25 @@ def _merge_same_role(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _render(messages: Column, template: ChatTemplate) -> Column:
-    """One piece per turn: its escaped ``body``, the markers around it, and if it is ``trained``."""
+def _render(
+    messages: Column, template: ChatTemplate, continues: Column, stays_open: Column
+) -> Column:
+    """One piece per turn: its escaped ``body``, the markers around it, and if it is ``trained``.
+
+    A first message that ``continues`` has no header, and a last one that ``stays_open`` no end.
+    """
 
-    def pieces_of(message: Column) -> Column:
+    def pieces_of(message: Column, number: Column) -> Column:
         role, texts = message["role"], message["texts"]
-        header = F.concat(F.lit(template.start), template.escape(role), F.lit(template.message))
+        header = F.when(continues & (number == 0), template.next_turn)
+        header = header.otherwise(template.header(role))
+        end = F.when(stays_open & (number == F.size(messages) - 1), "").otherwise(template.end)
         return F.transform(
             texts,
             lambda text, index: F.struct(
                 F.when(index == 0, header).otherwise(template.next_turn).alias("before"),
                 template.escape(text).alias("body"),
-                F.when(index == F.size(texts) - 1, template.end).otherwise("").alias("after"),
+                F.when(index == F.size(texts) - 1, end).otherwise("").alias("after"),
                 role.isin(*template.trained_roles).alias("trained"),
             ),
         )
