@@ -11,7 +11,7 @@ from tillsight.llm.mixing import Recipe, Tempered, mixing_decisions
 from tillsight.llm.near_dedup import near_duplicate_groups
 from tillsight.llm.packing import PackingPlan, pack_documents
 from tillsight.llm.search import quantize, top_inner_products
-from tillsight.llm.secret_scan import RULES, find_secrets
+from tillsight.llm.secret_scan import RULES, Scanner, find_secrets
 from tillsight.llm.sharding import assign_shards
 from tillsight.llm.token_counts import count_tokens, load_piece_scores
 from tillsight.llm.topics import length_and_topic
@@ -120,7 +120,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(labels, ",")
 
     kinds = [rule.kind for rule in RULES]
-    return find_secrets(corpus_table(spark, data_dir, "documents")).select(
+    docs = corpus_table(spark, data_dir, "documents")
+    return find_secrets(docs, Scanner(whole_matches=True)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -99,20 +99,26 @@ PLACEHOLDERS = (r"(?i)example|placeholder|changeme|abcdefghij|0123456789",)
 
 @dataclass(frozen=True)
 class Scanner:
-    """What to look for. The patterns of rules must suit both Python's ``re`` and RE2."""
+    """What to look for. The patterns of rules must suit both Python's ``re`` and RE2.
+
+    A rule's span is the secret alone, or with ``whole_matches`` all that its pattern matched, such
+    as the name that the secret is assigned to.
+    """
 
     rules: tuple[Rule, ...] = RULES
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
     placeholders: tuple[str, ...] = PLACEHOLDERS
+    whole_matches: bool = False
 
     def scan(self, texts: pa.Array) -> pa.Array:
-        found = [[] for _ in range(len(texts))]
+        found, by_rule = [[] for _ in range(len(texts))], set()
         for rule in self.rules:
+            reported = 0 if self.whole_matches else rule.group
             for row, match in _matches(texts, rule.pattern):
                 if len(match[rule.group]) >= rule.min_length:
-                    found[row].append((rule.kind, *match.span(rule.group)))
-        by_rule = {(row, span[1:]) for row, spans in enumerate(found) for span in spans}
+                    found[row].append((rule.kind, *match.span(reported)))
+                    by_rule.add((row, match.span(rule.group)))
         for group in self.classes:
             for row, match in _matches(texts, f"[{group.characters}]{{{group.shortest},}}"):
                 # The entropy of less than a window is weak evidence, and adds nothing to a rule's.
