@@ -1,7 +1,8 @@
 """Looking at the physical plan of a DataFrame."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -49,6 +50,23 @@ def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
     return sizes
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action and return Spark's metrics for each stage of all its jobs."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    ids = {stage for job in jobs for stage in job.stageIds()}
+    # Spark soon forgets the stages that it skipped.
+    known = [stage for stage in ids if tracker.getStageInfo(stage).isDefined()]
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

@@ -1,10 +1,9 @@
 """Weighted PageRank by power iteration, run until every single score is accurate.
 
-Nodes are numbered, and the edges are partitioned once and stay where they are; each step moves only
-the scores. While those fit under the session's broadcast threshold, the edges lie with their
-targets. Beyond it they lie with their sources: a node with very many has them cut into shards, and
-sends a copy of its score to each. Every few steps the scores are written to the shared folder,
-which cuts the lineage, so a lost executor costs no more than those steps.
+The edges are partitioned once, by their sources, and stay where they are; each step moves only the
+scores. A node with very many edges has them cut into shards, and sends a copy of its score to each.
+Every few steps the scores are written to the shared folder, which cuts the lineage, so a lost
+executor costs no more than those steps.
 
 The iteration solves ``mass = base + damping * inflow``, whose solution is proportional to the
 scores for any ``base``. If a step changes no mass by more than ``e * base``, then every mass is
@@ -12,18 +11,18 @@ within the fraction ``e`` of that solution, because the error spreads exactly as
 """
 
 import math
+from itertools import count
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
-from tillsight.session import broadcast_limit, shuffle_partitions
 from tillsight.storage.scratch import ScratchTable
 
-# What a node's score takes up in a broadcast.
-BYTES_PER_NODE = 48
 EDGES_PER_SHARD = 100_000
+# A task adds up all that it sends to a node, so few large tasks shuffle less than many small ones.
+EDGES_PER_TASK = 8_000_000
 STEPS_PER_CHECK = 4
 
 
@@ -40,19 +39,26 @@ def pagerank(
     within the relative ``tolerance`` of the true one. A node without a way out shares its score
     evenly among all nodes. ``edges_per_shard`` affects only the cost.
     """
-    numbered = _numbered_nodes(nodes, edges, edges_per_shard)
+    described = _described_nodes(nodes, edges, edges_per_shard)
+    seed = _seed_without_collisions(described.rows)
+    numbered = described.rows.withColumn("id", _node_id(F.col("node"), seed))
     # The traffic into a node is a far better first guess than equal scores.
-    traffic = F.col("in_weight") / (numbered.metrics["mean_weight"] or 1.0)
-    guess = numbered.rows.withColumn("mass", 1 - damping + damping * traffic)
-    with _Links(numbered, edges) as links:
+    traffic = F.col("in_weight") / (described.metrics["mean_weight"] or 1.0)
+    guess = numbered.withColumn("mass", 1 - damping + damping * traffic)
+
+    size = described.metrics["links"] or 1
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    # Spark would shuffle a single partition again for every join.
+    tasks = math.ceil(max(2, min(size / edges_per_shard, cores), size / EDGES_PER_TASK))
+    with _Links(numbered, edges, seed, tasks) as links:
         # Dividing by the total can double the relative error.
         masses = _iterate(guess, links, damping, accuracy=tolerance / (2 + tolerance))
     score = F.col("mass") / (masses.metrics["total"] or 1.0)
-    return numbered.rows.join(masses.rows, "id").select("node", "in_weight", score.alias("score"))
+    return numbered.join(masses.rows, "id").select("node", "in_weight", score.alias("score"))
 
 
-def _numbered_nodes(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> ScratchTable:
-    """Each node with its weights, its shards and an ``id``, which stays fixed once written."""
+def _described_nodes(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> ScratchTable:
+    """Each node with its weights and its shards."""
     ends = edges.selectExpr(
         "stack(2, source, weight, NULL, target, NULL, weight) AS (node, leaving, arriving)"
     )
@@ -67,53 +73,54 @@ def _numbered_nodes(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) ->
         .withColumn("shards", F.ceil(F.col("ways_out") / edges_per_shard))
     )
     return ScratchTable(
-        described.withColumn("id", F.monotonically_increasing_id()),
-        nodes=F.count("*"),
-        mean_weight=F.avg("in_weight"),
-        useful_tasks=F.ceil(F.sum("ways_out") / edges_per_shard),
+        described, mean_weight=F.avg("in_weight"), links=F.sum(F.col("ways_out") + 1)
     )
 
 
+def _node_id(node: Column, seed: int) -> Column:
+    """A short id that an edge can work out for its ends without a join."""
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _seed_without_collisions(nodes: DataFrame) -> int:
+    """The first seed that gives every node an id of its own."""
+
+    def is_unique(seed: int) -> bool:
+        return nodes.groupBy(_node_id(F.col("node"), seed)).count().filter("count > 1").isEmpty()
+
+    return next(filter(is_unique, count()))
+
+
 class _Links:
     """The edges between numbered nodes, kept partitioned for the length of a ``with`` block.
 
     Each node also has a loop without a ``share``, which carries its state through a step.
     """
 
-    def __init__(self, nodes: ScratchTable, edges: DataFrame):
-        spark = edges.sparkSession
-        self._few_nodes = nodes.metrics["nodes"] * BYTES_PER_NODE <= broadcast_limit(spark)
-        sources = nodes.rows.selectExpr("node AS source", "id", "out_weight", "shards")
-        targets = nodes.rows.selectExpr("node AS target", "id AS receiver")
-        moves = lookup(lookup(edges, sources, "source"), targets, "target").select(
-            "id",
-            F.pmod(F.xxhash64("receiver"), "shards").alias("shard"),
-            "receiver",
-            (F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-        loops = nodes.rows.selectExpr("id", "0 AS shard", "id AS receiver")
-        # Stored first, so that a partition lost from the cache comes back without the joins.
-        self._stored = ScratchTable(moves.unionByName(loops, allowMissingColumns=True))
-        links = self._stored.rows
-        if self._few_nodes:
-            tasks = min(nodes.metrics["useful_tasks"] or 1, shuffle_partitions(spark))
-            links = links.repartition(tasks, "receiver")
-        else:
-            links = links.repartition("id", "shard").sortWithinPartitions("id", "shard")
-        self._rows = links.persist()
+    def __init__(self, nodes: DataFrame, edges: DataFrame, seed: int, tasks: int):
+        kind = nodes.schema["node"].dataType
+        source, target = (_node_id(F.col(end).cast(kind), seed) for end in ("source", "target"))
+        moves = edges.select(source.alias("id"), target.alias("receiver"), "weight")
+        self._hubs = ScratchTable(nodes.filter("shards > 1").select("id", "shards"))
+        shard = F.zeroifnull(F.pmod("receiver", "shards")).alias("shard")
+        moves = lookup(moves, self._hubs.rows, "id").select("id", shard, "receiver", "weight")
+        loops = nodes.selectExpr("id", "0 AS shard", "id AS receiver")
+        links = moves.unionByName(loops, allowMissingColumns=True).repartition(tasks, "id", "shard")
+        self._rows = links.sortWithinPartitions("id", "shard").persist()
 
     def with_source_mass(self, masses: DataFrame) -> DataFrame:
-        if self._few_nodes:
-            return self._rows.join(F.broadcast(masses), "id")
         copies = masses.selectExpr("*", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
-        return self._rows.join(copies.hint("merge"), ["id", "shard"])
+        joined = self._rows.join(copies.hint("merge"), ["id", "shard"])
+        return joined.withColumn("share", F.col("weight") / F.col("out_weight"))
 
     def __enter__(self) -> Self:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        self._rows.count()
         return self
 
     def __exit__(self, *exception: object) -> None:
         self._rows.unpersist()
-        self._stored.discard()
+        self._hubs.discard()
 
 
 def _iterate(masses: DataFrame, links: _Links, damping: float, accuracy: float) -> ScratchTable:
@@ -145,6 +152,7 @@ def _step(masses: DataFrame, links: _Links, base: float, damping: float) -> Data
         .agg(
             F.expr(f"{base!r}D + {damping!r}D * sum(mass * zeroifnull(share)) AS mass"),
             F.expr("max(if(share IS NULL, mass, NULL)) AS previous"),
+            F.expr("max(if(share IS NULL, out_weight, NULL)) AS out_weight"),
             F.expr("max(if(share IS NULL, shards, NULL)) AS shards"),
         )
     )

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from tillsight.functions.clock import interval, time_cell
 from tillsight.operators.joins import lookup
 from tillsight.session import shuffle_partitions
+from tillsight.storage.scratch import materialize
 
 MINUTE = timedelta(minutes=1)
 MONTH = timedelta(days=30)
+# One task easily sorts so many events of a key.
+FEW_EVENTS = 10_000
 
 
 def _default_width(events: DataFrame, reach: timedelta = MINUTE) -> timedelta:
@@ -67,14 +70,30 @@ def consecutive_pairs(
 ) -> DataFrame:
     """Each two neighbouring events of a key, in (time, value) order, as ``source`` and ``target``.
 
-    Events equal in key, time and value count once. Times and values must not be null.
+    Events equal in key, time and value count once. Times and values must not be null. Unless a
+    ``cell_width`` is given, only busy keys are cut into cells, and the others are shuffled once.
     """
-    distinct = events.select(*key, time, value).distinct()
-    linked = with_neighbour(distinct, key, time, value, cell_width=cell_width)
+    events = events.select(*key, time, value)
+    if cell_width:
+        linked = with_neighbour(events.distinct(), key, time, value, cell_width=cell_width)
+    else:
+        busy, quiet = _busy_and_quiet(events, key)
+        event = F.struct(time, value)
+        previous = F.lag(event).over(Window.partitionBy(*key).orderBy(time, value))
+        linked = with_neighbour(busy.distinct(), key, time, value).unionByName(
+            quiet.withColumn("neighbour", F.when(previous != event, previous[value]))
+        )
     pairs = linked.select(*key, F.col("neighbour").alias("source"), F.col(value).alias("target"))
     return pairs.dropna(subset="source")
 
 
+def _busy_and_quiet(events: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """The events of keys with more than ``FEW_EVENTS``, and the rest. No key is in both."""
+    hashed = events.withColumn("_hash", F.xxhash64(*key))
+    busy = materialize(hashed.groupBy("_hash").count().filter(F.col("count") > FEW_EVENTS))
+    return [lookup(hashed, busy, "_hash", how).drop("_hash") for how in ("left_semi", "left_anti")]
+
+
 def next_match(
     events: DataFrame,
     key: Sequence[str],
