@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators.literals import literal_table
 from tillsight.sources.datasets import (
@@ -86,3 +87,13 @@ def write_data_directory(folder: Path, **rows: list[dict]) -> str:
     for name, dataset in TABLES.items():
         write_table(folder / f"{name}.parquet", dataset, rows.get(name, []))
     return str(folder)
+
+
+def many_payments(spark: SparkSession, first: int, end: int, **columns: str) -> DataFrame:
+    """A different good payment for each ``id`` of a range; ``columns`` are SQL over that id."""
+    varied = {"purchase_date": "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 20 MINUTES"} | columns
+    cells = {name: F.lit(value) for name, value in payment(None).items()}
+    cells |= {name: F.expr(sql) for name, sql in varied.items()}
+    return spark.range(first, end).select(
+        [cells[name].cast(kind).alias(name) for name, kind in TRANSACTIONS.types.items()]
+    )

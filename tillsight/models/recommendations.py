@@ -7,19 +7,25 @@ page of their lists, and a further page only where they have used one up. The ma
 every merchant, so the pages never run out while an untried one exists.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.cumulative import with_running_weight
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import hash_lookup, lookup
 from tillsight.operators.ranking import top_per_group
-from tillsight.storage.scratch import materialize
+from tillsight.session import shuffle_partitions
+from tillsight.storage.scratch import ScratchTable, materialize
 
 WHOLE_MARKET = "market"
 # Imagined visits added to every list, so that the only merchant seen in a village is no sure bet.
 UNSEEN_VISITS = 20
 # Equally popular merchants are numbered by this many tasks.
 TIE_SHARDS = 1024
+# Offers and tried merchants that one task compares, and the most of them from any one customer.
+ROWS_PER_TASK = 400_000
+ROWS_PER_SHARD = 10_000
 
 
 def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
@@ -34,22 +40,46 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
     pages = entries.groupBy("list", "page").agg(
         F.collect_list(F.struct("merchant_id", "share")).alias("entries")
     )
+    shown = materialize(_pages_to_show(visits, entries, page_size - count))
     offers = (
-        lookup(_pages_to_show(visits, entries, page_size - count), pages, ["list", "page"], "inner")
+        hash_lookup(shown, pages, ["list", "page"], "inner")
         .select("customer_id", "weight", F.inline("entries"))
         .select("customer_id", "merchant_id", (F.col("weight") * F.col("share")).alias("score"))
     )
     tried = visits.filter(F.col("list") == WHOLE_MARKET).drop("list")
     untried = (
-        offers.unionByName(tried, allowMissingColumns=True)
-        .groupBy("customer_id", "merchant_id")
+        _deal_out(offers.unionByName(tried, allowMissingColumns=True), shown, page_size)
+        .groupBy("customer_id", "shard", "merchant_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("was_tried"))
         .filter(~F.col("was_tried"))
     )
-    best = top_per_group(untried, ["customer_id"], [F.desc("score"), "merchant_id"], count)
+    order = [F.desc("score"), "merchant_id"]
+    finalists = top_per_group(untried, ["customer_id", "shard"], order, count)
+    best = top_per_group(finalists, ["customer_id"], order, count)
     return best.select("customer_id", "position", "merchant_id")
 
 
+def _deal_out(pairs: DataFrame, shown: DataFrame, page_size: int) -> DataFrame:
+    """Partition pairs by customer and ``shard``, over as many tasks as their number calls for.
+
+    Spark would size the tasks by the pages ``shown``, each of which unfolds into many pairs. Only a
+    customer with very many pairs has several shards, which divide the merchants among them.
+    """
+    # A customer's greatest weight is that of the whole market: all the merchants they have tried.
+    size = F.count("*") * page_size + F.max("weight")
+    customers = shown.groupBy("customer_id").agg(
+        size.alias("size"), F.ceil(size / ROWS_PER_SHARD).alias("shards")
+    )
+    busy = ScratchTable(customers, keep=F.col("shards") > 1, pairs=F.sum("size"))
+    needed = math.ceil((busy.metrics["pairs"] or 0) / ROWS_PER_TASK)
+    shard = F.zeroifnull(F.pmod(F.xxhash64("merchant_id"), "shards"))
+    return (
+        hash_lookup(pairs, busy.rows, "customer_id")
+        .select(*pairs.columns, shard.alias("shard"))
+        .repartition(max(needed, shuffle_partitions(pairs.sparkSession)), "customer_id", "shard")
+    )
+
+
 def _list_entries(visits: DataFrame, page_size: int) -> DataFrame:
     """Each merchant's ``page`` in each list, and its ``share`` of that list's visits."""
     draws = visits.groupBy("list", "merchant_id").agg(F.count("*").alias("customers"))
@@ -57,7 +87,7 @@ def _list_entries(visits: DataFrame, page_size: int) -> DataFrame:
     band = F.struct(-F.col("customers"), F.pmod(F.xxhash64("merchant_id"), TIE_SHARDS))
     counted = draws.withColumn("one", F.lit(1))
     placed = with_running_weight(counted, ["list"], band, ["merchant_id"], "one")
-    return lookup(placed, totals, "list").select(
+    return hash_lookup(placed, totals, "list").select(
         "list",
         "merchant_id",
         F.floor(F.col("weight_before") / page_size).alias("page"),
@@ -72,7 +102,7 @@ def _pages_to_show(visits: DataFrame, entries: DataFrame, spare: int) -> DataFra
     """
     interests = visits.groupBy("customer_id", "list").agg(F.count("*").alias("weight"))
     further = (
-        lookup(visits, entries, ["list", "merchant_id"])
+        hash_lookup(visits, entries, ["list", "merchant_id"])
         .groupBy("customer_id", "list", (F.col("page") + 1).alias("page"))
         .count()
         .filter(F.col("count") > spare)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.session import shuffle_partitions
+from tillsight.session import broadcast_limit, shuffle_partitions
 
 # Only this many keys are salted, which bounds their broadcast. No other has over 0.1% of the rows.
 SALTED_KEYS = 1000
@@ -20,9 +20,35 @@ def lookup(
     when it finds it under the session's threshold. Beyond that the rows of a hot key are split over
     many tasks, by adaptive execution where it is on and by salting where it is off.
     """
+    return _join(rows, table, on, how, hashed=False)
+
+
+def hash_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` in a table that is far smaller than ``rows``, which are never sorted.
+
+    A task holds only its share of the table, and the rows stream past it. Its memory is therefore
+    the same however many rows a hot key brings. That share cannot spill to disk.
+    """
+    return _join(rows, table, on, how, hashed=True)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark expects ``table`` to be under the session's broadcast threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= broadcast_limit(table.sparkSession)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, hashed: bool
+) -> DataFrame:
     key = [on] if isinstance(on, str) else list(on)
     route = _route_by_hash if _splits_skewed_joins(rows.sparkSession) else _route_by_salt
     rows, table = route(rows, table, key)
+    # The hint would also overrule a broadcast.
+    if hashed and not fits_broadcast(table):
+        table = table.hint("shuffle_hash")
     return rows.join(table, [*key, "_route"], how).drop("_route")
 
 
