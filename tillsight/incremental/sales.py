@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.analytics.questions import MONTHLY_MARKET, rank_merchants, ranking_table
 from tillsight.analytics.tally import by_merchant, roll_up, tally_sales
-from tillsight.functions.clock import in_months, touched_months
+from tillsight.functions.clock import in_months, month_start, touched_months
 from tillsight.quality.merchants import merchant_names
 from tillsight.quality.rules import SORT_KEY, STANDARD_RULES, QualityRules
 from tillsight.quality.sales import distinct_sales
@@ -18,6 +18,8 @@ from tillsight.storage.versioned import VersionedTable
 
 TOTALS_DDL = "month_start date, city_id int, merchant string, revenue double, sales_count bigint"
 RANKING_DDL = f"{TOTALS_DDL}, position int"
+# A first load that spans more months is shuffled by month, or its files would be too small.
+MOST_FILES_PER_TASK = 36
 
 
 class SalesTable:
@@ -36,7 +38,10 @@ class SalesTable:
     def merge(self, load: DataFrame) -> None:
         """Add the sales among the raw rows of ``load``. The first load creates the table."""
         offered = TRANSACTIONS.conform(load).filter(self.rules.is_sale())
-        self._revise(offered, lambda stored: distinct_sales(stored.union(offered), self.rules))
+        if self.table.exists():
+            self._revise(offered, lambda stored: distinct_sales(stored.union(offered), self.rules))
+        else:
+            self._create(offered)
 
     def withdraw(self, sales: DataFrame) -> None:
         """Take out the stored sales with the business keys of these rows."""
@@ -49,6 +54,14 @@ class SalesTable:
         """The sales that were stored under looser rules than the present ones."""
         return self.read().filter(~self.rules.is_sale())
 
+    def _create(self, offered: DataFrame) -> None:
+        """Whole rows are compared only if a hash of the key repeats, as it does for any copy."""
+        month = month_start("purchase_date").alias("month")
+        hashes = offered.groupBy(month, F.xxhash64(*SORT_KEY)).count()
+        months, repeats = hashes.selectExpr("count(DISTINCT month)", "any(count > 1)").first()
+        sales = distinct_sales(offered, self.rules) if repeats else offered
+        self.table.base.replace(sales, batch_id=0, gather_months=months > MOST_FILES_PER_TASK)
+
     def _revise(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         months = touched_months(rows, "purchase_date") if self.table.exists() else None
         if months != []:

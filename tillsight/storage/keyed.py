@@ -4,7 +4,8 @@ A change is written as just the rows that differ, with markers for keys that are
 the pending changes over the table, and every so often they are folded into the months they touch.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.functions.clock import month_start, touched_months
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import fits_broadcast, lookup
 from tillsight.operators.ranking import first_per_key
 from tillsight.storage.files import OwnedFolder
+from tillsight.storage.scratch import ScratchTable
 from tillsight.storage.versioned import VersionedTable
 
 FOLD_EVERY = 32
@@ -59,11 +61,7 @@ class KeyedTable:
 
     def matching(self, scope: DataFrame, months: Collection[date] | None = None) -> DataFrame:
         """The rows that agree with some row of ``scope`` in all its columns."""
-        stored, keys = self.base.read(months), scope.distinct()
-        if not self._pending():
-            return _matching(stored, keys, "left_semi")
-        versions = stored.unionByName(self.pending_changes(months), allowMissingColumns=True)
-        return self._latest(_matching(versions, keys, "left_semi"))
+        return self._in_scope(self._versions(months), scope)
 
     def update(
         self,
@@ -80,11 +78,11 @@ class KeyedTable:
             batch_id = self._last_batch() + 1
         elif self.has_batch(batch_id):
             return
-        before = self.matching(scope, months)
         if not self.exists():
-            self.base.replace(revise(before), batch_id=batch_id)
+            self.base.replace(revise(self.matching(scope, months)), batch_id=batch_id)
             return
-        self._append(self._difference(before, revise(before)), batch_id)
+        with self._set_aside(scope, months) as before:
+            self._append(self._difference(before, revise(before)), batch_id)
         if len(self._pending()) >= self.fold_every:
             self.fold()
 
@@ -120,6 +118,41 @@ class KeyedTable:
     def _last_batch(self) -> int:
         return max(self._pending(), default=self.base.last_batch())
 
+    def _versions(self, months: Collection[date] | None) -> DataFrame:
+        """The folded rows and all pending changes to them."""
+        stored = self.base.read(months)
+        if not self._pending():
+            return stored
+        return stored.unionByName(self.pending_changes(months), allowMissingColumns=True)
+
+    def _in_scope(self, versions: DataFrame, scope: DataFrame) -> DataFrame:
+        found = _matching(versions, scope.distinct(), "left_semi")
+        return self._latest(found) if self._pending() else found
+
+    @contextmanager
+    def _set_aside(self, scope: DataFrame, months: Collection[date] | None) -> Iterator[DataFrame]:
+        """The rows ``matching`` a scope, for repeated use within a ``with`` block.
+
+        A large table first meets the scope as bare hashes. Only rows whose hash occurs on both
+        sides are then compared in full, so the others need not be shuffled.
+        """
+        versions = self._versions(months)
+        if fits_broadcast(versions):
+            yield self._in_scope(versions, scope)
+            return
+        typed = (F.col(name).try_cast(versions.schema[name].dataType) for name in scope.columns)
+        hashed = F.xxhash64(*typed).alias("_hash")
+        sought = scope.select(hashed).distinct()
+        both = lookup(versions.select(hashed), sought, "_hash", "left_semi")
+        with ScratchTable(both.distinct()) as shared:
+            candidates, wanted = (
+                lookup(rows.select("*", hashed), shared.rows, "_hash", "left_semi").drop("_hash")
+                for rows in (versions, scope)
+            )
+            found = ScratchTable(self._in_scope(candidates, wanted))
+        with found:
+            yield found.rows
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = first_per_key(versions, self.key, [F.desc("batch_id")])
         return latest.filter("is_removed IS NOT TRUE").select(*self.columns)

@@ -89,14 +89,22 @@ class VersionedTable:
         return self.spark.read.schema(self.ddl).parquet(*paths)
 
     def replace(
-        self, rows: DataFrame, months: Collection[date] | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        months: Collection[date] | None = None,
+        batch_id: int | None = None,
+        gather_months: bool = True,
     ) -> None:
-        """Make ``rows`` the content of the given months, or of the whole table, all at once."""
+        """Make ``rows`` the content of the given months, or of the whole table, all at once.
+
+        Without ``gather_months`` the rows are not shuffled, and each task writes a file per month.
+        """
         current = self._current()
         version = current.version + 1
         folder = OwnedFolder(self.location, f"v{version:08d}", temporary=False)
         self._own_folders.append(folder)
-        written = self._write(rows.selectExpr(*StructType.fromDDL(self.ddl).names), folder)
+        rows = rows.selectExpr(*StructType.fromDDL(self.ddl).names)
+        written = self._write(rows, folder, gather_months)
 
         kept = {}
         if months is not None:
@@ -108,15 +116,16 @@ class VersionedTable:
         self._commit(Listing(version, last_batch, kept | written), folder)
         self._discard_outdated()
 
-    def _write(self, rows: DataFrame, folder: OwnedFolder) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: OwnedFolder, gather_months: bool) -> dict[str, str]:
         if self.month_of is None:
             rows.write.parquet(folder.location.path, mode="append")
             return {WHOLE_TABLE: folder.name}
 
-        # Rebalancing gives a small month one file and splits a huge one over many tasks.
         dated = rows.withColumn(MONTH_COLUMN, month_start(self.month_of))
-        writer = dated.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
-        writer.parquet(folder.location.path, mode="append")
+        if gather_months:
+            # Rebalancing gives a small month one file and splits a huge one over many tasks.
+            dated = dated.hint("rebalance", MONTH_COLUMN)
+        dated.write.partitionBy(MONTH_COLUMN).parquet(folder.location.path, mode="append")
         prefix = f"{MONTH_COLUMN}="
         parts = [child for child in folder.location.child_names() if child.startswith(prefix)]
         return {part.removeprefix(prefix): f"{folder.name}/{part}" for part in parts}
