@@ -56,8 +56,13 @@ class KeyedTable:
         if not self._pending():
             return self.base.read(months)
         changes = self.pending_changes(months)
-        unchanged = _matching(self.base.read(months), changes.select(*self.key), "left_anti")
-        return unchanged.union(self._latest(changes))
+        if self.base.month_of is None:
+            return self._overlay(self.base.read(months), changes)
+        # Months without a pending change stay a plain scan.
+        changed = touched_months(changes, self.base.month_of)
+        wanted = map(date.fromisoformat, self.base.folders()) if months is None else months
+        untouched = self.base.read(set(wanted).difference(changed))
+        return untouched.union(self._overlay(self.base.read(changed), changes))
 
     def matching(self, scope: DataFrame, months: Collection[date] | None = None) -> DataFrame:
         """The rows that agree with some row of ``scope`` in all its columns."""
@@ -126,7 +131,7 @@ class KeyedTable:
         return stored.unionByName(self.pending_changes(months), allowMissingColumns=True)
 
     def _in_scope(self, versions: DataFrame, scope: DataFrame) -> DataFrame:
-        found = _matching(versions, scope.distinct(), "left_semi")
+        found = _matching(versions, scope.distinct())
         return self._latest(found) if self._pending() else found
 
     @contextmanager
@@ -153,6 +158,11 @@ class KeyedTable:
         with found:
             yield found.rows
 
+    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """No whole key can be hot, so this is a plain join, which adds no column to the rows."""
+        same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
+        return stored.join(changes, same_key, "left_anti").union(self._latest(changes))
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = first_per_key(versions, self.key, [F.desc("batch_id")])
         return latest.filter("is_removed IS NOT TRUE").select(*self.columns)
@@ -179,7 +189,7 @@ class KeyedTable:
             folder.discard()
 
 
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of ``keys``, in which nulls are equal."""
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join on all columns of ``keys``, in which nulls are equal."""
     key = F.struct(*keys.columns).alias("_key")
-    return lookup(rows.select("*", key), keys.select(key), "_key", how).drop("_key")
+    return lookup(rows.select("*", key), keys.select(key), "_key", "left_semi").drop("_key")
