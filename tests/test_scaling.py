@@ -108,3 +108,15 @@ def test_a_question_reads_only_its_columns_and_filters_in_the_scan(spark, small_
 def test_the_whole_funnel_takes_one_scan_and_one_shuffle(skewed):
     plan = physical_plan(funnel.classify(skewed))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_payments_stream_past_the_merchant_names_and_are_never_sorted(spark, skewed, adaptive):
+    names = spark.range(900).selectExpr("concat('m', id) AS merchant_id", "'shop' AS merchant_name")
+    assert "BroadcastHashJoin" in physical_plan(sales.enrich(skewed, names))
+    with configured(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": adaptive}):
+        named = sales.enrich(skewed, names)
+        plan = physical_plan(named)
+        assert "ShuffledHashJoin" in plan and "BuildLeft" not in plan and "Sort " not in plan
+        is_right = "merchant = if(int(substr(merchant_id, 2)) < 900, 'shop', merchant_id)"
+        assert named.filter(is_right).count() == named.count() == 90_000

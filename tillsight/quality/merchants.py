@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import hash_lookup
 from tillsight.operators.ranking import first_per_key
 from tillsight.storage.run_log import log_event
 from tillsight.storage.scratch import ScratchTable
@@ -34,7 +34,7 @@ def merchant_names(merchants: DataFrame) -> DataFrame:
 
 def with_merchant(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``merchant``: the id's name in a table of ``merchant_names``, or else the id itself."""
-    named = lookup(rows, names.select("merchant_id", "merchant_name"), "merchant_id")
+    named = hash_lookup(rows, names.select("merchant_id", "merchant_name"), "merchant_id")
     return named.select(*rows.columns, F.coalesce("merchant_name", "merchant_id").alias("merchant"))
 
 
