merchant_shared_customers: hold fewer merchant pairs in each task

Symptom: Tasks that count and rank merchant pairs need more memory as the payments grow, which is where the query is at risk of spilling.
Evidence: For 3.2 million payments, 9.0 million pair rows were shuffled into 12 tasks, hashed and then sorted in both directions; those two stages held 235 and 218 MB in a task.
Fix: Send each customer's short merchant list to the merchant's task, count and rank the pairs there, and take the number of tasks from the number of pairs. Very large merchants stay spread by customer.
Effect: at 1 GB of input CPU 1296 -> 1309 s, shuffle 5.01 -> 4.17 GB, spill 0.07 -> 0.00 GB, read 2.38 -> 2.24 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1040 -> 386 MB; at 6 GB of input CPU 6243 -> 5092 s, shuffle 34.63 -> 26.35 GB, spill 8.68 -> 0.00 GB, read 14.29 -> 13.49 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 1678 -> 872 MB; with hot keys, at 1 GB of input CPU 1340 -> 1106 s, shuffle 5.02 -> 4.18 GB, spill 0.07 -> 0.00 GB, read 2.38 -> 2.24 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 1040 -> 386 MB.

@@ -12,15 +12,21 @@ member in a million sets would yield half a trillion pairs. So sets are paired u
   interchangeable in turn, so through each member only the ``count + 1`` smallest kinds of each head
   prefix that ends in it are proposed.
 
+Even the pairs through narrow members far outnumber the memberships. So they are made, counted and
+ranked in the task that holds their set, and there are as many such tasks as the pairs call for.
+
 Nothing is capped or sampled, and the result is that of counting every pair. What stays quadratic is
 the number of different kinds that one wide member belongs to.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import top_per_group
+from tillsight.session import shuffle_partitions
 from tillsight.storage.scratch import ScratchTable, materialize
 
 # A member of more sets than this is wide.
@@ -29,6 +35,10 @@ NARROW_WIDTH = 128
 HEAD_LENGTH = 64
 # The most tasks that one member is spread over.
 MAX_BLOCKS = 10_000
+# About the most pairs that one task counts and ranks.
+PAIRS_PER_TASK = 300_000
+# A set is large if its pairs would fill more than this share of a task.
+LARGE_SHARE = 1 / 3
 
 
 def top_overlaps(
@@ -47,11 +57,13 @@ def top_overlaps(
         measured = lookup(stored.rows, widths, "member")
         measured = measured.withColumn("is_wide", F.col("width") > narrow_width)
         sets = _numbered_sets(measured)
-        placed = materialize(lookup(measured.filter(F.col("width") > 1), sets, "name").drop("name"))
+        in_common = lookup(measured.filter(F.col("width") > 1), sets, "name").drop("name", "size")
+        placed = ScratchTable(in_common, pairs=_pair_count())
 
-    of_kinds = placed.filter(F.col("is_wide") & (F.col("id") == F.col("kind")))
+    of_kinds = placed.rows.filter(F.col("is_wide") & (F.col("id") == F.col("kind")))
     heads, kind_pairs = _compare_kinds(of_kinds, count, narrow_width, head_length)
-    narrow = _with_wide_members(_narrow_pairs(placed.filter(~F.col("is_wide"))), heads, kind_pairs)
+    pairs = _narrow_pairs(placed.rows.filter(~F.col("is_wide")), count, placed.metrics["pairs"])
+    narrow = _with_wide_members(pairs, heads, kind_pairs)
     contenders = (
         _closest(_both_ways(narrow), count)
         .drop("position")
@@ -69,8 +81,13 @@ def top_overlaps(
     return closest.select("id", "other", "position", "shared", jaccard.alias("jaccard"))
 
 
+def _pair_count() -> Column:
+    """Aggregate: how many times the sets of these memberships meet another in a narrow member."""
+    return F.zeroifnull(F.sum(F.when(~F.col("is_wide"), F.col("width") - 1)))
+
+
 def _numbered_sets(memberships: DataFrame) -> DataFrame:
-    """Each set's ``size``, a numeric ``id`` that sorts like its ``name``, and its ``kind``.
+    """Each set's ``size``, ``pairs`` and ``kind``, and a numeric ``id`` that sorts like ``name``.
 
     The pairs are by far the largest table, and numbers are much cheaper to shuffle and rank. A kind
     is the smallest id with the same 128-bit digest of wide members; null if there are none.
@@ -81,6 +98,7 @@ def _numbered_sets(memberships: DataFrame) -> DataFrame:
         memberships.groupBy("name")
         .agg(
             F.count("*").alias("size"),
+            _pair_count().alias("pairs"),
             F.when(F.bool_or(is_wide), F.array(*halves)).alias("digest"),
         )
         .orderBy("name")
@@ -90,12 +108,49 @@ def _numbered_sets(memberships: DataFrame) -> DataFrame:
     return lookup(sets, kinds, "digest").drop("digest")
 
 
-def _narrow_pairs(placed: DataFrame) -> DataFrame:
-    """Each pair of sets with narrow members in common once, with their number as ``counted``."""
-    own = placed.select("member", "id", "kind")
-    met = own.join(own.toDF("member", "other", "other_kind").hint("merge"), "member")
-    pairs = met.filter(F.col("id") < F.col("other")).groupBy("id", "other", "kind", "other_kind")
-    return pairs.agg(F.count("*").alias("counted"))
+def _narrow_pairs(placed: DataFrame, count: int, all_pairs: int) -> DataFrame:
+    """Each pair of sets that may matter once, with its narrow members in common as ``counted``.
+
+    Every membership takes the short list of its member's sets to the task of its own set. Those of
+    a large set stay spread by member instead, and only their partial counts are brought together.
+    """
+    tasks = max(math.ceil(all_pairs / PAIRS_PER_TASK), shuffle_partitions(placed.sparkSession))
+    sized = placed.withColumn("is_large", F.col("pairs") > LARGE_SHARE * all_pairs / tasks)
+    sets = F.collect_list(F.struct("id", "kind")).over(Window.partitionBy("member"))
+    lists = sized.withColumn("sets", sets).select(
+        "id",
+        "kind",
+        "is_large",
+        F.col("sets.id").alias("others"),
+        F.when(F.isnotnull("kind"), F.col("sets.kind")).alias("other_kinds"),
+    )
+    small = _best_of_each_kind(lists.filter(~F.col("is_large")).repartition(tasks, "id"), count)
+    large = _best_of_each_kind(lists.filter("is_large"), count)
+
+    # The kinds matter only if both sets have one, and then in either order.
+    kind = F.when(F.isnotnull("other_kind"), F.col("kind"))
+    unordered = small.union(large).select(
+        F.least("id", "other").alias("id"),
+        F.greatest("id", "other").alias("other"),
+        F.least(kind, "other_kind").alias("kind"),
+        F.greatest(kind, "other_kind").alias("other_kind"),
+        "counted",
+    )
+    return unordered.distinct()
+
+
+def _best_of_each_kind(lists: DataFrame, count: int) -> DataFrame:
+    """For each set, the ``count`` others of each kind that occur most often in its lists.
+
+    Wide members add the same to all others of one kind, so the rest cannot overtake these.
+    """
+    met = lists.select("*", F.posexplode("others").alias("place", "other"))
+    pairs = (
+        met.filter(F.col("id") != F.col("other"))
+        .groupBy("id", "other", "kind", F.get("other_kinds", "place").alias("other_kind"))
+        .agg(F.count("*").alias("counted"))
+    )
+    return top_per_group(pairs, ["id", "other_kind"], [F.desc("counted"), "other"], count)
 
 
 def _compare_kinds(
