batch_restart_after_stop: read fewer rows to build the summaries

Symptom: The batch job scanned its clean sales once for each of three summaries, and stored the large merchant summary even when only one result would read it.
Evidence: For 3.2 million payments, the full run read 2.6 million sales three times, and the stopped run wrote 1.0 million summary rows only to read them back once.
Fix: Build the two small summaries in one scan with grouping sets, and store the merchant summary only when several results use it.
Effect: at 1 GB of input CPU 1514 -> 1570 s, shuffle 7.89 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.23 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6878 -> 5047 s, shuffle 46.97 -> 46.90 GB, spill 3.25 -> 1.53 GB, read 27.61 -> 25.61 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1665 -> 1272 s, shuffle 8.28 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.34 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,6 +4,8 @@ A tally can be rolled up to a coarser one without loss. The analyses accept any
 dimensions they use, so they run unchanged on single sales or on a summary shared between them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,25 @@ from tillsight.quality.sales import sales_with
 
 def roll_up(tally: DataFrame, *by: str) -> DataFrame:
     """One row per combination of the dimensions ``by``."""
-    return tally.groupBy(*by).agg(
-        money_sum("revenue").alias("revenue"), F.sum("sales_count").alias("sales_count")
-    )
+    return tally.groupBy(*by).agg(*_totals())
+
+
+def roll_up_each(tally: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """Several different roll-ups in one table, from one scan. ``pick_roll_up`` takes one out."""
+    dimensions = sorted(set().union(*groupings))
+    in_use = (F.when(F.grouping(name) == 0, name) for name in dimensions)
+    grouped_by = F.concat_ws(",", *in_use).alias("grouped_by")
+    return tally.groupingSets(groupings, *dimensions).agg(grouped_by, *_totals())
+
+
+def pick_roll_up(roll_ups: DataFrame, *by: str) -> DataFrame:
+    """The tally by the dimensions ``by`` in a table made by ``roll_up_each``."""
+    rows = roll_ups.filter(F.col("grouped_by") == ",".join(sorted(by)))
+    return rows.select(*by, "revenue", "sales_count")
+
+
+def _totals() -> tuple[Column, Column]:
+    return money_sum("revenue").alias("revenue"), F.sum("sales_count").alias("sales_count")
 
 
 def as_tally(sales: DataFrame) -> DataFrame:

@@ -119,11 +119,12 @@ class BatchRun:
 
         self._withdraw_report("A run has begun to replace the tables and has not finished.")
         sales = with_category(screening.sales())
-        with screening, names, SharedTallies(sales, names.rows) as tallies:
+        results = [self.results[name] for name in wanted]
+        with screening, names, SharedTallies(sales, names.rows, results) as tallies:
             quarantined, *statuses = side_by_side(
                 self.spark,
                 partial(screening.quarantine, self.output),
-                *(partial(self._produce, self.results[name], tallies) for name in wanted),
+                *(partial(self._produce, result, tallies) for result in results),
             )
         self.written.update(quarantined)
         self.statuses.update(zip(wanted, statuses, strict=True))

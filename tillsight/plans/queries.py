@@ -194,7 +194,7 @@ def report_markdown_tables(
     data, results = DataDirectory(spark, data_dir), standard_results().values()
     sales = sales_with(data.transactions, "state_id", "category").select(*SALE_COLUMNS)
     names = merchant_names(data.merchants)
-    with ScratchTable(sales) as stored, SharedTallies(stored.rows, names) as tallies:
+    with ScratchTable(sales) as stored, SharedTallies(stored.rows, names, results) as tallies:
         tables = concurrently(
             spark, lambda result: report.extract(result, tallies.compute(result)), results
         )

@@ -1,6 +1,6 @@
 """The ten results of the batch job: what each is called, and how it is computed and sorted."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tillsight.analytics import questions
 from tillsight.analytics.installments import STANDARD_TERMS, CreditTerms, margin_by_plan
-from tillsight.analytics.tally import as_tally, by_merchant, roll_up, tally_sales
+from tillsight.analytics.tally import (
+    as_tally,
+    by_merchant,
+    pick_roll_up,
+    roll_up,
+    roll_up_each,
+    tally_sales,
+)
 from tillsight.functions.money import largest_first
 from tillsight.quality.merchants import merchant_names
 from tillsight.sources.readers import DataDirectory
@@ -135,7 +142,7 @@ def standard_results(
 
 
 class Summary(NamedTuple):
-    """The shape of a stored tally."""
+    """The shape of a tally."""
 
     dimensions: tuple[str, ...]
     named: bool = False
@@ -144,9 +151,9 @@ class Summary(NamedTuple):
         return self.named == result.named and set(result.dimensions) <= set(self.dimensions)
 
 
-# Between them these serve all ten results. Only the first grows with the data.
-SUMMARIES = (
-    Summary(("month_start", "city_id", "state_id"), named=True),
+# Between them these serve all ten results. Only that by merchant grows with the data.
+MERCHANT_SUMMARY = Summary(("month_start", "city_id", "state_id"), named=True)
+MARKET_SUMMARIES = (
     Summary(("city_id", "category")),
     Summary(("category", "month_num", "hour", "installments")),
 )
@@ -155,30 +162,47 @@ SUMMARIES = (
 class SharedTallies:
     """Computes results from a few stored summaries, so that the sales are not scanned for each.
 
-    A summary is built when the first result asks for it, so if it fails, only the results that need
-    it fail. The summaries go at the end of the ``with`` block.
+    The market summaries are small and come from a single scan. That by merchant is large, so it is
+    stored only if several of the ``wanted`` results read it.
+
+    A table is built when the first result asks for it, so if it fails, only the results that need
+    it fail. The tables go at the end of the ``with`` block.
     """
 
-    def __init__(self, sales: DataFrame, names: DataFrame):
+    def __init__(self, sales: DataFrame, names: DataFrame, wanted: Iterable[Result]):
         self._sales = as_tally(sales)
         self._names = names
-        self._stored: dict[Summary, ScratchTable] = {}
-        self._locks: dict[Summary, Lock] = {}
+        self._merchant_readers = sum(map(MERCHANT_SUMMARY.serves, wanted))
+        self._stored: dict[str, ScratchTable] = {}
+        self._locks: dict[str, Lock] = {}
 
     def compute(self, result: Result) -> DataFrame:
         """The rows of a result. Several threads may ask at once."""
-        own = Summary(result.dimensions, result.named)
-        summary = next((shared for shared in SUMMARIES if shared.serves(result)), own)
-        with self._locks.setdefault(summary, Lock()):
-            if summary not in self._stored:
-                self._stored[summary] = ScratchTable(self._summarize(summary))
-        return result.compute(self._stored[summary].rows)
+        return result.compute(self._tally_for(result))
+
+    def _tally_for(self, result: Result) -> DataFrame:
+        if MERCHANT_SUMMARY.serves(result) and self._merchant_readers > 1:
+            return self._once("merchants", partial(self._summarize, MERCHANT_SUMMARY))
+        for summary in MARKET_SUMMARIES:
+            if summary.serves(result):
+                markets = self._once("markets", self._summarize_markets)
+                return pick_roll_up(markets, *summary.dimensions)
+        return self._summarize(Summary(result.dimensions, result.named))
+
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._stored:
+                self._stored[name] = ScratchTable(build())
+        return self._stored[name].rows
 
     def _summarize(self, summary: Summary) -> DataFrame:
         if summary.named:
             return by_merchant(self._sales, self._names, *summary.dimensions).drop("merchant_id")
         return roll_up(self._sales, *summary.dimensions)
 
+    def _summarize_markets(self) -> DataFrame:
+        return roll_up_each(self._sales, [summary.dimensions for summary in MARKET_SUMMARIES])
+
     def __enter__(self) -> Self:
         return self
 
